@@ -1,0 +1,131 @@
+"""Pages that resemble each other in who links to them, or in where they link."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.graph.model import ArticleGraph
+from linkloom.operators.joins import lookup_join, tiled_join
+from linkloom.operators.ordering import SlicedWindow, top_per_group
+from linkloom.operators.sizing import use_all_cores
+from linkloom.workspace import materialize
+
+
+def related_pages(graph: ArticleGraph, k: int, min_shared: int) -> DataFrame:
+    """For each page, exactly the ``k`` pages that share the most sources with it, at least ``min_shared``.
+
+    Pairing up the targets of an index page would be quadratic in the size of the wiki. So only the
+    sources with at most sqrt(arcs) targets propose pairs. The larger ones, of which there are at most
+    sqrt(arcs), are noted on each page as its signature, and add to a pair's count by intersection.
+    Pairs that share nothing else are found by comparing signatures rather than pages.
+    """
+    large = graph.degrees.where(f"out_degree > {math.isqrt(graph.n_arcs)}").selectExpr("page_id AS source_id")
+    eligible = graph.degrees.where(f"in_degree >= {min_shared:d}").selectExpr("page_id AS target_id", "in_degree")
+    signatures = (
+        lookup_join(graph.arcs, large, "source_id", "left_semi")
+        .groupBy("target_id")
+        .agg(F.expr("sort_array(collect_list(source_id)) AS signature"))
+    )
+    pages = materialize(
+        eligible.join(signatures, "target_id", "left").selectExpr(
+            "target_id AS page_id", "in_degree", "coalesce(signature, array()) AS signature"
+        )
+    )
+    lists = materialize(
+        lookup_join(graph.arcs, large, "source_id", "left_anti")
+        .groupBy("source_id")
+        .agg(F.collect_list("target_id").alias("targets"))
+    )
+    proposed = (
+        use_all_cores(lists)
+        .selectExpr("explode(targets) AS page_id", "targets")
+        .selectExpr("page_id", "explode(targets) AS related_id", "1 AS n_small")
+        .union(_partners_by_signature(pages, k, min_shared).selectExpr("page_id", "related_id", "0"))
+        .where("page_id != related_id")
+        .groupBy("page_id", "related_id")
+        .agg(F.sum("n_small").alias("n_small"))
+    )
+    hot_pages = graph.arcs.selectExpr("target_id AS page_id", "target_id AS related_id")
+    partners = pages.toDF("related_id", "related_degree", "related_signature")
+    described = lookup_join(
+        lookup_join(proposed, pages, "page_id", skewed_like=hot_pages), partners, "related_id", skewed_like=hot_pages
+    )
+    counted = described.selectExpr(
+        "page_id",
+        "related_id",
+        "n_small + size(array_intersect(signature, related_signature)) AS n_shared",
+        "n_shared / (in_degree + related_degree - n_shared) AS jaccard",
+    ).where(f"n_shared >= {min_shared:d}")
+    best = top_per_group(counted, ["page_id"], "n_shared DESC, related_id", k)
+    return best.select("page_id", "rank", "related_id", "n_shared", "jaccard")
+
+
+def _partners_by_signature(pages: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Each page's best ``k`` partners, and perhaps itself, if only the large sources counted.
+
+    Pages with one signature are alike in this and ties go to the smaller id, so the first ``k + 1``
+    of a signature stand for all its pages. Small sources only add to a count, so no other page can
+    enter a top ``k`` without being proposed by one of them.
+    """
+    signed = pages.where(f"size(signature) >= {min_shared:d}")
+    classes = materialize(
+        top_per_group(signed, ["signature"], "page_id", k + 1)
+        .groupBy("signature")
+        .agg(F.collect_list("page_id").alias("first_ids"))
+        .selectExpr("*", f"explode(slice(signature, 1, size(signature) - {min_shared - 1})) AS source_id")
+    )
+    overlaps = (
+        tiled_join(classes.drop("first_ids"), classes.toDF("other", "first_ids", "source_id"), "source_id")
+        .selectExpr("signature", "first_ids", "source_id", "array_intersect(signature, other) AS shared")
+        .where(f"size(shared) >= {min_shared:d} AND source_id = array_min(shared)")
+        .selectExpr("signature", "size(shared) AS n_shared", "explode(first_ids) AS related_id")
+    )
+    best = materialize(top_per_group(overlaps, ["signature"], "n_shared DESC, related_id", k + 1))
+    return lookup_join(signed, best, "signature")
+
+
+def similar_link_sets(graph: ArticleGraph, min_links: int, min_jaccard: float) -> DataFrame:
+    """All pairs of pages with ``min_links`` arcs or more whose targets overlap by ``min_jaccard``.
+
+    With each page's targets ordered from rare to popular, two such pages must share a target among
+    the first few of both (prefix filtering). Only those propose pairs, so popular targets cost
+    nothing and no pair is missed. The overlap is then counted on all targets.
+    """
+    sizes = graph.degrees.where(f"out_degree >= {min_links:d}").selectExpr("page_id AS source_id", "out_degree AS size")
+    popularity = graph.degrees.selectExpr("page_id AS target_id", "in_degree")
+    sized = lookup_join(graph.arcs, sizes, "source_id", "left_semi")
+    window = SlicedWindow(["source_id"], ["in_degree", "target_id"])
+    members = materialize(
+        window.number(lookup_join(sized, popularity, "target_id", skewed_like=graph.arcs), "place", "size")
+    )
+
+    # The smaller page of a pair shares a greater part of its targets, so fewer of them need to propose.
+    slack = 1e-9
+    smaller_share = 2 * min_jaccard / (1 + min_jaccard) - slack
+    larger = members.where(f"size - place >= {min_jaccard - slack}D * size")
+    smaller = members.where(f"size - place >= {smaller_share}D * size")
+    candidates = materialize(
+        tiled_join(
+            smaller.select("target_id", "source_id", "size"),
+            larger.selectExpr("target_id", "source_id AS other_id", "size AS other_size"),
+            "target_id",
+        )
+        .where("size < other_size OR size = other_size AND source_id < other_id")
+        .where(f"size >= {min_jaccard - slack}D * other_size")
+        .drop("target_id")
+        .distinct()
+    )
+    other_members = members.selectExpr("source_id AS other_id", "target_id")
+    probes = tiled_join(candidates, members.select("source_id", "target_id"), "source_id")
+    return (
+        lookup_join(probes, other_members, ["other_id", "target_id"], "left_semi")
+        .groupBy(candidates.columns)
+        .count()
+        .selectExpr(
+            "least(source_id, other_id) AS page_a",
+            "greatest(source_id, other_id) AS page_b",
+            "count / (size + other_size - count) AS jaccard",
+        )
+        .where(f"jaccard >= {min_jaccard}D")
+    )

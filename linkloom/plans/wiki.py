@@ -1,0 +1,78 @@
+"""The relations that the jobs derive from a folder of loaded tables, and the stored edge list."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linkloom.graph.model import ArticleGraph
+from linkloom.operators import dictionary
+from linkloom.operators.dictionary import EDGES_SCHEMA, TITLES_SCHEMA
+from linkloom.sources.stages import Stage
+from linkloom.sources.tables import Tables
+from linkloom.workspace import materialize
+
+
+class LoadedWiki(Tables):
+    """A folder of loaded tables together with what follows from them, each derived on first use."""
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        """``(title, page_id, is_redirect)`` of the content pages."""
+        return dictionary.content_pages(self["wiki_page"])
+
+    @cached_property
+    def articles(self) -> DataFrame:
+        """``(title, page_id)`` of the content pages that are no redirects."""
+        return dictionary.direct_pages(self.pages)
+
+    @cached_property
+    def followed_redirects(self) -> DataFrame:
+        """``(redirect_id, title, page_id)`` of the redirects that lead to an article."""
+        targets = dictionary.redirect_targets(self["wiki_redirect"])
+        return dictionary.follow_redirects(dictionary.redirect_pages(self.pages), targets, self.articles)
+
+    @cached_property
+    def dictionary(self) -> DataFrame:
+        """``(title, page_id)`` of articles and resolved redirects, repeats included."""
+        return self.articles.union(self.followed_redirects.drop("redirect_id"))
+
+    @cached_property
+    def title_ids(self) -> DataFrame:
+        """The dictionary with one row per title, materialized."""
+        return materialize(dictionary.smallest_ids(self.dictionary))
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """``(target_title, source_id)`` of the links between content pages."""
+        return dictionary.content_links(self["wiki_pagelinks"])
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        """The content links that resolve, with their ``target_id``."""
+        return dictionary.resolve_links(self.links, self.title_ids)
+
+    @cached_property
+    def graph(self) -> ArticleGraph:
+        """The articles and the distinct links between different ones."""
+        return ArticleGraph.from_edges(self.articles, self.title_ids, self.edges, self.links)
+
+    def store_edges(self, out_dir: str, file_format: str = "parquet") -> DataFrame:
+        """Store the dictionary and then the edge list, each unless it is finished, and return the edges."""
+        titles = Stage(self.spark, f"{out_dir}/title_dictionary", TITLES_SCHEMA).read_or_write(lambda: self.dictionary)
+        stage = Stage(self.spark, f"{out_dir}/edges", EDGES_SCHEMA)
+        return stage.read_or_write(lambda: dictionary.edges(self.links, titles), file_format)
+
+    def store_graph(self, out_dir: str) -> None:
+        """Store whatever ``open_graph`` needs and doesn't find in the folder yet."""
+        Stage(self.spark, f"{out_dir}/direct_pages", TITLES_SCHEMA).read_or_write(lambda: self.articles)
+        self.store_edges(out_dir)
+
+
+def open_graph(spark: SparkSession, folder: str) -> ArticleGraph:
+    """The graph of the articles, dictionary and edges that the snapshot job or ``store_graph`` wrote."""
+    articles = Stage(spark, f"{folder}/direct_pages", TITLES_SCHEMA).read()
+    titles = Stage(spark, f"{folder}/title_dictionary", TITLES_SCHEMA).read()
+    edges = Stage(spark, f"{folder}/edges", EDGES_SCHEMA).read()
+    # A dump may list a page more than once.
+    nodes = articles.groupBy("page_id").agg({"title": "min"}).toDF("page_id", "title")
+    return ArticleGraph.from_edges(nodes, dictionary.smallest_ids(titles), edges)
