@@ -24,10 +24,16 @@ def backlink_blocks(edges: DataFrame, block_size: int) -> DataFrame:
     return blocks.toDF("target_id", "block_no", "source_ids", "n_sources")
 
 
+def outlink_blocks(graph: ArticleGraph, block_size: int) -> DataFrame:
+    """The targets of each article's arcs, ascending, in blocks."""
+    blocks = link_blocks(graph.arcs, "source_id", "target_id", block_size)
+    return blocks.toDF("source_id", "block_no", "target_ids", "n_targets")
+
+
 def adjacency_lists(graph: ArticleGraph) -> DataFrame:
     """One row per article with the ascending ``target_ids`` of its arcs.
 
-    The layout puts a page's whole list in one row, at eight bytes per link. ``link_blocks`` is the
+    The layout puts a page's whole list in one row, at eight bytes per link. ``outlink_blocks`` is the
     layout for lists too long for that.
     """
     lists = graph.forward().groupBy("page_id").agg(F.expr("sort_array(collect_list(next_id)) AS target_ids"))

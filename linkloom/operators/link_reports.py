@@ -36,13 +36,18 @@ def link_losses(pagelinks: DataFrame, pages: DataFrame, resolved: DataFrame) ->
     )
 
 
-def wanted_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """The linked titles that no page has, ranked by how many different pages ask for them."""
-    wanted = materialize(
+def missing_titles(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """The linked titles that no page has, with the number of pages that link to them and the first of those."""
+    return (
         links.groupBy(F.col("target_title").alias("title"))
         .agg(F.expr("count(DISTINCT source_id) AS n_sources"), F.expr("min(source_id) AS first_source_id"))
-        .join(pages, "title", "left_anti")
+        .join(pages.select("title").distinct(), "title", "left_anti")
     )
+
+
+def wanted_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """The missing titles, ranked by how many different pages ask for them."""
+    wanted = materialize(missing_titles(links, pages))
     # Ranks come from the histogram of counts, which has at most sqrt(2 * links) rows.
     ranks = (
         wanted.groupBy("n_sources")

@@ -64,6 +64,12 @@ def follow_chains(pages: DataFrame, redirect: DataFrame) -> DataFrame:
     )
 
 
+def chained_titles(pages: DataFrame, redirect: DataFrame) -> DataFrame:
+    """``(title, page_id)`` of the redirects that reach an article only over other redirects."""
+    chains = follow_chains(pages, redirect).where("hops > 1")
+    return redirect_pages(pages).join(chains, "page_id").selectExpr("title", "final_id AS page_id")
+
+
 def article_aliases(articles: DataFrame, resolved: DataFrame, links: DataFrame) -> DataFrame:
     """Each article's redirect titles, the links that name one of them, and how many go unused."""
     uses = links.groupBy(F.col("target_title").alias("title")).agg(F.count("*").alias("n_uses"))

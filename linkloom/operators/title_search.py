@@ -67,13 +67,15 @@ def near_titles(asked: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def nearest_titles(asked: DataFrame, title_ids: DataFrame) -> DataFrame:
+    """The nearest known title for each asked one that has any within one edit; ties go by byte order."""
+    best = F.min(F.struct("distance", "suggestion", "page_id")).alias("best")
+    nearest = near_titles(asked, title_ids).groupBy("title").agg(best)
+    return nearest.select("title", "best.suggestion", "best.page_id", "best.distance")
+
+
 def suggest_titles(lookups: DataFrame, title_ids: DataFrame) -> DataFrame:
-    """The nearest known title, if any is within one edit, for each looked-up title that is unknown."""
+    """Each looked-up title that is unknown, with its nearest known title or nulls."""
     asked = lookups.select("title").where("title IS NOT NULL").distinct()
     unknown = materialize(asked.join(title_ids, "title", "left_anti"))
-    nearest = (
-        near_titles(unknown, title_ids)
-        .groupBy("title")
-        .agg(F.min(F.struct("distance", "suggestion", "page_id")).alias("best"))
-    )
-    return unknown.join(nearest, "title", "left").select("title", "best.suggestion", "best.page_id", "best.distance")
+    return unknown.join(nearest_titles(unknown, title_ids), "title", "left")

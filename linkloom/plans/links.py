@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.graph import exports
-from linkloom.operators import dictionary, link_reports
+from linkloom.operators import dictionary, link_reports, redirects, title_search
 from linkloom.plans.wiki import LoadedWiki
 from linkloom.sources.stages import publish
-from linkloom.workspace import output_folder
+from linkloom.workspace import materialize, output_folder
 
 
 def edges(spark: SparkSession, tables_dir: str, out_dir: str | None = None, file_format: str = "csv") -> DataFrame:
@@ -27,6 +27,20 @@ def link_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_reports.link_losses(wiki["wiki_pagelinks"], wiki.pages, wiki.followed_redirects)
 
 
+def recovered_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the edges that the edge list lacks only because their link names a redirect of a redirect."""
+    wiki = LoadedWiki(spark, tables_dir)
+    chained = redirects.chained_titles(wiki.pages, wiki["wiki_redirect"]).join(wiki.title_ids, "title", "left_anti")
+    return dictionary.edges(wiki.links, materialize(chained))
+
+
+def link_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose an existing title for every link target that has no page but is one slip away from one."""
+    wiki = LoadedWiki(spark, tables_dir)
+    missing = materialize(link_reports.missing_titles(wiki.links, wiki.pages).drop("first_source_id"))
+    return missing.join(title_search.nearest_titles(missing.select("title"), wiki.title_ids), "title")
+
+
 def wanted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank the titles that content pages link to but that have no page."""
     wiki = LoadedWiki(spark, tables_dir)
@@ -52,6 +66,14 @@ def backlink_index(
     return publish(blocks.orderBy("target_id", "block_no"), f"{output_folder(spark, out_dir)}/backlink_index")
 
 
+def outlink_index(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, block_size: int = 500
+) -> DataFrame:
+    """Store every article's link targets in blocks of bounded size, which suits index pages of any length."""
+    blocks = exports.outlink_blocks(LoadedWiki(spark, tables_dir).graph, block_size)
+    return publish(blocks.orderBy("source_id", "block_no"), f"{output_folder(spark, out_dir)}/outlink_index")
+
+
 def adjacency_lists(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one sorted list of link targets per article, ordered for lookups by source."""
     lists = exports.adjacency_lists(LoadedWiki(spark, tables_dir).graph)

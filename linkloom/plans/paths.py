@@ -16,6 +16,11 @@ DEFAULT_PORTAL = "Front_Portal"
 DEFAULT_GOAL = "Ostrevane"
 
 
+def find_path(spark: SparkSession, graph_dir: str, start: str, end: str, max_hops: int | None = None) -> DataFrame:
+    """Find a shortest chain of links between two titles in a folder that the snapshot job has filled."""
+    return paths.link_path(open_graph(spark, graph_dir), start, end, max_hops)
+
+
 def link_path(
     spark: SparkSession,
     tables_dir: str,
@@ -24,10 +29,10 @@ def link_path(
     end: str = DEFAULT_END,
     max_hops: int | None = None,
 ) -> DataFrame:
-    """Find a shortest chain of links between two titles, from the stored dictionary and edge list."""
+    """Store the dictionary and the edges of the loaded tables, unless that is done, and find a path in them."""
     folder = output_folder(spark, out_dir)
     LoadedWiki(spark, tables_dir).store_graph(folder)
-    return paths.link_path(open_graph(spark, folder), start, end, max_hops)
+    return find_path(spark, folder, start, end, max_hops)
 
 
 def link_paths_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,16 @@ from linkloom.workspace import run_together
 
 log = logging.getLogger(__name__)
 
+LINK_GRAPH_STAGES = (
+    "direct_pages",
+    "redirect_pages",
+    "redirect_targets",
+    "resolved_redirects",
+    "title_dictionary",
+    "content_links",
+    "edges",
+)
+
 
 @dataclass(frozen=True)
 class SnapshotConfig:
@@ -164,9 +174,9 @@ class SnapshotJob:
                 dump, schema, recipe.compute, stage, self.quarantine(name).path, file_format, config.strict
             )
 
-    def build_all(self, names: Sequence[str], replace: bool = False) -> list[DataFrame]:
+    def build_all(self, names: Sequence[str]) -> list[DataFrame]:
         """Build several stages side by side."""
-        return run_together(self.spark, *(partial(self.build, name, replace) for name in names))
+        return run_together(self.spark, *(partial(self.build, name) for name in names))
 
     def _schema(self, table: str) -> StructType:
         return dump_schema(table, self.config.column_names.get(table))
@@ -201,15 +211,16 @@ def link_graph(spark: SparkSession, config: SnapshotConfig) -> DataFrame:
     return SnapshotJob(spark, config).build("edges")
 
 
-def resume(spark: SparkSession, config: SnapshotConfig, names: Sequence[str], replace: bool = False) -> DataFrame:
+def resume(spark: SparkSession, config: SnapshotConfig, stages: Sequence[str] = LINK_GRAPH_STAGES) -> DataFrame:
     """Finish the named stages, and report each one's ``n_rows`` and whether it was ``reused`` untouched."""
     job = SnapshotJob(spark, config)
-    before = {name: job.stage(name).versions() for name in names}
-    reports = [
-        rows.selectExpr(f"'{name}' AS stage", "count(*) AS n_rows", f"{job.stage(name).versions() == before[name]} AS reused")
-        for name, rows in zip(names, job.build_all(names, replace), strict=True)
-    ]
-    return reduce(DataFrame.union, reports)
+    versions_before = {name: job.stage(name).versions() for name in stages}
+
+    def report(name: str, rows: DataFrame) -> DataFrame:
+        reused = job.stage(name).versions() == versions_before[name]
+        return rows.selectExpr(f"'{name}' AS stage", "count(*) AS n_rows", f"{reused} AS reused")
+
+    return reduce(DataFrame.union, map(report, stages, job.build_all(stages)))
 
 
 def resolve_redirects(spark: SparkSession, config: SnapshotConfig) -> DataFrame:

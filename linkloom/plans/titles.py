@@ -13,6 +13,16 @@ from linkloom.sources.stages import Stage
 from linkloom.workspace import materialize, output_folder
 
 
+def direct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the title and id of every article: a content page whose redirect flag isn't 1."""
+    return LoadedWiki(spark, tables_dir).articles
+
+
+def redirect_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the title and id of every content page that is a redirect."""
+    return dictionary.redirect_pages(LoadedWiki(spark, tables_dir).pages)
+
+
 def redirect_resolution_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report the share of redirect pages that lead to an article in one hop."""
     wiki = LoadedWiki(spark, tables_dir)
@@ -36,6 +46,11 @@ def lookup_key(
     return reduce(DataFrame.union, (lookups.lookup_title(numbered, title) for title in titles))
 
 
+def lookup_position(spark: SparkSession, tables_dir: str, out_dir: str | None = None, position: int = 0) -> DataFrame:
+    """Fetch the stored dictionary's row at a position; negative positions count from the end."""
+    return lookups.row_at(sorted_position(spark, tables_dir, out_dir), position)
+
+
 def lookup_keys(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the whole ``title_lookups`` table from the stored dictionary, keeping the misses."""
     numbered = sorted_position(spark, tables_dir, out_dir)

@@ -13,6 +13,7 @@ from linkloom.sources.versions import Version, complete_versions, new_version
 
 _CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
