@@ -30,6 +30,17 @@ def sorted_words(title: Column | str) -> Column:
     return F.array_join(F.sort_array(F.array_remove(words, "")), "_")
 
 
+def half_keys(text: Column, length: Column) -> Column:
+    """The start and the end of a text, cut as the halves of a text of ``length`` characters would be.
+
+    One edit leaves one half untouched, so a text shares one of these keys with every text of that
+    length that is at most one edit away.
+    """
+    n_left = F.shiftright(length, 1)
+    halves = {"left": F.left(text, n_left), "right": F.right(text, length - n_left)}
+    return F.array(*(F.xxhash64(F.lit(side), length, half) for side, half in halves.items()))
+
+
 def edit_index_keys(text: Column) -> Column:
     """The keys to file a known text under: itself, and itself with each character blanked out.
 

@@ -3,7 +3,6 @@
 import math
 from collections import deque
 from collections.abc import Iterator
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,16 +72,16 @@ def spread(
         yield state
 
 
-def lowest_values(adjacency: Adjacency, seeds: DataFrame, send: str, max_steps: int | None = None) -> DataFrame:
+def lowest_values(adjacency: Adjacency, seeds: DataFrame, send: str) -> DataFrame:
     """The least ``value`` that reaches each page from the seeds; pages not reached have no row."""
-    last = deque(islice(spread(adjacency, seeds, "min", send), max_steps), maxlen=1)
-    return last.pop().drop("old_mark") if last else seeds
+    [final] = deque(spread(adjacency, seeds, "min", send), maxlen=1)
+    return final.drop("old_mark")
 
 
-def hops_from(adjacency: Adjacency, starts: DataFrame, max_hops: int | None = None) -> DataFrame:
+def hops_from(adjacency: Adjacency, starts: DataFrame) -> DataFrame:
     """Breadth-first search: the ``hops`` from the nearest start to every page that can be reached."""
     seeds = starts.selectExpr(*adjacency.keys, "0L AS value")
-    return lowest_values(adjacency, seeds, "value + 1", max_hops).withColumnRenamed("value", "hops")
+    return lowest_values(adjacency, seeds, "value + 1").withColumnRenamed("value", "hops")
 
 
 def hops_from_each(adjacency: Adjacency, starts: DataFrame) -> DataFrame:

@@ -5,7 +5,22 @@ from pyspark.sql import functions as F
 
 from linkloom.graph.adjacency import Adjacency
 from linkloom.graph.model import ArticleGraph, with_both_ends
-from linkloom.workspace import checkpoint_with, materialize
+from linkloom.workspace import checkpoint, checkpoint_with, materialize
+
+_UPDATED_HISTOGRAM = """map_filter(
+    map_zip_with(old_histogram, map_from_entries(news), (bin, had, got) -> coalesce(had, 0) + coalesce(got, 0)),
+    (bin, n) -> n > 0
+)"""
+
+# Going down the bins, a level is supported up to the number of neighbours passed so far.
+_SUPPORTED_LEVEL = """aggregate(
+    sort_array(map_entries(histogram), false),
+    named_struct('n', 0L, 'level', 0L),
+    (above, bin) -> named_struct(
+        'n', above.n + bin.value,
+        'level', greatest(above.level, least(bin.key, above.n + bin.value))
+    )
+).level"""
 
 
 def local_clustering(graph: ArticleGraph) -> DataFrame:
@@ -47,26 +62,40 @@ def core_numbers(graph: ArticleGraph) -> DataFrame:
     levels, of at most sqrt(4 * pairs) entries, and only pages that fell tell their neighbours.
     """
     steps = materialize(graph.undirected())
-    degrees = steps.groupBy("page_id").agg(F.count("*").alias("level"))
-    fallen = degrees.selectExpr("page_id", "level", "bigint(NULL) AS old_level")
-    state = degrees.selectExpr("page_id", "level", "array(named_struct('seen', 0L, 'n', 0L)) AS histogram")
-
-    news = [F.expr(column) for column in ("next_id AS page_id", "NULL AS own", "stack(2, level, 1L, old_level, -1L)")]
-    memory = [F.expr(column) for column in ("page_id", "level AS own", "inline(histogram)")]
-    tallies = [F.expr("sum(n) AS n"), F.expr("max(own) AS own")]
-    histogram = "sort_array(collect_list(struct(seen, n)) FILTER (WHERE n > 0), false)"
-    supported = f"""aggregate(
-        {histogram},
-        named_struct('n', 0L, 'level', 0L),
-        (above, bin) -> named_struct('n', above.n + bin.n, 'level', greatest(above.level, least(bin.seen, above.n + bin.n)))
-    ).level"""
-    summary = [F.expr(f"{supported} AS level"), F.expr("max(own) AS old_level"), F.expr(f"{histogram} AS histogram")]
-
+    state = fallen = checkpoint(
+        steps.groupBy("page_id")
+        .agg(F.count("*").alias("level"))
+        .selectExpr("*", "bigint(NULL) AS old_level", "CAST(map() AS MAP<BIGINT, BIGINT>) AS histogram")
+    )
     with Adjacency(steps, 2 * graph.n_arcs) as neighbours:
-        n_fallen = True
-        while n_fallen:
-            entries = state.select(memory).union(neighbours.follow(fallen).select(news))
-            updated = entries.groupBy("page_id", "seen").agg(*tallies).groupBy("page_id").agg(*summary)
-            state, n_fallen = checkpoint_with(updated, "count_if(level < old_level)")
+        while True:
+            state, n_fallen = checkpoint_with(_lower_levels(neighbours, state, fallen), "count_if(level < old_level)")
+            if not n_fallen:
+                break
             fallen = state.where("level < old_level")
     return graph.nodes.join(state, "page_id", "left").selectExpr("page_id", "zeroifnull(level) AS core_number")
+
+
+def _lower_levels(neighbours: Adjacency, state: DataFrame, fallen: DataFrame) -> DataFrame:
+    """Move the fallen pages to their new bin in their neighbours' histograms, and lower those in turn."""
+    news = (
+        neighbours.follow(fallen)
+        .selectExpr("next_id AS page_id", "stack(2, level, 1L, old_level, -1L) AS (bin, n)")
+        .groupBy("page_id", "bin")
+        .agg(F.expr("sum(n) AS n"))
+    )
+    told = (
+        state.unionByName(news, allowMissingColumns=True)
+        .groupBy("page_id")
+        .agg(
+            F.expr("max(level) AS old_level"),
+            F.expr("any_value(histogram, true) AS old_histogram"),
+            F.expr("collect_list(struct(bin, n)) FILTER (WHERE bin IS NOT NULL) AS news"),
+        )
+    )
+    return told.selectExpr(
+        "page_id",
+        "old_level",
+        f"if(size(news) = 0, old_histogram, {_UPDATED_HISTOGRAM}) AS histogram",
+        "size(news) > 0 AS is_told",
+    ).selectExpr("page_id", f"if(is_told, {_SUPPORTED_LEVEL}, old_level) AS level", "old_level", "histogram")

@@ -11,10 +11,10 @@ from linkloom.workspace import checkpoint, literal_rows, materialize
 MAX_SEARCHES = 64
 
 
-def click_distances(graph: ArticleGraph, start_title: str, max_hops: int | None = None) -> DataFrame:
+def click_distances(graph: ArticleGraph, start_title: str) -> DataFrame:
     """``(page_id, hops)`` of the pages that can be reached from a title."""
     with Adjacency(graph.forward(), graph.n_arcs) as links:
-        return hops_from(links, graph.resolve(start_title), max_hops)
+        return hops_from(links, graph.resolve(start_title))
 
 
 def shortest_path_tree(graph: ArticleGraph, start_title: str) -> DataFrame:
@@ -45,8 +45,16 @@ def _with_best_sender(adjacency: Adjacency, reached: DataFrame, distance: str, n
 
 
 def neighbourhood(graph: ArticleGraph, start_title: str, max_hops: int) -> DataFrame:
-    """All arcs among the pages within ``max_hops`` of a title, with both ends' titles and hops."""
-    kept = materialize(graph.nodes.join(click_distances(graph, start_title, max_hops), "page_id"))
+    """All arcs among the pages within ``max_hops`` of a title, with both ends' titles and hops.
+
+    For so few hops it is cheaper to scan the arcs each time than to lay them out for a loop.
+    """
+    reached = materialize(graph.resolve(start_title).selectExpr("page_id", "0L AS hops"))
+    for hops in range(max_hops):
+        onward = lookup_join(graph.forward(), reached.where(f"hops = {hops}"), "page_id")
+        candidates = reached.union(onward.selectExpr("next_id", "hops + 1"))
+        reached = materialize(candidates.groupBy("page_id").agg(F.expr("min(hops) AS hops")))
+    kept = materialize(graph.nodes.join(reached, "page_id"))
     return with_both_ends(graph.arcs, kept).select(
         "source_id", "target_id", "source_title", "target_title", "source_hops", "target_hops"
     )

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.dictionary import resolve_links
 from linkloom.operators.joins import lookup_join
 from linkloom.workspace import materialize, materialize_with
 
@@ -13,44 +14,26 @@ ARC = ["source_id", "target_id"]
 
 
 @dataclass(frozen=True)
-class ArticleGraph:
-    """All articles, linked or not, and the distinct links from one article to another.
+class LinkGraph:
+    """Articles and an edge list as it is stored, which may hold repeats, self-loops and unknown sources.
+
+    None of those changes a shortest path, so finding one needs no more than this.
 
     Attributes:
-        nodes: ``(page_id, title)``, one row per article.
+        nodes: ``(page_id, title)`` of the articles.
         title_ids: ``(title, page_id)``, one row per title that leads to an article.
-        arcs: ``(source_id, target_id)``, materialized, without repeats or self-loops.
-        n_arcs: The number of arcs.
+        arcs: ``(source_id, target_id)``, read from files.
     """
 
     nodes: DataFrame
     title_ids: DataFrame
     arcs: DataFrame
-    n_arcs: int
-
-    @classmethod
-    def from_edges(
-        cls, articles: DataFrame, title_ids: DataFrame, edges: DataFrame, links: DataFrame | None = None
-    ) -> "ArticleGraph":
-        """Clean an edge list of repeats, self-loops and sources that are no articles.
-
-        If the edges aren't stored, the ``links`` that they come from are cheaper to scan for skew.
-        """
-        sources = articles.selectExpr("page_id AS source_id")
-        between_pages = edges.select(ARC).where("source_id != target_id")
-        arcs = lookup_join(between_pages, sources, "source_id", "left_semi", skewed_like=links).distinct()
-        return cls(articles.select("page_id", "title"), title_ids, *materialize_with(arcs, "count(*)"))
 
     @property
     def spark(self) -> SparkSession:
         """The session that the graph belongs to."""
         return self.arcs.sparkSession
 
-    @cached_property
-    def n_nodes(self) -> int:
-        """The number of articles."""
-        return self.nodes.count()
-
     @cached_property
     def degrees(self) -> DataFrame:
         """``(page_id, in_degree, out_degree)`` of every node, materialized."""
@@ -61,11 +44,6 @@ class ArticleGraph:
             )
         )
 
-    def with_arcs(self, arcs: DataFrame) -> "ArticleGraph":
-        """The same nodes with other arcs."""
-        kept, n_kept = materialize_with(arcs.select(ARC), "count(*)")
-        return replace(self, arcs=kept, n_arcs=n_kept)
-
     def resolve(self, title: str) -> DataFrame:
         """The ``page_id`` that a title leads to: one row, or none if the title is unknown."""
         return self.title_ids.where(F.col("title") == title).select("page_id")
@@ -84,16 +62,43 @@ class ArticleGraph:
             "stack(2, true, source_id, target_id, false, target_id, source_id) AS (forward, page_id, next_id)"
         )
 
+
+@dataclass(frozen=True)
+class ArticleGraph(LinkGraph):
+    """A clean graph: each article once, and as its ``n_arcs`` arcs the distinct links between different ones."""
+
+    n_arcs: int
+
+    @classmethod
+    def from_links(cls, articles: DataFrame, title_ids: DataFrame, links: DataFrame) -> "ArticleGraph":
+        """Resolve ``(target_title, source_id)`` links; drop repeats, self-loops and sources that are no articles."""
+        edges = resolve_links(links, title_ids).select(ARC).where("source_id != target_id")
+        sources = articles.selectExpr("page_id AS source_id")
+        arcs = lookup_join(edges, sources, "source_id", "left_semi", skewed_like=links).distinct()
+        return cls(articles.select("page_id", "title"), title_ids, *materialize_with(arcs, "count(*)"))
+
+    @cached_property
+    def n_nodes(self) -> int:
+        """The number of articles."""
+        return self.nodes.count()
+
+    def with_arcs(self, arcs: DataFrame) -> "ArticleGraph":
+        """The same nodes with other arcs."""
+        kept, n_kept = materialize_with(arcs.select(ARC), "count(*)")
+        return replace(self, arcs=kept, n_arcs=n_kept)
+
     def undirected(self) -> DataFrame:
         """Steps ``(page_id, next_id)`` to each neighbour, once, whichever way the arcs run."""
         return self.both_ways().drop("forward").distinct()
 
 
-def with_both_ends(arcs: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
+def with_both_ends(
+    arcs: DataFrame, pages: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of a per-page table to arcs, as ``source_<name>`` and ``target_<name>``."""
     names = [name for name in pages.columns if name != "page_id"]
     joined = arcs
     for end in ("source", "target"):
         renamed = pages.selectExpr(f"page_id AS {end}_id", *(f"{name} AS {end}_{name}" for name in names))
-        joined = lookup_join(joined, renamed, f"{end}_id", how, skewed_like=arcs)
+        joined = lookup_join(joined, renamed, f"{end}_id", how, skewed_like=skewed_like or arcs)
     return joined

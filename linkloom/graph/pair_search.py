@@ -2,7 +2,11 @@
 
 Each pair grows one ball around its start and one around its end until they touch. In a graph with
 hubs the two sides differ in cost by orders of magnitude, so a side waits while the other is much
-cheaper. A search thus visits a small part of the graph, in about half as many steps as the path has.
+cheaper. The balls thus stay small, and while they fit a broadcast a step only scans the arcs; they
+are never shuffled.
+
+A table of pairs has a unique ``pair_id``, ``start_id``, ``end_id``, and ``max_hops``, which is null
+for no limit. Pairs without a path within their limit have no rows in any result.
 """
 
 from collections.abc import Iterator
@@ -12,15 +16,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.adjacency import Adjacency
-from linkloom.graph.model import ArticleGraph, with_both_ends
+from linkloom.graph.model import ArticleGraph, LinkGraph
 from linkloom.operators.joins import lookup_join
-from linkloom.workspace import checkpoint, materialize, materialize_with
+from linkloom.workspace import materialize, materialize_with
 
 # This many arcs, shared among the open pairs, cost less to follow than another step would.
 CHEAP_STEP_ARCS = 500_000
 
-_SIDES = {"start": "forward", "end": "NOT forward"}
+_DIRECTION_OF_SIDE = {"start": "forward", "end": "NOT forward"}
 
 
 @dataclass(frozen=True)
@@ -35,150 +38,156 @@ class _Cargo:
 
 # The least trail, compared as an array of ids, is the one that the rule for ties picks.
 _TRAIL_FROM_START = _Cargo(
-    "array(page_id)",
-    "if(forward, array_append(cargo, next_id), array_prepend(cargo, next_id))",
-    "min",
-    "concat(start_cargo, slice(end_cargo, 2, size(end_cargo)))",
+    initial="array(page_id)",
+    extended="if(forward, array_append(cargo, next_id), array_prepend(cargo, next_id))",
+    merge="min",
+    at_meeting="concat(start_cargo, slice(end_cargo, 2, size(end_cargo)))",
 )
 _TRAIL_FROM_END = _Cargo(
-    "array(page_id)",
-    "if(forward, array_prepend(cargo, next_id), array_append(cargo, next_id))",
-    "min",
-    "concat(end_cargo, slice(start_cargo, 2, size(start_cargo)))",
+    initial="array(page_id)",
+    extended="if(forward, array_prepend(cargo, next_id), array_append(cargo, next_id))",
+    merge="min",
+    at_meeting="concat(end_cargo, slice(start_cargo, 2, size(start_cargo)))",
 )
-_PATH_COUNT = _Cargo("1L", "cargo", "sum", "start_hops")
+_PATH_COUNT = _Cargo(initial="1L", extended="cargo", merge="sum", at_meeting="start_hops")
 
 
-class PairSearch:
-    """Answers tables of pairs on one graph. Use as a context manager.
+def shortest_paths(
+    graph: LinkGraph, pairs: DataFrame, ties_from_start: bool = False, allowed: str = "true"
+) -> DataFrame:
+    """The pairs with the ``hops`` and the ``page_ids`` of one shortest path.
 
-    A table of pairs has a unique ``pair_id``, ``start_id``, ``end_id``, and ``max_hops``, which is
-    null for no limit. Pairs without a path within their limit have no rows in any result.
+    Among equally short paths it takes the one with the smallest ids, compared from the end backwards
+    or else from the start. ``allowed`` is a SQL condition on a step's ``forward``, ``page_id`` and
+    ``next_id`` and on the pair's own columns.
     """
+    cargo = _TRAIL_FROM_START if ties_from_start else _TRAIL_FROM_END
+    outcomes = reduce(DataFrame.union, (progress for _, progress in _grow(graph, pairs, cargo, allowed)))
+    path = "best.cargo" if ties_from_start else "reverse(best.cargo)"
+    return outcomes.where("found").selectExpr(*pairs.columns, "best.hops", f"{path} AS page_ids")
 
-    def __init__(self, graph: ArticleGraph):
-        steps = with_both_ends(graph.arcs, graph.degrees).selectExpr(
-            """stack(2, true, source_id, target_id, target_out_degree, false, target_id, source_id, source_in_degree)
-               AS (forward, page_id, next_id, next_degree)"""
-        )
-        self._adjacency = Adjacency(steps, 2 * graph.n_arcs)
-
-    def __enter__(self) -> "PairSearch":
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._adjacency.__exit__(*error)
-
-    def shortest_paths(self, pairs: DataFrame, ties_from_start: bool = False, allowed: str = "true") -> DataFrame:
-        """The pairs with the ``hops`` and the ``page_ids`` of one shortest path.
-
-        Among equally short paths it takes the one with the smallest ids, compared from the end
-        backwards or else from the start. ``allowed`` is a SQL condition on a step's ``forward``,
-        ``page_id`` and ``next_id`` and on the pair's own columns.
-        """
-        cargo = _TRAIL_FROM_START if ties_from_start else _TRAIL_FROM_END
-        outcomes = reduce(DataFrame.union, (progress for _, progress in self._grow(pairs, cargo, allowed)))
-        path = "best.cargo" if ties_from_start else "reverse(best.cargo)"
-        return outcomes.where("found").selectExpr(*pairs.columns, "best.hops", f"{path} AS page_ids")
-
-    def shortest_path_arcs(self, pairs: DataFrame) -> DataFrame:
-        """``(pair_id, hops, source_id, target_id, step, n_paths)`` for every arc on a shortest path.
-
-        All shortest paths cross one layer where the balls touch. From there the counts are swept out
-        to both ends, over just the arcs that the search followed. No path is ever listed.
-        """
-        balls = self._touching_balls(pairs)
-        followed = materialize(
-            self._adjacency.follow(balls.where("depth < radius")).selectExpr(
-                "pair_id", "forward", "next_id", "depth + 1 AS depth", "page_id", "cargo", "hops"
-            )
-        )
-        place = ["pair_id", "forward", "next_id", "depth"]
-        rim = balls.where("depth = radius AND on_path").selectExpr(
-            "pair_id", "forward", "page_id AS next_id", "depth", "n_beyond"
-        )
-        layers, depth = [], None
-        while not layers or depth > 1:
-            layer, depth = materialize_with(lookup_join(followed, rim, place), "zeroifnull(max(depth))")
-            layers.append(layer)
-            inward = layer.selectExpr("pair_id", "forward", "page_id AS next_id", "depth - 1 AS depth", "n_beyond")
-            rim = inward.groupBy(place).agg(F.expr("sum(n_beyond) AS n_beyond"))
-        return reduce(DataFrame.union, layers).selectExpr(
-            "pair_id",
-            "hops",
-            "if(forward, page_id, next_id) AS source_id",
-            "if(forward, next_id, page_id) AS target_id",
-            "if(forward, depth, hops - depth + 1) AS step",
-            "cargo * n_beyond AS n_paths",
-        )
 
-    def _touching_balls(self, pairs: DataFrame) -> DataFrame:
-        """One row per page and side of each connected pair, up to the ``radius`` at which the sides meet."""
-        finished = []
-        for balls, progress in self._grow(pairs, _PATH_COUNT, "true"):
-            meetings = progress.where("found").selectExpr("pair_id", "best.hops", "best.cargo AS layer")
-            finished.append(lookup_join(balls, meetings, "pair_id"))
-        sides = reduce(DataFrame.union, finished).selectExpr(
-            "pair_id",
-            "page_id",
-            "hops",
-            "start_hops + end_hops <=> hops AS on_path",
-            """stack(2, true, layer, start_hops, start_cargo, end_cargo,
-                        false, hops - layer, end_hops, end_cargo, start_cargo)
-               AS (forward, radius, depth, cargo, n_beyond)""",
+def shortest_path_arcs(graph: ArticleGraph, pairs: DataFrame) -> DataFrame:
+    """``(pair_id, hops, source_id, target_id, step, n_paths)`` for every arc on a shortest path.
+
+    All shortest paths cross one layer where the balls touch. From there the counts are swept out to
+    both ends, over just the arcs that the search followed. No path is ever listed.
+    """
+    balls = _touching_balls(graph, pairs)
+    followed = materialize(
+        _follow(graph, balls.where("depth < radius"), balls).selectExpr(
+            "pair_id", "forward", "next_id", "depth + 1 AS depth", "page_id", "n_within", "hops"
         )
-        return checkpoint(sides.where("depth <= radius"))
-
-    def _grow(self, pairs: DataFrame, cargo: _Cargo, allowed: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """After each step, yield the balls of the pairs that were open, and one row on each one's progress.
-
-        A ball row has, for either side, the page's ``hops`` and ``cargo``, and as ``cost`` its number
-        of arcs not yet followed.
-        """
-        pairs, n_open = materialize_with(pairs, "count(*)")
-        origins = pairs.selectExpr("pair_id", "stack(2, true, start_id, false, end_id) AS (forward, page_id)")
-        balls = origins.selectExpr("pair_id", "page_id", *_on_own_side(hops="0L", cargo=cargo.initial, cost="1L"))
-        open_pairs = pairs.selectExpr("*", "true AS grow_start", "true AS grow_end")
-        while True:
-            balls = checkpoint(self._step(lookup_join(balls, open_pairs, "pair_id"), cargo, allowed))
-            progress, n_open = materialize_with(_progress(balls, pairs, cargo, n_open), "count_if(is_open)")
-            yield balls, progress
-            if not n_open:
-                return
-            open_pairs = progress.where("is_open").select(open_pairs.columns)
-
-    def _step(self, balls: DataFrame, cargo: _Cargo, allowed: str) -> DataFrame:
-        rim = balls.selectExpr(
-            "*",
-            """stack(2, true, grow_start AND start_cost > 0, start_hops, start_cargo,
-                        false, grow_end AND end_cost > 0, end_hops, end_cargo) AS (forward, grows, hops, cargo)""",
-        ).where("grows")
-        arrivals = _on_own_side(hops="hops + 1", cargo="NULL", cost="next_degree", new=cargo.extended)
-        reached = self._adjacency.follow(rim).where(allowed).selectExpr("pair_id", "next_id AS page_id", *arrivals)
-        held, merged = [], []
-        for side in _SIDES:
-            held += [f"{side}_hops", f"{side}_cargo", f"{side}_cost * int(NOT grow_{side})", "NULL"]
-            merged += [
-                f"min({side}_hops) AS {side}_hops",
-                f"coalesce({cargo.merge}({side}_cargo), {cargo.merge}({side}_new)) AS {side}_cargo",
-                f"min({side}_cost) AS {side}_cost",
-            ]
-        offers = reached.union(balls.selectExpr("pair_id", "page_id", *held))
-        return offers.groupBy("pair_id", "page_id").agg(*map(F.expr, merged))
+    )
+    place = ["pair_id", "forward", "next_id", "depth"]
+    rim = balls.where("depth = radius AND on_path").withColumnRenamed("page_id", "next_id").select(*place, "n_beyond")
+    layers = []
+    while True:
+        layer, depth = materialize_with(lookup_join(followed, rim, place), "zeroifnull(max(depth))")
+        layers.append(layer)
+        if depth <= 1:
+            break
+        inward = layer.selectExpr("pair_id", "forward", "page_id AS next_id", "depth - 1 AS depth", "n_beyond")
+        rim = inward.groupBy(place).agg(F.expr("sum(n_beyond) AS n_beyond"))
+    return reduce(DataFrame.union, layers).selectExpr(
+        "pair_id",
+        "hops",
+        "if(forward, page_id, next_id) AS source_id",
+        "if(forward, next_id, page_id) AS target_id",
+        "if(forward, depth, hops - depth + 1) AS step",
+        "n_within * n_beyond AS n_paths",
+    )
+
+
+def _touching_balls(graph: ArticleGraph, pairs: DataFrame) -> DataFrame:
+    """One row per page and side of each connected pair, up to the ``radius`` at which the sides meet.
+
+    ``n_within`` counts the page's shortest paths to its own side's end, ``n_beyond`` those to the other.
+    """
+    finished = []
+    for balls, progress in _grow(graph, pairs, _PATH_COUNT, allowed="true"):
+        meetings = progress.where("found").selectExpr("pair_id", "best.hops", "best.cargo AS layer")
+        finished.append(lookup_join(balls, meetings, "pair_id"))
+    sides = reduce(DataFrame.union, finished).selectExpr(
+        "pair_id",
+        "page_id",
+        "hops",
+        "start_hops + end_hops <=> hops AS on_path",
+        """stack(2, true, layer, start_hops, start_cargo, end_cargo,
+                    false, hops - layer, end_hops, end_cargo, start_cargo)
+           AS (forward, radius, depth, n_within, n_beyond)""",
+    )
+    return materialize(sides.where("depth < radius OR depth = radius AND on_path"))
+
+
+def _grow(graph: LinkGraph, pairs: DataFrame, cargo: _Cargo, allowed: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """After each step, yield the balls of the pairs that were open, and one row on each one's progress.
+
+    A ball row has, for either side, the page's ``hops``, its ``cargo``, and whether it is on the ``rim``,
+    where arcs are yet to be followed.
+    """
+    pairs, n_open = materialize_with(pairs, "count(*)")
+    origins = pairs.selectExpr("pair_id", "stack(2, true, start_id, false, end_id) AS (forward, page_id)")
+    balls = origins.selectExpr("pair_id", "page_id", *_on_own_side(hops="0L", cargo=cargo.initial, rim="true"))
+    open_pairs = pairs.selectExpr("*", "true AS grow_start", "true AS grow_end")
+    while True:
+        balls = materialize(_step(graph, balls, open_pairs, cargo, allowed))
+        progress, n_open = materialize_with(_progress(graph, balls, pairs, cargo, n_open), "count_if(is_open)")
+        yield balls, progress
+        if not n_open:
+            return
+        open_pairs = progress.where("is_open").select(open_pairs.columns)
+
+
+def _step(graph: LinkGraph, balls: DataFrame, open_pairs: DataFrame, cargo: _Cargo, allowed: str) -> DataFrame:
+    open_balls = lookup_join(balls, open_pairs, "pair_id")
+    growing = open_balls.selectExpr(
+        *open_pairs.columns,
+        "page_id",
+        """stack(2, true, grow_start AND start_rim, start_hops, start_cargo,
+                    false, grow_end AND end_rim, end_hops, end_cargo) AS (forward, grows, hops, cargo)""",
+    ).where("grows")
+    arrivals = _on_own_side(hops="hops + 1", cargo="NULL", rim="true", offer=cargo.extended)
+    reached = _follow(graph, growing, balls).where(allowed).selectExpr("pair_id", "next_id AS page_id", *arrivals)
+
+    # What a page already holds beats what is offered to it.
+    held, merged = [], []
+    for side in _DIRECTION_OF_SIDE:
+        held += [f"{side}_hops", f"{side}_cargo", f"if({side}_rim, NOT grow_{side}, {side}_rim)", "NULL"]
+        merged += [
+            f"min({side}_hops) AS {side}_hops",
+            f"coalesce({cargo.merge}({side}_cargo), {cargo.merge}({side}_offer)) AS {side}_cargo",
+            f"bool_and({side}_rim) AS {side}_rim",
+        ]
+    rows = reached.union(open_balls.selectExpr("pair_id", "page_id", *held))
+    return rows.groupBy("pair_id", "page_id").agg(*map(F.expr, merged))
+
+
+def _follow(graph: LinkGraph, rows: DataFrame, balls: DataFrame) -> DataFrame:
+    return lookup_join(graph.both_ways(), rows, ["forward", "page_id"], sized_like=balls)
 
 
 def _on_own_side(**values: str) -> list[str]:
     """Columns ``start_<name>`` and ``end_<name>``, of which a row fills those of its direction."""
-    return [f"if({own}, {value}, NULL) AS {side}_{name}" for side, own in _SIDES.items() for name, value in values.items()]
+    return [
+        f"if({direction}, {value}, NULL) AS {side}_{name}"
+        for side, direction in _DIRECTION_OF_SIDE.items()
+        for name, value in values.items()
+    ]
 
 
-def _progress(balls: DataFrame, pairs: DataFrame, cargo: _Cargo, n_open: int) -> DataFrame:
+def _progress(graph: LinkGraph, balls: DataFrame, pairs: DataFrame, cargo: _Cargo, n_open: int) -> DataFrame:
+    """Each pair with its ``best`` meeting, whether it is ``found`` or still open, and which sides grow next."""
     meeting = f"named_struct('hops', start_hops + end_hops, 'cargo', {cargo.at_meeting})"
-    summary = balls.groupBy("pair_id").agg(
-        F.expr(f"min({meeting}) FILTER (WHERE start_hops + end_hops IS NOT NULL) AS best"),
-        F.expr("max(start_hops) + max(end_hops) AS searched"),
-        F.expr("sum(start_cost) AS start_cost"),
-        F.expr("sum(end_cost) AS end_cost"),
+    summary = (
+        balls.join(graph.degrees, "page_id")
+        .groupBy("pair_id")
+        .agg(
+            F.expr(f"min({meeting}) FILTER (WHERE start_hops + end_hops IS NOT NULL) AS best"),
+            F.expr("max(start_hops) + max(end_hops) AS searched"),
+            F.expr("sum(if(start_rim, out_degree, 0)) AS start_cost"),
+            F.expr("sum(if(end_rim, in_degree, 0)) AS end_cost"),
+        )
     )
     cheap = CHEAP_STEP_ARCS // max(n_open, 1)
     return summary.join(pairs, "pair_id").selectExpr(

@@ -1,25 +1,22 @@
 """Chains of links between pages that are given by title."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.model import ArticleGraph, with_both_ends
-from linkloom.graph.pair_search import PairSearch
+from linkloom.graph.model import ArticleGraph, LinkGraph, with_both_ends
+from linkloom.graph.pair_search import shortest_path_arcs, shortest_paths
 from linkloom.operators.joins import lookup_join, tiled_join
-from linkloom.workspace import literal_rows, materialize
+from linkloom.workspace import materialize
 
 
-def link_path(graph: ArticleGraph, start_title: str, end_title: str, max_hops: int | None = None) -> DataFrame:
+def link_path(graph: LinkGraph, start_title: str, end_title: str, max_hops: int | None = None) -> DataFrame:
     """One shortest path as rows ``(step, page_id, title)``; none for an unknown title or no path.
 
     Going back from the end, each page's predecessor is the smallest id that is one hop nearer the start.
     """
-    with PairSearch(graph) as search:
-        found = search.shortest_paths(_one_pair(graph, start_title, end_title, max_hops))
-    return _titled_steps(graph, found).select("step", "page_id", "title")
+    found = shortest_paths(graph, one_pair(graph, start_title, end_title, max_hops))
+    # A dump may list a page more than once.
+    return _titled_steps(graph, found).groupBy("step", "page_id").agg(F.min("title").alias("title")).orderBy("step")
 
 
 def path_avoiding_hubs(graph: ArticleGraph, start_title: str, end_title: str, max_degree: int) -> DataFrame:
@@ -64,73 +61,18 @@ def report_paths(graph: ArticleGraph, resolved: DataFrame, found: DataFrame, *ke
 def answer_requests(graph: ArticleGraph, requests: DataFrame) -> DataFrame:
     """A shortest path, or the reason why there is none, for each row of a table of path requests."""
     resolved = resolve_requests(graph, requests)
-    with PairSearch(graph) as search:
-        return report_paths(graph, resolved, search.shortest_paths(distinct_pairs(resolved)))
+    return report_paths(graph, resolved, shortest_paths(graph, distinct_pairs(resolved)))
 
 
 def all_shortest_paths(graph: ArticleGraph, requests: DataFrame) -> DataFrame:
     """Per request, the arcs on its shortest paths, each with its ``step`` and the paths that use it."""
     resolved = resolve_requests(graph, requests)
-    with PairSearch(graph) as search:
-        arcs = search.shortest_path_arcs(distinct_pairs(resolved))
+    arcs = shortest_path_arcs(graph, distinct_pairs(resolved))
     return tiled_join(resolved, arcs, "pair_id").select("request_id", "source_id", "target_id", "step", "n_paths")
 
 
-@dataclass(frozen=True, order=True)
-class _Route:
-    """The best of the paths that start with ``page_ids[:fork + 1]`` and don't go on to a page in ``barred``."""
-
-    hops: int
-    page_ids: tuple[int, ...]
-    fork: int
-    barred: tuple[int, ...]
-
-    def deviations(self) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
-        """Divide the rest of those paths by where they leave this one: a shared start and barred turns."""
-        for place in range(self.fork, self.hops):
-            inherited = self.barred if place == self.fork else ()
-            yield self.page_ids[: place + 1], (*inherited, self.page_ids[place + 1])
-
-
-_DEVIATION_SCHEMA = (
-    "pair_id BIGINT, start_id BIGINT, end_id BIGINT, max_hops INT, behind ARRAY<BIGINT>, barred ARRAY<BIGINT>"
-)
-_KEEPS_TO_DEVIATION = """NOT array_contains(behind, next_id) AND NOT (
-    if(forward, page_id, next_id) = start_id AND array_contains(barred, if(forward, next_id, page_id))
-)"""
-
-
-def alternative_paths(graph: ArticleGraph, start_title: str, end_title: str, k: int) -> DataFrame:
-    """The ``k`` shortest paths that visit no page twice, ties ordered by their ids from the start.
-
-    This is Yen's method with Lawler's division of the remaining paths. All deviations from the
-    current best paths are searched in one batch. Only those paths leave the cluster, and their
-    number depends on ``k`` and on their length but not on the size of the graph.
-    """
-    ends = _one_pair(graph, start_title, end_title, None).first()
-    best: list[_Route] = []
-    divided: set[_Route] = set()
-    wanted = [((ends.start_id,), ())] if ends else []
-    with PairSearch(graph) as search:
-        while wanted:
-            longest = best[-1].hops if len(best) == k else None
-            rows = [
-                (n, stem[-1], ends.end_id, longest and longest - len(stem) + 1, list(stem[:-1]), list(barred))
-                for n, (stem, barred) in enumerate(wanted)
-            ]
-            pairs = literal_rows(graph.spark, rows, _DEVIATION_SCHEMA)
-            for row in search.shortest_paths(pairs, ties_from_start=True, allowed=_KEEPS_TO_DEVIATION).collect():
-                page_ids = (*row.behind, *row.page_ids)
-                best.append(_Route(len(page_ids) - 1, page_ids, len(row.behind), tuple(row.barred)))
-            best = sorted(best)[:k]
-            undivided = [route for route in best[: k - 1] if route not in divided]
-            divided.update(undivided)
-            wanted = [deviation for route in undivided for deviation in route.deviations()]
-    ranked = [(rank, route.hops, list(route.page_ids)) for rank, route in enumerate(best, start=1)]
-    return literal_rows(graph.spark, ranked, "rank BIGINT, hops BIGINT, page_ids ARRAY<BIGINT>")
-
-
-def _one_pair(graph: ArticleGraph, start_title: str, end_title: str, max_hops: int | None) -> DataFrame:
+def one_pair(graph: LinkGraph, start_title: str, end_title: str, max_hops: int | None = None) -> DataFrame:
+    """A table with the one pair that two titles resolve to, or without rows if either is unknown."""
     title = F.col("title")
     pair = graph.title_ids.where(title.isin(start_title, end_title)).select(
         F.lit(0).alias("pair_id"),
@@ -141,6 +83,6 @@ def _one_pair(graph: ArticleGraph, start_title: str, end_title: str, max_hops: i
     return pair.dropna(subset=["start_id", "end_id"])
 
 
-def _titled_steps(graph: ArticleGraph, found: DataFrame) -> DataFrame:
+def _titled_steps(graph: LinkGraph, found: DataFrame) -> DataFrame:
     steps = found.select("*", F.posexplode("page_ids").alias("step", "page_id"))
     return lookup_join(steps.withColumn("step", F.col("step").cast("long")), graph.nodes, "page_id")

@@ -5,62 +5,64 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.model import ArticleGraph
+from linkloom.graph.model import ARC, ArticleGraph, with_both_ends
 from linkloom.operators.joins import lookup_join, tiled_join
 from linkloom.operators.ordering import SlicedWindow, top_per_group
-from linkloom.operators.sizing import use_all_cores
 from linkloom.workspace import materialize
 
+N_LARGEST_SOURCES = 32
+
 
 def related_pages(graph: ArticleGraph, k: int, min_shared: int) -> DataFrame:
     """For each page, exactly the ``k`` pages that share the most sources with it, at least ``min_shared``.
 
-    Pairing up the targets of an index page would be quadratic in the size of the wiki. So only the
-    sources with at most sqrt(arcs) targets propose pairs. The larger ones, of which there are at most
-    sqrt(arcs), are noted on each page as its signature, and add to a pair's count by intersection.
-    Pairs that share nothing else are found by comparing signatures rather than pages.
+    Pairing up the targets of an index page would be quadratic in the size of the wiki. So only small
+    sources propose pairs. The large ones are noted on each page as its signature, and add to a pair's
+    count by intersection. Pairs that share nothing else are found by comparing signatures, not pages.
     """
-    large = graph.degrees.where(f"out_degree > {math.isqrt(graph.n_arcs)}").selectExpr("page_id AS source_id")
-    eligible = graph.degrees.where(f"in_degree >= {min_shared:d}").selectExpr("page_id AS target_id", "in_degree")
+    large = _large_sources(graph)
+    eligible = graph.degrees.where(f"in_degree >= {min_shared:d}")
     signatures = (
         lookup_join(graph.arcs, large, "source_id", "left_semi")
-        .groupBy("target_id")
+        .groupBy(F.col("target_id").alias("page_id"))
         .agg(F.expr("sort_array(collect_list(source_id)) AS signature"))
     )
     pages = materialize(
-        eligible.join(signatures, "target_id", "left").selectExpr(
-            "target_id AS page_id", "in_degree", "coalesce(signature, array()) AS signature"
+        eligible.join(signatures, "page_id", "left").selectExpr(
+            "page_id", "in_degree", "coalesce(signature, array()) AS signature"
         )
     )
-    lists = materialize(
-        lookup_join(graph.arcs, large, "source_id", "left_anti")
-        .groupBy("source_id")
-        .agg(F.collect_list("target_id").alias("targets"))
-    )
-    proposed = (
-        use_all_cores(lists)
-        .selectExpr("explode(targets) AS page_id", "targets")
-        .selectExpr("page_id", "explode(targets) AS related_id", "1 AS n_small")
-        .union(_partners_by_signature(pages, k, min_shared).selectExpr("page_id", "related_id", "0"))
-        .where("page_id != related_id")
-        .groupBy("page_id", "related_id")
+
+    small = lookup_join(graph.arcs, large, "source_id", "left_anti").selectExpr("source_id", "target_id AS page_id")
+    by_small_sources = tiled_join(small, small.toDF("source_id", "related_id"), "source_id")
+    by_signature = _partners_by_signature(pages, k, min_shared)
+    pairs = (
+        by_small_sources.selectExpr("page_id AS source_id", "related_id AS target_id", "1 AS n_small")
+        .union(by_signature.selectExpr("least(page_id, related_id)", "greatest(page_id, related_id)", "0"))
+        .where("source_id < target_id")
+        .groupBy(ARC)
         .agg(F.sum("n_small").alias("n_small"))
     )
-    hot_pages = graph.arcs.selectExpr("target_id AS page_id", "target_id AS related_id")
-    partners = pages.toDF("related_id", "related_degree", "related_signature")
-    described = lookup_join(
-        lookup_join(proposed, pages, "page_id", skewed_like=hot_pages), partners, "related_id", skewed_like=hot_pages
+    popular = graph.arcs.selectExpr("target_id AS source_id", "target_id")
+    counted = with_both_ends(pairs, pages, skewed_like=popular).selectExpr(
+        *ARC,
+        "n_small + size(array_intersect(source_signature, target_signature)) AS n_shared",
+        "n_shared / (source_in_degree + target_in_degree - n_shared) AS jaccard",
     )
-    counted = described.selectExpr(
-        "page_id",
-        "related_id",
-        "n_small + size(array_intersect(signature, related_signature)) AS n_shared",
-        "n_shared / (in_degree + related_degree - n_shared) AS jaccard",
-    ).where(f"n_shared >= {min_shared:d}")
-    best = top_per_group(counted, ["page_id"], "n_shared DESC, related_id", k)
+    both_ways = counted.where(f"n_shared >= {min_shared:d}").selectExpr(
+        "stack(2, source_id, target_id, target_id, source_id) AS (page_id, related_id)", "n_shared", "jaccard"
+    )
+    best = top_per_group(both_ways, ["page_id"], "n_shared DESC, related_id", k)
     return best.select("page_id", "rank", "related_id", "n_shared", "jaccard")
 
 
+def _large_sources(graph: ArticleGraph) -> DataFrame:
+    """The few largest sources and all with over sqrt(arcs) targets, of which there are under sqrt(arcs)."""
+    largest = graph.degrees.orderBy(F.desc("out_degree")).take(N_LARGEST_SOURCES + 1)
+    limit = min([math.isqrt(graph.n_arcs), *(source.out_degree for source in largest)])
+    return graph.degrees.where(f"out_degree > {limit}").selectExpr("page_id AS source_id")
+
+
 def _partners_by_signature(pages: DataFrame, k: int, min_shared: int) -> DataFrame:
     """Each page's best ``k`` partners, and perhaps itself, if only the large sources counted.
 

@@ -16,21 +16,32 @@ SALT = "_salt"
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    skewed_like: DataFrame | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
-    A table that passes the session's size check is broadcast; materialize one that comes out of other
-    joins, or its size is unknown. Otherwise a sketch finds the hot keys of ``rows``. Those are salted
-    and their table rows copied to every salt, so that no task receives a whole hot key.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``skewed_like`` has the same hot
-    keys as ``rows`` but is cheaper to scan for them.
+    A table that passes the session's size check is broadcast. Otherwise a sketch finds the hot keys of
+    ``rows``. Those are salted and their table rows copied to every salt, so that no task receives a
+    whole hot key.
+
+    Args:
+        rows: The side that may be skewed.
+        table: The side that is looked up. Materialize one that comes out of a join, or its size is unknown.
+        on: The key columns, named alike on both sides.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        skewed_like: Has the same hot keys as ``rows`` but is cheaper to scan for them.
+        sized_like: A stored table that ``table`` is a part of, whose size is checked in its place.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(sized_like or table):
         return rows.join(F.broadcast(table), keys, how)
-    n_salts = salts_per_key(rows if skewed_like is None else skewed_like, keys, shuffle_partitions(rows.sparkSession))
+    n_salts = salts_per_key(skewed_like or rows, keys, shuffle_partitions(rows.sparkSession))
     if n_salts is None:
         return rows.join(table, keys, how)
     # Salting by input partition, unlike hashing the row, also parts rows that are exact copies.
@@ -77,8 +88,10 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         .where("least(n_left, n_right) > 0 AND greatest(n_left, n_right) > 1"),
         "count(*)",
     )
+    # The join multiplies rows, so its partitions mustn't be merged by the size of their input.
+    n_partitions = shuffle_partitions(left.sparkSession)
     if not n_crowded:
-        return left.join(right, key)
+        return left.repartition(n_partitions, key).join(right.repartition(n_partitions, key), key)
     tile = [key, "left_band", "right_band"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -87,6 +100,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
             f"pmod(hash({', '.join(rows.columns)}), coalesce(n_{own}, 1)) AS {own}_band",
             f"explode(sequence(0, coalesce(n_{other}, 1) - 1)) AS {other}_band",
         )
-        return banded.repartition(shuffle_partitions(rows.sparkSession), *tile)
+        return banded.repartition(n_partitions, *tile)
 
     return tiled(left, "left", "right").join(tiled(right, "right", "left"), tile).drop("left_band", "right_band")

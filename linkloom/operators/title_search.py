@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.titles import edit_index_keys, edit_probe_keys, fold_title
+from linkloom.functions.titles import edit_index_keys, edit_probe_keys, fold_title, half_keys
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.ordering import top_per_group
-from linkloom.operators.sizing import fits_broadcast, use_all_cores
+from linkloom.operators.sizing import use_all_cores
 from linkloom.workspace import materialize, materialize_with
 
+TITLES_PER_HALF = 100
+
 
 def title_collisions(dictionary: DataFrame) -> DataFrame:
     """The folded titles that lead to more than one article, with their spellings and ids."""
@@ -44,22 +46,30 @@ def autocomplete(dictionary: DataFrame, articles: DataFrame, max_typed: int, n_s
 def near_titles(asked: DataFrame, known: DataFrame) -> DataFrame:
     """Known titles within one edit of each asked ``title``, once both are folded.
 
-    Gives ``(title, distance, suggestion, page_id)``. Of the known titles that the same edit leads
-    to, only the first in byte order is given, so a title has a few rows per character at most.
+    Gives ``(title, distance, suggestion, page_id)``, perhaps with repeats. Titles that share a half
+    are compared directly. A half that many known titles have, such as ``list_of_``, would make that
+    quadratic, so those titles are matched edit by edit instead. That gives only the first in byte
+    order of the titles that one edit leads to.
     """
-    known, longest = materialize_with(known.withColumn("folded", fold_title("title")), "max(length(folded))")
-    probes = materialize(
-        asked.withColumn("folded", fold_title("title"))
-        .where(f"length(folded) <= {(longest or 0) + 1}")
-        .select("title", F.explode(edit_probe_keys(F.col("folded"))).alias("edit_key"))
+    folded = F.col("folded")
+    probes = F.concat(*(half_keys(folded, F.length(folded) + change) for change in (-1, 0, 1)))
+    asked_halves = asked.select("title", fold_title("title").alias("folded")).withColumn("half", F.explode(probes))
+    known_halves = materialize(
+        use_all_cores(known)
+        .select(F.struct("title", "page_id").alias("entry"), fold_title("title").alias("folded"))
+        .withColumn("half", F.explode(half_keys(folded, F.length(folded))))
     )
-    index = use_all_cores(known).select(
-        F.struct("title", "page_id").alias("entry"), F.explode(edit_index_keys(F.col("folded"))).alias("edit_key")
+    common, n_common = materialize_with(
+        known_halves.groupBy("half").count().where(f"count > {TITLES_PER_HALF}"), "count(*)"
     )
-    if fits_broadcast(probes):
-        index = index.join(F.broadcast(probes), "edit_key", "left_semi")
-    firsts = materialize(index.groupBy("edit_key").agg(F.min("entry").alias("entry")))
-    return lookup_join(probes, firsts, "edit_key").select(
+
+    rare = lookup_join(known_halves, common, "half", "left_anti").withColumnRenamed("folded", "other")
+    compared = lookup_join(asked_halves, rare, "half", sized_like=known_halves)
+    matches = compared.where("levenshtein(folded, other, 1) >= 0").select("title", "entry")
+    if n_common:
+        crowds = [lookup_join(halves, common, "half", "left_semi") for halves in (asked_halves, known_halves)]
+        matches = matches.union(_match_by_edits(*crowds))
+    return matches.select(
         "title",
         (fold_title("title") != fold_title("entry.title")).cast("long").alias("distance"),
         F.col("entry.title").alias("suggestion"),
@@ -67,6 +77,13 @@ def near_titles(asked: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _match_by_edits(asked: DataFrame, known: DataFrame) -> DataFrame:
+    index = known.withColumn("edit", F.explode(edit_index_keys(F.col("folded"))))
+    firsts = materialize(index.groupBy("edit").agg(F.min("entry").alias("entry")))
+    probes = asked.select("title", F.explode(edit_probe_keys(F.col("folded"))).alias("edit"))
+    return lookup_join(probes, firsts, "edit").select("title", "entry")
+
+
 def nearest_titles(asked: DataFrame, title_ids: DataFrame) -> DataFrame:
     """The nearest known title for each asked one that has any within one edit; ties go by byte order."""
     best = F.min(F.struct("distance", "suggestion", "page_id")).alias("best")

@@ -5,7 +5,7 @@ The default titles are pages of the demonstration wiki; pass your own for any ot
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.graph import distances, paths
+from linkloom.graph import alternatives, distances, paths
 from linkloom.plans.wiki import LoadedWiki, open_graph
 from linkloom.sources.stages import publish
 from linkloom.workspace import output_folder
@@ -58,7 +58,7 @@ def alternative_paths(
     spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, n_paths: int = 5
 ) -> DataFrame:
     """List the shortest different routes between two titles, longer ones included."""
-    return paths.alternative_paths(LoadedWiki(spark, tables_dir).graph, start, end, n_paths)
+    return alternatives.alternative_paths(LoadedWiki(spark, tables_dir).graph, start, end, n_paths)
 
 
 def distances_from_page(spark: SparkSession, tables_dir: str, start: str = DEFAULT_PORTAL) -> DataFrame:

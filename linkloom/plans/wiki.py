@@ -4,12 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.graph.model import ArticleGraph
+from linkloom.graph.model import ArticleGraph, LinkGraph
 from linkloom.operators import dictionary
 from linkloom.operators.dictionary import EDGES_SCHEMA, TITLES_SCHEMA
 from linkloom.sources.stages import Stage
 from linkloom.sources.tables import Tables
-from linkloom.workspace import materialize
+from linkloom.workspace import materialize, run_together
 
 
 class LoadedWiki(Tables):
@@ -54,7 +54,11 @@ class LoadedWiki(Tables):
     @cached_property
     def graph(self) -> ArticleGraph:
         """The articles and the distinct links between different ones."""
-        return ArticleGraph.from_edges(self.articles, self.title_ids, self.edges, self.links)
+        return self.graph_of(self.links)
+
+    def graph_of(self, links: DataFrame) -> ArticleGraph:
+        """The graph that these pages would have with other content links."""
+        return ArticleGraph.from_links(self.articles, self.title_ids, links)
 
     def store_edges(self, out_dir: str, file_format: str = "parquet") -> DataFrame:
         """Store the dictionary and then the edge list, each unless it is finished, and return the edges."""
@@ -64,15 +68,14 @@ class LoadedWiki(Tables):
 
     def store_graph(self, out_dir: str) -> None:
         """Store whatever ``open_graph`` needs and doesn't find in the folder yet."""
-        Stage(self.spark, f"{out_dir}/direct_pages", TITLES_SCHEMA).read_or_write(lambda: self.articles)
-        self.store_edges(out_dir)
-
-
-def open_graph(spark: SparkSession, folder: str) -> ArticleGraph:
-    """The graph of the articles, dictionary and edges that the snapshot job or ``store_graph`` wrote."""
-    articles = Stage(spark, f"{folder}/direct_pages", TITLES_SCHEMA).read()
-    titles = Stage(spark, f"{folder}/title_dictionary", TITLES_SCHEMA).read()
-    edges = Stage(spark, f"{folder}/edges", EDGES_SCHEMA).read()
-    # A dump may list a page more than once.
-    nodes = articles.groupBy("page_id").agg({"title": "min"}).toDF("page_id", "title")
-    return ArticleGraph.from_edges(nodes, dictionary.smallest_ids(titles), edges)
+        articles = Stage(self.spark, f"{out_dir}/direct_pages", TITLES_SCHEMA)
+        run_together(self.spark, lambda: articles.read_or_write(lambda: self.articles), lambda: self.store_edges(out_dir))
+
+
+def open_graph(spark: SparkSession, folder: str) -> LinkGraph:
+    """The articles, dictionary and edges that the snapshot job or ``store_graph`` wrote."""
+    return LinkGraph(
+        nodes=Stage(spark, f"{folder}/direct_pages", TITLES_SCHEMA).read(),
+        title_ids=dictionary.smallest_ids(Stage(spark, f"{folder}/title_dictionary", TITLES_SCHEMA).read()),
+        arcs=Stage(spark, f"{folder}/edges", EDGES_SCHEMA).read(),
+    )

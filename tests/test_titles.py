@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from linkloom.operators import link_reports
+from linkloom.operators import link_reports, title_search
 from linkloom.operators.membership import TitleFilter
 from linkloom.plans import dumps, links, titles
 from linkloom.sources.tables import Tables
@@ -33,7 +33,9 @@ def test_suggestions(spark, tables_dir):
     check_suggestions(spark, tables_dir)
 
 
-def test_suggestions_among_short_and_crowded_titles(spark, tmp_path):
+@pytest.mark.parametrize("titles_per_half", [0, 3, 1000])
+def test_suggestions_among_short_and_crowded_titles(spark, tmp_path, monkeypatch, titles_per_half):
+    monkeypatch.setattr(title_search, "TITLES_PER_HALF", titles_per_half)
     rng = random.Random(1)
     words = ["".join(rng.choices("aA1: _\U00020000", k=rng.randrange(5))) for _ in range(500)]
     wiki = {
