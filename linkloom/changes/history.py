@@ -10,6 +10,7 @@ from linkloom.workspace import checkpoint, materialize
 
 _PER_PAGE = SlicedWindow(["page_id"], ["valid_from"])
 _NAME = ["page_namespace", "page_title"]
+_BLOCK = [*_NAME, "level", "block_no"]
 _EARLIEST, _LATEST = f"{-(2**63)}L", f"{2**63 - 1}L"
 
 
@@ -24,19 +25,25 @@ def title_history(page: DataFrame, page_changes: DataFrame) -> DataFrame:
 
 
 def _periods(page: DataFrame, page_changes: DataFrame) -> DataFrame:
-    def state(present: str) -> str:
-        values = {"page_namespace": "page_namespace", "page_title": "page_title", "is_redirect": "page_is_redirect <=> 1"}
-        fields = (f"if({present}, {value}, NULL) AS {name}" for name, value in values.items())
-        return f"struct({present} AS present, {', '.join(fields)}) AS state"
-
-    changes = page_changes.selectExpr("page_id", "changed_at AS valid_from", state("op != 'delete'"), "change_id")
+    """The periods in which a page is present and unchanged, still sliced for windows per page."""
+    changes = page_changes.selectExpr("page_id", "changed_at AS valid_from", _state("op != 'delete'"), "change_id")
     decided = last_per_key(changes, ["page_id", "valid_from"], ["change_id"]).drop("change_id")
-    timeline = _PER_PAGE.slice(decided.union(page.selectExpr("page_id", "NULL", state("true"))))
-    turns = checkpoint(_PER_PAGE.with_previous(timeline, "state", "before").where("NOT state <=> before").drop("before"))
-    periods = _PER_PAGE.with_next(turns, "valid_from", "valid_to").where("state.present")
+    timeline = _PER_PAGE.slice(decided.union(page.selectExpr("page_id", "NULL", _state("true"))))
+    turns = _PER_PAGE.with_previous(timeline, "state", "before").where("NOT state <=> before").drop("before")
+    periods = _PER_PAGE.with_next(checkpoint(turns), "valid_from", "valid_to").where("state.present")
     return checkpoint(periods.select("*", "state.*").drop("state", "present"))
 
 
+def _state(present: str) -> str:
+    """A page's state as one value, which is the same for all absent pages."""
+    return f"""struct(
+        {present} AS present,
+        if({present}, page_namespace, NULL) AS page_namespace,
+        if({present}, page_title, NULL) AS page_title,
+        if({present}, page_is_redirect <=> 1, NULL) AS is_redirect
+    ) AS state"""
+
+
 def links_as_of_change(page: DataFrame, page_changes: DataFrame, link_changes: DataFrame) -> DataFrame:
     """For every added link, the smallest ``page_id`` that held its title then, and if that ``was_redirect``.
 
@@ -44,48 +51,50 @@ def links_as_of_change(page: DataFrame, page_changes: DataFrame, link_changes: D
     often moved. Instead its period starts and ends are counted off as ticks, each period is filed under
     the few aligned blocks of 2**level ticks that cover it, and a link asks the blocks around its tick.
     """
-    boundaries = _periods(page, page_changes).selectExpr(
-        *_NAME,
-        f"coalesce(unix_micros(valid_from), {_EARLIEST}) AS since",
-        f"coalesce(unix_micros(valid_to), {_LATEST}) AS until",
-        "page_id AS id",
-        "is_redirect",
+    ticked = _count_ticks(_periods(page, page_changes), link_changes.where("op = 'add'"))
+    questions = (
+        ticked.where("is_link")
+        .selectExpr("id AS change_id", *_NAME, "tick", f"{_levels_up_to('tick')} AS level")
+        .withColumn("block_no", F.expr("shiftright(tick, level)"))
     )
-    additions = link_changes.where("op = 'add'").selectExpr(
-        "pl_namespace", "pl_title", "unix_micros(changed_at) AS at", "true", "change_id", "0L", "false"
+    answers = lookup_join(questions, _holders_by_block(ticked.where("NOT is_link")), _BLOCK, "left")
+    return _smallest_holder(answers, ["change_id"])
+
+
+def _count_ticks(periods: DataFrame, additions: DataFrame) -> DataFrame:
+    """Period boundaries and links, each with the ``tick``: how many boundaries its title has had so far."""
+    boundaries = periods.withColumns(
+        {
+            "since": F.expr(f"coalesce(unix_micros(valid_from), {_EARLIEST})"),
+            "until": F.expr(f"coalesce(unix_micros(valid_to), {_LATEST})"),
+        }
+    ).selectExpr(*_NAME, "explode(array(since, until)) AS at", "page_id AS id", "since", "is_redirect AS was_redirect")
+    links = additions.selectExpr(
+        "pl_namespace AS page_namespace", "pl_title AS page_title", "unix_micros(changed_at) AS at", "change_id AS id"
     )
-    events = boundaries.selectExpr(
-        *_NAME, "explode(array(since, until)) AS at", "false AS is_link", "id", "since", "is_redirect"
-    ).union(additions.distinct())
+    events = boundaries.unionByName(links.distinct(), allowMissingColumns=True).withColumn("is_link", F.isnull("since"))
     window = SlicedWindow(_NAME, ["at", "is_link", "id", "since"])
-    counted = window.with_sums(window.slice(events), F.expr("int(NOT is_link)"), "n_earlier")
-    ticked = materialize(
-        counted.selectExpr(*_NAME, "is_link", "id", "since", "is_redirect", "n_earlier + int(NOT is_link) AS tick")
-    )
+    is_boundary = F.expr("int(NOT is_link)")
+    counted = window.with_sums(window.slice(events), is_boundary, "n_earlier")
+    return materialize(counted.select(*events.columns, (F.col("n_earlier") + is_boundary).alias("tick")).drop("at"))
 
-    spans = (
-        ticked.where("NOT is_link")
-        .groupBy(*_NAME, "id", "since", "is_redirect")
+
+def _holders_by_block(boundaries: DataFrame) -> DataFrame:
+    """At each level a period takes the first and the last block that lie wholly within its ticks."""
+    blocks = (
+        boundaries.groupBy(*_NAME, F.col("id").alias("page_id"), "since", "was_redirect")
         .agg(F.min("tick").alias("low"), F.max("tick").alias("high"))
-    )
-    block = [*_NAME, "level", "block_no"]
-    holders = (
-        spans.withColumn("level", F.expr(_levels_up_to("high - low")))
+        .withColumn("level", F.expr(_levels_up_to("high - low")))
         .selectExpr("*", "shiftright(low - 1, level) + 1 AS first_no", "shiftright(high, level) - 1 AS last_no")
         .where("first_no <= last_no")
         .withColumn("block_no", F.expr("explode(array(first_no, last_no))"))
-        .groupBy(block)
-        .agg(F.expr("min(id) AS page_id"), F.expr("min_by(is_redirect, id) AS was_redirect"))
     )
-    questions = (
-        ticked.where("is_link")
-        .selectExpr("id AS change_id", *_NAME, "tick", f"{_levels_up_to('tick')} AS level")
-        .withColumn("block_no", F.expr("shiftright(tick, level)"))
-    )
-    return (
-        lookup_join(questions, holders, block, "left")
-        .groupBy("change_id")
-        .agg(F.expr("min(page_id) AS page_id"), F.expr("min_by(was_redirect, page_id) AS was_redirect"))
+    return _smallest_holder(blocks, _BLOCK)
+
+
+def _smallest_holder(holders: DataFrame, keys: list[str]) -> DataFrame:
+    return holders.groupBy(keys).agg(
+        F.expr("min(page_id) AS page_id"), F.expr("min_by(was_redirect, page_id) AS was_redirect")
     )
 
 

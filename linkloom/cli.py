@@ -15,6 +15,7 @@ from linkloom.plans.snapshot import SnapshotConfig
 from linkloom.session import get_session
 from linkloom.sources.stages import publish
 from linkloom.streaming import dump_ingest, link_feed, new_pages
+from linkloom.workspace import removing_scratch
 
 _BATCH_MODULES = [snapshot, dumps, files, titles, links, paths, structure, updates, models]
 _STREAM_MODULES = [dump_ingest, link_feed, new_pages]
@@ -74,8 +75,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, save_to, n_shown = jobs()[arguments.pop("job")], arguments.pop("save"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("linkloom").setLevel(logging.INFO)
-    result = job(get_session(), **arguments)
-    if save_to:
-        result = publish(result, save_to)
-    if n_shown:
-        result.show(n_shown, truncate=80)
+    spark = get_session()
+    with removing_scratch(spark):
+        result = job(spark, **arguments)
+        if save_to:
+            result = publish(result, save_to)
+        if n_shown:
+            result.show(n_shown, truncate=80)

@@ -1,7 +1,7 @@
 """Column expressions that check and take apart the ``INSERT`` statements of a MySQL dump.
 
-A statement is one line of up to a megabyte. Every repetition in these patterns is possessive, which
-keeps the regex engine from backtracking and from using a stack frame per tuple.
+A statement is one line of up to a megabyte. Every repeated group in these patterns is possessive, which
+keeps the regex engine from backtracking over tuples and from using a stack frame for each.
 """
 
 from pyspark.sql import Column
@@ -15,8 +15,8 @@ CONTROL_ESCAPES = {"0": "\x00", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z":
 
 _INTEGER_BITS = {IntegerType(): 32, LongType(): 64}
 _HEAD = r"^(?>.*? VALUES )"
-_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
-_ANY_FIELD = rf"(?:{_QUOTED}|[^',()]++)"
+_QUOTED = r"'[^'\\]*(?:\\.[^'\\]*)*+'"
+_ANY_FIELD = rf"(?>{_QUOTED}|[^',()]+)"
 
 
 def is_statement(line: Column) -> Column:
@@ -24,31 +24,39 @@ def is_statement(line: Column) -> Column:
     return line.startswith(STATEMENT_PREFIX)
 
 
-def rejection_reason(statement: Column, schema: StructType) -> Column:
-    """Null for a well-formed statement, else ``syntax``, ``field_count`` or ``bad_value``.
+def tuple_texts(statement: Column, schema: StructType) -> Column:
+    """The text inside each tuple of a statement, exactly as written.
 
-    A sound statement is scanned once; only a damaged one is scanned again to name its fault.
+    The one scan also checks the statement. At the first fault the rest of the line is swallowed, and
+    gives an empty text as the last one.
     """
     typed_fields = ",".join(_field_pattern(field) for field in schema)
+    pattern = rf"(?s)(?:(?!^)|{_HEAD})\(({typed_fields})\)(?:,(?!\z)|;\z)|.+"
+    return F.regexp_extract_all(statement, F.lit(pattern), 1)
+
+
+def rejection_reason(statement: Column, tuples: Column, schema: StructType) -> Column:
+    """Null for a well-formed statement, else its first fault: ``syntax``, ``field_count`` or ``bad_value``.
+
+    ``tuples`` are its ``tuple_texts``. Only a damaged statement is scanned again, to name the fault.
+    """
     any_number = f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"
     right_number = ",".join([_ANY_FIELD] * len(schema))
     return (
-        F.when(statement.rlike(_statement_pattern(typed_fields)), None)
+        F.when(F.element_at(tuples, -1) != "", None)
         .when(statement.rlike(_statement_pattern(right_number)), "bad_value")
         .when(statement.rlike(_statement_pattern(any_number)), "field_count")
         .otherwise("syntax")
     )
 
 
-def tuple_texts(statement: Column) -> Column:
-    """The text inside each tuple of a well-formed statement, exactly as written."""
-    pattern = rf"(?s)(?:\G,|{_HEAD})\(((?:[^'()]++|{_QUOTED})*+)\)"
-    return F.regexp_extract_all(statement, F.lit(pattern), 1)
-
+def field_texts(tuple_text: Column, pieces: Column, schema: StructType) -> Column:
+    """The fields of a well-formed tuple, still quoted and escaped.
 
-def field_texts(tuple_text: Column) -> Column:
-    """The fields of a tuple, still quoted and escaped."""
-    return F.regexp_extract_all(tuple_text, F.lit(f"(?s){_ANY_FIELD}"), 0)
+    ``pieces`` is the tuple split at every comma. Unless a value holds one, those are the fields.
+    """
+    by_pattern = F.regexp_extract_all(tuple_text, F.lit(f"(?s){_ANY_FIELD}"), 0)
+    return F.when(F.size(pieces) == len(schema), pieces).otherwise(by_pattern)
 
 
 def field_value(text: Column, field: StructField) -> Column:
@@ -97,4 +105,4 @@ def _number_up_to(limit: int) -> str:
         for place, digit in enumerate(digits)
         if digit != "0"
     ]
-    return f"0*(?:{'|'.join([shorter, *lower, digits])})"
+    return f"0*?(?:{'|'.join([shorter, *lower, digits])})"

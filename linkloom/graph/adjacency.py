@@ -64,24 +64,26 @@ def spread(
     held = [F.expr(column) for column in (*lanes, "page_id", "value", mark)]
     merged = [F.expr(f"{merge}(value) AS value"), F.expr("max(old_mark) AS old_mark")]
 
-    state, senders, n_senders = seeds, seeds, True
-    while n_senders:
+    state = senders = seeds
+    while True:
         offers = adjacency.follow(senders).select(sent).union(state.select(held))
-        state, n_senders = checkpoint_with(offers.groupBy(adjacency.keys).agg(*merged), f"count_if({changed})")
-        senders = state.where(changed)
+        state, n_changed = checkpoint_with(offers.groupBy(adjacency.keys).agg(*merged), f"count_if({changed})")
         yield state
+        if not n_changed:
+            return
+        senders = state.where(changed)
 
 
-def lowest_values(adjacency: Adjacency, seeds: DataFrame, send: str) -> DataFrame:
-    """The least ``value`` that reaches each page from the seeds; pages not reached have no row."""
-    [final] = deque(spread(adjacency, seeds, "min", send), maxlen=1)
+def settle(adjacency: Adjacency, seeds: DataFrame, merge: str, send: str = "value") -> DataFrame:
+    """The ``value`` that each page holds when ``spread`` has ended; pages not reached have no row."""
+    [final] = deque(spread(adjacency, seeds, merge, send), maxlen=1)
     return final.drop("old_mark")
 
 
 def hops_from(adjacency: Adjacency, starts: DataFrame) -> DataFrame:
     """Breadth-first search: the ``hops`` from the nearest start to every page that can be reached."""
     seeds = starts.selectExpr(*adjacency.keys, "0L AS value")
-    return lowest_values(adjacency, seeds, "value + 1").withColumnRenamed("value", "hops")
+    return settle(adjacency, seeds, "min", "value + 1").withColumnRenamed("value", "hops")
 
 
 def hops_from_each(adjacency: Adjacency, starts: DataFrame) -> DataFrame:

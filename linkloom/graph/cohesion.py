@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.adjacency import Adjacency
-from linkloom.graph.model import ArticleGraph, with_both_ends
+from linkloom.graph.model import ARC, ArticleGraph, with_both_ends
 from linkloom.workspace import checkpoint, checkpoint_with, materialize
 
 _UPDATED_HISTOGRAM = """map_filter(
@@ -30,22 +30,23 @@ def local_clustering(graph: ArticleGraph) -> DataFrame:
     sqrt(2 * pairs) others, hubs least of all, and each triangle shows up in exactly one intersection
     of two such lists.
     """
-    pairs = graph.with_arcs(
-        graph.arcs.selectExpr("least(source_id, target_id) AS source_id", "greatest(source_id, target_id) AS target_id")
-        .distinct()
-    )
+    ordered = graph.arcs.selectExpr("least(source_id, target_id)", "greatest(source_id, target_id)").toDF(*ARC)
+    pairs = graph.with_arcs(ordered.distinct())
     degrees = pairs.degrees.selectExpr("page_id", "in_degree + out_degree AS n_neighbours")
-    ascending = "source_n_neighbours <= target_n_neighbours"
+    rises = "source_n_neighbours <= target_n_neighbours"
     upward = materialize(
         with_both_ends(pairs.arcs, degrees).selectExpr(
-            f"if({ascending}, source_id, target_id) AS source_id", f"if({ascending}, target_id, source_id) AS target_id"
+            f"if({rises}, source_id, target_id) AS source_id", f"if({rises}, target_id, source_id) AS target_id"
         )
     )
-    lists = materialize(upward.groupBy(F.col("source_id").alias("page_id")).agg(F.collect_list("target_id").alias("above")))
-    triangles = with_both_ends(upward, lists).selectExpr(
-        "source_id", "target_id", "explode(array_intersect(source_above, target_above)) AS third_id"
+    lists = upward.groupBy(F.col("source_id").alias("page_id")).agg(F.collect_list("target_id").alias("above"))
+    counts = (
+        with_both_ends(upward, materialize(lists))
+        .selectExpr(*ARC, "explode(array_intersect(source_above, target_above)) AS third_id")
+        .selectExpr("explode(array(source_id, target_id, third_id)) AS page_id")
+        .groupBy("page_id")
+        .count()
     )
-    counts = triangles.selectExpr("explode(array(source_id, target_id, third_id)) AS page_id").groupBy("page_id").count()
     return degrees.join(counts, "page_id", "left").selectExpr(
         "page_id",
         "n_neighbours",

@@ -16,7 +16,8 @@ MAX_CYCLES = 500
 
 def page_rank(graph: ArticleGraph, damping: float, tolerance: float) -> DataFrame:
     """Each node's share of a random reader's time, until no score moves by ``tolerance`` of itself."""
-    return _reading_shares(graph, graph.nodes, damping, f"max(abs(moves[0]) / greatest(results[0], 1)) <= {tolerance}D")
+    converged = f"max(abs(moves[0]) / greatest(results[0], 1)) <= {tolerance}D"
+    return _reading_shares(graph, graph.nodes, damping, converged)
 
 
 def personalized_rank(graph: ArticleGraph, home_title: str, damping: float, tolerance: float) -> DataFrame:
@@ -27,7 +28,8 @@ def personalized_rank(graph: ArticleGraph, home_title: str, damping: float, tole
     """
     shrinkage = damping**STEPS_PER_CYCLE
     limit = tolerance * (1 - shrinkage) / (2 * shrinkage)
-    return _reading_shares(graph, graph.resolve(home_title), damping, f"sum(abs(moves[0])) <= {limit}D * sum(results[0])")
+    converged = f"sum(abs(moves[0])) <= {limit}D * sum(results[0])"
+    return _reading_shares(graph, graph.resolve(home_title), damping, converged)
 
 
 def _reading_shares(graph: ArticleGraph, restart_pages: DataFrame, damping: float, converged: str) -> DataFrame:
@@ -36,6 +38,9 @@ def _reading_shares(graph: ArticleGraph, restart_pages: DataFrame, damping: floa
     Scaling once at the end hands the weight lost at dead ends to the restart pages, so no step needs
     a global sum. Each cycle starts from the mix of earlier results whose moves cancel best (Anderson
     acceleration), which halves the number of passes over the arcs.
+
+    The state holds each page's ``results`` and ``moves`` of the last cycles, newest first, and
+    ``converged`` is a SQL aggregate over it.
     """
     restarts = materialize(restart_pages.selectExpr("page_id", "1D AS visits"))
     shares = graph.degrees.where("out_degree > 0").selectExpr("page_id", f"{damping}D / out_degree AS share")
@@ -97,28 +102,29 @@ def _cancelling_weights(overlaps: np.ndarray) -> np.ndarray:
 def hubs_and_authorities(graph: ArticleGraph, n_iterations: int) -> DataFrame:
     """Each node's ``hub`` and ``authority`` score after so many iterations, each kind summing to 1.
 
-    The updates are linear, so each checkpoint's total is divided out one step late, without a pass of
-    its own. Authorities are kept under ``forward`` false, since they are passed on against the arcs.
+    The updates are linear, so a checkpoint's total is divided out in the step after it, without a pass
+    of its own.
     """
-    hubs, hub_total = graph.nodes.selectExpr("true AS forward", "page_id", "1D AS score"), 1.0
+    hubs, hub_total = graph.nodes.selectExpr("page_id", "1D AS score"), 1.0
     authorities, authority_total = hubs.limit(0), 1.0
-    with Adjacency(graph.both_ways(), 2 * graph.n_arcs) as both_ways:
-
-        def passed_on(scores: DataFrame, total: float) -> DataFrame:
-            sent = both_ways.follow(scores).selectExpr("NOT forward AS forward", "next_id AS page_id", "score")
-            return sent.groupBy("forward", "page_id").agg(F.expr(f"sum(score) / {total:.17e}D AS score"))
-
-        for iterations_left in reversed(range(n_iterations)):
-            authorities = passed_on(hubs, hub_total)
-            if not iterations_left:
-                authorities, authority_total = checkpoint_with(authorities, "coalesce(sum(score), 1)")
-            hubs, hub_total = checkpoint_with(passed_on(authorities, 1.0), "coalesce(sum(score), 1)")
+    total = "coalesce(sum(score), 1)"
+    with Adjacency(graph.forward(), graph.n_arcs) as links, Adjacency(graph.backward(), graph.n_arcs) as backlinks:
+        for iteration in range(1, n_iterations + 1):
+            authorities = _summed_over(links, hubs, hub_total)
+            if iteration == n_iterations:
+                authorities, authority_total = checkpoint_with(authorities, total)
+            hubs, hub_total = checkpoint_with(_summed_over(backlinks, authorities), total)
     return (
-        hubs.union(authorities)
-        .union(graph.nodes.selectExpr("true", "page_id", "0D"))
-        .groupBy("page_id")
-        .agg(
-            F.expr(f"sum(if(forward, score, 0)) / {hub_total:.17e}D AS hub"),
-            F.expr(f"sum(if(forward, 0, score)) / {authority_total:.17e}D AS authority"),
+        graph.nodes.join(hubs.toDF("page_id", "hub"), "page_id", "left")
+        .join(authorities.toDF("page_id", "authority"), "page_id", "left")
+        .select(
+            "page_id",
+            (F.zeroifnull("hub") / hub_total).alias("hub"),
+            (F.zeroifnull("authority") / authority_total).alias("authority"),
         )
     )
+
+
+def _summed_over(steps: Adjacency, scores: DataFrame, divisor: float = 1.0) -> DataFrame:
+    received = steps.follow(scores).groupBy(F.expr("next_id AS page_id"))
+    return received.agg(F.expr(f"sum(score) / {divisor:.17e}D AS score"))

@@ -118,10 +118,11 @@ def similar_link_sets(graph: ArticleGraph, min_links: int, min_jaccard: float) -
         .drop("target_id")
         .distinct()
     )
-    other_members = members.selectExpr("source_id AS other_id", "target_id")
-    probes = tiled_join(candidates, members.select("source_id", "target_id"), "source_id")
+    involved = candidates.selectExpr("explode(array(source_id, other_id)) AS source_id").distinct()
+    arcs = materialize(lookup_join(graph.arcs, involved, "source_id", "left_semi"))
+    probes = tiled_join(candidates, arcs, "source_id")
     return (
-        lookup_join(probes, other_members, ["other_id", "target_id"], "left_semi")
+        lookup_join(probes, arcs.toDF("other_id", "target_id"), ["other_id", "target_id"], "left_semi")
         .groupBy(candidates.columns)
         .count()
         .selectExpr(

@@ -23,7 +23,8 @@ def random_walks(graph: ArticleGraph, n_steps: int, seed: int) -> DataFrame:
             F.expr("min(position) AS first_arc"), F.expr("count(*) AS n_arcs")
         )
     )
-    landings = materialize(lookup_join(numbered.selectExpr("position", "target_id AS page_id"), ranges, "page_id", "left"))
+    targets = numbered.selectExpr("position", "target_id AS page_id")
+    landings = materialize(lookup_join(targets, ranges, "page_id", "left"))
     walks = graph.nodes.join(ranges, "page_id", "left").selectExpr(
         "page_id AS start_id", "array(page_id) AS page_ids", "first_arc", "n_arcs"
     )
@@ -32,7 +33,6 @@ def random_walks(graph: ArticleGraph, n_steps: int, seed: int) -> DataFrame:
         drawn = walks.selectExpr(
             "start_id", "page_ids", f"first_arc + pmod(xxhash64({seed:d}L, start_id, {step}), n_arcs) AS position"
         )
-        walks = lookup_join(checkpoint(drawn) if needs_shuffles else drawn, landings, "position", "left").selectExpr(
-            "start_id", "if(page_id IS NULL, page_ids, array_append(page_ids, page_id)) AS page_ids", "first_arc", "n_arcs"
-        )
+        landed = lookup_join(checkpoint(drawn) if needs_shuffles else drawn, landings, "position", "left")
+        walks = landed.withColumn("page_ids", F.expr("if(page_id IS NULL, page_ids, array_append(page_ids, page_id))"))
     return walks.select("start_id", "page_ids")

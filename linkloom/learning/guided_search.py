@@ -26,6 +26,7 @@ UNKNOWN_DETOUR = 20
 # How much worse than the best a page's estimate may be for it to be expanded, at first and per step.
 FIRST_SLACK, SLACK_GROWTH = 0.25, 1.5
 
+_VISIT = ["pair_id", "forward", "page_id"]
 _PRIOR = LinearModel(0.0, {"shortest_detour": 1.0, "longest_detour": 0.0, "lower_bound": 0.0})
 
 
@@ -79,7 +80,8 @@ def guided_paths(both_ways: Adjacency, guide: Guide, pairs: DataFrame) -> DataFr
         if not n_open:
             break
         open_pairs = progress.where("is_open").select(*with_ends.columns, "best_forward", "best_backward")
-        visited = _expand(both_ways, guide, lookup_join(visited, open_pairs, "pair_id"), FIRST_SLACK * SLACK_GROWTH**step)
+        slack = FIRST_SLACK * SLACK_GROWTH**step
+        visited = _expand(both_ways, guide, lookup_join(visited, open_pairs, "pair_id"), slack)
     return reduce(DataFrame.union, outcomes).select(*pairs.columns, "path.hops", "path.page_ids", "n_visited")
 
 
@@ -104,9 +106,7 @@ def _estimated(arrivals: DataFrame, guide: Guide) -> DataFrame:
         "*", "if(forward, bearings, start_bearings) AS origin", "if(forward, end_bearings, bearings) AS goal"
     )
     return _with_features(sighted).selectExpr(
-        "pair_id",
-        "forward",
-        "page_id",
+        *_VISIT,
         "size(trail) - 1L AS hops",
         f"if(hops + lower_bound > max_hops, NULL, hops + {guide.model.formula}) AS promise",
         "trail",
@@ -119,12 +119,12 @@ def _expand(both_ways: Adjacency, guide: Guide, visited: DataFrame, slack: float
     stepped = both_ways.follow(visited.where(is_chosen)).withColumns(
         {"page_id": F.col("next_id"), "trail": F.array_append("trail", F.col("next_id"))}
     )
-    kept = visited.selectExpr("pair_id", "forward", "page_id", "hops", f"if({is_chosen}, NULL, promise) AS promise", "trail")
+    kept = visited.selectExpr(*_VISIT, "hops", f"if({is_chosen}, NULL, promise) AS promise", "trail")
     return (
         kept.union(_estimated(stepped.drop("hops", "promise"), guide))
-        .groupBy("pair_id", "forward", "page_id")
+        .groupBy(_VISIT)
         .agg(F.expr("min(struct(hops, promise, trail)) AS best"))
-        .select("pair_id", "forward", "page_id", "best.*")
+        .select(*_VISIT, "best.*")
     )
 
 
@@ -137,9 +137,10 @@ def _progress(visited: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     summary = (
         sides.withColumn("page_ids", F.expr("concat(outward, slice(reverse(homeward), 2, size(homeward)))"))
+        .withColumn("hops", F.expr("size(page_ids) - 1L"))
         .groupBy("pair_id")
         .agg(
-            F.expr("min(struct(size(page_ids) - 1L AS hops, page_ids)) FILTER (WHERE page_ids IS NOT NULL) AS shortest"),
+            F.expr("min(struct(hops, page_ids)) FILTER (WHERE page_ids IS NOT NULL) AS shortest"),
             F.expr("min(best_forward) AS best_forward"),
             F.expr("min(best_backward) AS best_backward"),
             F.expr("count(*) AS n_visited"),

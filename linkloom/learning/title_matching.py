@@ -58,7 +58,10 @@ def guess(spellings: DataFrame, proposed: DataFrame, model: LinearModel) -> Data
     best = (
         proposed.withColumn("chance", F.expr(f"1 / (1 + exp(-{model.formula}))"))
         .groupBy("title")
-        .agg(F.expr("min(struct(-chance, candidate_id)).candidate_id AS predicted_id"), F.expr("max(chance) AS confidence"))
+        .agg(
+            F.expr("min(struct(-chance, candidate_id)).candidate_id AS predicted_id"),
+            F.expr("max(chance) AS confidence"),
+        )
     )
     return lookup_join(spellings, best, "title", "left").select(*spellings.columns, "predicted_id", "confidence")
 

@@ -85,7 +85,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
             F.expr(f"int(ceil(count_if(is_left) / {TILE_SIZE})) AS n_left"),
             F.expr(f"int(ceil(count_if(NOT is_left) / {TILE_SIZE})) AS n_right"),
         )
-        .where("least(n_left, n_right) > 0 AND greatest(n_left, n_right) > 1"),
+        .where("greatest(n_left, n_right) > 1"),
         "count(*)",
     )
     # The join multiplies rows, so its partitions mustn't be merged by the size of their input.
@@ -95,7 +95,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     tile = [key, "left_band", "right_band"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        banded = lookup_join(rows, bands, key, "left").selectExpr(
+        matched = lookup_join(rows, bands, key, "left").where(f"NOT n_{other} <=> 0")
+        banded = matched.selectExpr(
             *rows.columns,
             f"pmod(hash({', '.join(rows.columns)}), coalesce(n_{own}, 1)) AS {own}_band",
             f"explode(sequence(0, coalesce(n_{other}, 1) - 1)) AS {other}_band",

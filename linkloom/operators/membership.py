@@ -14,6 +14,7 @@ from linkloom.sources.stages import Stage, publish
 from linkloom.workspace import checkpoint_with
 
 TITLES_PER_BLOCK = 14
+BLOCKS_PER_FILE = 10_000
 
 _WORDS = [f"word_{n}" for n in range(4)]
 _SCHEMA = ", ".join(f"{name} BIGINT" for name in ["block_no", *_WORDS, "n_blocks"])
@@ -34,7 +35,8 @@ class TitleFilter:
         blocks = hashes.groupBy(F.expr(f"pmod(hash, {n_blocks}) AS block_no")).agg(
             *(F.expr(f"bit_or({_bits(place)}) AS {word}") for place, word in enumerate(_WORDS))
         )
-        publish(blocks.withColumn("n_blocks", F.lit(n_blocks).cast("long")), path)
+        n_files = n_blocks // BLOCKS_PER_FILE + 1
+        publish(blocks.withColumn("n_blocks", F.lit(n_blocks).cast("long")).coalesce(n_files), path)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "TitleFilter":

@@ -74,8 +74,7 @@ def article_aliases(articles: DataFrame, resolved: DataFrame, links: DataFrame)
     """Each article's redirect titles, the links that name one of them, and how many go unused."""
     uses = links.groupBy(F.col("target_title").alias("title")).agg(F.count("*").alias("n_uses"))
     aliases = (
-        resolved.distinct()
-        .join(uses, "title", "left")
+        lookup_join(resolved.distinct(), uses, "title", "left")
         .groupBy("page_id")
         .agg(
             F.expr("sort_array(collect_list(title)) AS aliases"),

@@ -6,7 +6,7 @@ A statement is all or nothing: if any part of it is damaged, none of its tuples
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,38 +18,45 @@ class MalformedDumpError(ValueError):
 
 
 def check_statements(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The statements among one table's lines, with the ``reason`` to reject them or null."""
+    """The statements among one table's lines, with their ``tuples`` and the ``reason`` to reject them or null."""
     line = F.col("line_text")
-    return lines.where(dump_syntax.is_statement(line)).withColumn("reason", dump_syntax.rejection_reason(line, schema))
+    statements = lines.where(dump_syntax.is_statement(line))
+    scanned = statements.withColumn("tuples", _once(dump_syntax.tuple_texts(line, schema)))
+    return scanned.withColumn("reason", dump_syntax.rejection_reason(line, F.col("tuples"), schema))
+
+
+def rejects(checked: DataFrame) -> DataFrame:
+    """The malformed ones among checked statements, with their ``reason``."""
+    return checked.where("reason IS NOT NULL").drop("tuples")
 
 
 def rejected_statements(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
     """The malformed statements, with their ``reason``, among lines that name their ``dump_table``."""
     line = F.col("line_text")
-    reasons = [
-        F.when(F.col("dump_table") == table, dump_syntax.rejection_reason(line, schema))
-        for table, schema in schemas.items()
-    ]
-    statements = lines.where(dump_syntax.is_statement(line))
-    return statements.withColumn("reason", F.coalesce(*reasons)).where("reason IS NOT NULL")
+
+    def reason_if_in(table: str, schema: StructType) -> Column:
+        reason = dump_syntax.rejection_reason(line, dump_syntax.tuple_texts(line, schema), schema)
+        return F.when(F.col("dump_table") == table, reason)
+
+    reason = F.coalesce(*(reason_if_in(table, schema) for table, schema in schemas.items()))
+    return rejects(lines.where(dump_syntax.is_statement(line)).withColumn("reason", _once(reason)))
 
 
 def split_tuples(checked: DataFrame) -> DataFrame:
     """One row per tuple of the accepted statements: its ``tuple_no`` there and its ``tuple_text``."""
-    tuples = F.posexplode(dump_syntax.tuple_texts(F.col("line_text"))).alias("tuple_no", "tuple_text")
-    return checked.where("reason IS NULL").select("*", tuples).drop("line_text", "reason")
+    accepted = checked.where("reason IS NULL").drop("line_text", "reason")
+    return accepted.select("*", F.posexplode_outer("tuples").alias("tuple_no", "tuple_text")).drop("tuples")
 
 
 def decode_tuples(tuples: DataFrame, schema: StructType) -> DataFrame:
     """Replace ``tuple_text`` with the schema's columns, taken by position."""
     others = [name for name in tuples.columns if name != "tuple_text"]
-    # The one-row generator keeps later filters from being pushed into the regex and repeating it.
-    fields = F.explode(F.array(dump_syntax.field_texts(F.col("tuple_text")))).alias("fields")
+    fields = _once(dump_syntax.field_texts(F.col("tuple_text"), F.col("pieces"), schema))
     values = [
         dump_syntax.field_value(F.expr(f"fields[{place}]"), field).alias(field.name)
         for place, field in enumerate(schema)
     ]
-    return tuples.select(*others, fields).select(*others, *values)
+    return tuples.withColumn("pieces", F.split("tuple_text", ",")).withColumn("fields", fields).select(*others, *values)
 
 
 def parse_rows(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -91,3 +98,8 @@ def compare_declared_columns(dump_lines: DataFrame, schemas: Mapping[str, Struct
                 WHEN declared_position != place THEN 'moved'
                 ELSE 'ok' END AS status""",
     )
+
+
+def _once(costly: Column) -> Column:
+    """The value, behind a one-row generator, so that no later filter is pushed into it and computes it again."""
+    return F.explode(F.array(costly))

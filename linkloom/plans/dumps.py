@@ -1,6 +1,8 @@
 """Jobs that inspect dumps before they are trusted, and that keep several dates side by side."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from linkloom.operators import link_reports, statements
 from linkloom.operators.sizing import use_all_cores
 from linkloom.plans.snapshot import ingest_dump
 from linkloom.sources import filesystem
-from linkloom.sources.dumps import Dump, describe_dumps, list_dumps
+from linkloom.sources.dumps import Dump, describe_dumps, find_dump, list_dumps
 from linkloom.sources.stages import Stage, publish
 from linkloom.sources.tables import DUMP_SCHEMAS, Tables
 from linkloom.sources.versions import complete_versions
@@ -25,8 +27,13 @@ def dumped_rows(tables: Tables, table: str, dump_date: str) -> DataFrame:
     return statements.parse_rows(use_all_cores(lines.select("line_id", "line_text")), DUMP_SCHEMAS[table])
 
 
-def scan_dumps(spark: SparkSession, data_root: str, wiki: str) -> DataFrame:
-    """Size up every dump file of a wiki and tell which downloads are complete."""
+def scan_dumps(spark: SparkSession, data_root: str, wiki: str, required_dates: Sequence[str] = ()) -> DataFrame:
+    """Size up every dump file of a wiki and tell which downloads are complete.
+
+    Fails, naming the file, if one of the three dumps of a required date is missing.
+    """
+    for date, table in product(required_dates, DUMP_SCHEMAS):
+        find_dump(spark, data_root, wiki, table, date)
     return describe_dumps(spark, list_dumps(spark, data_root, wiki))
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.graph import exports
 from linkloom.operators import dictionary, link_reports, redirects, title_search
-from linkloom.plans.wiki import LoadedWiki
 from linkloom.sources.stages import publish
+from linkloom.wiki import LoadedWiki
 from linkloom.workspace import materialize, output_folder
 
 

@@ -6,8 +6,8 @@ The default titles are pages of the demonstration wiki; pass your own for any ot
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.graph import alternatives, distances, paths
-from linkloom.plans.wiki import LoadedWiki, open_graph
 from linkloom.sources.stages import publish
+from linkloom.wiki import LoadedWiki, open_graph
 from linkloom.workspace import output_folder
 
 DEFAULT_START = "Amberlow"

@@ -91,7 +91,7 @@ def ingest_dump(
             raise statements.MalformedDumpError(f"{dump.path} holds {n_rejected} malformed statements")
         if n_rejected:
             log.warning("%d malformed statements of %s go to %s", n_rejected, dump.path, quarantine_path)
-        publish(checked.where("reason IS NOT NULL" if n_rejected else "false"), quarantine_path)
+        publish(statements.rejects(checked if n_rejected else checked.limit(0)), quarantine_path)
 
     tuples = statements.split_tuples(checked.observe(observation, F.count("reason").alias("n_rejected")))
     rows = convert(tuples.drop("tuple_no"))
@@ -206,6 +206,11 @@ class SnapshotJob:
         return recipes
 
 
+def build_stage(spark: SparkSession, config: SnapshotConfig, stage: str, replace: bool = False) -> DataFrame:
+    """Build any named stage with all that it needs; ``replace`` writes it anew even if it is finished."""
+    return SnapshotJob(spark, config).build(stage, replace)
+
+
 def link_graph(spark: SparkSession, config: SnapshotConfig) -> DataFrame:
     """Store a snapshot's sorted dictionary and its edge list, and return the edges."""
     return SnapshotJob(spark, config).build("edges")

@@ -1,6 +1,7 @@
 WITH decided AS (
     SELECT * FROM link_changes WHERE op IN ('add', 'remove') AND changed_at < TIMESTAMPTZ '2019-03-01 00:00:00+00'
-    QUALIFY row_number() OVER (PARTITION BY pl_from, pl_namespace, pl_title ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY pl_from, pl_namespace, pl_title
+                               ORDER BY changed_at DESC, change_id DESC) = 1
 ), maintained AS (
     SELECT pl_from, pl_namespace, pl_title FROM wiki_pagelinks ANTI JOIN decided USING (pl_from, pl_namespace, pl_title)
     UNION

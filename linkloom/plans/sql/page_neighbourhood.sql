@@ -5,5 +5,6 @@ WITH RECURSIVE reach (page_id, hops) AS (
 ), kept AS (
     SELECT page_id, title, min(hops) AS hops FROM reach JOIN articles USING (page_id) GROUP BY ALL
 )
-SELECT source_id, target_id, s.title AS source_title, t.title AS target_title, s.hops AS source_hops, t.hops AS target_hops
+SELECT source_id, target_id, s.title AS source_title, t.title AS target_title, s.hops AS source_hops,
+       t.hops AS target_hops
 FROM arcs JOIN kept s ON s.page_id = source_id JOIN kept t ON t.page_id = target_id

@@ -11,7 +11,9 @@ WITH RECURSIVE hop AS (
     WHERE w.article_id IS NULL AND NOT list_contains(visited, h.page_id)
 )
 SELECT page_id,
-       CASE WHEN article_id IS NOT NULL THEN 'resolved' WHEN next_id IS NOT NULL THEN 'loop' ELSE 'broken' END AS status,
+       CASE WHEN article_id IS NOT NULL THEN 'resolved'
+            WHEN next_id IS NOT NULL THEN 'loop'
+            ELSE 'broken' END AS status,
        article_id AS final_id,
        CASE WHEN article_id IS NOT NULL THEN len(visited) END AS hops
 FROM walk

@@ -48,7 +48,8 @@ degrees AS MATERIALIZED (
 
 latest_link_changes AS (
     SELECT * FROM link_changes WHERE op IN ('add', 'remove')
-    QUALIFY row_number() OVER (PARTITION BY pl_from, pl_namespace, pl_title ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY pl_from, pl_namespace, pl_title
+                               ORDER BY changed_at DESC, change_id DESC) = 1
 ),
 current_links AS (
     SELECT pl_from, pl_namespace, pl_title, pl_from_namespace, changed_at FROM latest_link_changes WHERE op = 'add'
@@ -165,6 +166,7 @@ dumped_dictionary AS (
 ),
 dumped_edges AS (
     SELECT page_id AS target_id, pl_from AS source_id
-    FROM dumped_links JOIN (SELECT title, min(page_id) AS page_id FROM dumped_dictionary GROUP BY ALL) ON title = pl_title
+    FROM dumped_links
+    JOIN (SELECT title, min(page_id) AS page_id FROM dumped_dictionary GROUP BY ALL) ON title = pl_title
     WHERE pl_namespace = 0 AND pl_from_namespace = 0
 )

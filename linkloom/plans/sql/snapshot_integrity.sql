@@ -3,9 +3,11 @@ QUALIFY count(*) OVER (PARTITION BY page_namespace, page_title) > 1
 UNION ALL
 SELECT 'null_flag', page_id, 1 FROM wiki_page WHERE page_is_redirect IS NULL
 UNION ALL
-SELECT 'no_redirect_row', page_id, 1 FROM wiki_page ANTI JOIN wiki_redirect ON rd_from = page_id WHERE page_is_redirect = 1
+SELECT 'no_redirect_row', page_id, 1
+FROM wiki_page ANTI JOIN wiki_redirect ON rd_from = page_id WHERE page_is_redirect = 1
 UNION ALL
-SELECT 'stray_redirect_row', rd_from, 1 FROM wiki_redirect ANTI JOIN wiki_page ON rd_from = page_id AND page_is_redirect = 1
+SELECT 'stray_redirect_row', rd_from, 1
+FROM wiki_redirect ANTI JOIN wiki_page ON rd_from = page_id AND page_is_redirect = 1
 UNION ALL
 SELECT 'unknown_source', pl_from, count(*) FROM wiki_pagelinks ANTI JOIN wiki_page ON page_id = pl_from GROUP BY pl_from
 UNION ALL

@@ -1,7 +1,8 @@
 WITH states AS (
     SELECT *, CASE WHEN present THEN (page_namespace, page_title, is_redirect) END AS state FROM page_timeline
 ), turns AS (
-    SELECT * FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY page_id ORDER BY since NULLS FIRST)
+    SELECT * FROM states
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY page_id ORDER BY since NULLS FIRST)
 ), periods AS (
     SELECT *, lead(since) OVER (PARTITION BY page_id ORDER BY since NULLS FIRST) AS valid_to FROM turns
 )

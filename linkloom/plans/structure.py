@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.graph import centrality, cohesion, communities, components, degrees, ranking, similarity, walks
 from linkloom.plans.paths import DEFAULT_START
-from linkloom.plans.wiki import LoadedWiki
+from linkloom.wiki import LoadedWiki
 
 
 def page_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.graph.degrees import page_degrees
 from linkloom.operators import dictionary, lookups, redirects, title_search
 from linkloom.operators.membership import TitleFilter
-from linkloom.plans.wiki import LoadedWiki
 from linkloom.sources.stages import Stage
+from linkloom.wiki import LoadedWiki
 from linkloom.workspace import materialize, output_folder
 
 

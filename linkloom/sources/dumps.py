@@ -17,7 +17,7 @@ from linkloom.sources.lines import read_lines
 
 TRAILER_PREFIX = "-- Dump completed"
 
-_DUMP_PATH = r"/([^/]+)/([^/]+)-([0-9]{8})-\1\.sql(?:\.gz)?(?:/[^/]+)?$"
+_DUMP_PATH = r"/([^/]+)/([^/]+)-([^/-]+)-\1\.sql(?:\.gz)?(?:/[^/]+)?$"
 _TABLE, _WIKI, _DATE = 1, 2, 3
 _ZIPPED_BYTES_PER_TASK = 16 * 2**20
 

@@ -24,3 +24,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is there already."""
     system, location = _resolve(spark, path)
     system.create(location, False).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made, with all that it holds."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)

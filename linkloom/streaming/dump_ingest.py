@@ -36,7 +36,8 @@ def ingest_dump_lines(spark: SparkSession, landing_dir: str, out_dir: str) -> Da
     finally:
         for query in running:
             query.stop()
-    return _summarise({name: spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}") for name, rows in outputs.items()})
+    stored = {name: spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}") for name, rows in outputs.items()}
+    return _summarise(stored)
 
 
 def _summarise(stored: dict[str, DataFrame]) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from linkloom.changes import feeds
 from linkloom.changes.feeds import LINK_KEY, LINK_STATES
 from linkloom.operators.dictionary import TITLES_SCHEMA, resolve_links, smallest_ids
-from linkloom.plans.wiki import LoadedWiki
 from linkloom.sources.stages import Stage
 from linkloom.sources.upserts import Draft, KeyedTable, UpsertStore
 from linkloom.streaming.runs import merge_stream, read_landed
+from linkloom.wiki import LoadedWiki
+from linkloom.workspace import materialize
 
 TARGET = ["pl_namespace", "pl_title"]
 
@@ -22,7 +23,8 @@ def resolve_link_feed(spark: SparkSession, landing_dir: str, out_dir: str, table
 
     def append(draft: Draft, changes: DataFrame) -> None:
         draft.upsert(
-            edge_changes=resolve_links(changes, title_ids), unknown_titles=resolve_links(changes, title_ids, "left_anti")
+            edge_changes=resolve_links(changes, title_ids),
+            unknown_titles=resolve_links(changes, title_ids, "left_anti"),
         )
 
     store = UpsertStore(
@@ -48,7 +50,7 @@ def count_backlinks(spark: SparkSession, landing_dir: str, out_dir: str, tables_
         draft.upsert(counts=counts.selectExpr(*TARGET, "count AS n_before", "count AS n_now", "false AS named"))
 
     def merge(draft: Draft, changes: DataFrame) -> None:
-        before = draft.read("links", only=changes.select(LINK_KEY).distinct())
+        before = materialize(draft.read("links", only=changes.select(LINK_KEY).distinct()))
         after = feeds.latest(before.unionByName(changes), LINK_STATES)
         terms = (
             draft.read("counts", only=changes.select(TARGET).distinct())

@@ -41,21 +41,23 @@ def track_new_pages(spark: SparkSession, landing_dir: str, out_dir: str, within_
             f"pmod(hash(change_id), {N_SALTS}) AS salt",
         )
     )
-    matches = waiting.join(additions, ["page_namespace", "page_title", "stretch", "salt"]).where(
-        f"pl_from != page_id AND linked - created BETWEEN 0 AND {span}L"
-    )
-    news = matches.selectExpr("change_id", "page_id", "1L AS n_links", "timestamp_micros(linked) AS first_linked_at").union(
-        creations.selectExpr("change_id", "page_id", "0L", "NULL")
+    matches = (
+        waiting.join(additions, ["page_namespace", "page_title", "stretch", "salt"])
+        .where(f"pl_from != page_id AND linked - created BETWEEN 0 AND {span}L")
+        .selectExpr("change_id", "page_id", "1L AS n_links", "timestamp_micros(linked) AS first_linked_at")
     )
+    news = matches.union(creations.selectExpr("change_id", "page_id", "0L", "NULL"))
     store = UpsertStore(spark, f"{out_dir}/new_page_links", new_pages=_NEW_PAGES)
-    merge_stream(news, store, _add_up)
+    merge_stream(news, store, _merge_news, condense=_add_up)
     return store.latest().read("new_pages")
 
 
-def _add_up(draft: Draft, news: DataFrame) -> None:
-    so_far = draft.read("new_pages", only=news.select("change_id").distinct())
-    draft.upsert(
-        new_pages=so_far.union(news)
-        .groupBy("change_id", "page_id")
-        .agg(F.expr("sum(n_links) AS n_links"), F.expr("min(first_linked_at) AS first_linked_at"))
+def _add_up(news: DataFrame) -> DataFrame:
+    return news.groupBy("change_id", "page_id").agg(
+        F.expr("sum(n_links) AS n_links"), F.expr("min(first_linked_at) AS first_linked_at")
     )
+
+
+def _merge_news(draft: Draft, news: DataFrame) -> None:
+    so_far = draft.read("new_pages", only=news.select("change_id"))
+    draft.upsert(new_pages=_add_up(so_far.union(news)))

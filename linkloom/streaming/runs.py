@@ -21,22 +21,28 @@ MAX_BYTES_PER_BATCH = 64 * 2**30
 
 def read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """A stream of the Parquet files that land anywhere below ``<landing_dir>/<table>``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH).parquet(f"{landing_dir}/{table}")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(f"{landing_dir}/{table}")
 
 
 def merge_stream(
-    stream: DataFrame, store: UpsertStore, merge: Callable[[Draft, DataFrame], None], output_mode: str = "append"
+    stream: DataFrame,
+    store: UpsertStore,
+    merge: Callable[[Draft, DataFrame], None],
+    output_mode: str = "append",
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Work off a stream, publishing what ``merge`` makes of each batch as one version of ``store``.
 
     A batch that is delivered again after a crash finds its version published and changes nothing.
+    ``condense`` may aggregate a batch before it is set aside for ``merge``.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Even a repeated batch must be computed, once, for the stream to commit its state.
         path = scratch_path(spark, "batch")
+        batch = condense(batch) if condense else batch
         batch.write.parquet(path)
         rows = spark.read.schema(batch.schema).parquet(path)
         store.merge(f"batch{batch_id}", lambda draft: merge(draft, rows))

@@ -69,7 +69,9 @@ class LoadedWiki(Tables):
     def store_graph(self, out_dir: str) -> None:
         """Store whatever ``open_graph`` needs and doesn't find in the folder yet."""
         articles = Stage(self.spark, f"{out_dir}/direct_pages", TITLES_SCHEMA)
-        run_together(self.spark, lambda: articles.read_or_write(lambda: self.articles), lambda: self.store_edges(out_dir))
+        run_together(
+            self.spark, lambda: articles.read_or_write(lambda: self.articles), lambda: self.store_edges(out_dir)
+        )
 
 
 def open_graph(spark: SparkSession, folder: str) -> LinkGraph:

@@ -5,10 +5,12 @@ Lineage is cut in one of two ways. ``checkpoint`` is the cheaper one and suits t
 it chooses a join.
 """
 
+import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -18,29 +20,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkloom.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_scratch_paths: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``; only local mode may leave that unset."""
     context = spark.sparkContext
-    if folder := context.getCheckpointDir():
-        return folder
+    current = context.getCheckpointDir()
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if not configured and not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="linkloom-"))
+    if configured and not (current and _is_below(current, configured)):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
+def _is_below(qualified: str, parent: str) -> bool:
+    """Whether a full URI names a child of ``parent``, which may lack the scheme or be relative."""
+    return posixpath.normpath(posixpath.dirname(qualified)).endswith(posixpath.normpath(parent))
+
+
+def _fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that a job was told to write to, or else a fresh one in the shared folder."""
-    return out_dir or scratch_path(spark, "output")
+    return out_dir or _fresh_path(spark, "output")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for an intermediate result."""
+    path = _fresh_path(spark, label)
+    _own_scratch_paths.append(path)
+    return path
+
+
+@contextmanager
+def removing_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the intermediate tables that this process made during it.
+
+    Results may still read from those tables, so store or fetch them inside the block. Published
+    outputs are never removed.
+    """
+    n_before = len(_own_scratch_paths)
+    try:
+        yield
+    finally:
+        while len(_own_scratch_paths) > n_before:
+            filesystem.remove(spark, _own_scratch_paths.pop())
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

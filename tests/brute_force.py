@@ -11,6 +11,18 @@ def read_rows(tables_dir, table):
     return pq.read_table(f"{tables_dir}/{table}.parquet").to_pylist()
 
 
+def redirect_aims(tables_dir):
+    rows = read_rows(tables_dir, "wiki_redirect")
+    return {row["rd_from"]: row["rd_title"] for row in rows if row["rd_namespace"] == 0}
+
+
+def link_events(tables_dir):
+    """The additions and removals of links, each once, in change order."""
+    rows = read_rows(tables_dir, "link_changes")
+    distinct = {(row["changed_at"], row["change_id"]): row for row in rows if row["op"] in ("add", "remove")}
+    return [distinct[key] for key in sorted(distinct)]
+
+
 def fold(title):
     return title.strip(" ").replace(" ", "_").lower()
 
@@ -59,7 +71,7 @@ class Graph:
     @classmethod
     def of(cls, tables_dir):
         pages = [page for page in read_rows(tables_dir, "wiki_page") if page["page_namespace"] == 0]
-        aims = {row["rd_from"]: row["rd_title"] for row in read_rows(tables_dir, "wiki_redirect") if row["rd_namespace"] == 0}
+        aims = redirect_aims(tables_dir)
         titles = {page["page_id"]: page["page_title"] for page in pages if page["page_is_redirect"] != 1}
         article_ids = {title: page_id for page_id, title in sorted(titles.items(), reverse=True)}
         title_ids = dict(article_ids)
@@ -71,8 +83,9 @@ class Graph:
 
     def with_links(self, links):
         content = [link for link in links if link["pl_namespace"] == 0 == link["pl_from_namespace"]]
-        edges = [(link["pl_from"], self.title_ids[link["pl_title"]]) for link in content if link["pl_title"] in self.title_ids]
-        return self.with_arcs((source, target) for source, target in edges if source in self.titles and source != target)
+        edges = [(link["pl_from"], self.title_ids.get(link["pl_title"])) for link in content]
+        arcs = [(source, target) for source, target in edges if source in self.titles and target not in (None, source)]
+        return self.with_arcs(arcs)
 
     def with_arcs(self, arcs):
         return Graph(self.titles, self.title_ids, arcs)

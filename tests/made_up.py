@@ -17,7 +17,7 @@ FEBRUARY = datetime(2019, 2, 1, tzinfo=timezone.utc)
 AWKWARD_TEXTS = [
     *["", " ", " padded ", "NULL", "null", "NaN", "\\N", "0", "#hash", "a,b", "F_(a),(b)", "x');", " VALUES "],
     *["O'Brien", '"', '""', '"quoted"', "\\", "\\\\", "back\\n", "end\\", "\\|", "$1", "1:2", "%", "_"],
-    *["Café", "Café", "CAFÉ", "ｶ", "\U00020000", "\U00020000\U00020001", "line break", "next\x85line"],
+    *["Café", "Cafe\u0301", "CAFÉ", "ｶ", "\U00020000", "\U00020000\U00020001", "line\u2028break", "next\x85line"],
 ]
 CONTROL_TEXTS = ["tab\there", "two\nlines", "dos\r\nlines", "\r", "\n", "nul\x00", "\x00", "\b\x1a"]
 
@@ -122,7 +122,8 @@ def _snapshot(rng):
         pairs += [(title, "Hub")] * rng.choice([0, 6])
     pairs += [(index, target) for index in named[-3:] for target in rng.sample(main, 28)]
     pairs += [(title, target) for n, title in enumerate(family) for target in main[-12 + n // 2 :] + ["Hub"] * (n % 2)]
-    trails = ["In_1 In_2 In_1 Hub Out_1 Out_2 Out_3 Out_2", "In_2 Tube Out_3", "Tendril Out_1", "Isle_1 Isle_2 Isle_3 Isle_1"]
+    trails = ["In_1 In_2 In_1 Hub Out_1 Out_2 Out_3 Out_2", "In_2 Tube Out_3", "Tendril Out_1"]
+    trails += ["Isle_1 Isle_2 Isle_3 Isle_1"]
     pairs += [pair for trail in trails for pair in pairwise(trail.split())]
     links = [(ids[source], 0, target, 0) for source, target in pairs]
     links += [
@@ -182,7 +183,8 @@ def _link_changes(rng, pages, links, titles):
     for _ in range(300):
         fresh = (rng.choice(pages)[0], rng.choice([0, 0, 0, 1]), rng.choice(["Soon", "Hub", rng.choice(titles)]))
         key = rng.choice([fresh, fresh, links[0][:3], rng.choice(links)[:3]])
-        payloads.append((rng.choice(["add", "add", "add", "remove", "remove", "touch"]), *key, rng.choice([0, 0, 0, 1])))
+        op = rng.choice(["add", "add", "add", "remove", "remove", "touch"])
+        payloads.append((op, *key, rng.choice([0, 0, 0, 1])))
     return _feed(rng, payloads)
 
 
@@ -200,10 +202,12 @@ def _run_lines(rng):
 
 
 def _lookups(rng, titles):
-    slips = [title[:place] + slip + title[place + cut :] for title in titles[::3] for place, slip, cut in [(1, "x", 1), (2, "", 1)]]
-    asked = titles + slips + [" front portal ", "Hubb", "xHub", "uHb", None, "z" * 3000] + ["Hub", "Twice", "Page_1"] * 40
+    asked = titles + [slip for title in titles[::3] for slip in (title[:1] + "x" + title[2:], title[:2] + title[3:])]
+    asked += [" front portal ", "Hubb", "xHub", "uHb", None, "z" * 3000] + ["Hub", "Twice", "Page_1"] * 40
     bounds = [None, None, None, -4, 10**6, *range(20, 90, 2)]
-    return [(n, rng.choice([0, n // 4]), title, rng.choice(bounds), rng.choice(bounds)) for n, title in enumerate(asked)]
+    return [
+        (n, rng.choice([0, n // 4]), title, rng.choice(bounds), rng.choice(bounds)) for n, title in enumerate(asked)
+    ]
 
 
 def _requests(rng, titles):

@@ -23,7 +23,7 @@ def write_lines(path, lines):
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_values_survive_a_round_trip(spark, tmp_path, file_format):
-    mixes = ["".join(letters) for letters in product('a ,"\\\n\r\t\0#﻿', repeat=3)]
+    mixes = ["".join(letters) for letters in product('a ,"\\\n\r\t\0#\ufeff', repeat=3)]
     values = [None, *made_up.AWKWARD_TEXTS, *made_up.CONTROL_TEXTS, *mixes, "long" * 50_000]
     rows = [row for value in values for row in [(value, value), (value, None), ("", value)]]
     stage = Stage(spark, str(tmp_path / "stage"), "one STRING, other STRING")

@@ -10,7 +10,7 @@ import pytest
 
 from linkloom.plans import models
 from tests import made_up
-from tests.brute_force import Graph, read_rows
+from tests.brute_force import Graph, read_rows, redirect_aims
 
 
 @pytest.fixture(scope="module")
@@ -71,18 +71,19 @@ def test_held_out_arcs_join_close_vectors(spark, sample_dir, sample, tmp_path):
 
 
 def test_held_out_arcs_affect_no_vector(spark, tmp_path):
-    arcs = [(1, 2), (2, 3), (3, 1), (3, 4), (-4, 7)]
-    without, with_more = (
-        dict(models.page_embeddings(spark, made_up.write_tables(tmp_path / name, wiki), n_iterations=2).collect())
-        for name, wiki in [("a", made_up.wiki_of_arcs(arcs, [9])), ("b", made_up.wiki_of_arcs([*arcs, (1, 9), (4, -4)]))]
-    )
+    def vectors(name, more_arcs):
+        rows = made_up.wiki_of_arcs([(1, 2), (2, 3), (3, 1), (3, 4), (-4, 7), *more_arcs], [9])
+        wiki = made_up.write_tables(tmp_path / name, rows)
+        return dict(models.page_embeddings(spark, wiki, n_iterations=2).collect())
+
+    without, with_more = vectors("without", []), vectors("with_more", [(1, 9), (4, -4)])
     assert all(np.allclose(without[page], with_more[page]) for page in without)
 
 
 def test_respelled_titles_are_matched(spark, sample_dir, sample, tmp_path):
     article_ids = {title: page_id for page_id, title in sorted(sample.titles.items(), reverse=True)}
     in_lower_case = {title.lower(): page_id for page_id, title in sorted(sample.titles.items(), reverse=True)}
-    aims = {row["rd_from"]: row["rd_title"] for row in read_rows(sample_dir, "wiki_redirect") if row["rd_namespace"] == 0}
+    aims = redirect_aims(sample_dir)
     truth = {
         page["page_id"]: article_ids[aims[page["page_id"]]]
         for page in read_rows(sample_dir, "wiki_page")

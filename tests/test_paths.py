@@ -2,14 +2,13 @@
 
 import heapq
 from collections import Counter
-from itertools import pairwise
 
 import pytest
 
 from linkloom.graph import pair_search
 from linkloom.plans import paths, updates
 from tests import made_up
-from tests.brute_force import count_paths, read_rows, search
+from tests.brute_force import count_paths, link_events, read_rows, search
 from tests.compare import bag
 
 START, END, PORTAL, GOAL = "Amberlow", "Zennick_Quarry", "Front_Portal", "Ostrevane"
@@ -62,7 +61,8 @@ def test_path_avoiding_hubs(spark, tables_dir, expected):
     ends = {expected.title_ids.get(START), expected.title_ids.get(END)}
     allowed = {page for page in expected.nodes if expected.degree(page) <= 20} | ends
     remaining = expected.with_arcs(arc for arc in expected.arcs if set(arc) <= allowed)
-    assert bag(paths.path_avoiding_hubs(spark, tables_dir, max_degree=20)) == steps_of(expected, remaining.path(START, END))
+    found = paths.path_avoiding_hubs(spark, tables_dir, max_degree=20)
+    assert bag(found) == steps_of(expected, remaining.path(START, END))
 
 
 def test_alternative_paths(spark, tables_dir, expected):
@@ -73,7 +73,8 @@ def test_alternative_paths(spark, tables_dir, expected):
 
 
 def test_cycles_make_no_extra_alternatives(spark, tmp_path):
-    wiki = made_up.write_tables(tmp_path, made_up.wiki_of_arcs([(1, 2), (2, 1), (2, 3), (3, 2), (2, 4), (3, 4), (4, 1)]))
+    arcs = [(1, 2), (2, 1), (2, 3), (3, 2), (2, 4), (3, 4), (4, 1)]
+    wiki = made_up.write_tables(tmp_path, made_up.wiki_of_arcs(arcs))
     found = paths.alternative_paths(spark, wiki, "P1", "P4")
     assert bag(found) == Counter([(1, 2, (1, 2, 4)), (2, 3, (1, 2, 3, 4))])
 
@@ -107,8 +108,7 @@ def test_distance_refresh(spark, tables_dir, expected):
     def key(link):
         return link["pl_from"], link["pl_namespace"], link["pl_title"]
 
-    changes = sorted(read_rows(tables_dir, "link_changes"), key=lambda change: (change["changed_at"], change["change_id"]))
-    latest = {key(change): change for change in changes if change["op"] in ("add", "remove")}
+    latest = {key(change): change for change in link_events(tables_dir)}
     links = [link for link in read_rows(tables_dir, "wiki_pagelinks") if key(link) not in latest]
     links += [change for change in latest.values() if change["op"] == "add"]
     old, new = expected.hops_from_title(PORTAL), expected.with_links(links).hops_from_title(PORTAL)

@@ -66,7 +66,8 @@ def test_sliced_window_equals_a_plain_window(skewed, as_if_large):
     result = window.with_sums(sliced, F.col("id"), "before", "total")
     result = window.with_next(window.with_previous(result, "id", "previous"), "id", "next")
     whole = F.sum("id").over(Window.partitionBy("key"))
-    wanted = rows.select("*", F.sum("id").over(plain) - F.col("id"), whole, F.lag("id").over(plain), F.lead("id").over(plain))
+    before = F.sum("id").over(plain) - F.col("id")
+    wanted = rows.select("*", before, whole, F.lag("id").over(plain), F.lead("id").over(plain))
     assert bag(result.drop(SLICE)) == bag(wanted)
 
 

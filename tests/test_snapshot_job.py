@@ -144,6 +144,15 @@ def test_a_new_link_extract_replaces_the_old(spark, config):
     assert bag(snapshot.extract_content_links(spark, config)) == Counter([("New", 1)])
 
 
+def test_a_finished_stage_is_only_rebuilt_on_request(spark, config):
+    snapshot.build_stage(spark, config, "redirect_targets")
+    write_dump(config.data_root, "redirect", [statement("redirect", [(1, 0, "New", "", "")])])
+    assert snapshot.build_stage(spark, config, "redirect_targets").count() == 7
+    assert snapshot.build_stage(spark, config, "redirect_targets", replace=True).count() == 1
+    with pytest.raises(ValueError, match="Unknown stage"):
+        snapshot.build_stage(spark, config, "nonsense")
+
+
 def test_namespace_columns_and_stage_paths_can_be_configured(spark, config, tmp_path):
     write_dump(config.data_root, "redirect", [statement("redirect", [("Talk", "x", 1, 7), ("Main", "x", 0, 8)])])
     changed = replace(
@@ -174,6 +183,8 @@ def test_a_dump_without_statements_gives_an_empty_stage(spark, config):
 def test_missing_and_undecodable_dumps_fail(spark, config):
     with pytest.raises(MissingDumpError, match="testwiki-20200101-page"):
         snapshot.load_table(spark, replace(config, date="20200101"), "page")
+    with pytest.raises(MissingDumpError):
+        dumps.scan_dumps(spark, config.data_root, "testwiki", required_dates=[DATE, "20200101"])
     write_dump(config.data_root, "pagelinks", b"INSERT INTO `pagelinks` VALUES (1,0,'Caf\xe9',0);")
     with pytest.raises(Exception, match="INVALID_UTF8_STRING"):
         snapshot.extract_content_links(spark, config)
@@ -213,6 +224,7 @@ def test_command_line(spark, built, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda: spark)
     config_file = tmp_path / "snapshot.json"
     config_file.write_text(json.dumps({**asdict(built), "date": int(DATE)}))
-    cli.main(["resume", "--config", str(config_file), "--stages", "edges", "direct_pages", "--save", str(tmp_path / "r")])
+    report = tmp_path / "report"
+    cli.main(["resume", "--config", str(config_file), "--stages", "edges", "direct_pages", "--save", str(report)])
     assert "edges|12|true" in capsys.readouterr().out.replace(" ", "")
-    assert list((tmp_path / "r").glob("v*/_COMPLETE"))
+    assert list(report.glob("v*/_COMPLETE"))

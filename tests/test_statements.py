@@ -25,7 +25,9 @@ REASONS = {
     "(1,0,'a','',NULL)": "syntax",
     "(1,0,'a','',NULL); ": "syntax",
     "(1,0,'a','',NULL); ": "syntax",
+    "(1,0,'a','',NULL),": "syntax",
     "(1,0,'a','',NULL),;": "syntax",
+    "(1,0,'a','',NULL);(2,0,'a','',NULL);": "syntax",
     "(1,0,'a','',NULL)(2,0,'a','',NULL);": "syntax",
     "(1,0,'a\\','',NULL);": "syntax",
     "(1,0,'a''b','',NULL);": "syntax",
@@ -63,7 +65,8 @@ def test_each_statement_gets_its_first_fault(spark):
     wanted = {f"INSERT INTO `redirect` VALUES {values}": reason for values, reason in REASONS.items()}
     wanted["INSERT INTO `redirect` (1,0,'a','',NULL);"] = "syntax"
     no_statements = ["", " INSERT INTO x VALUES (1);", "insert into x VALUES (1);", "-- (1,2),(3,4)"]
-    assert dict(statements.check_statements(lines_of(spark, [*wanted, *no_statements]), REDIRECT).collect()) == wanted
+    checked = statements.check_statements(lines_of(spark, [*wanted, *no_statements]), REDIRECT)
+    assert dict(checked.select("line_text", "reason").collect()) == wanted
 
 
 @settings(max_examples=8, deadline=None, database=None)

@@ -11,7 +11,7 @@ from linkloom.plans import dumps
 from linkloom.sources.tables import DUMP_SCHEMAS, Tables
 from linkloom.sources.upserts import UpsertStore
 from linkloom.streaming import dump_ingest, link_feed, new_pages
-from tests.brute_force import read_rows
+from tests.brute_force import link_events, read_rows
 from tests.compare import bag
 
 HOUR = timedelta(hours=1)
@@ -48,8 +48,7 @@ def run_with_a_crash(spark, tables_dir, tmp_path, monkeypatch):
 
 @pytest.fixture
 def changes(tables_dir):
-    distinct = {row["change_id"]: row for row in read_rows(tables_dir, "link_changes") if row["op"] in ("add", "remove")}
-    return sorted(distinct.values(), key=lambda change: (change["changed_at"], change["change_id"]))
+    return link_events(tables_dir)
 
 
 def resolvable(changes, graph):
@@ -112,8 +111,11 @@ def test_links_to_new_pages(run_with_a_crash, tables_dir, changes):
     wanted = set()
     for page in read_rows(tables_dir, "page_changes"):
         if page["op"] == "create":
-            others = [link for link in additions[page["page_namespace"], page["page_title"]] if link["pl_from"] != page["page_id"]]
-            times = [link["changed_at"] for link in others if 0 * HOUR <= link["changed_at"] - page["changed_at"] <= 24 * HOUR]
+            times = [
+                link["changed_at"]
+                for link in additions[page["page_namespace"], page["page_title"]]
+                if link["pl_from"] != page["page_id"] and 0 <= (link["changed_at"] - page["changed_at"]) / HOUR <= 24
+            ]
             wanted.add((page["change_id"], page["page_id"], len(times), min(times, default=None)))
     assert run_with_a_crash(new_pages.track_new_pages, ["page_changes", "link_changes"]) == Counter(wanted)
 
