@@ -1,15 +1,12 @@
-"""Arcs laid out for loops, and the loop that passes values along them."""
+"""Arcs laid out for loops."""
 
 import math
-from collections import deque
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import SALT, copy_to_salts, salts_per_key
 from linkloom.operators.sizing import shuffle_partitions
-from linkloom.workspace import checkpoint_with
 
 STEPS_PER_SMALL_TASK = 125_000
 
@@ -46,54 +43,3 @@ class Adjacency:
         if self._n_salts is not None:
             rows = copy_to_salts(rows, self._n_salts)
         return self._merging_steps.join(rows.repartition(self._n_partitions, *self._join_keys), self._join_keys)
-
-
-def spread(
-    adjacency: Adjacency, seeds: DataFrame, merge: str, send: str = "value", mark: str = "value"
-) -> Iterator[DataFrame]:
-    """Pass each page's ``value`` on to the next pages until nothing changes, yielding each state.
-
-    ``seeds`` has the adjacency's keys and a ``value``. The SQL expression ``send`` is what arrives
-    over a step, and the aggregate function ``merge`` combines it with what the page holds. Only pages
-    whose ``mark``, a number that stands for the value, has changed send again. A state has the keys,
-    ``value`` and ``old_mark``, and is checkpointed. The last state yielded is the first unchanged one.
-    """
-    lanes = adjacency.keys[:-1]
-    changed = f"NOT {mark} <=> old_mark"
-    sent = [F.expr(column) for column in (*lanes, "next_id AS page_id", f"{send} AS value", "NULL AS old_mark")]
-    held = [F.expr(column) for column in (*lanes, "page_id", "value", mark)]
-    merged = [F.expr(f"{merge}(value) AS value"), F.expr("max(old_mark) AS old_mark")]
-
-    state = senders = seeds
-    while True:
-        offers = adjacency.follow(senders).select(sent).union(state.select(held))
-        state, n_changed = checkpoint_with(offers.groupBy(adjacency.keys).agg(*merged), f"count_if({changed})")
-        yield state
-        if not n_changed:
-            return
-        senders = state.where(changed)
-
-
-def settle(adjacency: Adjacency, seeds: DataFrame, merge: str, send: str = "value") -> DataFrame:
-    """The ``value`` that each page holds when ``spread`` has ended; pages not reached have no row."""
-    [final] = deque(spread(adjacency, seeds, merge, send), maxlen=1)
-    return final.drop("old_mark")
-
-
-def hops_from(adjacency: Adjacency, starts: DataFrame) -> DataFrame:
-    """Breadth-first search: the ``hops`` from the nearest start to every page that can be reached."""
-    seeds = starts.selectExpr(*adjacency.keys, "0L AS value")
-    return settle(adjacency, seeds, "min", "value + 1").withColumnRenamed("value", "hops")
-
-
-def hops_from_each(adjacency: Adjacency, starts: DataFrame) -> DataFrame:
-    """Up to 64 breadth-first searches per direction for the price of one, each a bit in a mask.
-
-    ``starts`` has the adjacency's keys and a ``search_no`` from 0 to 63. The result has the keys,
-    ``hops``, and the mask of the ``searches`` that first reach the page after that many hops.
-    """
-    seeds = starts.groupBy(adjacency.keys).agg(F.expr("bit_or(shiftleft(1L, int(search_no))) AS value"))
-    arrivals = seeds.selectExpr(*adjacency.keys, "0L AS hops", "value AS searches")
-    for hops, state in enumerate(spread(adjacency, seeds, "bit_or"), start=1):
-        arrivals = arrivals.union(state.selectExpr(*adjacency.keys, f"{hops}L", "value & ~coalesce(old_mark, 0)"))
-    return arrivals.where("searches != 0")

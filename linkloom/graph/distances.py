@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.adjacency import Adjacency, hops_from, hops_from_each, settle
+from linkloom.graph.adjacency import Adjacency
 from linkloom.graph.model import ArticleGraph, with_both_ends
+from linkloom.graph.spreading import Rule, hops_from, hops_from_each, settle
 from linkloom.operators.joins import lookup_join
 from linkloom.workspace import checkpoint, literal_rows, materialize
 
@@ -33,7 +34,7 @@ def cheapest_routes(graph: ArticleGraph, goal_title: str) -> DataFrame:
     costs = graph.degrees.selectExpr("page_id AS next_id", "out_degree")
     with Adjacency(lookup_join(graph.backward(), costs, "next_id"), graph.n_arcs) as backlinks:
         goal = graph.resolve(goal_title).selectExpr("page_id", "0L AS value")
-        reached = settle(backlinks, goal, "min", "value + out_degree").withColumnRenamed("value", "cost")
+        reached = settle(backlinks, goal, Rule("min", "value + out_degree")).withColumnRenamed("value", "cost")
         return _with_best_sender(backlinks, reached, "cost", "next_id")
 
 

@@ -37,11 +37,13 @@ class LinkGraph:
     @cached_property
     def degrees(self) -> DataFrame:
         """``(page_id, in_degree, out_degree)`` of every node, materialized."""
+        return materialize(self.count_degrees())
+
+    def count_degrees(self) -> DataFrame:
+        """The same, yet to be computed."""
         ends = self.both_ways().select("page_id", "forward").union(self.nodes.selectExpr("page_id", "NULL"))
-        return materialize(
-            ends.groupBy("page_id").agg(
-                F.expr("count_if(NOT forward) AS in_degree"), F.expr("count_if(forward) AS out_degree")
-            )
+        return ends.groupBy("page_id").agg(
+            F.expr("count_if(NOT forward) AS in_degree"), F.expr("count_if(forward) AS out_degree")
         )
 
     def resolve(self, title: str) -> DataFrame:

@@ -57,17 +57,22 @@ def smallest_ids(titles: DataFrame) -> DataFrame:
 def follow_redirects(redirects: DataFrame, targets: DataFrame, articles: DataFrame) -> DataFrame:
     """``(redirect_id, title, page_id)`` of each redirect page that names an article.
 
-    Chains, loops, missing targets and redirects without a row drop out.
+    ``targets`` has at most one row per id. Chains, loops, missing targets and redirects without a row
+    drop out.
     """
-    one_target = targets.groupBy("redirect_id").agg(F.expr("min(target_title) AS target_title"))
-    named = lookup_join(redirects.withColumnRenamed("page_id", "redirect_id"), one_target, "redirect_id")
+    named = lookup_join(redirects.withColumnRenamed("page_id", "redirect_id"), targets, "redirect_id")
     article_ids = smallest_ids(articles).withColumnRenamed("title", "target_title")
-    return lookup_join(named, article_ids, "target_title").select("redirect_id", "title", "page_id")
+    followed = lookup_join(named, article_ids, "target_title", skewed_like=targets)
+    return followed.select("redirect_id", "title", "page_id")
 
 
 def resolved_redirects(redirects: DataFrame, targets: DataFrame, articles: DataFrame) -> DataFrame:
-    """The dictionary's rows for redirects: their own ``title`` with their article's ``page_id``."""
-    return follow_redirects(redirects, targets, articles).drop("redirect_id")
+    """The dictionary's rows for redirects: their own ``title`` with their article's ``page_id``.
+
+    A dump may hold several rows for one redirect, of which the smallest target counts.
+    """
+    one_target = targets.groupBy("redirect_id").agg(F.expr("min(target_title) AS target_title"))
+    return follow_redirects(redirects, one_target, articles).drop("redirect_id")
 
 
 def title_dictionary(pages: DataFrame, targets: DataFrame) -> DataFrame:

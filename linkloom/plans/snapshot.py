@@ -25,6 +25,7 @@ from linkloom.workspace import run_together
 
 log = logging.getLogger(__name__)
 
+DUMPED_TABLES = tuple(DUMP_SCHEMAS)
 LINK_GRAPH_STAGES = (
     "direct_pages",
     "redirect_pages",
@@ -266,9 +267,11 @@ def extract_content_links(spark: SparkSession, config: SnapshotConfig) -> DataFr
     return SnapshotJob(spark, config).build("content_links", replace=True)
 
 
-def extract_tuples(spark: SparkSession, config: SnapshotConfig, table: str) -> DataFrame:
-    """Store one table's dump as text with one tuple per line."""
-    return SnapshotJob(spark, config).build(f"{table}_tuples")
+def extract_tuples(spark: SparkSession, config: SnapshotConfig, tables: Sequence[str] = DUMPED_TABLES) -> DataFrame:
+    """Store each named table's dump as a text stage with one tuple per line."""
+    stored = SnapshotJob(spark, config).build_all([f"{table}_tuples" for table in tables])
+    named = (rows.select(F.lit(table).alias("dump_table"), "*") for table, rows in zip(tables, stored, strict=True))
+    return reduce(DataFrame.union, named)
 
 
 def load_table(spark: SparkSession, config: SnapshotConfig, table: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from linkloom.changes import feeds
 from linkloom.changes.feeds import LINK_KEY, LINK_STATES
 from linkloom.operators.dictionary import TITLES_SCHEMA, resolve_links, smallest_ids
+from linkloom.operators.joins import lookup_join
 from linkloom.sources.stages import Stage
 from linkloom.sources.upserts import Draft, KeyedTable, UpsertStore
-from linkloom.streaming.runs import merge_stream, read_landed
+from linkloom.streaming.runs import landed_so_far, merge_stream, read_landed
 from linkloom.wiki import LoadedWiki
 from linkloom.workspace import materialize
 
@@ -33,7 +34,8 @@ def resolve_link_feed(spark: SparkSession, landing_dir: str, out_dir: str, table
         edge_changes=KeyedTable(f"{_CHANGE}, target_id BIGINT, source_id BIGINT"),
         unknown_titles=KeyedTable(f"{_CHANGE}, target_title STRING, source_id BIGINT"),
     )
-    merge_stream(_content_changes(spark, landing_dir).dropDuplicates(["change_id"]), store, append)
+    stream = _content_changes(read_landed(spark, landing_dir, "link_changes"))
+    merge_stream(stream.dropDuplicates(["change_id"]), store, append)
     return store.latest().read("edge_changes")
 
 
@@ -98,11 +100,11 @@ def find_trending_targets(
     spark: SparkSession, landing_dir: str, out_dir: str, tables_dir: str, window_hours: int = 3, min_sources: int = 5
 ) -> DataFrame:
     """Flag the articles that gain links from ``min_sources`` different pages within a sliding window."""
+    additions = _content_changes(read_landed(spark, landing_dir, "link_changes")).where("op = 'add'")
+    so_far = _content_changes(landed_so_far(spark, landing_dir, "link_changes"))
     targets = _stored_title_ids(spark, tables_dir, out_dir).toDF("target_title", "target_id")
     trending = (
-        _content_changes(spark, landing_dir)
-        .where("op = 'add'")
-        .join(targets, "target_title")
+        lookup_join(additions, targets, "target_title", skewed_like=so_far)
         .select(F.window("changed_at", f"{window_hours} hours", "1 hour"), "target_id", "source_id")
         .dropDuplicates()
         .groupBy(F.col("window.start").alias("window_start"), "target_id")
@@ -119,11 +121,9 @@ def _keep_updated(aggregate: DataFrame, path: str, table: KeyedTable) -> DataFra
     return store.latest().read("counts")
 
 
-def _content_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
-    changes = feeds.link_events(read_landed(spark, landing_dir, "link_changes"))
-    return changes.where("pl_namespace = 0 AND pl_from_namespace = 0").selectExpr(
-        "change_id", "changed_at", "op", "pl_title AS target_title", "pl_from AS source_id"
-    )
+def _content_changes(link_changes: DataFrame) -> DataFrame:
+    content = feeds.link_events(link_changes).where("pl_namespace = 0 AND pl_from_namespace = 0")
+    return content.selectExpr("change_id", "changed_at", "op", "pl_title AS target_title", "pl_from AS source_id")
 
 
 def _stored_title_ids(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:

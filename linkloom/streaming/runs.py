@@ -25,6 +25,12 @@ def read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     return reader.schema(TABLE_SCHEMAS[table]).parquet(f"{landing_dir}/{table}")
 
 
+def landed_so_far(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """The same files as a plain table, which unlike the stream can be scanned for hot keys."""
+    reader = spark.read.options(recursiveFileLookup=True)
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(f"{landing_dir}/{table}")
+
+
 def merge_stream(
     stream: DataFrame,
     store: UpsertStore,

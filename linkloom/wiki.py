@@ -1,5 +1,6 @@
 """The relations that the jobs derive from a folder of loaded tables, and the stored edge list."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,10 +75,23 @@ class LoadedWiki(Tables):
         )
 
 
+@dataclass(frozen=True)
+class _StoredGraph(LinkGraph):
+    degrees_stage: Stage
+
+    @cached_property
+    def degrees(self) -> DataFrame:
+        return self.degrees_stage.read_or_write(self.count_degrees)
+
+
 def open_graph(spark: SparkSession, folder: str) -> LinkGraph:
-    """The articles, dictionary and edges that the snapshot job or ``store_graph`` wrote."""
-    return LinkGraph(
-        nodes=Stage(spark, f"{folder}/direct_pages", TITLES_SCHEMA).read(),
-        title_ids=dictionary.smallest_ids(Stage(spark, f"{folder}/title_dictionary", TITLES_SCHEMA).read()),
-        arcs=Stage(spark, f"{folder}/edges", EDGES_SCHEMA).read(),
-    )
+    """The articles, dictionary and edges that the snapshot job or ``store_graph`` wrote.
+
+    The first search stores the degrees of these versions beside them, so later ones shuffle no edges.
+    """
+    articles = Stage(spark, f"{folder}/direct_pages", TITLES_SCHEMA)
+    titles = Stage(spark, f"{folder}/title_dictionary", TITLES_SCHEMA)
+    edges = Stage(spark, f"{folder}/edges", EDGES_SCHEMA)
+    degrees_path = f"{folder}/degrees/{len(articles.versions())}-{len(edges.versions())}"
+    degrees = Stage(spark, degrees_path, "page_id BIGINT, in_degree BIGINT, out_degree BIGINT")
+    return _StoredGraph(articles.read(), dictionary.smallest_ids(titles.read()), edges.read(), degrees)

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from linkloom.graph import adjacency
+from linkloom.graph import adjacency, spreading
 from linkloom.operators import joins
 from linkloom.session import get_session
 from tests import made_up
@@ -77,6 +77,13 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def resting_early(monkeypatch):
+    """Put even the smallest state of a loop to rest, as soon as less than half of it changes."""
+    monkeypatch.setattr(spreading, "RESTING_BYTES", 0)
+    monkeypatch.setattr(spreading, "RESTING_SHARE", 0.5)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Send small data down the paths of large data: no broadcasts, many partitions, salted hubs."""

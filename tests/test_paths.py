@@ -96,6 +96,11 @@ def test_routes_to_page_over_salted_hubs(spark, tables_dir, expected, as_if_larg
     assert bag(paths.routes_to_page(spark, tables_dir)) == Counter(routes.values())
 
 
+def test_resting_states_give_the_same_distances(spark, tables_dir, expected, resting_early):
+    test_distances_from_page(spark, tables_dir, expected)
+    test_landmark_index(spark, tables_dir, expected)
+
+
 def test_landmark_index(spark, tables_dir, expected):
     wanted = Counter()
     for landmark in sorted(expected.nodes, key=lambda page: -expected.degree(page))[:8]:

@@ -172,7 +172,8 @@ def test_loaded_tables_feed_the_table_jobs(spark, config):
 
 
 def test_tuples_are_stored_as_written(spark, config):
-    assert ("10,0,'Washington,_D.C.','','His\\ntory'",) in bag(snapshot.extract_tuples(spark, config, "redirect"))
+    stored = bag(snapshot.extract_tuples(spark, config, ["redirect"]))
+    assert ("redirect", "10,0,'Washington,_D.C.','','His\\ntory'") in stored and stored.total() == 8
 
 
 def test_a_dump_without_statements_gives_an_empty_stage(spark, config):

@@ -103,6 +103,10 @@ def test_trending_targets(run_with_a_crash, tables_dir, changes, expected):
     assert run_with_a_crash(partial(link_feed.find_trending_targets, tables_dir=tables_dir)) == wanted
 
 
+def test_trending_targets_with_a_salted_lookup(run_with_a_crash, tables_dir, changes, expected, as_if_large):
+    test_trending_targets(run_with_a_crash, tables_dir, changes, expected)
+
+
 def test_links_to_new_pages(run_with_a_crash, tables_dir, changes):
     additions = defaultdict(list)
     for change in changes:

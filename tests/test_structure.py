@@ -116,6 +116,10 @@ def test_closeness(spark, tables_dir, expected):
     assert n_close >= 0.95 * len(expected.nodes)
 
 
+def test_resting_sketches_give_the_same_closeness(spark, tables_dir, expected, resting_early):
+    test_closeness(spark, tables_dir, expected)
+
+
 def test_betweenness(spark, tables_dir, expected):
     estimates, wanted = dict(structure.approx_betweenness(spark, tables_dir).collect()), expected.betweenness()
     assert estimates == pytest.approx(wanted, abs=0.05)
