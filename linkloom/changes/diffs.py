@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.changes import feeds
 from linkloom.changes.feeds import LINK_KEY
-from linkloom.sources.upserts import last_per_key
+from linkloom.operators.ordering import last_per_key
 
 
 def page_differences(old_pages: DataFrame, dumped_pages: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup_join
-from linkloom.operators.ordering import SlicedWindow
-from linkloom.sources.upserts import last_per_key
+from linkloom.operators.ordering import SlicedWindow, last_per_key
 from linkloom.workspace import checkpoint, materialize
 
 _PER_PAGE = SlicedWindow(["page_id"], ["valid_from"])

@@ -27,7 +27,7 @@ def path_avoiding_hubs(graph: ArticleGraph, start_title: str, end_title: str, ma
     return link_path(remaining, start_title, end_title)
 
 
-def resolve_requests(graph: ArticleGraph, requests: DataFrame) -> DataFrame:
+def resolve_requests(graph: LinkGraph, requests: DataFrame) -> DataFrame:
     """Each ``request_id`` with its question as ``pair_id``, which is null if a title is unknown.
 
     The question is a struct of ``start_id``, ``end_id`` and ``max_hops``, so equal requests share a search.
@@ -45,7 +45,7 @@ def distinct_pairs(resolved: DataFrame) -> DataFrame:
     return resolved.select("pair_id").dropna().distinct().select("pair_id", "pair_id.*")
 
 
-def report_paths(graph: ArticleGraph, resolved: DataFrame, found: DataFrame, *keep: str) -> DataFrame:
+def report_paths(graph: LinkGraph, resolved: DataFrame, found: DataFrame, *keep: str) -> DataFrame:
     """Each resolved request with its ``status``, its path from ``found``, and the columns to ``keep``."""
     titled = (
         _titled_steps(graph, found)
@@ -58,7 +58,7 @@ def report_paths(graph: ArticleGraph, resolved: DataFrame, found: DataFrame, *ke
     )
 
 
-def answer_requests(graph: ArticleGraph, requests: DataFrame) -> DataFrame:
+def answer_requests(graph: LinkGraph, requests: DataFrame) -> DataFrame:
     """A shortest path, or the reason why there is none, for each row of a table of path requests."""
     resolved = resolve_requests(graph, requests)
     return report_paths(graph, resolved, shortest_paths(graph, distinct_pairs(resolved)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup_join
+from linkloom.operators.ordering import last_per_key
 from linkloom.workspace import materialize
 
 CONTENT_NAMESPACE = 0
@@ -18,6 +19,17 @@ LINKS_SCHEMA = "target_title STRING, source_id BIGINT"
 EDGES_SCHEMA = "target_id BIGINT, source_id BIGINT"
 
 
+def unique_pages(dumped: DataFrame) -> DataFrame:
+    """One row per id of a dump's page rows: the one touched last, if the dump tells."""
+    return last_per_key(dumped, ["page_id"], [name for name in dumped.columns if name == "page_touched"])
+
+
+def unique_redirects(dumped: DataFrame, namespace: int = CONTENT_NAMESPACE) -> DataFrame:
+    """One row per id of a dump's redirect rows: the smallest target, preferring those in a namespace."""
+    chosen = F.expr(f"min(struct(rd_namespace != {namespace:d}, rd_title, struct(*) AS row)).row AS chosen")
+    return dumped.groupBy("rd_from").agg(chosen).select("chosen.*")
+
+
 def content_pages(page: DataFrame, namespace: int = CONTENT_NAMESPACE) -> DataFrame:
     """``(title, page_id, is_redirect)`` of a namespace's pages; a null flag is no redirect."""
     return page.where(f"page_namespace = {namespace:d}").selectExpr(

@@ -10,9 +10,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from linkloom.operators import link_reports, statements
 from linkloom.operators.sizing import use_all_cores
-from linkloom.plans.snapshot import ingest_dump
 from linkloom.sources import filesystem
 from linkloom.sources.dumps import Dump, describe_dumps, find_dump, list_dumps
+from linkloom.sources.ingest import ingest_dump
 from linkloom.sources.stages import Stage, publish
 from linkloom.sources.tables import DUMP_SCHEMAS, Tables
 from linkloom.sources.versions import complete_versions

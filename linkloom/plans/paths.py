@@ -38,7 +38,7 @@ def link_path(
 def link_paths_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer the whole ``path_requests`` table in one search."""
     wiki = LoadedWiki(spark, tables_dir)
-    return paths.answer_requests(wiki.graph, wiki["path_requests"])
+    return paths.answer_requests(wiki.uncleaned_graph, wiki["path_requests"])
 
 
 def all_shortest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def alternative_paths(
     spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, n_paths: int = 5
 ) -> DataFrame:
     """List the shortest different routes between two titles, longer ones included."""
-    return alternatives.alternative_paths(LoadedWiki(spark, tables_dir).graph, start, end, n_paths)
+    return alternatives.alternative_paths(LoadedWiki(spark, tables_dir).uncleaned_graph, start, end, n_paths)
 
 
 def distances_from_page(spark: SparkSession, tables_dir: str, start: str = DEFAULT_PORTAL) -> DataFrame:

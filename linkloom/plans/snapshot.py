@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,8 +18,9 @@ from linkloom.operators import dictionary, statements
 from linkloom.operators.dictionary import EDGES_SCHEMA, LINKS_SCHEMA, TITLES_SCHEMA
 from linkloom.operators.lookups import NUMBERED_SCHEMA, number_dictionary
 from linkloom.operators.ordering import sort_rows
-from linkloom.sources.dumps import Dump, find_dump, read_dump
-from linkloom.sources.stages import Stage, publish
+from linkloom.sources.dumps import find_dump
+from linkloom.sources.ingest import ingest_dump
+from linkloom.sources.stages import Stage
 from linkloom.sources.tables import DUMP_SCHEMAS, dump_schema
 from linkloom.workspace import run_together
 
@@ -69,36 +70,6 @@ class SnapshotConfig:
         return f"{self.out_dir}/{self.wiki}-{self.date}-ns{self.namespace}"
 
 
-def ingest_dump(
-    dump: Dump,
-    schema: StructType,
-    convert: Callable[[DataFrame], DataFrame],
-    stage: Stage,
-    quarantine_path: str,
-    file_format: str = "parquet",
-    strict: bool = False,
-) -> DataFrame:
-    """Store what ``convert`` makes of a dump's tuples as the newest version of ``stage``.
-
-    Malformed statements are counted in the same pass. Only if there are any is the dump read again,
-    to set them aside with their reason; a strict job fails instead and publishes nothing.
-    """
-    checked = statements.check_statements(read_dump(stage.spark, dump), schema)
-    observation = Observation()
-
-    def set_rejects_aside() -> None:
-        n_rejected = observation.get["n_rejected"]
-        if n_rejected and strict:
-            raise statements.MalformedDumpError(f"{dump.path} holds {n_rejected} malformed statements")
-        if n_rejected:
-            log.warning("%d malformed statements of %s go to %s", n_rejected, dump.path, quarantine_path)
-        publish(statements.rejects(checked if n_rejected else checked.limit(0)), quarantine_path)
-
-    tuples = statements.split_tuples(checked.observe(observation, F.count("reason").alias("n_rejected")))
-    rows = convert(tuples.drop("tuple_no"))
-    return stage.write(rows, file_format, overwrite=True, before_publishing=set_rejects_aside)
-
-
 @dataclass(frozen=True)
 class _Recipe:
     """How a stage is computed: from the tuples of ``dump_table``, or from the stages it ``needs``."""
@@ -143,7 +114,7 @@ class SnapshotJob:
     def __init__(self, spark: SparkSession, config: SnapshotConfig):
         self.spark = spark
         self.config = config
-        self._recipes = {**self._dump_stages(), **_DERIVED_STAGES}
+        self._recipes = {**self._dump_stages(), **self._loaded_tables(), **_DERIVED_STAGES}
         self._locks = {name: threading.Lock() for name in self._recipes}
 
     def stage(self, name: str) -> Stage:
@@ -197,15 +168,21 @@ class SnapshotJob:
             "content_links": self._extract("pagelinks", dictionary.content_links, LINKS_SCHEMA),
         }
         for table in DUMP_SCHEMAS:
-            schema = self._schema(table)
-            recipes[f"wiki_{table}"] = _Recipe(
-                schema, partial(statements.decode_tuples, schema=schema), dump_table=table
-            )
+            decode = partial(statements.decode_tuples, schema=self._schema(table))
+            recipes[f"{table}_rows"] = _Recipe(self._schema(table), decode, dump_table=table)
             recipes[f"{table}_tuples"] = _Recipe(
                 "tuple_text STRING", lambda tuples: tuples, dump_table=table, file_format="text"
             )
         return recipes
 
+    def _loaded_tables(self) -> dict[str, _Recipe]:
+        unique_redirects = partial(dictionary.unique_redirects, namespace=self.config.namespace)
+        return {
+            "wiki_page": _Recipe(self._schema("page"), dictionary.unique_pages, ["page_rows"]),
+            "wiki_redirect": _Recipe(self._schema("redirect"), unique_redirects, ["redirect_rows"]),
+            "wiki_pagelinks": self._dump_stages()["pagelinks_rows"],
+        }
+
 
 def build_stage(spark: SparkSession, config: SnapshotConfig, stage: str, replace: bool = False) -> DataFrame:
     """Build any named stage with all that it needs; ``replace`` writes it anew even if it is finished."""
@@ -275,5 +252,10 @@ def extract_tuples(spark: SparkSession, config: SnapshotConfig, tables: Sequence
 
 
 def load_table(spark: SparkSession, config: SnapshotConfig, table: str) -> DataFrame:
-    """Store one table's dump with all its columns, typed, where the table jobs can read it."""
-    return SnapshotJob(spark, config).build(f"wiki_{table}")
+    """Store one table's dump as it is, typed, with all its columns and repeated rows."""
+    return SnapshotJob(spark, config).build(f"{table}_rows")
+
+
+def load_wiki(spark: SparkSession, config: SnapshotConfig) -> DataFrame:
+    """Store the three tables that the other jobs read, with one row per page and per redirect."""
+    return resume(spark, config, [f"wiki_{table}" for table in DUMPED_TABLES])

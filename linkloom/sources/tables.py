@@ -86,4 +86,7 @@ class Tables:
         plain = f"{self.folder}/{name}.parquet"
         if filesystem.exists(self.spark, plain):
             return self.spark.read.schema(schema).parquet(plain)
-        return Stage(self.spark, f"{self.folder}/{name}", schema).read()
+        stage = Stage(self.spark, f"{self.folder}/{name}", schema)
+        if not stage.is_finished():
+            raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor a finished stage {name}")
+        return stage.read()

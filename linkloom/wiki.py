@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.graph.model import ArticleGraph, LinkGraph
+from linkloom.graph.model import ARC, ArticleGraph, LinkGraph
 from linkloom.operators import dictionary
 from linkloom.operators.dictionary import EDGES_SCHEMA, TITLES_SCHEMA
 from linkloom.sources.stages import Stage
@@ -52,6 +52,11 @@ class LoadedWiki(Tables):
         """The content links that resolve, with their ``target_id``."""
         return dictionary.resolve_links(self.links, self.title_ids)
 
+    @cached_property
+    def uncleaned_graph(self) -> LinkGraph:
+        """The articles and their edges as they come, which saves a shuffle where only paths are wanted."""
+        return LinkGraph(self.articles, self.title_ids, materialize(self.edges.select(ARC)))
+
     @cached_property
     def graph(self) -> ArticleGraph:
         """The articles and the distinct links between different ones."""

@@ -1,13 +1,16 @@
 """Fixtures: one Spark session, and the wikis that the jobs are checked on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 
+from linkloom.cli import jobs
 from linkloom.graph import adjacency, spreading
 from linkloom.operators import joins
 from linkloom.session import get_session
+from linkloom.workspace import checkpoint
 from tests import made_up
 from tests.brute_force import Graph
 
@@ -65,6 +68,24 @@ def expected(tables_dir):
     return Graph.of(tables_dir)
 
 
+def run_side_by_side(spark, tables_dir, names):
+    """The finished futures of jobs by name. On small tables a job mostly waits, so several run at a time."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job: checkpoint(job(spark, tables_dir)), jobs()[name]) for name in names}
+
+
+@pytest.fixture(scope="session")
+def marked_results(request, spark, tables_dir):
+    names = {mark.args[0] for test in request.session.items for mark in test.iter_markers("job")}
+    return run_side_by_side(spark, tables_dir, sorted(names))
+
+
+@pytest.fixture
+def result(request, marked_results):
+    """What the job in the test's ``job`` mark returns with its default arguments."""
+    return marked_results[request.node.get_closest_marker("job").args[0]].result()
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key) for key in values}

@@ -1,12 +1,12 @@
 """Every job that reads tables copes with a wiki that has no rows, or pages but no links."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from linkloom.cli import jobs
 from tests import made_up
+from tests.conftest import run_side_by_side
 
 
 def needs_only_tables(job):
@@ -14,7 +14,7 @@ def needs_only_tables(job):
     return required == ["spark", "tables_dir"]
 
 
-TABLE_JOBS = {name: job for name, job in jobs().items() if needs_only_tables(job)}
+TABLE_JOBS = [name for name, job in jobs().items() if needs_only_tables(job)]
 ROWS_WITHOUT_INPUT = {"redirect_resolution_rate": 1, "lookup_key": 3, "degrees_of_separation": 12}
 ROWS_OF_A_LONE_PAGE = {
     "adjacency_lists": (7, "Amberlow", []),
@@ -33,28 +33,22 @@ ROWS_OF_A_LONE_PAGE = {
 }
 
 
-def run_all(spark, wiki, names):
-    """Jobs without rows mostly wait for the scheduler, so several run at a time."""
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda job: job(spark, wiki).collect(), TABLE_JOBS[name]) for name in names}
-
-
 @pytest.fixture(scope="module")
 def results_without_input(spark, tmp_path_factory):
-    return run_all(spark, made_up.write_tables(tmp_path_factory.mktemp("empty"), {}), TABLE_JOBS)
+    return run_side_by_side(spark, made_up.write_tables(tmp_path_factory.mktemp("empty"), {}), TABLE_JOBS)
 
 
 @pytest.fixture(scope="module")
 def results_of_a_lone_page(spark, tmp_path_factory):
     wiki = made_up.write_tables(tmp_path_factory.mktemp("lone"), {"wiki_page": [made_up.page_row(7, "Amberlow")]})
-    return run_all(spark, wiki, ROWS_OF_A_LONE_PAGE)
+    return run_side_by_side(spark, wiki, ROWS_OF_A_LONE_PAGE)
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)
 def test_no_input(results_without_input, name):
-    assert len(results_without_input[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert results_without_input[name].result().count() == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", ROWS_OF_A_LONE_PAGE)
 def test_a_lone_page(results_of_a_lone_page, name):
-    assert results_of_a_lone_page[name].result() == [ROWS_OF_A_LONE_PAGE[name]]
+    assert results_of_a_lone_page[name].result().collect() == [ROWS_OF_A_LONE_PAGE[name]]

@@ -98,8 +98,9 @@ def test_respelled_titles_are_matched(spark, sample_dir, sample, tmp_path):
     assert reported_quality(tmp_path)["accuracy"] == n_right / len(truth) >= 0.5
 
 
-def test_guided_search_finds_a_path_whenever_there_is_one(spark, tables_dir, expected):
-    answers = {row.request_id: row for row in models.guided_path_search(spark, tables_dir).collect()}
+@pytest.mark.job("guided_path_search")
+def test_guided_search_finds_a_path_whenever_there_is_one(result, tables_dir, expected):
+    answers = {row.request_id: row for row in result.collect()}
     detours = []
     for request in read_rows(tables_dir, "path_requests"):
         answer = answers.pop(request["request_id"])

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from linkloom.graph import pair_search
-from linkloom.plans import paths, updates
+from linkloom.plans import paths
 from tests import made_up
 from tests.brute_force import count_paths, link_events, read_rows, search
 from tests.compare import bag
@@ -39,16 +39,19 @@ def arcs_on_shortest_paths(graph, tables_dir):
                     yield request_id, source, target, hops_from[target], n_from[source] * n_to[target]
 
 
-def test_link_path(spark, tables_dir, expected):
-    assert bag(paths.link_path(spark, tables_dir)) == steps_of(expected, expected.path(START, END))
+@pytest.mark.job("link_path")
+def test_link_path(result, expected):
+    assert bag(result) == steps_of(expected, expected.path(START, END))
 
 
-def test_batch_of_requests(spark, tables_dir, expected):
-    assert bag(paths.link_paths_batch(spark, tables_dir)) == Counter(answers_to(expected, tables_dir))
+@pytest.mark.job("link_paths_batch")
+def test_batch_of_requests(result, tables_dir, expected):
+    assert bag(result) == Counter(answers_to(expected, tables_dir))
 
 
-def test_all_shortest_paths(spark, tables_dir, expected):
-    assert bag(paths.all_shortest_paths(spark, tables_dir)) == Counter(arcs_on_shortest_paths(expected, tables_dir))
+@pytest.mark.job("all_shortest_paths")
+def test_all_shortest_paths(result, tables_dir, expected):
+    assert bag(result) == Counter(arcs_on_shortest_paths(expected, tables_dir))
 
 
 def test_searches_that_grow_only_their_cheaper_side(spark, tables_dir, expected, as_if_large, monkeypatch):
@@ -65,9 +68,10 @@ def test_path_avoiding_hubs(spark, tables_dir, expected):
     assert bag(found) == steps_of(expected, remaining.path(START, END))
 
 
-def test_alternative_paths(spark, tables_dir, expected):
+@pytest.mark.job("alternative_paths")
+def test_alternative_paths(result, expected):
     wanted = expected.simple_paths(expected.title_ids[START], expected.title_ids[END], 5)
-    assert bag(paths.alternative_paths(spark, tables_dir)) == Counter(
+    assert bag(result) == Counter(
         (rank, len(path) - 1, path) for rank, path in enumerate(wanted, start=1)
     )
 
@@ -79,10 +83,11 @@ def test_cycles_make_no_extra_alternatives(spark, tmp_path):
     assert bag(found) == Counter([(1, 2, (1, 2, 4)), (2, 3, (1, 2, 3, 4))])
 
 
-def test_distances_from_page(spark, tables_dir, expected):
+@pytest.mark.job("distances_from_page")
+def test_distances_from_page(result, expected):
     hops = expected.hops_from_title(PORTAL)
     wanted = Counter((page, hops.get(page), expected.parent(hops, page)) for page in expected.nodes)
-    assert bag(paths.distances_from_page(spark, tables_dir)) == wanted
+    assert bag(result) == wanted
 
 
 def test_routes_to_page_over_salted_hubs(spark, tables_dir, expected, as_if_large):
@@ -97,19 +102,21 @@ def test_routes_to_page_over_salted_hubs(spark, tables_dir, expected, as_if_larg
 
 
 def test_resting_states_give_the_same_distances(spark, tables_dir, expected, resting_early):
-    test_distances_from_page(spark, tables_dir, expected)
-    test_landmark_index(spark, tables_dir, expected)
+    test_distances_from_page(paths.distances_from_page(spark, tables_dir), expected)
+    test_landmark_index(paths.landmark_index(spark, tables_dir), expected)
 
 
-def test_landmark_index(spark, tables_dir, expected):
+@pytest.mark.job("landmark_index")
+def test_landmark_index(result, expected):
     wanted = Counter()
     for landmark in sorted(expected.nodes, key=lambda page: -expected.degree(page))[:8]:
         hops_from, hops_to = search(expected.targets, landmark), search(expected.sources, landmark)
         wanted.update((landmark, page, hops_from.get(page), hops_to.get(page)) for page in expected.nodes)
-    assert bag(paths.landmark_index(spark, tables_dir)) == wanted
+    assert bag(result) == wanted
 
 
-def test_distance_refresh(spark, tables_dir, expected):
+@pytest.mark.job("distance_refresh")
+def test_distance_refresh(result, tables_dir, expected):
     def key(link):
         return link["pl_from"], link["pl_namespace"], link["pl_title"]
 
@@ -118,7 +125,7 @@ def test_distance_refresh(spark, tables_dir, expected):
     links += [change for change in latest.values() if change["op"] == "add"]
     old, new = expected.hops_from_title(PORTAL), expected.with_links(links).hops_from_title(PORTAL)
     wanted = Counter((page, old.get(page), new.get(page)) for page in expected.nodes if old.get(page) != new.get(page))
-    assert bag(updates.distance_refresh(spark, tables_dir)) == wanted
+    assert bag(result) == wanted
 
 
 @pytest.mark.parametrize("job", [paths.routes_to_page, paths.page_neighbourhood, paths.alternative_paths])

@@ -10,7 +10,7 @@ import pytest
 
 from linkloom import cli
 from linkloom.operators.statements import MalformedDumpError
-from linkloom.plans import dumps, paths, snapshot, titles
+from linkloom.plans import dumps, links, paths, snapshot, titles
 from linkloom.plans.snapshot import SnapshotConfig, SnapshotJob
 from linkloom.sources.dumps import MissingDumpError
 from linkloom.sources.stages import UnfinishedStageError
@@ -165,10 +165,17 @@ def test_namespace_columns_and_stage_paths_can_be_configured(spark, config, tmp_
     assert (tmp_path / "elsewhere").exists()
 
 
-def test_loaded_tables_feed_the_table_jobs(spark, config):
+def test_tables_are_loaded_as_dumped(spark, config):
     for table in ("page", "redirect"):
         assert bag(snapshot.load_table(spark, config, table)) == Counter(ROWS[table])
+
+
+def test_a_loaded_wiki_feeds_the_table_jobs_despite_repeated_rows(spark, config):
+    write_dump(config.data_root, "page", [statement("page", ROWS["page"])] * 2)
+    n_rows = dict(snapshot.load_wiki(spark, config).select("stage", "n_rows").collect())
+    assert n_rows == {"wiki_page": 16, "wiki_redirect": 7, "wiki_pagelinks": 17}
     assert titles.redirect_resolution_rate(spark, config.snapshot_dir).first().resolved == 3
+    assert bag(links.edges(spark, config.snapshot_dir)) == EDGES
 
 
 def test_tuples_are_stored_as_written(spark, config):

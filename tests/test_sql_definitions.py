@@ -19,9 +19,9 @@ SPLITS_HOT_GROUPS = [
 ]
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_sql(spark, tables_dir, name):
-    assert_matches_sql(jobs()[name](spark, tables_dir), tables_dir, DEFINITIONS[name])
+@pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.job(name)) for name in DEFINITIONS])
+def test_job_matches_its_sql(result, tables_dir, name):
+    assert_matches_sql(result, tables_dir, DEFINITIONS[name])
 
 
 @pytest.mark.parametrize("name", SPLITS_HOT_GROUPS)

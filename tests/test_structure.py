@@ -30,8 +30,9 @@ def check_diameter(spark, tables_dir, graph):
     assert start in graph.core and search(inside.targets, start)[end] == diameter
 
 
-def test_weak_components(spark, tables_dir, expected):
-    assert bag(structure.weak_components(spark, tables_dir)) == rows_of_groups(expected.weak_components)
+@pytest.mark.job("weak_components")
+def test_weak_components(result, expected):
+    assert bag(result) == rows_of_groups(expected.weak_components)
 
 
 def test_long_chains_are_contracted(spark, tmp_path, monkeypatch):
@@ -40,12 +41,19 @@ def test_long_chains_are_contracted(spark, tmp_path, monkeypatch):
     assert bag(structure.weak_components(spark, wiki)) == rows_of_groups(graph.weak_components)
 
 
-def test_strong_components(spark, tables_dir, expected):
-    assert bag(structure.strong_components(spark, tables_dir)) == rows_of_groups(expected.strong_components)
+@pytest.mark.job("strong_components")
+def test_strong_components(result, expected):
+    assert bag(result) == rows_of_groups(expected.strong_components)
 
 
-def test_bow_tie(spark, tables_dir, expected):
-    assert bag(structure.bow_tie(spark, tables_dir)) == Counter(expected.zones().items())
+def test_strong_components_with_the_giant_first(spark, tables_dir, expected, monkeypatch):
+    monkeypatch.setattr(components, "LARGE_GRAPH_ARCS", 0)
+    test_strong_components(structure.strong_components(spark, tables_dir), expected)
+
+
+@pytest.mark.job("bow_tie")
+def test_bow_tie(result, expected):
+    assert bag(result) == Counter(expected.zones().items())
 
 
 def test_core_need_not_hold_the_best_connected_page(spark, tmp_path):
@@ -64,12 +72,14 @@ def test_diameter_that_needs_several_batches(spark, tmp_path, monkeypatch):
     check_diameter(spark, *small_wiki(tmp_path, list(pairwise([0, 1, 2, 3, 0]))))
 
 
-def test_core_numbers(spark, tables_dir, expected):
-    assert bag(structure.core_numbers(spark, tables_dir)) == Counter(expected.core_numbers().items())
+@pytest.mark.job("core_numbers")
+def test_core_numbers(result, expected):
+    assert bag(result) == Counter(expected.core_numbers().items())
 
 
-def test_communities(spark, tables_dir, expected):
-    rows = bag(structure.link_communities(spark, tables_dir))
+@pytest.mark.job("link_communities")
+def test_communities(result, expected):
+    rows = bag(result)
     community_of = {page: community for page, community, _ in rows}
     groups = [{page for page in expected.nodes if community_of[page] == name} for name in set(community_of.values())]
     assert rows == rows_of_groups(groups)
@@ -77,28 +87,32 @@ def test_communities(spark, tables_dir, expected):
     assert expected.modularity(community_of) >= 0.3
 
 
-def test_page_rank(spark, tables_dir, expected):
-    scores = dict(structure.page_rank(spark, tables_dir).collect())
+@pytest.mark.job("page_rank")
+def test_page_rank(result, expected):
+    scores = dict(result.collect())
     assert scores == pytest.approx(expected.reading_shares(expected.nodes), rel=1e-6)
 
 
-def test_personalized_rank(spark, tables_dir, expected):
-    scores = dict(structure.personalized_rank(spark, tables_dir).collect())
+@pytest.mark.job("personalized_rank")
+def test_personalized_rank(result, expected):
+    scores = dict(result.collect())
     wanted = expected.reading_shares([expected.title_ids["Amberlow"]])
     assert sum(abs(scores[page] - wanted[page]) for page in expected.nodes) <= 1e-3
     assert all(scores[page] >= 0 if wanted[page] else scores[page] == 0 for page in expected.nodes)
 
 
-def test_hubs_and_authorities(spark, tables_dir, expected):
-    rows = structure.hubs_and_authorities(spark, tables_dir).collect()
+@pytest.mark.job("hubs_and_authorities")
+def test_hubs_and_authorities(result, expected):
+    rows = result.collect()
     hubs, authorities = expected.hubs_and_authorities(20)
     assert {row.page_id: row.hub for row in rows} == pytest.approx(hubs, rel=1e-9, abs=1e-300)
     assert {row.page_id: row.authority for row in rows} == pytest.approx(authorities, rel=1e-9, abs=1e-300)
 
 
-def test_degrees_of_separation(spark, tables_dir, expected):
+@pytest.mark.job("degrees_of_separation")
+def test_degrees_of_separation(result, expected):
     per_distance = sum(expected.distance_counts.values(), Counter())
-    rows = sorted(structure.degrees_of_separation(spark, tables_dir).collect())
+    rows = sorted(result.collect())
     assert [row.hops for row in rows] == list(range(1, 13))
     assert all(nearer.n_pairs <= farther.n_pairs for nearer, farther in pairwise(rows))
     for hops, n_pairs, n_nodes in rows:
@@ -106,8 +120,9 @@ def test_degrees_of_separation(spark, tables_dir, expected):
         assert n_pairs == pytest.approx(sum(per_distance[n] for n in range(hops + 1)), rel=0.15)
 
 
-def test_closeness(spark, tables_dir, expected):
-    estimates = dict(structure.approx_closeness(spark, tables_dir).collect())
+@pytest.mark.job("approx_closeness")
+def test_closeness(result, expected):
+    estimates = dict(result.collect())
     n_close = 0
     for page, counts in expected.distance_counts.items():
         wanted = sum(n / hops for hops, n in counts.items() if hops)
@@ -117,11 +132,12 @@ def test_closeness(spark, tables_dir, expected):
 
 
 def test_resting_sketches_give_the_same_closeness(spark, tables_dir, expected, resting_early):
-    test_closeness(spark, tables_dir, expected)
+    test_closeness(structure.approx_closeness(spark, tables_dir), expected)
 
 
-def test_betweenness(spark, tables_dir, expected):
-    estimates, wanted = dict(structure.approx_betweenness(spark, tables_dir).collect()), expected.betweenness()
+@pytest.mark.job("approx_betweenness")
+def test_betweenness(result, expected):
+    estimates, wanted = dict(result.collect()), expected.betweenness()
     assert estimates == pytest.approx(wanted, abs=0.05)
     assert sum(estimates.values()) == pytest.approx(sum(wanted.values()), rel=0.2)
     assert all(estimates[page] == 0 for page in expected.nodes if not wanted[page])
@@ -132,8 +148,9 @@ def test_betweenness_of_a_tiny_graph_is_exact(spark, tmp_path):
     assert dict(structure.approx_betweenness(spark, wiki).collect()) == pytest.approx(graph.betweenness())
 
 
-def test_random_walks(spark, tables_dir, expected):
-    walks = dict(structure.random_walks(spark, tables_dir).collect())
+@pytest.mark.job("random_walks")
+def test_random_walks(result, expected):
+    walks = dict(result.collect())
     assert sorted(walks) == expected.nodes
     for start, walk in walks.items():
         assert walk[0] == start and set(pairwise(walk)) <= expected.arcs

@@ -60,8 +60,9 @@ def test_rows_by_position(spark, made_up_dir, tmp_path):
     assert titles.lookup_position(spark, made_up_dir, str(tmp_path), len(in_order)).count() == 0
 
 
-def test_membership_filter_passes_every_known_title(spark, tables_dir, expected):
-    answers = dict(titles.title_membership_filter(spark, tables_dir).collect())
+@pytest.mark.job("title_membership_filter")
+def test_membership_filter_passes_every_known_title(result, tables_dir, expected):
+    answers = dict(result.collect())
     assert answers.keys() == {row["title"] for row in read_rows(tables_dir, "title_lookups")} - {None}
     unknown = answers.keys() - expected.title_ids.keys()
     assert all(answers[title] for title in answers.keys() - unknown)
@@ -76,11 +77,12 @@ def test_membership_filter_is_small_and_rarely_wrong(spark, tmp_path):
     assert sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()) <= 4 * 50_000
 
 
-def test_link_profile(spark, tables_dir):
+@pytest.mark.job("approx_link_profile")
+def test_link_profile(result, tables_dir):
     groups = defaultdict(list)
     for link in read_rows(tables_dir, "wiki_pagelinks"):
         groups[link["pl_from_namespace"], link["pl_namespace"]].append(link)
-    profile = {row[:2]: row for row in links.approx_link_profile(spark, tables_dir).collect()}
+    profile = {row[:2]: row for row in result.collect()}
     assert profile.keys() == groups.keys()
     for pair, group in groups.items():
         row, counts = profile[pair], list(Counter(link["pl_from"] for link in group).values())
@@ -100,9 +102,10 @@ def check_heavy_targets(reported, pagelinks):
     assert all(true_counts[target] >= allowed >= abs(n - true_counts[target]) for target, n in estimates.items())
 
 
-def test_heavy_targets_of_a_dump(spark, tables_dir):
+@pytest.mark.job("heavy_link_targets")
+def test_heavy_targets_of_a_dump(spark, result, tables_dir):
     dumped = dumps.dumped_rows(Tables(spark, tables_dir), "pagelinks", made_up.DATE)
-    check_heavy_targets(dumps.heavy_link_targets(spark, tables_dir), dumped)
+    check_heavy_targets(result, dumped)
 
 
 def test_heavy_targets_among_more_targets_than_the_sketch_holds(spark):
