@@ -47,30 +47,24 @@ def edit_index_keys(text: Column) -> Column:
     Two texts are at most one edit apart exactly if one of these keys is among the other's
     ``edit_probe_keys``, which turns a search by edit distance into an equi-join.
     """
-    return F.concat(F.array(_key(text, F.lit(0))), _per_character(text, _blanked))
+    blanked = F.transform(_places(text), lambda place: _key(_without(text, place), blank_at=place))
+    return F.array_prepend(blanked, _key(text))
 
 
 def edit_probe_keys(text: Column) -> Column:
     """The keys of all texts that equal this one but for a replaced, missing or surplus character."""
-    return F.concat(
-        edit_index_keys(text),
-        F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda place: _key(text, place)),
-        _per_character(text, _dropped),
-    )
+    widened = F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda place: _key(text, blank_at=place))
+    shortened = F.transform(_places(text), lambda place: _key(_without(text, place)))
+    return F.concat(edit_index_keys(text), widened, shortened)
 
 
-def _key(rest: Column, blank_at: Column) -> Column:
-    return F.concat_ws(":", blank_at, rest)
+def _key(rest: Column, blank_at: Column | int = 0) -> Column:
+    return F.concat_ws(":", F.lit(blank_at), rest)
 
 
-def _blanked(rest: Column, place: Column) -> Column:
-    return _key(rest, place)
+def _places(text: Column) -> Column:
+    return F.slice(F.sequence(F.lit(0), F.length(text)), 2, F.length(text))
 
 
-def _dropped(rest: Column, _place: Column) -> Column:
-    return _key(rest, F.lit(0))
-
-
-def _per_character(text: Column, make_key) -> Column:
-    places = F.slice(F.sequence(F.lit(0), F.length(text)), 2, F.length(text))
-    return F.transform(places, lambda place: make_key(F.overlay(text, F.lit(""), place, 1), place))
+def _without(text: Column, place: Column) -> Column:
+    return F.overlay(text, F.lit(""), place, 1)

@@ -12,15 +12,15 @@ STEPS_PER_SMALL_TASK = 125_000
 
 
 class Adjacency:
-    """Steps ``(page_id, next_id, ...)``, shuffled and sorted once and then cached.
+    """Steps from an ``origin`` column to ``next_id``, shuffled and sorted once and then cached.
 
     A loop that follows them moves only its own rows. The steps of a hub are salted over several
     partitions. If the steps have a ``forward`` column it is part of the key, which lets searches in
     both directions share one loop. Use as a context manager, which frees the cache.
     """
 
-    def __init__(self, steps: DataFrame, n_steps: int):
-        self.keys = [name for name in ("forward", "page_id") if name in steps.columns]
+    def __init__(self, steps: DataFrame, n_steps: int, origin: str = "page_id"):
+        self.keys = [name for name in ("forward", origin) if name in steps.columns]
         n_tasks = math.ceil(n_steps / STEPS_PER_SMALL_TASK)
         self._n_partitions = max(2, min(n_tasks, shuffle_partitions(steps.sparkSession)))
         self._n_salts = salts_per_key(steps, self.keys, self._n_partitions) if n_tasks > 2 else None

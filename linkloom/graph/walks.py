@@ -3,36 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.graph.adjacency import Adjacency
 from linkloom.graph.model import ARC, ArticleGraph
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.sizing import fits_broadcast
-from linkloom.workspace import checkpoint, materialize
+from linkloom.workspace import materialize
 
 
 def random_walks(graph: ArticleGraph, n_steps: int, seed: int) -> DataFrame:
     """One walk of ``n_steps`` arcs from every node, ending sooner only at a dead end.
 
-    The arcs are numbered in source order, so a walk draws a number in its page's range and fetches
-    that one arc; it never meets the other arcs of a hub. Draws are hashes of the seed, the walk and
-    the step, so they don't depend on partitioning or on retries.
+    The arcs are numbered in source order, so a walk draws a ``position`` in its page's range and
+    fetches that one arc; it never meets the other arcs of a hub. Draws are hashes of the seed, the
+    walk and the step, so they don't depend on partitioning or on retries.
     """
     numbered = materialize(number_rows(graph.arcs.orderBy(ARC)))
     ranges = materialize(
-        numbered.groupBy(F.col("source_id").alias("page_id")).agg(
+        numbered.groupBy(F.col("source_id").alias("next_id")).agg(
             F.expr("min(position) AS first_arc"), F.expr("count(*) AS n_arcs")
         )
     )
-    targets = numbered.selectExpr("position", "target_id AS page_id")
-    landings = materialize(lookup_join(targets, ranges, "page_id", "left"))
-    walks = graph.nodes.join(ranges, "page_id", "left").selectExpr(
-        "page_id AS start_id", "array(page_id) AS page_ids", "first_arc", "n_arcs"
-    )
-    needs_shuffles = not fits_broadcast(landings)
-    for step in range(n_steps):
-        drawn = walks.selectExpr(
-            "start_id", "page_ids", f"first_arc + pmod(xxhash64({seed:d}L, start_id, {step}), n_arcs) AS position"
-        )
-        landed = lookup_join(checkpoint(drawn) if needs_shuffles else drawn, landings, "position", "left")
-        walks = landed.withColumn("page_ids", F.expr("if(page_id IS NULL, page_ids, array_append(page_ids, page_id))"))
+    targets = numbered.selectExpr("position", "target_id AS next_id")
+    landings = materialize(lookup_join(targets, ranges, "next_id", "left"))
+    starts = graph.nodes.selectExpr("page_id AS start_id", "array(page_id) AS page_ids", "page_id AS next_id")
+    walks = starts.join(ranges, "next_id", "left")
+
+    extended = F.expr("if(next_id IS NULL, page_ids, array_append(page_ids, next_id))")
+    with Adjacency(landings, graph.n_arcs, origin="position") as by_position:
+        for step in range(n_steps):
+            position = f"first_arc + pmod(xxhash64({seed:d}L, start_id, {step}), n_arcs) AS position"
+            drawn, fetched = walks.selectExpr("start_id", "page_ids", position), landings
+            if not fits_broadcast(landings):
+                # The arcs stay where they are; only those that some walk drew go to meet the walks.
+                drawn = materialize(drawn)
+                fetched = materialize(by_position.follow(drawn.select("position").distinct()).select(landings.columns))
+            walks = lookup_join(drawn, fetched, "position", "left").withColumn("page_ids", extended)
     return walks.select("start_id", "page_ids")

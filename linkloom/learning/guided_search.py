@@ -38,8 +38,14 @@ class Guide:
     model: LinearModel
 
 
-def learn_guide(graph: ArticleGraph, both_ways: Adjacency, n_landmarks: int, n_examples: int, seed: int) -> Guide:
-    """Fit the estimate to the true distances of all pages to ``n_examples`` random goals."""
+def learn_guide(
+    graph: ArticleGraph, both_ways: Adjacency, n_landmarks: int, n_examples: int, seed: int
+) -> tuple[Guide, DataFrame]:
+    """Fit the estimate to the true distances of all pages to ``n_examples`` random goals.
+
+    A quarter of the goals is held out. The second result is one row with the mean error in clicks on
+    those, beside that of simply taking the shortest detour.
+    """
     landmarks = choose_landmarks(graph, n_landmarks)
     linked_to = graph.degrees.where("in_degree > 0").orderBy(F.xxhash64(F.lit(seed), "page_id"))
     goals = [row.page_id for row in linked_to.take(n_examples)]
@@ -58,7 +64,14 @@ def learn_guide(graph: ArticleGraph, both_ways: Adjacency, n_landmarks: int, n_e
         .where("label > 0")
         .join(F.broadcast(pages.where(F.col("page_id").isin(goals)).toDF("goal_id", "goal")), "goal_id")
     )
-    return Guide(pages, fit_least_squares(_with_features(examples), _PRIOR))
+    is_held_out = F.col("goal_id").isin(goals[3::4])
+    model = fit_least_squares(_with_features(examples.where(~is_held_out)), _PRIOR)
+    quality = _with_features(examples.where(is_held_out)).selectExpr(
+        "count(*) AS n_held_out",
+        f"avg(abs({model.formula} - label)) AS mean_error",
+        "avg(abs(shortest_detour - label)) AS baseline_mean_error",
+    )
+    return Guide(pages, model), quality
 
 
 def guided_paths(both_ways: Adjacency, guide: Guide, pairs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.sizing import fits_broadcast, shuffle_partitions
+from linkloom.operators.sketches import frequent_items
 from linkloom.workspace import materialize_with
 
 MAX_HOT_KEYS = 1000
@@ -56,9 +57,8 @@ def salts_per_key(rows: DataFrame, keys: Sequence[str], n_partitions: int) -> Co
     result is None if there are none.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    n_rows, frequent = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {MAX_HOT_KEYS})").first()
     hashes_by_salts = defaultdict(list)
-    for item, count in frequent:
+    for item, count, n_rows in frequent_items(rows, key_hash, MAX_HOT_KEYS, 10 * MAX_HOT_KEYS).collect():
         halves_filled = 2 * count * n_partitions / n_rows
         if halves_filled > 1:
             hashes_by_salts[2 ** math.ceil(math.log2(2 * halves_filled))].append(f"{item}L")

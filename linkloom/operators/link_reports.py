@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup_join
+from linkloom.operators.sketches import distinct_counts, frequent_items
 from linkloom.workspace import materialize
 
 
@@ -112,10 +113,7 @@ def link_profile(pagelinks: DataFrame) -> DataFrame:
             F.expr("percentile_approx(n_own, array(0.5, 0.99), 10000) AS quantiles"),
         )
     )
-    # The sketch skips empty strings, so it is fed hashes.
-    titles = pagelinks.groupBy(pair).agg(
-        F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(pl_title), 14)) AS n_titles")
-    )
+    titles = distinct_counts(pagelinks, pair, "pl_title", "n_titles")
     return sources.join(titles, pair).selectExpr(
         *pair, "n_links", "n_sources", "n_titles", "quantiles[0] AS median_links", "quantiles[1] AS p99_links"
     )
@@ -124,20 +122,13 @@ def link_profile(pagelinks: DataFrame) -> DataFrame:
 def heavy_targets(pagelinks: DataFrame, min_share: float) -> DataFrame:
     """The targets that hold at least ``min_share`` of the links, from one pass and no shuffle of links.
 
-    A frequent-items sketch errs by at most 3.5 / size of all links. It is sized to err by under a
-    quarter of ``min_share``, so no target with less than half that share is reported.
+    The sketch is sized to err by under a quarter of ``min_share``, so no target with less than half
+    that share is reported.
     """
-    n_reported, sketch_size = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    return (
-        pagelinks.selectExpr(
-            "count(*) AS n_all",
-            f"approx_top_k(concat(pl_namespace, ':', pl_title), {n_reported}, {sketch_size}) AS frequent",
-        )
-        .selectExpr("n_all", "inline(frequent)")
-        .where(f"count >= {0.75 * min_share}D * n_all")
-        .selectExpr(
-            "CAST(substring_index(item, ':', 1) AS INT) AS pl_namespace",
-            "substr(item, instr(item, ':') + 1) AS pl_title",
-            "count AS n_links",
-        )
+    target = "concat(pl_namespace, ':', pl_title)"
+    frequent = frequent_items(pagelinks, target, k=math.ceil(2 / min_share), size=math.ceil(16 / min_share))
+    return frequent.where(f"count >= {0.75 * min_share}D * n_all").selectExpr(
+        "CAST(substring_index(item, ':', 1) AS INT) AS pl_namespace",
+        "substr(item, instr(item, ':') + 1) AS pl_title",
+        "count AS n_links",
     )

@@ -31,16 +31,22 @@ def autocomplete(dictionary: DataFrame, articles: DataFrame, max_typed: int, n_s
     """The best-linked ``articles`` for every start of a folded title of up to ``max_typed`` characters.
 
     ``articles`` has ``page_id``, ``title`` and ``in_degree``. Redirect titles lead to their article.
+    The best for a short prefix are among the best for the longest ones, so only those are passed down.
     """
-    starts = dictionary.select("page_id", F.substring(fold_title("title"), 1, max_typed).alias("start"))
-    offers = (
-        lookup_join(starts.where("start != ''"), articles.select("page_id", "title", "in_degree"), "page_id")
-        .withColumn("n_typed", F.expr("explode(sequence(1, length(start)))"))
-        .selectExpr("left(start, n_typed) AS prefix", "page_id", "title", "in_degree")
-        .distinct()
+    article = ["page_id", "title", "in_degree"]
+
+    def best_of(offers: DataFrame) -> DataFrame:
+        distinct = offers.select("prefix", *article).distinct()
+        return top_per_group(distinct, ["prefix"], "in_degree DESC, page_id", n_suggestions)
+
+    longest = dictionary.select("page_id", F.substring(fold_title("title"), 1, max_typed).alias("prefix"))
+    shortened = (
+        best_of(lookup_join(longest, articles.select(article), "page_id", skewed_like=dictionary))
+        .withColumn("n_typed", F.expr("explode(sequence(0, length(prefix)))"))
+        .where("n_typed > 0")
+        .withColumn("prefix", F.expr("left(prefix, n_typed)"))
     )
-    best = top_per_group(offers, ["prefix"], "in_degree DESC, page_id", n_suggestions)
-    return best.select("prefix", "rank", "page_id", "title", "in_degree")
+    return best_of(shortened).select("prefix", "rank", *article)
 
 
 def near_titles(asked: DataFrame, known: DataFrame) -> DataFrame:

@@ -83,12 +83,16 @@ class Stage:
                 before_publishing()
         return self._load(version)
 
-    def read(self) -> DataFrame:
-        """The stored rows; a stage that is missing or half written is refused."""
+    def current(self) -> Version:
+        """The version that readers see; a stage that is missing or half written is refused."""
         versions = self.versions()
         if not versions:
             raise UnfinishedStageError(f"{self.path} holds no complete output")
-        return self._load(versions[-1])
+        return versions[-1]
+
+    def read(self) -> DataFrame:
+        """The stored rows of the current version."""
+        return self._load(self.current())
 
     def read_numbered(self) -> DataFrame:
         """The stored rows with their ``position`` in the files, from 0. Nothing is sorted again."""

@@ -28,6 +28,11 @@ class Version:
     label: str
     path: str
 
+    @property
+    def name(self) -> str:
+        """The subfolder's name, which no other attempt shares."""
+        return self.path.rpartition("/")[2]
+
 
 def complete_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The published versions of a folder, oldest first."""

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from linkloom.sources.upserts import Draft, KeyedTable, UpsertStore
 from linkloom.streaming.runs import merge_stream, read_landed
 
-N_SALTS = 8
-
 _NEW_PAGES = KeyedTable("change_id BIGINT, page_id BIGINT, n_links BIGINT, first_linked_at TIMESTAMP", ["change_id"])
 
 
-def track_new_pages(spark: SparkSession, landing_dir: str, out_dir: str, within_hours: int = 24) -> DataFrame:
+def track_new_pages(
+    spark: SparkSession, landing_dir: str, out_dir: str, within_hours: int = 24, n_salts: int = 8
+) -> DataFrame:
     """Count, for each page creation, the links that other pages add to its title within some hours.
 
     Either feed may deliver first. The join key holds a stretch of time and a salt besides the title,
     so the state of a popular title is spread out and a creation meets only links of its own time.
+    Both numbers shape that state, so they must stay the same from run to run.
     """
     span = within_hours * 3_600_000_000
     creations = (
@@ -26,7 +27,7 @@ def track_new_pages(spark: SparkSession, landing_dir: str, out_dir: str, within_
     waiting = (
         creations.dropDuplicates(["change_id"])
         .withColumn("stretch", F.expr(f"explode(sequence(created DIV {span}L, (created + {span}L) DIV {span}L))"))
-        .withColumn("salt", F.expr(f"explode(sequence(0, {N_SALTS - 1}))"))
+        .withColumn("salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
     )
     additions = (
         read_landed(spark, landing_dir, "link_changes")
@@ -38,7 +39,7 @@ def track_new_pages(spark: SparkSession, landing_dir: str, out_dir: str, within_
             "pl_from",
             "unix_micros(changed_at) AS linked",
             f"linked DIV {span}L AS stretch",
-            f"pmod(hash(change_id), {N_SALTS}) AS salt",
+            f"pmod(hash(change_id), {n_salts}) AS salt",
         )
     )
     matches = (

@@ -97,6 +97,6 @@ def open_graph(spark: SparkSession, folder: str) -> LinkGraph:
     articles = Stage(spark, f"{folder}/direct_pages", TITLES_SCHEMA)
     titles = Stage(spark, f"{folder}/title_dictionary", TITLES_SCHEMA)
     edges = Stage(spark, f"{folder}/edges", EDGES_SCHEMA)
-    degrees_path = f"{folder}/degrees/{len(articles.versions())}-{len(edges.versions())}"
+    degrees_path = f"{folder}/degrees/{articles.current().name}+{edges.current().name}"
     degrees = Stage(spark, degrees_path, "page_id BIGINT, in_degree BIGINT, out_degree BIGINT")
     return _StoredGraph(articles.read(), dictionary.smallest_ids(titles.read()), edges.read(), degrees)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from linkloom.learning.linear import LinearModel, fit_least_squares
 from linkloom.plans import models
 from tests import made_up
 from tests.brute_force import Graph, read_rows, redirect_aims
@@ -96,6 +97,15 @@ def test_respelled_titles_are_matched(spark, sample_dir, sample, tmp_path):
     n_right = sum(row.predicted_id == truth[row.redirect_id] for row in guesses)
     assert n_right > sum(in_lower_case.get(row.title.lower()) == truth[row.redirect_id] for row in guesses)
     assert reported_quality(tmp_path)["accuracy"] == n_right / len(truth) >= 0.5
+    assert LinearModel.load(spark, str(tmp_path / "title_matcher" / "model")).weights.keys() >= {"one_edit", "rivals"}
+
+
+def test_a_stored_model_comes_back_unchanged(spark, tmp_path):
+    examples = spark.range(100).selectExpr("id % 10 AS x", "id DIV 10 AS y", "3 + 2 * x - y AS label")
+    model = fit_least_squares(examples, LinearModel(0.0, {"x": 0.0, "y": 0.0}))
+    assert [model.intercept, *model.weights.values()] == pytest.approx([3, 2, -1], abs=0.01)
+    model.save(spark, str(tmp_path))
+    assert LinearModel.load(spark, str(tmp_path)) == model
 
 
 @pytest.mark.job("guided_path_search")
