@@ -1,11 +1,14 @@
 """How tightly the neighbourhood of each page is knit, ignoring the direction of links."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.adjacency import Adjacency
 from linkloom.graph.model import ARC, ArticleGraph, with_both_ends
-from linkloom.workspace import checkpoint, checkpoint_with, materialize
+from linkloom.graph.waves import final_state, run_waves
+from linkloom.workspace import materialize
 
 _UPDATED_HISTOGRAM = """map_filter(
     map_zip_with(old_histogram, map_from_entries(news), (bin, had, got) -> coalesce(had, 0) + coalesce(got, 0)),
@@ -63,28 +66,21 @@ def core_numbers(graph: ArticleGraph) -> DataFrame:
     levels, of at most sqrt(4 * pairs) entries, and only pages that fell tell their neighbours.
     """
     steps = materialize(graph.undirected())
-    state = fallen = checkpoint(
-        steps.groupBy("page_id")
-        .agg(F.count("*").alias("level"))
-        .selectExpr("*", "bigint(NULL) AS old_level", "CAST(map() AS MAP<BIGINT, BIGINT>) AS histogram")
-    )
+    degrees = steps.groupBy("page_id").agg(F.count("*").alias("level"))
+    start = degrees.selectExpr("*", "bigint(NULL) AS old_level", "CAST(map() AS MAP<BIGINT, BIGINT>) AS histogram")
     with Adjacency(steps, 2 * graph.n_arcs) as neighbours:
-        while True:
-            state, n_fallen = checkpoint_with(_lower_levels(neighbours, state, fallen), "count_if(level < old_level)")
-            if not n_fallen:
-                break
-            fallen = state.where("level < old_level")
+        send = partial(_announce_levels, neighbours)
+        state = final_state(run_waves(start, ["page_id"], send, _lower_levels, "level < old_level", row_bytes=160))
     return graph.nodes.join(state, "page_id", "left").selectExpr("page_id", "zeroifnull(level) AS core_number")
 
 
-def _lower_levels(neighbours: Adjacency, state: DataFrame, fallen: DataFrame) -> DataFrame:
-    """Move the fallen pages to their new bin in their neighbours' histograms, and lower those in turn."""
-    news = (
-        neighbours.follow(fallen)
-        .selectExpr("next_id AS page_id", "stack(2, level, 1L, old_level, -1L) AS (bin, n)")
-        .groupBy("page_id", "bin")
-        .agg(F.expr("sum(n) AS n"))
-    )
+def _announce_levels(neighbours: Adjacency, fallen: DataFrame) -> DataFrame:
+    """Per page and ``bin`` of its histogram, the number ``n`` of neighbours that entered less those that left."""
+    moves = neighbours.follow(fallen).selectExpr("next_id", "stack(2, level, 1L, old_level, -1L) AS (bin, n)")
+    return moves.groupBy(F.expr("next_id AS page_id"), "bin").agg(F.expr("sum(n) AS n"))
+
+
+def _lower_levels(state: DataFrame, news: DataFrame) -> DataFrame:
     told = (
         state.unionByName(news, allowMissingColumns=True)
         .groupBy("page_id")

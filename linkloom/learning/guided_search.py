@@ -43,8 +43,8 @@ def learn_guide(
 ) -> tuple[Guide, DataFrame]:
     """Fit the estimate to the true distances of all pages to ``n_examples`` random goals.
 
-    A quarter of the goals is held out. The second result is one row with the mean error in clicks on
-    those, beside that of simply taking the shortest detour.
+    A quarter of the goals is held out. The second result is one row with the errors in clicks on
+    those, beside the errors of simply taking the shortest detour.
     """
     landmarks = choose_landmarks(graph, n_landmarks)
     linked_to = graph.degrees.where("in_degree > 0").orderBy(F.xxhash64(F.lit(seed), "page_id"))
@@ -70,6 +70,8 @@ def learn_guide(
         "count(*) AS n_held_out",
         f"avg(abs({model.formula} - label)) AS mean_error",
         "avg(abs(shortest_detour - label)) AS baseline_mean_error",
+        f"sqrt(avg(pow({model.formula} - label, 2))) AS rms_error",
+        "sqrt(avg(pow(shortest_detour - label, 2))) AS baseline_rms_error",
     )
     return Guide(pages, model), quality
 
@@ -134,7 +136,7 @@ def _expand(both_ways: Adjacency, guide: Guide, visited: DataFrame, slack: float
     )
     kept = visited.selectExpr(*_VISIT, "hops", f"if({is_chosen}, NULL, promise) AS promise", "trail")
     return (
-        kept.union(_estimated(stepped.drop("hops", "promise"), guide))
+        kept.union(_estimated(materialize(stepped.drop("hops", "promise")), guide))
         .groupBy(_VISIT)
         .agg(F.expr("min(struct(hops, promise, trail)) AS best"))
         .select(*_VISIT, "best.*")

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 
 from linkloom.cli import jobs
-from linkloom.graph import adjacency, spreading
+from linkloom.graph import adjacency, waves
 from linkloom.operators import joins
 from linkloom.session import get_session
 from linkloom.workspace import checkpoint
@@ -101,8 +101,8 @@ def settings(spark, values):
 @pytest.fixture
 def resting_early(monkeypatch):
     """Put even the smallest state of a loop to rest, as soon as less than half of it changes."""
-    monkeypatch.setattr(spreading, "RESTING_BYTES", 0)
-    monkeypatch.setattr(spreading, "RESTING_SHARE", 0.5)
+    monkeypatch.setattr(waves, "RESTING_BYTES", 0)
+    monkeypatch.setattr(waves, "RESTING_SHARE", 0.5)
 
 
 @pytest.fixture

@@ -77,6 +77,10 @@ def test_core_numbers(result, expected):
     assert bag(result) == Counter(expected.core_numbers().items())
 
 
+def test_resting_histograms_give_the_same_core_numbers(spark, tables_dir, expected, resting_early):
+    test_core_numbers(structure.core_numbers(spark, tables_dir), expected)
+
+
 @pytest.mark.job("link_communities")
 def test_communities(result, expected):
     rows = bag(result)
