@@ -9,24 +9,29 @@ _INTEGER = r"(?:[+-]?[0-9]++)?"
 _INTEGER_FIELD = f'("{_INTEGER}"|{_INTEGER})'
 
 
-def csv_values(line: Column, schema: StructType) -> list[Column]:
-    """The typed fields of a valid CSV line. An empty field, quoted or not, is null."""
-    return [
-        text.try_cast(field.dataType).alias(field.name)
-        for field, text in zip(schema, _csv_texts(line, schema), strict=True)
-    ]
-
-
-def is_valid_csv(line: Column, schema: StructType) -> Column:
-    """Whether a line has exactly the schema's fields, properly quoted, each fitting its type.
+def csv_texts(line: Column, schema: StructType) -> Column:
+    """A line's fields as written, or null unless it has exactly the schema's fields, properly quoted.
 
     Spark's CSV reader is more lenient: it repairs stray quotes and so would hide damaged lines.
     """
-    valid = line.rlike(_line_pattern(schema))
-    for field, text in zip(schema, _csv_texts(line, schema), strict=True):
+    pattern = "^" + ",".join(map(_field_pattern, schema)) + r"\z"
+    texts = [F.regexp_extract(line, pattern, place + 1) for place in range(len(schema))]
+    return F.when(line.rlike(pattern), F.array(*texts))
+
+
+def csv_values(texts: Column, schema: StructType) -> list[Column]:
+    """The typed values of ``csv_texts``. An empty field, quoted or not, is null."""
+    return [_unquote(texts[place]).try_cast(field.dataType).alias(field.name) for place, field in enumerate(schema)]
+
+
+def fit_schema(texts: Column, schema: StructType) -> Column:
+    """Whether there are ``csv_texts`` and each is empty or fits its type."""
+    fit = texts.isNotNull()
+    for place, field in enumerate(schema):
         if field.dataType != StringType():
-            valid &= text.isNull() | text.try_cast(field.dataType).isNotNull()
-    return valid
+            text = _unquote(texts[place])
+            fit &= text.isNull() | text.try_cast(field.dataType).isNotNull()
+    return fit
 
 
 def key_and_value(line: Column) -> list[Column]:
@@ -36,19 +41,10 @@ def key_and_value(line: Column) -> list[Column]:
     return [key.alias("key"), value.alias("value")]
 
 
-def _csv_texts(line: Column, schema: StructType) -> list[Column]:
-    pattern = _line_pattern(schema)
-    return [_unquote(F.regexp_extract(line, pattern, place + 1)) for place in range(len(schema))]
-
-
 def _unquote(text: Column) -> Column:
     inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
     return F.when(text.isin("", '""'), None).when(text.startswith('"'), inner).otherwise(text)
 
 
-def _line_pattern(schema: StructType) -> str:
-    return "^" + ",".join(map(_field_pattern, schema)) + r"\z"
-
-
 def _field_pattern(field: StructField) -> str:
     return _INTEGER_FIELD if isinstance(field.dataType, IntegralType) else _ANY_FIELD

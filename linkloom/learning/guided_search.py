@@ -24,7 +24,7 @@ from linkloom.workspace import checkpoint, materialize, materialize_with
 UNKNOWN_DETOUR = 20
 
 # How much worse than the best a page's estimate may be for it to be expanded, at first and per step.
-FIRST_SLACK, SLACK_GROWTH = 0.25, 1.5
+FIRST_SLACK, SLACK_GROWTH = 0.25, 2
 
 _VISIT = ["pair_id", "forward", "page_id"]
 _PRIOR = LinearModel(0.0, {"shortest_detour": 1.0, "longest_detour": 0.0, "lower_bound": 0.0})

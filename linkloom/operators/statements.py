@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.functions import dump_syntax
+from linkloom.functions.barrier import once
 
 
 class MalformedDumpError(ValueError):
@@ -21,7 +22,7 @@ def check_statements(lines: DataFrame, schema: StructType) -> DataFrame:
     """The statements among one table's lines, with their ``tuples`` and the ``reason`` to reject them or null."""
     line = F.col("line_text")
     statements = lines.where(dump_syntax.is_statement(line))
-    scanned = statements.withColumn("tuples", _once(dump_syntax.tuple_texts(line, schema)))
+    scanned = statements.withColumn("tuples", once(dump_syntax.tuple_texts(line, schema)))
     return scanned.withColumn("reason", dump_syntax.rejection_reason(line, F.col("tuples"), schema))
 
 
@@ -39,7 +40,7 @@ def rejected_statements(lines: DataFrame, schemas: Mapping[str, StructType]) ->
         return F.when(F.col("dump_table") == table, reason)
 
     reason = F.coalesce(*(reason_if_in(table, schema) for table, schema in schemas.items()))
-    return rejects(lines.where(dump_syntax.is_statement(line)).withColumn("reason", _once(reason)))
+    return rejects(lines.where(dump_syntax.is_statement(line)).withColumn("reason", once(reason)))
 
 
 def split_tuples(checked: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def split_tuples(checked: DataFrame) -> DataFrame:
 def decode_tuples(tuples: DataFrame, schema: StructType) -> DataFrame:
     """Replace ``tuple_text`` with the schema's columns, taken by position."""
     others = [name for name in tuples.columns if name != "tuple_text"]
-    fields = _once(dump_syntax.field_texts(F.col("tuple_text"), F.col("pieces"), schema))
+    fields = once(dump_syntax.field_texts(F.col("tuple_text"), F.col("pieces"), schema))
     values = [
         dump_syntax.field_value(F.expr(f"fields[{place}]"), field).alias(field.name)
         for place, field in enumerate(schema)
@@ -98,8 +99,3 @@ def compare_declared_columns(dump_lines: DataFrame, schemas: Mapping[str, Struct
                 WHEN declared_position != place THEN 'moved'
                 ELSE 'ok' END AS status""",
     )
-
-
-def _once(costly: Column) -> Column:
-    """The value, behind a one-row generator, so that no later filter is pushed into it and computes it again."""
-    return F.explode(F.array(costly))

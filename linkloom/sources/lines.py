@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkloom.functions.delimited import csv_values, is_valid_csv, key_and_value
+from linkloom.functions.barrier import once
+from linkloom.functions.delimited import csv_texts, csv_values, fit_schema, key_and_value
 
 _PLACE = """struct(
     _metadata.file_path AS file_path,
@@ -34,8 +35,9 @@ def read_csv_lines(spark: SparkSession, paths: Sequence[str], schema: str) -> tu
     fields = StructType.fromDDL(schema)
     line = F.col("line_text")
     lines = read_lines(spark, paths).where(line != "")
-    valid = is_valid_csv(line, fields)
-    return lines.where(valid).select(csv_values(line, fields)), lines.where(~valid)
+    split = lines.withColumn("texts", once(csv_texts(line, fields)))
+    valid = fit_schema(F.col("texts"), fields)
+    return split.where(valid).select(csv_values(F.col("texts"), fields)), split.where(~valid).select(line)
 
 
 def read_key_values(spark: SparkSession, path: str, folder_columns: Sequence[str] = ()) -> DataFrame:
