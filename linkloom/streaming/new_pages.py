@@ -1,64 +1,36 @@
-"""Joining the page feed and the link feed, to see which new pages get linked soon."""
+"""Following the page feed and the link feed together, to see which new pages get linked soon."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from linkloom.changes import early_links
+from linkloom.changes.early_links import TIMELINE, WAIT_STARTS
 from linkloom.sources.upserts import Draft, KeyedTable, UpsertStore
 from linkloom.streaming.runs import merge_stream, read_landed
+from linkloom.workspace import materialize
 
+_MICROS_PER_HOUR = 3_600_000_000
+_EVENTS = KeyedTable(early_links.EVENTS_SCHEMA)
 _NEW_PAGES = KeyedTable("change_id BIGINT, page_id BIGINT, n_links BIGINT, first_linked_at TIMESTAMP", ["change_id"])
 
 
-def track_new_pages(
-    spark: SparkSession, landing_dir: str, out_dir: str, within_hours: int = 24, n_salts: int = 8
-) -> DataFrame:
+def track_new_pages(spark: SparkSession, landing_dir: str, out_dir: str, within_hours: int = 24) -> DataFrame:
     """Count, for each page creation, the links that other pages add to its title within some hours.
 
-    Either feed may deliver first. The join key holds a stretch of time and a salt besides the title,
-    so the state of a popular title is spread out and a creation meets only links of its own time.
-    Both numbers shape that state, so they must stay the same from run to run.
+    Either feed may deliver first, since a batch counts anew every timeline that it adds an event to.
     """
-    span = within_hours * 3_600_000_000
-    creations = (
-        read_landed(spark, landing_dir, "page_changes")
-        .where("op = 'create'")
-        .selectExpr("change_id", "page_id", "page_namespace", "page_title", "unix_micros(changed_at) AS created")
-    )
-    waiting = (
-        creations.dropDuplicates(["change_id"])
-        .withColumn("stretch", F.expr(f"explode(sequence(created DIV {span}L, (created + {span}L) DIV {span}L))"))
-        .withColumn("salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
-    )
-    additions = (
-        read_landed(spark, landing_dir, "link_changes")
-        .where("op = 'add'")
-        .dropDuplicates(["change_id"])
-        .selectExpr(
-            "pl_namespace AS page_namespace",
-            "pl_title AS page_title",
-            "pl_from",
-            "unix_micros(changed_at) AS linked",
-            f"linked DIV {span}L AS stretch",
-            f"pmod(hash(change_id), {n_salts}) AS salt",
-        )
-    )
-    matches = (
-        waiting.join(additions, ["page_namespace", "page_title", "stretch", "salt"])
-        .where(f"pl_from != page_id AND linked - created BETWEEN 0 AND {span}L")
-        .selectExpr("change_id", "page_id", "1L AS n_links", "timestamp_micros(linked) AS first_linked_at")
-    )
-    news = matches.union(creations.selectExpr("change_id", "page_id", "0L", "NULL"))
-    store = UpsertStore(spark, f"{out_dir}/new_page_links", new_pages=_NEW_PAGES)
-    merge_stream(news, store, _merge_news, condense=_add_up)
+    wait = within_hours * _MICROS_PER_HOUR
+    creations = read_landed(spark, landing_dir, "page_changes").where("op = 'create'").dropDuplicates(["change_id"])
+    additions = read_landed(spark, landing_dir, "link_changes").where("op = 'add'").dropDuplicates(["change_id"])
+    events = early_links.wait_events(creations, wait).unionByName(early_links.addition_events(additions, wait))
+    store = UpsertStore(spark, f"{out_dir}/new_page_links/{within_hours}h", events=_EVENTS, new_pages=_NEW_PAGES)
+    merge_stream(events, store, _recount)
     return store.latest().read("new_pages")
 
 
-def _add_up(news: DataFrame) -> DataFrame:
-    return news.groupBy("change_id", "page_id").agg(
-        F.expr("sum(n_links) AS n_links"), F.expr("min(first_linked_at) AS first_linked_at")
-    )
-
-
-def _merge_news(draft: Draft, news: DataFrame) -> None:
-    so_far = draft.read("new_pages", only=news.select("change_id"))
-    draft.upsert(new_pages=_add_up(so_far.union(news)))
+def _recount(draft: Draft, news: DataFrame) -> None:
+    draft.upsert(events=news)
+    is_creation = f"kind = {WAIT_STARTS}"
+    waiting = draft.read("events", only=news.select(TIMELINE).distinct(), among=is_creation)
+    counts = early_links.count_early_links(draft.read("events", only=materialize(waiting.select(TIMELINE).distinct())))
+    nameless = news.where(f"{is_creation} AND (page_namespace IS NULL OR page_title IS NULL)")
+    draft.upsert(new_pages=counts.union(nameless.selectExpr("change_id", "page_id", "0L", "NULL")))
