@@ -1,4 +1,4 @@
-"""Pages that resemble each other in who links to them, or in where they link."""
+"""Pages that are linked from the same pages."""
 
 import math
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.graph.model import ARC, ArticleGraph, with_both_ends
 from linkloom.operators.joins import lookup_join, tiled_join
-from linkloom.operators.ordering import SlicedWindow, top_per_group
+from linkloom.operators.ordering import top_per_group
 from linkloom.workspace import materialize
 
 N_LARGEST_SOURCES = 32
@@ -85,50 +85,3 @@ def _partners_by_signature(pages: DataFrame, k: int, min_shared: int) -> DataFra
     )
     best = materialize(top_per_group(overlaps, ["signature"], "n_shared DESC, related_id", k + 1))
     return lookup_join(signed, best, "signature")
-
-
-def similar_link_sets(graph: ArticleGraph, min_links: int, min_jaccard: float) -> DataFrame:
-    """All pairs of pages with ``min_links`` arcs or more whose targets overlap by ``min_jaccard``.
-
-    With each page's targets ordered from rare to popular, two such pages must share a target among
-    the first few of both (prefix filtering). Only those propose pairs, so popular targets cost
-    nothing and no pair is missed. The overlap is then counted on all targets.
-    """
-    sizes = graph.degrees.where(f"out_degree >= {min_links:d}").selectExpr("page_id AS source_id", "out_degree AS size")
-    popularity = graph.degrees.selectExpr("page_id AS target_id", "in_degree")
-    sized = lookup_join(graph.arcs, sizes, "source_id", "left_semi")
-    window = SlicedWindow(["source_id"], ["in_degree", "target_id"])
-    members = materialize(
-        window.number(lookup_join(sized, popularity, "target_id", skewed_like=graph.arcs), "place", "size")
-    )
-
-    # The smaller page of a pair shares a greater part of its targets, so fewer of them need to propose.
-    slack = 1e-9
-    smaller_share = 2 * min_jaccard / (1 + min_jaccard) - slack
-    larger = members.where(f"size - place >= {min_jaccard - slack}D * size")
-    smaller = members.where(f"size - place >= {smaller_share}D * size")
-    candidates = materialize(
-        tiled_join(
-            smaller.select("target_id", "source_id", "size"),
-            larger.selectExpr("target_id", "source_id AS other_id", "size AS other_size"),
-            "target_id",
-        )
-        .where("size < other_size OR size = other_size AND source_id < other_id")
-        .where(f"size >= {min_jaccard - slack}D * other_size")
-        .drop("target_id")
-        .distinct()
-    )
-    involved = candidates.selectExpr("explode(array(source_id, other_id)) AS source_id").distinct()
-    arcs = materialize(lookup_join(graph.arcs, involved, "source_id", "left_semi"))
-    probes = tiled_join(candidates, arcs, "source_id")
-    return (
-        lookup_join(probes, arcs.toDF("other_id", "target_id"), ["other_id", "target_id"], "left_semi")
-        .groupBy(candidates.columns)
-        .count()
-        .selectExpr(
-            "least(source_id, other_id) AS page_a",
-            "greatest(source_id, other_id) AS page_b",
-            "count / (size + other_size - count) AS jaccard",
-        )
-        .where(f"jaccard >= {min_jaccard}D")
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.graph import centrality, cohesion, communities, components, degrees, ranking, similarity, walks
+from linkloom.graph import centrality, cohesion, communities, components, degrees, link_sets, ranking, related, walks
 from linkloom.plans.paths import DEFAULT_START
 from linkloom.wiki import LoadedWiki
 
@@ -25,12 +25,12 @@ def most_linked_pages(spark: SparkSession, tables_dir: str, n_pages: int = 100)
 
 def related_pages(spark: SparkSession, tables_dir: str, n_related: int = 10, min_shared: int = 2) -> DataFrame:
     """Give each article the articles that are most often linked from the same pages."""
-    return similarity.related_pages(LoadedWiki(spark, tables_dir).graph, n_related, min_shared)
+    return related.related_pages(LoadedWiki(spark, tables_dir).graph, n_related, min_shared)
 
 
 def similar_link_sets(spark: SparkSession, tables_dir: str, min_links: int = 8, min_jaccard: float = 0.8) -> DataFrame:
     """Find pairs of articles that link to nearly the same pages, such as boilerplate and merge candidates."""
-    return similarity.similar_link_sets(LoadedWiki(spark, tables_dir).graph, min_links, min_jaccard)
+    return link_sets.similar_link_sets(LoadedWiki(spark, tables_dir).graph, min_links, min_jaccard)
 
 
 def local_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:

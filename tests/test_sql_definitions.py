@@ -1,9 +1,12 @@
 """Every job that has a definition in SQL gives exactly its rows."""
 
+import random
+
 import pytest
 
 from linkloom.cli import jobs
 from linkloom.plans.sql import definitions
+from tests import made_up
 from tests.compare import assert_matches_sql
 
 DEFINITIONS = definitions()
@@ -32,3 +35,12 @@ def test_splitting_hot_groups_changes_no_row(spark, tables_dir, as_if_large, nam
 @pytest.mark.parametrize("name", ["edges", "dump_validation", "snapshot_edge_diff", "lookup_keys"])
 def test_job_matches_its_sql_on_the_sample_wiki(spark, sample_dir, name):
     assert_matches_sql(jobs()[name](spark, sample_dir), sample_dir, DEFINITIONS[name])
+
+
+@pytest.mark.parametrize("name", ["similar_link_sets", "related_pages", "local_clustering"])
+def test_families_of_copied_link_sets(spark, tmp_path, name):
+    rng = random.Random(3)
+    templates = [rng.sample(range(16), rng.randrange(7, 14)) for _ in range(25)]
+    arcs = [(page, target) for page in range(90) for target in rng.choice([templates[0], rng.choice(templates)])]
+    wiki = made_up.write_tables(tmp_path, made_up.wiki_of_arcs(arcs))
+    assert_matches_sql(jobs()[name](spark, wiki), wiki, DEFINITIONS[name])
