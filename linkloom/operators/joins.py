@@ -11,7 +11,9 @@ from linkloom.operators.sizing import fits_broadcast, shuffle_partitions
 from linkloom.operators.sketches import frequent_items
 from linkloom.workspace import materialize_with
 
-MAX_HOT_KEYS = 1000
+# No key with a smaller share of the rows counts as hot, which bounds the sketch and the list of hot keys.
+LEAST_HOT_SHARE = 0.0005
+
 TILE_SIZE = 1000
 SALT = "_salt"
 
@@ -58,10 +60,9 @@ def salts_per_key(rows: DataFrame, keys: Sequence[str], n_partitions: int) -> Co
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     hashes_by_salts = defaultdict(list)
-    for item, count, n_rows in frequent_items(rows, key_hash, MAX_HOT_KEYS, 10 * MAX_HOT_KEYS).collect():
-        halves_filled = 2 * count * n_partitions / n_rows
-        if halves_filled > 1:
-            hashes_by_salts[2 ** math.ceil(math.log2(2 * halves_filled))].append(f"{item}L")
+    half_a_partition = 1 / (2 * n_partitions)
+    for hot in frequent_items(rows, key_hash, max(half_a_partition, LEAST_HOT_SHARE)).collect():
+        hashes_by_salts[2 ** math.ceil(math.log2(2 * hot.share / half_a_partition))].append(f"{hot.item}L")
     if not hashes_by_salts:
         return None
     cases = (f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {n}" for n, hashes in hashes_by_salts.items())

@@ -1,7 +1,5 @@
 """Reports on the raw link table: its size and skew, its contradictions, and what resolving it loses."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,14 +118,8 @@ def link_profile(pagelinks: DataFrame) -> DataFrame:
 
 
 def heavy_targets(pagelinks: DataFrame, min_share: float) -> DataFrame:
-    """The targets that hold at least ``min_share`` of the links, from one pass and no shuffle of links.
-
-    The sketch is sized to err by under a quarter of ``min_share``, so no target with less than half
-    that share is reported.
-    """
-    target = "concat(pl_namespace, ':', pl_title)"
-    frequent = frequent_items(pagelinks, target, k=math.ceil(2 / min_share), size=math.ceil(16 / min_share))
-    return frequent.where(f"count >= {0.75 * min_share}D * n_all").selectExpr(
+    """All targets with at least ``min_share`` of the links, and none with less than half that, from a sketch."""
+    return frequent_items(pagelinks, "concat(pl_namespace, ':', pl_title)", min_share).selectExpr(
         "CAST(substring_index(item, ':', 1) AS INT) AS pl_namespace",
         "substr(item, instr(item, ':') + 1) AS pl_title",
         "count AS n_links",

@@ -4,6 +4,7 @@ A sketch is small, but a very large scan makes one in each of a million tasks. M
 first keeps them from all meeting in a single task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 N_LANES = 256
 
 
-def frequent_items(rows: DataFrame, item: str, k: int, size: int) -> DataFrame:
-    """The ``k`` most frequent values of a never-null SQL expression as ``(item, count, n_all)``.
+def frequent_items(rows: DataFrame, item: str, min_share: float) -> DataFrame:
+    """``(item, count, share)`` for every value of a never-null SQL expression that has ``min_share`` of the rows.
 
-    This takes one pass and shuffles no rows. A count errs by at most ``3.5 / size`` of the row count
-    ``n_all``.
+    This takes one pass and shuffles no rows. A sketch errs by at most 3.5 / size of its rows, and is sized
+    to keep that under a quarter of ``min_share``. No value with less than half that share is reported.
     """
+    size = math.ceil(16 / min_share)
     lanes = (
         _in_lanes(rows)
         .groupBy("_lane")
@@ -25,12 +27,13 @@ def frequent_items(rows: DataFrame, item: str, k: int, size: int) -> DataFrame:
     )
     # The row count travels along as the count of the null item, which no other can exceed.
     counts = (
-        lanes.selectExpr("inline(concat(frequent, array(named_struct('item', NULL, 'count', n_rows))))")
+        lanes.selectExpr("n_rows", "inline(concat(frequent, array(named_struct('item', NULL, 'count', n_rows))))")
+        .where(f"count >= {min_share / 8:e}D * n_rows")
         .groupBy("item")
         .agg(F.expr("sum(count) AS count"))
     )
-    most = counts.orderBy(F.desc("count"), "item").limit(k + 1)
-    return most.withColumn("n_all", F.expr("max(count) OVER ()")).where("item IS NOT NULL")
+    shares = counts.withColumn("share", F.expr("count / max(count) OVER ()"))
+    return shares.where(f"item IS NOT NULL AND share >= {0.75 * min_share:e}D")
 
 
 def distinct_counts(rows: DataFrame, keys: Sequence[str], column: str, name: str, bits: int = 14) -> DataFrame:

@@ -152,6 +152,11 @@ def test_betweenness_of_a_tiny_graph_is_exact(spark, tmp_path):
     assert dict(structure.approx_betweenness(spark, wiki).collect()) == pytest.approx(graph.betweenness())
 
 
+def test_more_pairs_are_drawn_where_few_are_connected(spark, tmp_path):
+    wiki, graph = small_wiki(tmp_path, [arc for first in range(0, 60, 3) for arc in pairwise(range(first, first + 3))])
+    assert dict(structure.approx_betweenness(spark, wiki, n_pairs=100).collect()) == pytest.approx(graph.betweenness())
+
+
 @pytest.mark.job("random_walks")
 def test_random_walks(result, expected):
     walks = dict(result.collect())
