@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is configured for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, failing if it is there already."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run has made, with all that it holds."""
     system, location = _resolve(spark, path)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from linkloom.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_scratch_paths: list[str] = []
 
@@ -77,6 +78,20 @@ def removing_scratch(spark: SparkSession) -> Iterator[None]:
             filesystem.remove(spark, _own_scratch_paths.pop())
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops an action's shuffle files when it ends, not at some later garbage collection.
+
+    A job whose steps each end in a stored table then needs the disk of its largest step, not of all steps.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a reliable checkpoint."""
     shared_folder(rows.sparkSession)
