@@ -1,14 +1,19 @@
-"""Readers for text files: plain lines, strict CSV and ``key,value`` lines."""
+"""Text files: plain lines, strict CSV and ``key,value`` lines."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.functions.barrier import once
 from linkloom.functions.delimited import csv_texts, csv_values, fit_schema, key_and_value
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# With one file per task, it is known which lines begin a file.
+TEXT_WRITE_OPTIONS = {"maxRecordsPerFile": "0"}
+
 _PLACE = """struct(
     _metadata.file_path AS file_path,
     _metadata.file_block_start AS block_start,
@@ -16,6 +21,16 @@ _PLACE = """struct(
 ) AS place"""
 
 
+def shield_first_line(line: Column, is_first: Column | None = None) -> Column:
+    """A line as it must be written to be read back whole.
+
+    Readers drop one U+FEFF from the start of a file, so a first line that has one of its own gets another.
+    By default, the first row of each task is taken to begin a file.
+    """
+    is_first = F.monotonically_increasing_id() % 2**33 == 0 if is_first is None else is_first
+    return F.when(is_first & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
 def read_lines(spark: SparkSession, paths: Sequence[str], with_place: bool = False) -> DataFrame:
     """The lines of files or folders as ``line_text``. Bytes that aren't UTF-8 fail the job.
 

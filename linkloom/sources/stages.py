@@ -6,11 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from linkloom.operators.ordering import number_rows
+from linkloom.sources import filesystem
+from linkloom.sources.lines import BYTE_ORDER_MARK, TEXT_WRITE_OPTIONS, shield_first_line
 from linkloom.sources.versions import Version, complete_versions, new_version
 
+_SOURCE_MARKER = "_MADE_FROM_"
+
 _CSV_DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -18,14 +22,17 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"parquet": {}, "text": {}, "csv": _CSV_DIALECT}
+
+# The CSV writer quotes a first field that starts with the comment character. Here that keeps a U+FEFF from
+# beginning a file, where readers would drop it as a byte-order mark.
+_WRITE_OPTIONS = {"parquet": {}, "text": TEXT_WRITE_OPTIONS, "csv": {**_CSV_DIALECT, "comment": BYTE_ORDER_MARK}}
 
 # Null is written as an empty field and the empty string as "". The reader turns every field that
 # equals its null marker into null, so it is given a marker that no stored value can equal.
 _READ_OPTIONS = {
     "parquet": {},
     "text": {"lineSep": "\n"},
-    "csv": {**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex},
+    "csv": {**_CSV_DIALECT, "nullValue": uuid.uuid4().hex},
 }
 
 # Part numbers outgrow their five digits in very large outputs, so they are compared as numbers.
@@ -58,6 +65,10 @@ class Stage:
         """Whether there is something to read."""
         return bool(self.versions())
 
+    def is_made_from(self, source: Version) -> bool:
+        """Whether the current version was computed from this version of another stage."""
+        return filesystem.exists(self.spark, f"{self.current().path}/{_SOURCE_MARKER}{source.name}")
+
     def write(
         self,
         rows: DataFrame,
@@ -65,20 +76,25 @@ class Stage:
         *,
         overwrite: bool = False,
         partition_by: Sequence[str] | None = None,
+        made_from: Sequence[Version] = (),
         before_publishing: Callable[[], object] | None = None,
     ) -> DataFrame:
         """Store ``rows`` and return them as stored.
 
         An earlier version stays readable until the new one is complete. ``before_publishing`` runs
-        when the files are written, and withholds them by raising.
+        when the files are written, and withholds them by raising. ``made_from`` is recorded with them.
         """
         if file_format not in _WRITE_OPTIONS:
             raise ValueError(f"Unknown format {file_format!r}; choose from {sorted(_WRITE_OPTIONS)}")
         earlier = self.versions()
         if earlier and not overwrite:
             raise StageExistsError(f"{self.path} is already written")
+        if file_format == "text":
+            rows = rows.withColumn(rows.columns[0], shield_first_line(rows[0]))
         with new_version(self.spark, self.path, file_format, earlier) as version:
             rows.write.save(version.path, file_format, partitionBy=partition_by, **_WRITE_OPTIONS[file_format])
+            for source in made_from:
+                filesystem.touch(self.spark, f"{version.path}/{_SOURCE_MARKER}{source.name}")
             if before_publishing:
                 before_publishing()
         return self._load(version)
@@ -103,7 +119,12 @@ class Stage:
         return self.read() if self.is_finished() else self.write(compute(), file_format)
 
     def _load(self, version: Version) -> DataFrame:
-        return self.spark.read.load(version.path, version.label, self.schema, **_READ_OPTIONS[version.label])
+        options = _READ_OPTIONS[version.label]
+        if version.label == "csv":
+            # Only strings can hold line breaks, and files without them can be read in splits.
+            fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+            options = {**options, "multiLine": any(field.dataType == StringType() for field in fields)}
+        return self.spark.read.load(version.path, version.label, self.schema, **options)
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:

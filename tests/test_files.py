@@ -30,6 +30,24 @@ def test_values_survive_a_round_trip(spark, tmp_path, file_format):
     assert bag(stage.write(literal_rows(spark, rows, stage.schema), file_format)) == Counter(rows)
 
 
+@pytest.mark.parametrize("n_files", [1, 8])
+@pytest.mark.parametrize("file_format", ["csv", "text"])
+def test_a_file_may_begin_with_what_looks_like_a_byte_order_mark(spark, tmp_path, file_format, n_files):
+    rows = [(f"\ufeff{text}",) for text in ["\ufeff", *made_up.AWKWARD_TEXTS]]
+    stage = Stage(spark, str(tmp_path / "stage"), "line STRING")
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
+        stored = stage.write(literal_rows(spark, rows, stage.schema).repartition(n_files), file_format)
+    assert bag(stored) == Counter(rows)
+
+
+def test_a_csv_stage_of_numbers_is_read_in_splits(spark, tmp_path):
+    stage = Stage(spark, str(tmp_path / "stage"), "id BIGINT")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        stored = stage.write(spark.range(5000, numPartitions=1), "csv")
+        assert stored.selectExpr("spark_partition_id()").distinct().count() > 1
+        assert bag(stage.read_numbered()) == Counter((n, n) for n in range(5000))
+
+
 def test_a_refused_or_failed_write_leaves_the_old_rows(spark, tmp_path):
     stage = Stage(spark, str(tmp_path / "stage"), "id BIGINT")
     with pytest.raises(UnfinishedStageError):
