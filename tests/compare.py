@@ -3,6 +3,7 @@
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 
 from linkloom.sources.tables import TABLE_SCHEMAS
 
@@ -31,5 +32,41 @@ def run_sql(tables_dir, statement):
 
 def assert_matches_sql(result, tables_dir, statement):
     wanted = run_sql(tables_dir, statement)
-    assert result.columns == wanted.column_names
-    assert bag(result) == _bag_of(wanted)
+    found = result.toArrow()
+    assert _columns(found) == _columns(wanted)
+    assert _bag_of(found) == _bag_of(wanted)
+
+
+def _columns(table):
+    return [(field.name, _kind(field.type)) for field in table.schema]
+
+
+def _kind(arrow_type):
+    if pa.types.is_list(arrow_type):
+        return [_kind(arrow_type.value_type)]
+    return "timestamp" if pa.types.is_timestamp(arrow_type) else str(arrow_type)
+
+
+def executed_nodes(result):
+    """Run a DataFrame and yield each node of its final plan, with the names of the nodes above it."""
+
+    def walk(node, above):
+        yield node, above
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            below = [node.executedPlan()]
+        elif name.endswith("QueryStage"):
+            below = [node.plan()]
+        else:
+            below = [node.children().apply(n) for n in range(node.children().size())]
+        for child in below:
+            yield from walk(child, [*above, name])
+
+    result.collect()
+    return walk(result._jdf.queryExecution().executedPlan(), [])
+
+
+def rows_scanned(result):
+    """How many rows running a DataFrame reads from files."""
+    scans = [node for node, _ in executed_nodes(result) if node.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
