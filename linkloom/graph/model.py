@@ -6,9 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.graph.step_index import StepIndex
 from linkloom.operators.dictionary import resolve_links
 from linkloom.operators.joins import lookup_join
-from linkloom.workspace import materialize, materialize_with
+from linkloom.workspace import materialize, materialize_with, scratch_path
 
 ARC = ["source_id", "target_id"]
 
@@ -46,6 +47,14 @@ class LinkGraph:
             F.expr("count_if(NOT forward) AS in_degree"), F.expr("count_if(forward) AS out_degree")
         )
 
+    @cached_property
+    def index(self) -> StepIndex:
+        """The arcs and degrees as searches read them, stored on first use."""
+        return StepIndex.open(self._index_folder(), self.arcs, self.both_ways(), self.count_degrees())
+
+    def _index_folder(self) -> str:
+        return scratch_path(self.spark, "index")
+
     def resolve(self, title: str) -> DataFrame:
         """The ``page_id`` that a title leads to: one row, or none if the title is unknown."""
         return self.title_ids.where(F.col("title") == title).select("page_id")

@@ -2,8 +2,8 @@
 
 Each pair grows one ball around its start and one around its end until they touch. In a graph with
 hubs the two sides differ in cost by orders of magnitude, so a side waits while the other is much
-cheaper. The balls thus stay small, and while they fit a broadcast a step only scans the arcs; they
-are never shuffled.
+cheaper. The balls thus stay small. A step reads only the part of the graph's index that its pages lie
+in, and writes only the pages that it newly reaches.
 
 A table of pairs has a unique ``pair_id``, ``start_id``, ``end_id``, and ``max_hops``, which is null
 for no limit. Pairs without a path within their limit have no rows in any result.
@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.model import ArticleGraph, LinkGraph
+from linkloom.graph.step_index import Follow
 from linkloom.operators.joins import lookup_join
+from linkloom.operators.sizing import broadcast_limit, fits_broadcast
 from linkloom.workspace import materialize, materialize_with
 
 # This many arcs, shared among the open pairs, cost less to follow than another step would.
 CHEAP_STEP_ARCS = 500_000
 
+# A long search folds its layers into one table whenever it has this many.
+MAX_LAYERS = 16
+
 _DIRECTION_OF_SIDE = {"start": "forward", "end": "NOT forward"}
 
 
@@ -62,7 +67,8 @@ def shortest_paths(
     ``next_id`` and on the pair's own columns.
     """
     cargo = _TRAIL_FROM_START if ties_from_start else _TRAIL_FROM_END
-    outcomes = reduce(DataFrame.union, (progress for _, progress in _grow(graph, pairs, cargo, allowed)))
+    with graph.index.following() as follow:
+        outcomes = reduce(DataFrame.union, (progress for _, progress in _grow(graph, follow, pairs, cargo, allowed)))
     path = "best.cargo" if ties_from_start else "reverse(best.cargo)"
     return outcomes.where("found").selectExpr(*pairs.columns, "best.hops", f"{path} AS page_ids")
 
@@ -73,12 +79,13 @@ def shortest_path_arcs(graph: ArticleGraph, pairs: DataFrame) -> DataFrame:
     All shortest paths cross one layer where the balls touch. From there the counts are swept out to
     both ends, over just the arcs that the search followed. No path is ever listed.
     """
-    balls = _touching_balls(graph, pairs)
-    followed = materialize(
-        _follow(graph, balls.where("depth < radius"), balls).selectExpr(
-            "pair_id", "forward", "next_id", "depth + 1 AS depth", "page_id", "n_within", "hops"
+    with graph.index.following() as follow:
+        balls = _touching_balls(graph, follow, pairs)
+        followed = materialize(
+            follow(balls.where("depth < radius"), fits_broadcast(balls)).selectExpr(
+                "pair_id", "forward", "next_id", "depth + 1 AS depth", "page_id", "n_within", "hops"
+            )
         )
-    )
     place = ["pair_id", "forward", "next_id", "depth"]
     rim = balls.where("depth = radius AND on_path").withColumnRenamed("page_id", "next_id").select(*place, "n_beyond")
     layers = []
@@ -99,16 +106,17 @@ def shortest_path_arcs(graph: ArticleGraph, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _touching_balls(graph: ArticleGraph, pairs: DataFrame) -> DataFrame:
+def _touching_balls(graph: ArticleGraph, follow: Follow, pairs: DataFrame) -> DataFrame:
     """One row per page and side of each connected pair, up to the ``radius`` at which the sides meet.
 
     ``n_within`` counts the page's shortest paths to its own side's end, ``n_beyond`` those to the other.
     """
-    finished = []
-    for balls, progress in _grow(graph, pairs, _PATH_COUNT, allowed="true"):
-        meetings = progress.where("found").selectExpr("pair_id", "best.hops", "best.cargo AS layer")
-        finished.append(lookup_join(balls, meetings, "pair_id"))
-    sides = reduce(DataFrame.union, finished).selectExpr(
+    steps = _grow(graph, follow, pairs, _PATH_COUNT, allowed="true")
+    layers, outcomes = (reduce(DataFrame.union, tables) for tables in zip(*steps, strict=True))
+    meetings = outcomes.where("found").selectExpr("pair_id", "best.hops", "best.cargo AS layer")
+    held = [f"{side}_{name}" for side in _DIRECTION_OF_SIDE for name in ("hops", "cargo")]
+    pages = lookup_join(layers, meetings, "pair_id").groupBy(*meetings.columns, "page_id")
+    sides = pages.agg(*(F.min(name).alias(name) for name in held)).selectExpr(
         "pair_id",
         "page_id",
         "hops",
@@ -120,51 +128,68 @@ def _touching_balls(graph: ArticleGraph, pairs: DataFrame) -> DataFrame:
     return materialize(sides.where("depth < radius OR depth = radius AND on_path"))
 
 
-def _grow(graph: LinkGraph, pairs: DataFrame, cargo: _Cargo, allowed: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """After each step, yield the balls of the pairs that were open, and one row on each one's progress.
+def _grow(
+    graph: LinkGraph, follow: Follow, pairs: DataFrame, cargo: _Cargo, allowed: str
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """At first and after each step, yield the layer of newly reached pages and a row on each pair's progress.
 
-    A ball row has, for either side, the page's ``hops``, its ``cargo``, and whether it is on the ``rim``,
-    where arcs are yet to be followed.
+    A layer's row has, for either side, the page's ``hops``, its ``cargo``, and whether it is ``new`` to that side.
     """
     pairs, n_open = materialize_with(pairs, "count(*)")
-    origins = pairs.selectExpr("pair_id", "stack(2, true, start_id, false, end_id) AS (forward, page_id)")
-    balls = origins.selectExpr("pair_id", "page_id", *_on_own_side(hops="0L", cargo=cargo.initial, rim="true"))
-    open_pairs = pairs.selectExpr("*", "true AS grow_start", "true AS grow_end")
+    origins = pairs.selectExpr("*", "explode(array_distinct(array(start_id, end_id))) AS page_id")
+    layer = origins.selectExpr(
+        "pair_id",
+        "page_id",
+        *(
+            f"if(page_id = {side}_id, {value}, NULL) AS {side}_{name}"
+            for side in _DIRECTION_OF_SIDE
+            for name, value in {"hops": "0L", "cargo": cargo.initial, "new": "true"}.items()
+        ),
+    )
+    open_pairs = pairs.selectExpr("*", "NULL AS start_rim", "NULL AS end_rim", "true AS grow_start", "true AS grow_end")
+    layers = []
     while True:
-        balls = materialize(_step(graph, balls, open_pairs, cargo, allowed))
-        progress, n_open = materialize_with(_progress(graph, balls, pairs, cargo, n_open), "count_if(is_open)")
-        yield balls, progress
+        progress, n_open, rim_bytes = materialize_with(
+            _progress(graph, layer, open_pairs, pairs.columns, cargo, n_open),
+            "count_if(is_open)",
+            "sum(if(is_open, if(grow_start, start_rim.n_bytes, 0) + if(grow_end, end_rim.n_bytes, 0), 0))",
+        )
+        yield layer, progress
         if not n_open:
             return
-        open_pairs = progress.where("is_open").select(open_pairs.columns)
+        open_pairs = progress.where("is_open")
+        layers.append(layer)
+        balls = lookup_join(reduce(DataFrame.union, layers), open_pairs, "pair_id")
+        if len(layers) >= MAX_LAYERS:
+            layers = [materialize(balls.select(layer.columns))]
+        stepped = follow(_growing_rims(balls, pairs.columns), rim_bytes <= broadcast_limit(graph.spark))
+        layer = materialize(_newly_reached(stepped.where(allowed), balls, cargo))
 
 
-def _step(graph: LinkGraph, balls: DataFrame, open_pairs: DataFrame, cargo: _Cargo, allowed: str) -> DataFrame:
-    open_balls = lookup_join(balls, open_pairs, "pair_id")
-    growing = open_balls.selectExpr(
-        *open_pairs.columns,
-        "page_id",
-        """stack(2, true, grow_start AND start_rim, start_hops, start_cargo,
-                    false, grow_end AND end_rim, end_hops, end_cargo) AS (forward, grows, hops, cargo)""",
-    ).where("grows")
-    arrivals = _on_own_side(hops="hops + 1", cargo="NULL", rim="true", offer=cargo.extended)
-    reached = _follow(graph, growing, balls).where(allowed).selectExpr("pair_id", "next_id AS page_id", *arrivals)
+def _growing_rims(balls: DataFrame, pair_columns: list[str]) -> DataFrame:
+    sides = (
+        f"{side == 'start'}, grow_{side} AND {side}_new AND {side}_hops = {side}_rim.hops, {side}_hops, {side}_cargo"
+        for side in _DIRECTION_OF_SIDE
+    )
+    stacked = f"stack(2, {', '.join(sides)}) AS (forward, grows, hops, cargo)"
+    return balls.selectExpr(*pair_columns, "page_id", stacked).where("grows")
+
 
-    # What a page already holds beats what is offered to it.
+def _newly_reached(stepped: DataFrame, balls: DataFrame, cargo: _Cargo) -> DataFrame:
+    """The pages that a step adds to a ball. What a page already holds beats what is offered to it."""
+    arrivals = _on_own_side(hops="hops + 1", cargo="NULL", offer=cargo.extended)
     held, merged = [], []
     for side in _DIRECTION_OF_SIDE:
-        held += [f"{side}_hops", f"{side}_cargo", f"if({side}_rim, NOT grow_{side}, {side}_rim)", "NULL"]
+        held += [f"{side}_hops", f"{side}_cargo", "NULL"]
+        kept, offered = f"{cargo.merge}({side}_cargo)", f"{cargo.merge}({side}_offer)"
         merged += [
             f"min({side}_hops) AS {side}_hops",
-            f"coalesce({cargo.merge}({side}_cargo), {cargo.merge}({side}_offer)) AS {side}_cargo",
-            f"bool_and({side}_rim) AS {side}_rim",
+            f"coalesce({kept}, {offered}) AS {side}_cargo",
+            f"{kept} IS NULL AND {offered} IS NOT NULL AS {side}_new",
         ]
-    rows = reached.union(open_balls.selectExpr("pair_id", "page_id", *held))
-    return rows.groupBy("pair_id", "page_id").agg(*map(F.expr, merged))
-
-
-def _follow(graph: LinkGraph, rows: DataFrame, balls: DataFrame) -> DataFrame:
-    return lookup_join(graph.both_ways(), rows, ["forward", "page_id"], sized_like=balls)
+    reached = stepped.selectExpr("pair_id", "next_id AS page_id", *arrivals)
+    rows = reached.union(balls.selectExpr("pair_id", "page_id", *held))
+    return rows.groupBy("pair_id", "page_id").agg(*map(F.expr, merged)).where("start_new OR end_new")
 
 
 def _on_own_side(**values: str) -> list[str]:
@@ -176,25 +201,36 @@ def _on_own_side(**values: str) -> list[str]:
     ]
 
 
-def _progress(graph: LinkGraph, balls: DataFrame, pairs: DataFrame, cargo: _Cargo, n_open: int) -> DataFrame:
-    """Each pair with its ``best`` meeting, whether it is ``found`` or still open, and which sides grow next."""
+def _progress(
+    graph: LinkGraph, layer: DataFrame, open_pairs: DataFrame, pair_columns: list[str], cargo: _Cargo, n_open: int
+) -> DataFrame:
+    """Each pair with its ``best`` meeting, whether it is ``found`` or still open, and which sides grow next.
+
+    A side's ``rim`` tells the ``hops`` to its outermost pages, the ``cost`` of following their arcs, and their size.
+    It is null once the side has grown without reaching a page. If neither side reached one, the pair has no row.
+    """
     meeting = f"named_struct('hops', start_hops + end_hops, 'cargo', {cargo.at_meeting})"
-    summary = (
-        balls.join(graph.degrees, "page_id")
-        .groupBy("pair_id")
-        .agg(
-            F.expr(f"min({meeting}) FILTER (WHERE start_hops + end_hops IS NOT NULL) AS best"),
-            F.expr("max(start_hops) + max(end_hops) AS searched"),
-            F.expr("sum(if(start_rim, out_degree, 0)) AS start_cost"),
-            F.expr("sum(if(end_rim, in_degree, 0)) AS end_cost"),
+    measures = [f"min({meeting}) FILTER (WHERE start_hops + end_hops IS NOT NULL) AS best"]
+    rims = []
+    for side, degree in (("start", "out_degree"), ("end", "in_degree")):
+        hops, n_pages = f"max({side}_hops) FILTER (WHERE {side}_new)", f"count_if({side}_new)"
+        measures.append(
+            f"""if({n_pages} > 0, struct({hops} AS hops,
+                                         sum({degree}) FILTER (WHERE {side}_new) AS cost,
+                                         {n_pages} * 8 * (4 + {hops}) AS n_bytes), NULL) AS {side}_reached"""
         )
-    )
+        rims.append(f"if(grow_{side}, {side}_reached, {side}_rim) AS {side}_rim")
+    summary = graph.index.with_degrees(layer, fits_broadcast(layer)).groupBy("pair_id").agg(*map(F.expr, measures))
     cheap = CHEAP_STEP_ARCS // max(n_open, 1)
-    return summary.join(pairs, "pair_id").selectExpr(
-        *pairs.columns,
-        "best",
-        "best IS NOT NULL AND coalesce(best.hops <= max_hops, true) AS found",
-        "best IS NULL AND start_cost > 0 AND end_cost > 0 AND coalesce(searched < max_hops, true) AS is_open",
-        f"start_cost <= greatest(2 * end_cost, {cheap}) AS grow_start",
-        f"end_cost <= greatest(2 * start_cost, {cheap}) AS grow_end",
+    return (
+        summary.join(open_pairs.drop("best"), "pair_id")
+        .selectExpr(*pair_columns, "best", *rims)
+        .selectExpr(
+            "*",
+            "best IS NOT NULL AND coalesce(best.hops <= max_hops, true) AS found",
+            """(best IS NULL AND start_rim.cost > 0 AND end_rim.cost > 0
+                AND (max_hops IS NULL OR start_rim.hops + end_rim.hops < max_hops)) IS TRUE AS is_open""",
+            f"start_rim.cost <= greatest(2 * end_rim.cost, {cheap}) AS grow_start",
+            f"end_rim.cost <= greatest(2 * start_rim.cost, {cheap}) AS grow_end",
+        )
     )

@@ -15,8 +15,7 @@ def link_path(graph: LinkGraph, start_title: str, end_title: str, max_hops: int
     Going back from the end, each page's predecessor is the smallest id that is one hop nearer the start.
     """
     found = shortest_paths(graph, one_pair(graph, start_title, end_title, max_hops))
-    # A dump may list a page more than once.
-    return _titled_steps(graph, found).groupBy("step", "page_id").agg(F.min("title").alias("title")).orderBy("step")
+    return _titled_steps(graph, found.select("page_ids")).drop("page_ids").coalesce(1).sortWithinPartitions("step")
 
 
 def path_avoiding_hubs(graph: ArticleGraph, start_title: str, end_title: str, max_degree: int) -> DataFrame:
@@ -48,7 +47,7 @@ def distinct_pairs(resolved: DataFrame) -> DataFrame:
 def report_paths(graph: LinkGraph, resolved: DataFrame, found: DataFrame, *keep: str) -> DataFrame:
     """Each resolved request with its ``status``, its path from ``found``, and the columns to ``keep``."""
     titled = (
-        _titled_steps(graph, found)
+        _titled_steps(graph, found.select("pair_id", "hops", "page_ids"))
         .groupBy("pair_id", "hops", "page_ids")
         .agg(F.expr("sort_array(collect_list(struct(step, title))).title AS titles"))
     )
@@ -85,4 +84,6 @@ def one_pair(graph: LinkGraph, start_title: str, end_title: str, max_hops: int |
 
 def _titled_steps(graph: LinkGraph, found: DataFrame) -> DataFrame:
     steps = found.select("*", F.posexplode("page_ids").alias("step", "page_id"))
-    return lookup_join(steps.withColumn("step", F.col("step").cast("long")), graph.nodes, "page_id")
+    titled = lookup_join(steps.withColumn("step", F.col("step").cast("long")), graph.nodes, "page_id")
+    # A dump may list a page more than once.
+    return titled.groupBy(steps.columns).agg(F.min("title").alias("title"))

@@ -5,7 +5,7 @@ The default titles are pages of the demonstration wiki; pass your own for any ot
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.graph import alternatives, distances, paths
+from linkloom.graph import alternatives, distances, gateways, paths
 from linkloom.sources.stages import publish
 from linkloom.wiki import LoadedWiki, open_graph
 from linkloom.workspace import output_folder
@@ -66,6 +66,11 @@ def distances_from_page(spark: SparkSession, tables_dir: str, start: str = DEFAU
     return distances.shortest_path_tree(LoadedWiki(spark, tables_dir).graph, start)
 
 
+def gateway_pages(spark: SparkSession, tables_dir: str, start: str = DEFAULT_PORTAL) -> DataFrame:
+    """Find the pages that every route from one page to an article must pass, and how many each would cut off."""
+    return gateways.gateway_pages(LoadedWiki(spark, tables_dir).graph, start)
+
+
 def routes_to_page(spark: SparkSession, tables_dir: str, goal: str = DEFAULT_GOAL) -> DataFrame:
     """Tell every article which link leads to a goal with the fewest links to scan on the way."""
     return distances.cheapest_routes(LoadedWiki(spark, tables_dir).graph, goal)

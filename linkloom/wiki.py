@@ -82,21 +82,19 @@ class LoadedWiki(Tables):
 
 @dataclass(frozen=True)
 class _StoredGraph(LinkGraph):
-    degrees_stage: Stage
+    index_folder: str
 
-    @cached_property
-    def degrees(self) -> DataFrame:
-        return self.degrees_stage.read_or_write(self.count_degrees)
+    def _index_folder(self) -> str:
+        return self.index_folder
 
 
 def open_graph(spark: SparkSession, folder: str) -> LinkGraph:
     """The articles, dictionary and edges that the snapshot job or ``store_graph`` wrote.
 
-    The first search stores the degrees of these versions beside them, so later ones shuffle no edges.
+    The first search stores an index of these versions beside them, which later ones read only in part.
     """
     articles = Stage(spark, f"{folder}/direct_pages", TITLES_SCHEMA)
     titles = Stage(spark, f"{folder}/title_dictionary", TITLES_SCHEMA)
     edges = Stage(spark, f"{folder}/edges", EDGES_SCHEMA)
-    degrees_path = f"{folder}/degrees/{articles.current().name}+{edges.current().name}"
-    degrees = Stage(spark, degrees_path, "page_id BIGINT, in_degree BIGINT, out_degree BIGINT")
-    return _StoredGraph(articles.read(), dictionary.smallest_ids(titles.read()), edges.read(), degrees)
+    index_folder = f"{folder}/search_index/{articles.current().name}+{edges.current().name}"
+    return _StoredGraph(articles.read(), dictionary.smallest_ids(titles.read()), edges.read(), index_folder)

@@ -2,14 +2,17 @@
 
 import heapq
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
-from linkloom.graph import pair_search
+from linkloom.graph import gateways, pair_search, step_index
+from linkloom.graph.paths import link_path
 from linkloom.plans import paths
+from linkloom.wiki import LoadedWiki
 from tests import made_up
-from tests.brute_force import count_paths, link_events, read_rows, search
-from tests.compare import bag
+from tests.brute_force import Graph, count_paths, link_events, read_rows, search
+from tests.compare import bag, executed_nodes
 
 START, END, PORTAL, GOAL = "Amberlow", "Zennick_Quarry", "Front_Portal", "Ostrevane"
 
@@ -56,10 +59,71 @@ def test_all_shortest_paths(result, tables_dir, expected):
 
 def test_searches_that_grow_only_their_cheaper_side(spark, tables_dir, expected, as_if_large, monkeypatch):
     monkeypatch.setattr(pair_search, "CHEAP_STEP_ARCS", 0)
+    monkeypatch.setattr(pair_search, "MAX_LAYERS", 3)
     assert bag(paths.link_paths_batch(spark, tables_dir)) == Counter(answers_to(expected, tables_dir))
     assert bag(paths.all_shortest_paths(spark, tables_dir)) == Counter(arcs_on_shortest_paths(expected, tables_dir))
 
 
+@pytest.fixture
+def ring(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(step_index, "BUCKET_BYTES", 500)
+    return LoadedWiki(spark, made_up.write_tables(tmp_path, made_up.wiki_of_arcs([*pairwise([*range(1000), 0])]))).graph
+
+
+@pytest.fixture
+def scans_of_steps(monkeypatch):
+    """For each hop of the searches in a test, the rows read of the steps, and whether they went into a shuffle."""
+    scans, newly_reached = [], pair_search._newly_reached
+
+    def watched(stepped, *others):
+        for node, above in executed_nodes(stepped):
+            if "Scan" in node.nodeName() and "next_id" in node.output().toString():
+                scans.append((node.metrics().apply("numOutputRows").value(), "Exchange" in "".join(above)))
+        return newly_reached(stepped, *others)
+
+    monkeypatch.setattr(pair_search, "_newly_reached", watched)
+    return scans
+
+
+def test_a_hop_from_few_pages_reads_only_their_shelves(ring, scans_of_steps):
+    assert [row.page_id for row in link_path(ring, "P998", "P2").collect()] == [998, 999, 0, 1, 2]
+    assert [(n_rows < 300, is_shuffled) for n_rows, is_shuffled in scans_of_steps] == [(True, False)] * 2
+
+
+def test_without_broadcasts_no_hop_shuffles_the_arcs(ring, scans_of_steps, as_if_large):
+    assert link_path(ring, "P998", "P2").count() == 5
+    assert [is_shuffled for _, is_shuffled in scans_of_steps] == [False] * 2
+
+
+def test_equal_ends_follow_no_arc(ring, scans_of_steps):
+    assert bag(link_path(ring, "P5", "P5")) == Counter([(0, 5, "P5")])
+    assert not scans_of_steps
+
+
+def gateways_by_removal(graph, start_title):
+    hops = graph.hops_from_title(start_title)
+    cut_off = {
+        gateway: hops.keys() - {gateway} - search(graph.targets | {gateway: ()}, graph.title_ids[start_title]).keys()
+        for gateway in hops
+    }
+    return Counter(
+        (page, max((other for other in hops if page in cut_off[other]), key=hops.get, default=None), len(cut_off[page]))
+        for page in hops
+    )
+
+
+@pytest.mark.job("gateway_pages")
+def test_gateway_pages(result, expected):
+    assert bag(result) == gateways_by_removal(expected, PORTAL)
+
+
+def test_gateways_of_a_deep_graph_with_bypasses_and_loops(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gateways, "BITS_PER_MASK", 3)
+    trails = [range(9), [1, 20, 21, 22, 3], [8, 2], [5, 30, 32, 33, 32], [5, 31, 33, 34], [40, 7]]
+    wiki = made_up.write_tables(tmp_path, made_up.wiki_of_arcs([arc for trail in trails for arc in pairwise(trail)]))
+    assert bag(paths.gateway_pages(spark, wiki, "P0")) == gateways_by_removal(Graph.of(wiki), "P0")
+
+
 def test_path_avoiding_hubs(spark, tables_dir, expected):
     ends = {expected.title_ids.get(START), expected.title_ids.get(END)}
     allowed = {page for page in expected.nodes if expected.degree(page) <= 20} | ends
