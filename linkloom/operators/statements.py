@@ -49,6 +49,13 @@ def split_tuples(checked: DataFrame) -> DataFrame:
     return accepted.select("*", F.posexplode_outer("tuples").alias("tuple_no", "tuple_text")).drop("tuples")
 
 
+def tuples_or_rejects(checked: DataFrame) -> DataFrame:
+    """A row with the ``tuple_text`` of each accepted tuple, and one with each reject's ``line_text`` and ``reason``."""
+    return checked.selectExpr("if(reason IS NULL, NULL, line_text) AS line_text", "reason", "tuples").selectExpr(
+        "line_text", "reason", "explode_outer(if(reason IS NULL, tuples, NULL)) AS tuple_text"
+    )
+
+
 def decode_tuples(tuples: DataFrame, schema: StructType) -> DataFrame:
     """Replace ``tuple_text`` with the schema's columns, taken by position."""
     others = [name for name in tuples.columns if name != "tuple_text"]

@@ -1,7 +1,8 @@
 """The snapshot job: from one date's three dumps to a stored title dictionary and edge list.
 
 Any stage can be asked for by name. What it needs is built first, independent stages side by side.
-Finished stages are reused, so a job that stopped is resumed by starting it again.
+Finished stages are reused, so a job that stopped is resumed by starting it again. A stage is only
+built again if one that it was made from has been replaced, or if a strict job meets a lenient one's.
 """
 
 import logging
@@ -14,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkloom.graph.paths import answer_requests
 from linkloom.operators import dictionary, statements
 from linkloom.operators.dictionary import EDGES_SCHEMA, LINKS_SCHEMA, TITLES_SCHEMA
 from linkloom.operators.lookups import NUMBERED_SCHEMA, number_dictionary
 from linkloom.operators.ordering import sort_rows
-from linkloom.sources.dumps import find_dump
+from linkloom.sources.dumps import find_dump, newest_complete_date
 from linkloom.sources.ingest import ingest_dump
-from linkloom.sources.stages import Stage
-from linkloom.sources.tables import DUMP_SCHEMAS, dump_schema
-from linkloom.workspace import run_together
+from linkloom.sources.stages import Stage, publish
+from linkloom.sources.tables import DUMP_SCHEMAS, Tables, dump_schema
+from linkloom.wiki import open_graph
+from linkloom.workspace import literal_rows, run_together
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +39,9 @@ LINK_GRAPH_STAGES = (
     "content_links",
     "edges",
 )
+_ANSWERS_SCHEMA = (
+    "request_id BIGINT, dump_date STRING, status STRING, hops BIGINT, page_ids ARRAY<BIGINT>, titles ARRAY<STRING>"
+)
 
 
 @dataclass(frozen=True)
@@ -134,11 +140,13 @@ class SnapshotJob:
         recipe = self._recipes[name]
         file_format = recipe.file_format or self.config.stage_format
         with self._locks[name]:
-            if not replace and stage.is_finished():
+            if not replace and self._is_reusable(name):
                 return stage.read()
             log.info("Building %s", stage.path)
             if recipe.dump_table is None:
-                return stage.write(recipe.compute(*self.build_all(recipe.needs)), file_format, overwrite=replace)
+                inputs = self.build_all(recipe.needs)
+                sources = [self.stage(need).current() for need in recipe.needs]
+                return stage.write(recipe.compute(*inputs), file_format, overwrite=True, made_from=sources)
             config = self.config
             dump = find_dump(self.spark, config.data_root, config.wiki, recipe.dump_table, config.date)
             schema = self._schema(dump.table)
@@ -150,6 +158,20 @@ class SnapshotJob:
         """Build several stages side by side."""
         return run_together(self.spark, *(partial(self.build, name) for name in names))
 
+    def _is_reusable(self, name: str) -> bool:
+        """Whether a stage is finished and still right. Inputs that have been cleared away don't speak against it."""
+        stage, recipe = self.stage(name), self._recipes[name]
+        if not stage.is_finished():
+            return False
+        if recipe.dump_table and self.config.strict:
+            quarantine = self.quarantine(name)
+            return quarantine.is_finished() and quarantine.read().isEmpty()
+        return all(
+            stage.is_made_from(versions[-1]) and self._is_reusable(need)
+            for need in recipe.needs
+            if (versions := self.stage(need).versions())
+        )
+
     def _schema(self, table: str) -> StructType:
         return dump_schema(table, self.config.column_names.get(table))
 
@@ -194,6 +216,23 @@ def link_graph(spark: SparkSession, config: SnapshotConfig) -> DataFrame:
     return SnapshotJob(spark, config).build("edges")
 
 
+def newest_snapshot_paths(spark: SparkSession, data_root: str, wiki: str, requests_dir: str, out_dir: str) -> DataFrame:
+    """Build the graph of the newest completely downloaded snapshot, and store its answers to all path requests.
+
+    ``requests_dir`` holds the table ``path_requests``. Without a complete snapshot there are no answers.
+    """
+    no_answers = literal_rows(spark, [], _ANSWERS_SCHEMA)
+    date = newest_complete_date(spark, data_root, wiki)
+    if date is None:
+        log.warning("%s holds no complete snapshot of %s", data_root, wiki)
+        return no_answers
+    config = SnapshotConfig(data_root, wiki, date, out_dir)
+    SnapshotJob(spark, config).build_all(["direct_pages", "edges"])
+    answers = answer_requests(open_graph(spark, config.snapshot_dir), Tables(spark, requests_dir)["path_requests"])
+    dated = answers.withColumn("dump_date", F.lit(date)).select(no_answers.columns)
+    return publish(dated, f"{config.snapshot_dir}/answers")
+
+
 def resume(spark: SparkSession, config: SnapshotConfig, stages: Sequence[str] = LINK_GRAPH_STAGES) -> DataFrame:
     """Finish the named stages, and report each one's ``n_rows`` and whether it was ``reused`` untouched."""
     job = SnapshotJob(spark, config)

@@ -14,6 +14,7 @@ from linkloom.functions.dump_syntax import is_statement
 from linkloom.operators.sizing import estimated_bytes
 from linkloom.sources import filesystem
 from linkloom.sources.lines import read_lines
+from linkloom.sources.tables import DUMP_SCHEMAS
 
 TRAILER_PREFIX = "-- Dump completed"
 
@@ -83,3 +84,13 @@ def describe_dumps(spark: SparkSession, dumps: list[Dump]) -> DataFrame:
             f"max_by(startswith(line_text, '{TRAILER_PREFIX}'), struct(line_text != '', place)) AS complete"
         ),
     )
+
+
+def newest_complete_date(spark: SparkSession, root: str, wiki: str) -> str | None:
+    """The latest date whose dumps of all tables are there and complete. Older dumps than that aren't read."""
+    dumps = [dump for dump in list_dumps(spark, root, wiki) if dump.table in DUMP_SCHEMAS]
+    for date in sorted({dump.date for dump in dumps}, reverse=True):
+        own = [dump for dump in dumps if dump.date == date]
+        if len(own) == len(DUMP_SCHEMAS) and describe_dumps(spark, own).where("complete").count() == len(own):
+            return date
+    return None

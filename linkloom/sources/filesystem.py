@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is configured for."""
 
 from contextlib import closing
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written."""
+    system, location = _resolve(spark, path)
+    return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, timezone.utc)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, in name order."""
     system, location = _resolve(spark, pattern)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,12 +11,10 @@ from pyspark.sql.types import StructType
 from linkloom.operators import statements
 from linkloom.sources.dumps import Dump, read_dump
 from linkloom.sources.stages import Stage, publish
+from linkloom.workspace import materialized_briefly
 
 log = logging.getLogger(__name__)
 
-# However many statements are rejected, they have at most 65,536 fingerprints.
-_FINGERPRINT = "hash(line_text) & 65535"
-
 
 def ingest_dump(
     dump: Dump,
@@ -28,26 +27,19 @@ def ingest_dump(
 ) -> DataFrame:
     """Store what ``convert`` makes of a dump's tuples as the newest version of ``stage``.
 
-    Malformed statements are counted and fingerprinted in the same pass. Only if there are any is the
-    dump read again, to pick them out and store them with their reason. A strict job fails instead,
-    and publishes nothing.
+    The dump is read once, as unzipping it may be the one step that can't be spread. That pass leaves the
+    tuples and the malformed statements in separate columns of a table, from which the stage and the
+    quarantine each read their own. A strict job fails instead of quarantining, and publishes nothing.
     """
-    lines = read_dump(stage.spark, dump)
     rejected = Observation()
-    checked = statements.check_statements(lines, schema).observe(
-        rejected,
-        F.expr("count(reason) AS count"),
-        F.expr(f"collect_set(if(reason IS NULL, NULL, {_FINGERPRINT})) AS fingerprints"),
-    )
-
-    def set_rejects_aside() -> None:
-        suspects = lines.limit(0)
+    checked = statements.check_statements(read_dump(stage.spark, dump), schema)
+    outcomes = statements.tuples_or_rejects(checked.observe(rejected, F.expr("count(reason) AS count")))
+    with materialized_briefly(outcomes) as stored:
         if n_rejected := rejected.get["count"]:
             if strict:
                 raise statements.MalformedDumpError(f"{dump.path} holds {n_rejected} malformed statements")
             log.warning("%d malformed statements of %s go to %s", n_rejected, dump.path, quarantine_path)
-            suspects = lines.where(f"{_FINGERPRINT} IN ({', '.join(map(str, rejected.get['fingerprints']))})")
-        publish(statements.rejects(statements.check_statements(suspects, schema)), quarantine_path)
-
-    rows = convert(statements.split_tuples(checked).drop("tuple_no"))
-    return stage.write(rows, file_format, overwrite=True, before_publishing=set_rejects_aside)
+        rows = convert(stored.select("tuple_text").where("tuple_text IS NOT NULL"))
+        rejects = stored.select("line_text", "reason").where("reason IS NOT NULL" if n_rejected else "false")
+        set_aside = partial(publish, rejects, quarantine_path)
+        return stage.write(rows, file_format, overwrite=True, before_publishing=set_aside)

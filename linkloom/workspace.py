@@ -105,6 +105,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized_briefly(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a Parquet table, read by their session or ``spark``, and remove it after the block."""
+    spark = spark or rows.sparkSession
+    path = _fresh_path(spark, "table")
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        filesystem.remove(spark, path)
+
+
 def checkpoint_with(rows: DataFrame, *aggregates: str) -> tuple[Any, ...]:
     """The checkpointed rows, followed by the values of SQL aggregates taken in the same pass."""
     return _keep_and_measure(checkpoint, rows, aggregates)

@@ -7,15 +7,17 @@ from dataclasses import asdict, replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom import cli
 from linkloom.operators.statements import MalformedDumpError
 from linkloom.plans import dumps, links, paths, snapshot, titles
 from linkloom.plans.snapshot import SnapshotConfig, SnapshotJob
-from linkloom.sources.dumps import MissingDumpError
+from linkloom.sources import ingest
+from linkloom.sources.dumps import MissingDumpError, read_dump
 from linkloom.sources.stages import UnfinishedStageError
 from tests.compare import bag
-from tests.made_up import DATE, page_row, statement, write_dump
+from tests.made_up import DATE, page_row, statement, write_dump, write_tables
 
 ARTICLES = {1: "Alpha", 2: "Beta", 3: "Washington,_D.C.", 4: "O'Brien", 5: "Café", 6: "F_(a),(b)"}
 REDIRECTS = {9: "B", 10: "DC", 11: "Bee", 12: "Gone", 13: "To_talk", 14: "Orphan", 15: "Loop", 16: "Abroad"}
@@ -111,6 +113,36 @@ def test_paths_in_the_stored_graph(spark, built, start, end, max_hops, page_ids)
     assert bag(path) == Counter((step, page_id, ARTICLES[page_id]) for step, page_id in enumerate(page_ids))
 
 
+def test_paths_come_from_the_newest_complete_snapshot(spark, config, tmp_path):
+    def download(date, **changed):
+        for table, rows in (ROWS | changed).items():
+            if rows:
+                write_dump(config.data_root, table, [statement(table, rows), "-- Dump completed"], date)
+
+    def answers():
+        return bag(snapshot.newest_snapshot_paths(spark, config.data_root, "testwiki", requests, config.out_dir))
+
+    asked = [(1, "Alpha", "B", None), (2, "Alpha", "Café", 2), (3, "Bee", None, None)]
+    requests = write_tables(tmp_path / "requests", {"path_requests": asked})
+    assert not answers()
+
+    download("20190101", page=[*ROWS["page"], page_row(2, "Aleph")])
+    download("20190401", redirect=None)
+    found = answers()
+    assert found == Counter(
+        [
+            (1, "20190101", "found", 1, (1, 2), ("Alpha", "Aleph")),
+            (2, "20190101", "no_path", None, None, None),
+            (3, "20190101", "unknown_title", None, None, None),
+        ]
+    )
+    assert answers() == found
+    assert len(list(Path(config.out_dir).glob("*/edges/v*"))) == 1
+
+    download("20190201", pagelinks=[(1, 0, "Café", 0)])
+    assert (2, "20190201", "found", 1, (1, 5), ("Alpha", "Café")) in answers()
+
+
 def test_malformed_statements_are_quarantined(spark, built):
     job = SnapshotJob(spark, built)
     assert bag(job.quarantine("content_links").read()) == Counter([(CUT_STATEMENT, "syntax")])
@@ -125,6 +157,35 @@ def test_a_strict_job_fails_and_publishes_nothing(spark, config):
         job.stage("content_links").read()
 
 
+def test_a_strict_job_doesnt_reuse_what_a_lenient_one_let_pass(spark, built):
+    strict = replace(built, strict=True)
+    with pytest.raises(MalformedDumpError, match="1 malformed"):
+        snapshot.link_graph(spark, strict)
+    assert snapshot.resume(spark, strict, ["title_dictionary"]).first().reused
+
+
+def test_a_damaged_dump_is_read_once(spark, config, monkeypatch):
+    n_lines_read = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        tally = F.udf(lambda _: n_lines_read.add(1) is None, "boolean").asNondeterministic()
+        return read_dump(*arguments).where(tally("line_text"))
+
+    monkeypatch.setattr(ingest, "read_dump", counted)
+    job = SnapshotJob(spark, config)
+    assert (job.build("content_links").count(), job.quarantine("content_links").read().count()) == (14, 1)
+    assert n_lines_read.value == 4
+
+
+def test_replaced_links_dont_leave_old_edges(spark, config):
+    snapshot.link_graph(spark, config)
+    write_dump(config.data_root, "pagelinks", [statement("pagelinks", [(5, 0, "DC", 0)])])
+    snapshot.extract_content_links(spark, config)
+    report = snapshot.resume(spark, config, ["title_dictionary", "edges"])
+    assert bag(report) == Counter([("title_dictionary", 10, True), ("edges", 1, False)])
+    assert bag(snapshot.link_graph(spark, config)) == Counter([(3, 5)])
+
+
 def test_a_restart_reuses_finished_stages_and_ignores_half_written_ones(spark, config):
     def crash():
         raise InterruptedError
