@@ -1,14 +1,14 @@
 """Path search steered by a learnt estimate of the clicks left.
 
 Each page knows its distances to and from a few landmarks. A regression learns how the detours over
-those landmarks relate to true distances. A search from both ends then expands only its most promising
-pages, and lowers that bar with every step, so it finds a path whenever there is one. The path is short
-but not always a shortest one.
+those landmarks relate to true distances. A search from both ends then expands only each side's most
+promising pages: one at first, and twice as many whenever that brings it no nearer. A side waits while
+its pages have far more arcs than the other's, so the sides tend to meet at a hub without opening it.
+A path is found whenever there is one. It is short, but not always a shortest one.
 """
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +18,26 @@ from linkloom.graph.distances import choose_landmarks, hops_around
 from linkloom.graph.model import ArticleGraph
 from linkloom.learning.linear import LinearModel, fit_least_squares
 from linkloom.operators.joins import lookup_join
-from linkloom.workspace import checkpoint, materialize, materialize_with
+from linkloom.operators.ordering import top_per_group
+from linkloom.workspace import materialize, materialize_with
 
 # Stands for the length of a detour that no landmark offers.
 UNKNOWN_DETOUR = 20
 
-# How much worse than the best a page's estimate may be for it to be expanded, at first and per step.
-FIRST_SLACK, SLACK_GROWTH = 0.25, 2
+# A click already made counts for less than one still to make, so that a side keeps to its deepest trail.
+WEIGHT_OF_CLICKS_MADE = 0.5
 
-_VISIT = ["pair_id", "forward", "page_id"]
+# A side waits while its chosen pages have over this many times the arcs of the other side's.
+WAITING_RATIO = 3
+
+_SIDE = ["pair_id", "forward"]
+_VISIT = [*_SIDE, "page_id"]
 _PRIOR = LinearModel(0.0, {"shortest_detour": 1.0, "longest_detour": 0.0, "lower_bound": 0.0})
 
 
 @dataclass(frozen=True)
 class Guide:
-    """Every page's ``bearings`` to the landmarks, and the model that turns two of them into a distance."""
+    """Every page's degrees and ``bearings`` to the landmarks, and the model that makes a distance of two bearings."""
 
     pages: DataFrame
     model: LinearModel
@@ -68,12 +73,12 @@ def learn_guide(
     model = fit_least_squares(_with_features(examples.where(~is_held_out)), _PRIOR)
     quality = _with_features(examples.where(is_held_out)).selectExpr(
         "count(*) AS n_held_out",
-        f"avg(abs({model.formula} - label)) AS mean_error",
+        f"avg(abs({_clicks(model)} - label)) AS mean_error",
         "avg(abs(shortest_detour - label)) AS baseline_mean_error",
-        f"sqrt(avg(pow({model.formula} - label, 2))) AS rms_error",
+        f"sqrt(avg(pow({_clicks(model)} - label, 2))) AS rms_error",
         "sqrt(avg(pow(shortest_detour - label, 2))) AS baseline_rms_error",
     )
-    return Guide(pages, model), quality
+    return Guide(pages.join(graph.degrees, "page_id"), model), quality
 
 
 def guided_paths(both_ways: Adjacency, guide: Guide, pairs: DataFrame) -> DataFrame:
@@ -83,21 +88,33 @@ def guided_paths(both_ways: Adjacency, guide: Guide, pairs: DataFrame) -> DataFr
     """
     with_ends = pairs
     for end in ("start", "end"):
-        with_ends = lookup_join(with_ends, guide.pages.toDF(f"{end}_id", f"{end}_bearings"), f"{end}_id")
+        bearings = guide.pages.selectExpr(f"page_id AS {end}_id", f"bearings AS {end}_bearings")
+        with_ends = lookup_join(with_ends, bearings, f"{end}_id")
     with_ends = materialize(with_ends)
-    origins = with_ends.selectExpr("*", "stack(2, true, start_id, false, end_id) AS (forward, page_id)")
-    visited = _estimated(origins.withColumn("trail", F.array("page_id")), guide)
-    outcomes = []
-    for step in count():
-        visited = checkpoint(visited)
-        progress, n_open = materialize_with(_progress(visited, with_ends), "count_if(is_open)")
+    origins = with_ends.selectExpr("pair_id", "stack(2, true, start_id, false, end_id) AS (forward, page_id)")
+    visited = _rated(origins.withColumn("trail", F.array("page_id")), with_ends, guide)
+    sides = origins.selectExpr(*_SIDE, "1L AS width", "double(NULL) AS record", "false AS has_grown")
+    outcomes, widest = [], 1
+    while True:
+        visited = materialize(visited)
+        chosen, widest = materialize_with(_choose(visited, sides, 2 * widest), "coalesce(max(width), 1)")
+        progress, n_open = materialize_with(_progress(visited, chosen, with_ends), "count_if(is_open)")
         outcomes.append(progress.where("NOT is_open"))
         if not n_open:
-            break
-        open_pairs = progress.where("is_open").select(*with_ends.columns, "best_forward", "best_backward")
-        slack = FIRST_SLACK * SLACK_GROWTH**step
-        visited = _expand(both_ways, guide, lookup_join(visited, open_pairs, "pair_id"), slack)
-    return reduce(DataFrame.union, outcomes).select(*pairs.columns, "path.hops", "path.page_ids", "n_visited")
+            return reduce(DataFrame.union, outcomes).select(*pairs.columns, "path.hops", "path.page_ids", "n_visited")
+        open_pairs = progress.where("is_open").select("pair_id", "grows_forward", "grows_backward")
+        decided = lookup_join(chosen, open_pairs, "pair_id").withColumn(
+            "has_grown", F.expr("if(forward, grows_forward, grows_backward)")
+        )
+        sides = decided.where("rank = 1").select(sides.columns)
+        arrivals = materialize(_follow(both_ways, decided.where("has_grown")))
+        kept = lookup_join(visited, open_pairs, "pair_id", "left_semi")
+        visited = _merge_visits(kept, decided.where("has_grown"), _rated(arrivals, with_ends, guide))
+
+
+def _clicks(model: LinearModel) -> str:
+    """The estimate: whole clicks, within the bounds that the landmarks prove."""
+    return f"greatest(least(rint({model.formula}), shortest_detour), lower_bound)"
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -107,62 +124,85 @@ def _with_features(rows: DataFrame) -> DataFrame:
         zip_with(goal.hops_from, origin.hops_from, (far, near) -> far - near),
         zip_with(origin.hops_to, goal.hops_to, (far, near) -> far - near)
     )"""
+    barriers = """concat(
+        zip_with(origin.hops_from, goal.hops_from, (near, far) -> near IS NOT NULL AND far IS NULL),
+        zip_with(goal.hops_to, origin.hops_to, (near, far) -> near IS NOT NULL AND far IS NULL)
+    )"""
     return rows.selectExpr(
         "*",
         f"coalesce(array_min({detours}), {UNKNOWN_DETOUR}) AS shortest_detour",
         f"coalesce(array_max({detours}), {UNKNOWN_DETOUR}) AS longest_detour",
         f"greatest(array_max({leads}), 0) AS lower_bound",
+        f"zeroifnull(array_position({detours}, array_min({detours}))) AS best_landmark",
+        f"exists({barriers}, proven -> proven) AS is_cut_off",
     )
 
 
-def _estimated(arrivals: DataFrame, guide: Guide) -> DataFrame:
-    """Rate the pages at the end of trails. One that cannot lead on within the hop limit gets no ``promise``."""
-    sighted = lookup_join(arrivals, guide.pages, "page_id").selectExpr(
+def _rated(arrivals: DataFrame, pairs: DataFrame, guide: Guide) -> DataFrame:
+    """Rate the pages at the end of trails. One that cannot lead to the goal within the hop limit gets no ``promise``.
+
+    Among equal estimates the first landmark's wins, so that both sides make for the same one.
+    """
+    placed = lookup_join(lookup_join(arrivals, guide.pages, "page_id"), pairs, "pair_id", skewed_like=arrivals)
+    sighted = placed.selectExpr(
         "*", "if(forward, bearings, start_bearings) AS origin", "if(forward, end_bearings, bearings) AS goal"
     )
+    promise = f"{WEIGHT_OF_CLICKS_MADE}D * hops + {_clicks(guide.model)} + best_landmark / 256"
     return _with_features(sighted).selectExpr(
         *_VISIT,
         "size(trail) - 1L AS hops",
-        f"if(hops + lower_bound > max_hops, NULL, hops + {guide.model.formula}) AS promise",
+        "if(forward, out_degree, in_degree) AS degree",
+        f"if(is_cut_off OR degree = 0 OR hops + greatest(lower_bound, 1) > max_hops, NULL, {promise}) AS promise",
         "trail",
     )
 
 
-def _expand(both_ways: Adjacency, guide: Guide, visited: DataFrame, slack: float) -> DataFrame:
-    """Follow the links of the pages within ``slack`` of the best. A shorter trail reopens a page."""
-    is_chosen = f"promise <= if(forward, best_forward, best_backward) + {slack:e}D"
-    stepped = both_ways.follow(visited.where(is_chosen)).withColumns(
-        {"page_id": F.col("next_id"), "trail": F.array_append("trail", F.col("next_id"))}
-    )
-    kept = visited.selectExpr(*_VISIT, "hops", f"if({is_chosen}, NULL, promise) AS promise", "trail")
-    return (
-        kept.union(_estimated(materialize(stepped.drop("hops", "promise")), guide))
-        .groupBy(_VISIT)
-        .agg(F.expr("min(struct(hops, promise, trail)) AS best"))
-        .select(*_VISIT, "best.*")
-    )
+def _choose(visited: DataFrame, sides: DataFrame, most: int) -> DataFrame:
+    """Each side's ``width`` best open pages. A side that grew without beating its ``record`` promise widens."""
+    ranked = top_per_group(visited.where("promise IS NOT NULL"), _SIDE, "promise, degree, page_id", most)
+    best = "min(promise) OVER (PARTITION BY pair_id, forward)"
+    updated = {"width": f"if(has_grown AND {best} >= record, 2, 1) * width", "record": f"least({best}, record)"}
+    widened = ranked.join(sides, _SIDE).withColumns({name: F.expr(value) for name, value in updated.items()})
+    return widened.where("rank <= width")
+
+
+def _follow(both_ways: Adjacency, expanded: DataFrame) -> DataFrame:
+    """The least of the shortest trails that the expanded pages offer to each page."""
+    stepped = both_ways.follow(expanded.select(*_VISIT, "hops", "trail"))
+    arrivals = stepped.groupBy(*_SIDE, "next_id").agg(F.expr("min(struct(hops, trail)).trail AS trail"))
+    return arrivals.selectExpr(*_SIDE, "next_id AS page_id", "array_append(trail, next_id) AS trail")
+
+
+def _merge_visits(visited: DataFrame, expanded: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Close the expanded pages and add the arrivals. Only a shorter trail reopens a page."""
+    closed = expanded.withColumn("promise", F.lit(None)).select(visited.columns)
+    rows = visited.union(closed).unionByName(arrivals)
+    return rows.groupBy(_VISIT).agg(F.expr("min(struct(hops, degree, promise, trail)) AS best")).select(*_VISIT, "best.*")
 
 
-def _progress(visited: DataFrame, pairs: DataFrame) -> DataFrame:
-    sides = visited.groupBy("pair_id", "page_id").agg(
+def _progress(visited: DataFrame, chosen: DataFrame, pairs: DataFrame) -> DataFrame:
+    rows = visited.selectExpr(*_VISIT, "trail", "0L AS cost").union(chosen.select(*_VISIT, "trail", "degree"))
+    pages = rows.groupBy("pair_id", "page_id").agg(
         F.expr("min(trail) FILTER (WHERE forward) AS outward"),
         F.expr("min(trail) FILTER (WHERE NOT forward) AS homeward"),
-        F.expr("min(promise) FILTER (WHERE forward) AS best_forward"),
-        F.expr("min(promise) FILTER (WHERE NOT forward) AS best_backward"),
+        F.expr("sum(if(forward, cost, 0)) AS forward_cost"),
+        F.expr("sum(if(forward, 0, cost)) AS backward_cost"),
     )
     summary = (
-        sides.withColumn("page_ids", F.expr("concat(outward, slice(reverse(homeward), 2, size(homeward)))"))
+        pages.withColumn("page_ids", F.expr("concat(outward, slice(reverse(homeward), 2, size(homeward)))"))
         .withColumn("hops", F.expr("size(page_ids) - 1L"))
         .groupBy("pair_id")
         .agg(
             F.expr("min(struct(hops, page_ids)) FILTER (WHERE page_ids IS NOT NULL) AS shortest"),
-            F.expr("min(best_forward) AS best_forward"),
-            F.expr("min(best_backward) AS best_backward"),
+            F.expr("sum(forward_cost) AS forward_cost"),
+            F.expr("sum(backward_cost) AS backward_cost"),
             F.expr("count(*) AS n_visited"),
         )
     )
     return summary.join(pairs, "pair_id").selectExpr(
         "*",
         "if(shortest.hops > max_hops, NULL, shortest) AS path",
-        "path IS NULL AND best_forward IS NOT NULL AND best_backward IS NOT NULL AS is_open",
+        "path IS NULL AND forward_cost > 0 AND backward_cost > 0 AS is_open",
+        f"forward_cost <= {WAITING_RATIO} * backward_cost AS grows_forward",
+        f"backward_cost <= {WAITING_RATIO} * forward_cost AS grows_backward",
     )

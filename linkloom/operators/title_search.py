@@ -52,10 +52,10 @@ def autocomplete(dictionary: DataFrame, articles: DataFrame, max_typed: int, n_s
 def near_titles(asked: DataFrame, known: DataFrame) -> DataFrame:
     """Known titles within one edit of each asked ``title``, once both are folded.
 
-    Gives ``(title, distance, suggestion, page_id)``, perhaps with repeats. Titles that share a half
-    are compared directly. A half that many known titles have, such as ``list_of_``, would make that
-    quadratic, so those titles are matched edit by edit instead. That gives only the first in byte
-    order of the titles that one edit leads to.
+    Gives ``(title, distance, suggestion, page_id)``, perhaps with repeats. Each way to edit the asked title,
+    such as replacing its third character, gives the first in byte order of the titles that it leads to.
+    Titles that share a half are compared directly. A half that many known titles have, such as ``list_of_``,
+    would make that quadratic, so those titles are matched edit by edit, which gives the same rows.
     """
     folded = F.col("folded")
     probes = F.concat(*(half_keys(folded, F.length(folded) + change) for change in (-1, 0, 1)))
@@ -71,11 +71,13 @@ def near_titles(asked: DataFrame, known: DataFrame) -> DataFrame:
 
     rare = lookup_join(known_halves, common, "half", "left_anti").withColumnRenamed("folded", "other")
     compared = lookup_join(asked_halves, rare, "half", sized_like=known_halves)
-    matches = compared.where("levenshtein(folded, other, 1) >= 0").select("title", "entry")
+    edits = F.explode(F.array_intersect(edit_probe_keys(folded), edit_index_keys(F.col("other"))))
+    matches = compared.where("levenshtein(folded, other, 1) >= 0").select("title", edits.alias("edit"), "entry")
     if n_common:
         crowds = [lookup_join(halves, common, "half", "left_semi") for halves in (asked_halves, known_halves)]
         matches = matches.union(_match_by_edits(*crowds))
-    return matches.select(
+    firsts = matches.groupBy("title", "edit").agg(F.min("entry").alias("entry"))
+    return firsts.select(
         "title",
         (fold_title("title") != fold_title("entry.title")).cast("long").alias("distance"),
         F.col("entry.title").alias("suggestion"),
@@ -87,7 +89,7 @@ def _match_by_edits(asked: DataFrame, known: DataFrame) -> DataFrame:
     index = known.withColumn("edit", F.explode(edit_index_keys(F.col("folded"))))
     firsts = materialize(index.groupBy("edit").agg(F.min("entry").alias("entry")))
     probes = asked.select("title", F.explode(edit_probe_keys(F.col("folded"))).alias("edit"))
-    return lookup_join(probes, firsts, "edit").select("title", "entry")
+    return lookup_join(probes, firsts, "edit").select("title", "edit", "entry")
 
 
 def nearest_titles(asked: DataFrame, title_ids: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The learnt models: the form of their results on any wiki, and their held-out quality on the sample wiki."""
 
 import math
+import random
 from collections import defaultdict
 from itertools import islice, pairwise
 
@@ -8,10 +9,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from linkloom.learning import link_prediction, title_matching
 from linkloom.learning.linear import LinearModel, fit_least_squares
+from linkloom.operators import title_search
 from linkloom.plans import models
+from linkloom.wiki import LoadedWiki
+from linkloom.workspace import literal_rows
 from tests import made_up
 from tests.brute_force import Graph, read_rows, redirect_aims
+from tests.compare import bag
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +61,20 @@ def test_suggested_links_beat_the_most_popular_targets(spark, sample_dir, sample
     }
 
 
+def test_a_hub_gives_evidence_at_linear_cost_and_the_feed_none(spark, tmp_path):
+    def suggestions(name, feed):
+        wiki = made_up.write_tables(tmp_path / name, star | {"link_changes": feed})
+        return wiki, bag(models.link_prediction(spark, wiki))
+
+    star = made_up.wiki_of_arcs([(page, 0) for page in range(1, 501)])
+    wiki, without_feed = suggestions("quiet", [])
+    additions = [(page, made_up.FEBRUARY, made_up.FEBRUARY, "add", page, 0, "P400", 0) for page in range(100)]
+    assert suggestions("busy", additions)[1] == without_feed
+    evidence = link_prediction._shared_neighbours(LoadedWiki(spark, wiki).graph).groupBy("source_id").count().collect()
+    assert len(evidence) == 500
+    assert max(row["count"] for row in evidence) <= link_prediction.SKETCH_CELLS
+
+
 def test_held_out_arcs_join_close_vectors(spark, sample_dir, sample, tmp_path):
     rows = sorted(models.page_embeddings(spark, sample_dir, str(tmp_path)).collect())
     assert [row.page_id for row in rows] == sample.nodes
@@ -100,6 +120,28 @@ def test_respelled_titles_are_matched(spark, sample_dir, sample, tmp_path):
     assert LinearModel.load(spark, str(tmp_path / "title_matcher" / "model")).weights.keys() >= {"one_edit", "rivals"}
 
 
+def test_held_out_targets_affect_no_guess(spark, tmp_path):
+    def guesses(name, shift):
+        targets = {n: f"Town_{(n + shift * (n % 5 == 0)) % 40}" for n in range(40, 80)}
+        pages = [made_up.page_row(n, f"Town_{n}" if n < 40 else f"town {n - 40}", int(n >= 40)) for n in range(80)]
+        rows = {"wiki_page": pages, "wiki_redirect": [(n, 0, title, None, None) for n, title in targets.items()]}
+        return bag(models.title_matcher(spark, made_up.write_tables(tmp_path / name, rows)))
+
+    assert guesses("true", 0) == guesses("shifted", 1)
+
+
+def test_candidates_dont_depend_on_how_near_titles_are_found(spark, monkeypatch):
+    rng = random.Random(0)
+    titles = ["".join(rng.choices("abA", k=rng.randint(1, 7))) for _ in range(400)]
+    articles = literal_rows(spark, list(enumerate(titles[:150])), "page_id BIGINT, title STRING")
+    spellings = literal_rows(spark, [(title,) for title in titles], "title STRING")
+    found = []
+    for titles_per_half in (0, 3, 1000):
+        monkeypatch.setattr(title_search, "TITLES_PER_HALF", titles_per_half)
+        found.append(bag(title_matching.candidates(spellings, articles)))
+    assert found[0] == found[1] == found[2]
+
+
 def test_a_stored_model_comes_back_unchanged(spark, tmp_path):
     examples = spark.range(100).selectExpr("id % 10 AS x", "id DIV 10 AS y", "3 + 2 * x - y AS label")
     model = fit_least_squares(examples, LinearModel(0.0, {"x": 0.0, "y": 0.0}))
@@ -123,3 +165,27 @@ def test_guided_search_finds_a_path_whenever_there_is_one(result, tables_dir, ex
             detours.append(len(answer.page_ids) - len(shortest))
     assert not answers
     assert np.mean(detours) < 1
+
+
+def visits_of_a_two_sided_search(graph, start, end, max_hops):
+    """The pages that a breadth-first search sees if it always grows its cheaper side."""
+    steps, seen, rims = [graph.targets, graph.sources], [{start}, {end}], [{start}, {end}]
+    for _ in range(len(graph.nodes) if max_hops is None else max_hops):
+        if seen[0] & seen[1] or not all(rims):
+            break
+        side = min((0, 1), key=lambda own: sum(len(steps[own][page]) for page in rims[own]))
+        rims[side] = {onward for page in rims[side] for onward in steps[side][page]} - seen[side]
+        seen[side] |= rims[side]
+    return len(seen[0] | seen[1])
+
+
+def test_guided_search_visits_fewer_pages_than_a_plain_one(spark, sample_dir, sample):
+    result = models.guided_path_search(spark, sample_dir)
+    test_guided_search_finds_a_path_whenever_there_is_one(result, sample_dir, sample)
+    ids = sample.title_ids
+    plain = sum(
+        visits_of_a_two_sided_search(sample, ids[asked["start_title"]], ids[asked["end_title"]], asked["max_hops"])
+        for asked in read_rows(sample_dir, "path_requests")
+        if asked["start_title"] in ids and asked["end_title"] in ids
+    )
+    assert sum(row.n_visited for row in result.collect()) < plain
