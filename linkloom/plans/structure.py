@@ -95,11 +95,9 @@ def approx_closeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return centrality.harmonic_closeness(LoadedWiki(spark, tables_dir).graph)
 
 
-def approx_betweenness(
-    spark: SparkSession, tables_dir: str, n_pairs: int = 1200, max_pairs: int = 1_000_000, seed: int = 0
-) -> DataFrame:
+def approx_betweenness(spark: SparkSession, tables_dir: str, n_pairs: int = 1200, seed: int = 0) -> DataFrame:
     """Estimate which articles the shortest paths between all pairs run through."""
-    return centrality.betweenness(LoadedWiki(spark, tables_dir).graph, n_pairs, max_pairs, seed)
+    return centrality.betweenness(LoadedWiki(spark, tables_dir).graph, n_pairs, seed)
 
 
 def random_walks(spark: SparkSession, tables_dir: str, n_steps: int = 10, seed: int = 0) -> DataFrame:

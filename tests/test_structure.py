@@ -1,8 +1,9 @@
 """Components, rankings and estimates against plain Python."""
 
 import math
+import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -91,6 +92,34 @@ def test_communities(result, expected):
     assert expected.modularity(community_of) >= 0.3
 
 
+def divisions(pages):
+    if not pages:
+        yield {}
+        return
+    for rest in divisions(pages[1:]):
+        yield from (rest | {pages[0]: label} for label in {pages[0], *rest.values()})
+
+
+def test_communities_of_a_graph_with_almost_no_structure(spark, tmp_path):
+    rng = random.Random(33)
+    wiki, graph = small_wiki(tmp_path, [arc for arc in combinations(range(9), 2) if rng.random() < 0.8])
+    best = max(map(graph.modularity, divisions(graph.nodes)))
+    found = {page: community for page, community, _ in structure.link_communities(spark, wiki).collect()}
+    assert 0.05 > graph.modularity(found) >= 2 / 3 * best > 0
+
+
+def test_related_pages_of_many_overlapping_index_pages(spark, tmp_path):
+    rng = random.Random(0)
+    arcs = [(index, page) for index in range(-32, 0) for page in rng.sample(range(400), 100)]
+    wiki, graph = small_wiki(tmp_path, [*arcs, *((rng.randrange(400), rng.randrange(400)) for _ in range(3000))])
+    wanted = Counter()
+    for page in graph.nodes:
+        shared = sorted((-len(graph.sources[page] & graph.sources[other]), other) for other in graph.nodes)
+        best = [(other, -n) for n, other in shared if other != page and n <= -2][:10]
+        wanted.update((page, rank, *partner) for rank, partner in enumerate(best, start=1))
+    assert bag(structure.related_pages(spark, wiki).drop("jaccard")) == wanted
+
+
 @pytest.mark.job("page_rank")
 def test_page_rank(result, expected):
     scores = dict(result.collect())
@@ -157,6 +186,13 @@ def test_more_pairs_are_drawn_where_few_are_connected(spark, tmp_path):
     assert dict(structure.approx_betweenness(spark, wiki, n_pairs=100).collect()) == pytest.approx(graph.betweenness())
 
 
+def test_betweenness_of_very_many_small_islands(spark, tmp_path):
+    chains = [range(first, first + 3 + first % 2) for first in range(0, 25_000, 5)]
+    wiki, graph = small_wiki(tmp_path, [arc for chain in chains for arc in pairwise(chain)])
+    estimates = dict(structure.approx_betweenness(spark, wiki).collect())
+    assert sum(estimates.values()) == pytest.approx(sum(graph.betweenness().values()), rel=0.2)
+
+
 @pytest.mark.job("random_walks")
 def test_random_walks(result, expected):
     walks = dict(result.collect())
