@@ -9,13 +9,16 @@ from linkloom.operators.dictionary import TITLES_SCHEMA, resolve_links, smallest
 from linkloom.operators.joins import lookup_join
 from linkloom.sources.stages import Stage
 from linkloom.sources.upserts import Draft, KeyedTable, UpsertStore
-from linkloom.streaming.runs import landed_so_far, merge_stream, read_landed
+from linkloom.streaming.runs import landed_since_last_run, merge_stream, read_landed
 from linkloom.wiki import LoadedWiki
 from linkloom.workspace import materialize
 
 TARGET = ["pl_namespace", "pl_title"]
 
 _CHANGE = "change_id BIGINT, changed_at TIMESTAMP, op STRING"
+_BACKLINK_COUNTS = KeyedTable(
+    "pl_namespace INT, pl_title STRING, n_before BIGINT, n_now BIGINT, named BOOLEAN", TARGET, clustered_by="pl_title"
+)
 
 
 def resolve_link_feed(spark: SparkSession, landing_dir: str, out_dir: str, tables_dir: str) -> DataFrame:
@@ -63,12 +66,7 @@ def count_backlinks(spark: SparkSession, landing_dir: str, out_dir: str, tables_
         counts = terms.groupBy(TARGET).agg(F.expr("sum(n_before) AS n_before"), F.expr("sum(n_now) AS n_now"))
         draft.upsert(links=feeds.latest(changes, LINK_STATES), counts=counts.withColumn("named", F.lit(True)))
 
-    store = UpsertStore(
-        spark,
-        f"{out_dir}/backlink_counts",
-        links=LINK_STATES,
-        counts=KeyedTable("pl_namespace INT, pl_title STRING, n_before BIGINT, n_now BIGINT, named BOOLEAN", TARGET),
-    )
+    store = UpsertStore(spark, f"{out_dir}/backlink_counts", links=LINK_STATES, counts=_BACKLINK_COUNTS)
     store.start(start)
     merge_stream(feeds.changed_links(read_landed(spark, landing_dir, "link_changes")), store, merge)
     return store.latest().read("counts").where("named").drop("named")
@@ -101,10 +99,11 @@ def find_trending_targets(
 ) -> DataFrame:
     """Flag the articles that gain links from ``min_sources`` different pages within a sliding window."""
     additions = _content_changes(read_landed(spark, landing_dir, "link_changes")).where("op = 'add'")
-    so_far = _content_changes(landed_so_far(spark, landing_dir, "link_changes"))
+    path = f"{out_dir}/trending_targets"
+    news = _content_changes(landed_since_last_run(spark, landing_dir, "link_changes", path))
     targets = _stored_title_ids(spark, tables_dir, out_dir).toDF("target_title", "target_id")
     trending = (
-        lookup_join(additions, targets, "target_title", skewed_like=so_far)
+        lookup_join(additions, targets, "target_title", skewed_like=news)
         .select(F.window("changed_at", f"{window_hours} hours", "1 hour"), "target_id", "source_id")
         .dropDuplicates()
         .groupBy(F.col("window.start").alias("window_start"), "target_id")
@@ -112,7 +111,7 @@ def find_trending_targets(
         .where(F.col("n_sources") >= min_sources)
     )
     table = KeyedTable("window_start TIMESTAMP, target_id BIGINT, n_sources BIGINT", ["window_start", "target_id"])
-    return _keep_updated(trending, f"{out_dir}/trending_targets", table)
+    return _keep_updated(trending, path, table)
 
 
 def _keep_updated(aggregate: DataFrame, path: str, table: KeyedTable) -> DataFrame:

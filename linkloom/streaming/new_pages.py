@@ -9,7 +9,7 @@ from linkloom.streaming.runs import merge_stream, read_landed
 from linkloom.workspace import materialize
 
 _MICROS_PER_HOUR = 3_600_000_000
-_EVENTS = KeyedTable(early_links.EVENTS_SCHEMA)
+_EVENTS = KeyedTable(early_links.EVENTS_SCHEMA, clustered_by="stretch")
 _NEW_PAGES = KeyedTable("change_id BIGINT, page_id BIGINT, n_links BIGINT, first_linked_at TIMESTAMP", ["change_id"])
 
 

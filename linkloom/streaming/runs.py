@@ -12,9 +12,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.sources import filesystem
 from linkloom.sources.tables import TABLE_SCHEMAS
 from linkloom.sources.upserts import Draft, UpsertStore
-from linkloom.workspace import scratch_path
+from linkloom.sources.versions import COMPLETE_MARKER, complete_versions
+from linkloom.workspace import materialized_briefly
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -25,9 +27,12 @@ def read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     return reader.schema(TABLE_SCHEMAS[table]).parquet(f"{landing_dir}/{table}")
 
 
-def landed_so_far(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """The same files as a plain table, which unlike the stream can be scanned for hot keys."""
+def landed_since_last_run(spark: SparkSession, landing_dir: str, table: str, store_path: str) -> DataFrame:
+    """The files that are newer than a store's last version, as a plain table that can be scanned for hot keys."""
     reader = spark.read.options(recursiveFileLookup=True)
+    if versions := complete_versions(spark, store_path):
+        published = filesystem.modified_at(spark, f"{versions[-1].path}/{COMPLETE_MARKER}")
+        reader = reader.options(modifiedAfter=f"{published:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
     return reader.schema(TABLE_SCHEMAS[table]).parquet(f"{landing_dir}/{table}")
 
 
@@ -42,10 +47,8 @@ def merge_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Even a repeated batch must be computed, once, for the stream to commit its state.
-        path = scratch_path(spark, "batch")
-        batch.write.parquet(path)
-        rows = spark.read.schema(batch.schema).parquet(path)
-        store.merge(f"batch{batch_id}", lambda draft: merge(draft, rows))
+        with materialized_briefly(batch, spark) as rows:
+            store.merge(f"batch{batch_id}", lambda draft: merge(draft, rows))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{store.path}/_stream").start().awaitTermination()

@@ -65,11 +65,18 @@ def target_of(link):
     return link["pl_namespace"], link["pl_title"]
 
 
-def test_resolving_the_link_feed(run_with_a_crash, tables_dir, changes, expected):
+def test_resolving_the_link_feed(run_with_a_crash, tables_dir, changes, expected, tmp_path):
     assert run_with_a_crash(partial(link_feed.resolve_link_feed, tables_dir=tables_dir)) == Counter(
         (change["change_id"], change["changed_at"], change["op"], target_id, change["pl_from"])
         for change, target_id in resolvable(changes, expected)
     )
+    files = tmp_path.glob("out/edge_feed/*/unknown_titles/*.parquet")
+    unknown = [(row["change_id"], row["target_title"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert unknown and Counter(unknown) == Counter(
+        (change["change_id"], change["pl_title"])
+        for change in changes
+        if change["pl_namespace"] == 0 == change["pl_from_namespace"] and change["pl_title"] not in expected.title_ids
+    )
 
 
 def test_backlink_counts(run_with_a_crash, tables_dir, changes):
