@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.changes.periods import EARLIEST, LATEST, blocks_around, covering_blocks
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.ordering import SlicedWindow, last_per_key
 from linkloom.workspace import checkpoint, materialize
@@ -10,7 +11,6 @@ from linkloom.workspace import checkpoint, materialize
 _PER_PAGE = SlicedWindow(["page_id"], ["valid_from"])
 _NAME = ["page_namespace", "page_title"]
 _BLOCK = [*_NAME, "level", "block_no"]
-_EARLIEST, _LATEST = f"{-(2**63)}L", f"{2**63 - 1}L"
 
 
 def title_history(page: DataFrame, page_changes: DataFrame) -> DataFrame:
@@ -51,11 +51,7 @@ def links_as_of_change(page: DataFrame, page_changes: DataFrame, link_changes: D
     the few aligned blocks of 2**level ticks that cover it, and a link asks the blocks around its tick.
     """
     ticked = _count_ticks(_periods(page, page_changes), link_changes.where("op = 'add'"))
-    questions = (
-        ticked.where("is_link")
-        .selectExpr("id AS change_id", *_NAME, "tick", f"{_levels_up_to('tick')} AS level")
-        .withColumn("block_no", F.expr("shiftright(tick, level)"))
-    )
+    questions = blocks_around(ticked.where("is_link").selectExpr("id AS change_id", *_NAME, "tick"))
     answers = lookup_join(questions, _holders_by_block(ticked.where("NOT is_link")), _BLOCK, "left")
     return _smallest_holder(answers, ["change_id"])
 
@@ -64,8 +60,8 @@ def _count_ticks(periods: DataFrame, additions: DataFrame) -> DataFrame:
     """Period boundaries and links, each with the ``tick``: how many boundaries its title has had so far."""
     boundaries = periods.withColumns(
         {
-            "since": F.expr(f"coalesce(unix_micros(valid_from), {_EARLIEST})"),
-            "until": F.expr(f"coalesce(unix_micros(valid_to), {_LATEST})"),
+            "since": F.expr(f"coalesce(unix_micros(valid_from), {EARLIEST})"),
+            "until": F.expr(f"coalesce(unix_micros(valid_to), {LATEST})"),
         }
     ).selectExpr(*_NAME, "explode(array(since, until)) AS at", "page_id AS id", "since", "is_redirect AS was_redirect")
     links = additions.selectExpr(
@@ -79,23 +75,12 @@ def _count_ticks(periods: DataFrame, additions: DataFrame) -> DataFrame:
 
 
 def _holders_by_block(boundaries: DataFrame) -> DataFrame:
-    """At each level a period takes the first and the last block that lie wholly within its ticks."""
-    blocks = (
-        boundaries.groupBy(*_NAME, F.col("id").alias("page_id"), "since", "was_redirect")
-        .agg(F.min("tick").alias("low"), F.max("tick").alias("high"))
-        .withColumn("level", F.expr(_levels_up_to("high - low")))
-        .selectExpr("*", "shiftright(low - 1, level) + 1 AS first_no", "shiftright(high, level) - 1 AS last_no")
-        .where("first_no <= last_no")
-        .withColumn("block_no", F.expr("explode(array(first_no, last_no))"))
-    )
-    return _smallest_holder(blocks, _BLOCK)
+    periods = boundaries.groupBy(*_NAME, F.col("id").alias("page_id"), "since", "was_redirect")
+    spans = periods.agg(F.min("tick").alias("low"), F.max("tick").alias("high"))
+    return _smallest_holder(covering_blocks(spans), _BLOCK)
 
 
 def _smallest_holder(holders: DataFrame, keys: list[str]) -> DataFrame:
     return holders.groupBy(keys).agg(
         F.expr("min(page_id) AS page_id"), F.expr("min_by(was_redirect, page_id) AS was_redirect")
     )
-
-
-def _levels_up_to(number: str) -> str:
-    return f"explode(sequence(0, length(bin({number})) - 1))"
