@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 import yaml
@@ -20,12 +21,14 @@ from linkloom.workspace import removing_scratch
 _BATCH_MODULES = [snapshot, dumps, files, titles, links, paths, structure, updates, models]
 _STREAM_MODULES = [dump_ingest, link_feed, new_pages]
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs(modules: Sequence[ModuleType] = (*_BATCH_MODULES, *_STREAM_MODULES)) -> Jobs:
     """Every public function of the job modules that takes the session first."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -40,11 +43,11 @@ def read_config(path: str) -> SnapshotConfig:
     return SnapshotConfig(**{**settings, "date": str(settings["date"])})
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs) -> argparse.ArgumentParser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="linkloom", description="Build, maintain and search a wiki's link graph.")
+    parser = argparse.ArgumentParser(prog="linkloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -69,10 +72,11 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, Any]:
     return {**option, "type": next(iter(get_args(annotation)), annotation)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print or publish its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, save_to, n_shown = jobs()[arguments.pop("job")], arguments.pop("save"), arguments.pop("show")
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run the job that the arguments name, by default one of the wiki jobs, and print or publish its result."""
+    offered = offered or jobs()
+    arguments = vars(build_parser(offered).parse_args(argv))
+    job, save_to, n_shown = offered[arguments.pop("job")], arguments.pop("save"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("linkloom").setLevel(logging.INFO)
     spark = get_session()
