@@ -14,7 +14,7 @@ ZONE_WORDS = {
     "advert": "ad ads adsense advert adverts advertisement advertising promo promotion sponsor sponsored",
     "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
     "form": "button fieldset form login newsletter search signup subscribe subscription",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination share sharing social tags toolbar",
+    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination share sharing social tags",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget widgets",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "byline": "author byline dateline meta",
@@ -28,6 +28,7 @@ CUE_WORDS = re.compile(
     r"|rights reserved|says|share|sign (?:in|up)|sponsored|subscribe|wrote)\b"
 )
 
+CONTENT_TAGS = frozenset({"article", "main"})
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # Elements that arrange running text without setting it apart.
@@ -40,6 +41,7 @@ _STATES = re.compile(r"(?<![\w-])(?:has|no|with|category|tag)[-_][\w-]+")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:$|[\s=])|aria-hidden\W+true|display\s*:\s*none""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SHORT_TEXT_CHARS = 250
+_DEEPEST_TEXT_STRUCTURE = 8
 
 
 class _Context(NamedTuple):
@@ -55,35 +57,23 @@ def describe_blocks(page: Page) -> tuple[list[list[str]], list[str]]:
     """The names of each block's features, and the kind of step that leads to it from the block before."""
     if not page.blocks:
         return [], []
-    chars = list(accumulate((len(block.text) for block in page.blocks), initial=0))
-    links = list(accumulate((block.link_chars for block in page.blocks), initial=0))
-    contexts = _contexts(page, chars)
-    holders = [_holder(block.element) for block in page.blocks]
-    headline = _headline(page, contexts)
-    core = _core(page, contexts, holders, headline)
-    story = _story(page, headline, core)
-    has_content = any(context.in_content and not context.asides for context in contexts.values())
+    outline = _Outline(page)
     features, steps = [], []
-    for number, (block, holder) in enumerate(zip(page.blocks, holders, strict=True)):
-        context, tag = contexts[block.element], block.element.tag
-        zone = "aside" if context.asides else "content" if context.in_content else "outside" if has_content else "plain"
-        if core.start <= number < core.end:
-            place = f"core{max(0, min(holder.depth - core.depth, 2))}"
-        else:
-            place = ("before" if number < core.start else "after") + ("_near" if story.start <= number < story.end else "")
-        side = "none" if headline is None else "at" if number == headline else "after" if number > headline else "before"
-        holder_chars = chars[holder.end] - chars[holder.start]
+    for number, (block, holder) in enumerate(zip(page.blocks, outline.holders, strict=True)):
+        tag, parent = block.element.tag, block.element.parent
+        zone, place = outline.zone_of(number), outline.place_of(number)
         features.append(
             [
-                *_context_features(context),
-                *_setting_features(tag, block.element.parent and block.element.parent.tag, zone, place, side),
+                *_context_features(outline.contexts[block.element]),
+                *_setting_features(tag, parent and parent.tag, zone, place, outline.side_of(number)),
                 *_text_features(block, tag, place, zone),
-                f"holder_links={4 * (links[holder.end] - links[holder.start]) // holder_chars}",
-                f"holder_share={4 * holder_chars // chars[-1]}",
+                f"holder_links={int(4 * outline.link_share(holder))}",
+                f"holder_share={int(4 * outline.text_share(holder))}",
                 f"holder={holder.tag},{place}",
+                f"blocks={min(len(page.blocks), 4)}",
             ]
         )
-        same_holder = number and holder is holders[number - 1]
+        same_holder = number and holder is outline.holders[number - 1]
         steps.append(f"{min(block.element.depth - block.fork_depth, 3)},{'within' if same_holder else 'across'}")
     return features, steps
 
@@ -151,73 +141,144 @@ def _zone(element: Element) -> str | None:
     return _zone_of_names(element.tag, " ".join(_NAMES.findall(element.attributes)))
 
 
-def _contexts(page: Page, chars: list[int]) -> dict[Element, _Context]:
-    """The context of each element with text. A wrapper of the top heading and most of the page isn't an aside."""
-    top_headings = list(accumulate((block.element.tag == "h1" for block in page.blocks), initial=0))
-    contexts = {page.elements[0]: _Context(frozenset(), frozenset(), "none", False)}
-    for element in page.elements[1:]:
-        if element.start == element.end:
-            continue
-        tags, asides, nearest, in_content = contexts[element.parent]
-        zone = _zone(element)
-        if zone == "content":
-            nearest, in_content = zone, True
-        elif zone:
-            has_heading = top_headings[element.end] > top_headings[element.start]
-            if zone == "header" or not has_heading or 2 * (chars[element.end] - chars[element.start]) < chars[-1]:
+class _Outline:
+    """The landmarks of a page with text, by which its blocks are placed.
+
+    Attributes:
+        contexts: What each element with text inherits.
+        holders: For each block, the element in whose running text it stands.
+        headline: The number of the block that is most like the article's heading, if any is.
+        core: The element with the most running text outside links and asides.
+        story: The innermost element that holds both, short of the whole page.
+        frames: The innermost element around the story that its tag marks as content, and that anything does.
+    """
+
+    def __init__(self, page: Page):
+        self._page = page
+        self._chars = list(accumulate((len(block.text) for block in page.blocks), initial=0))
+        self._link_chars = list(accumulate((block.link_chars for block in page.blocks), initial=0))
+        self._zones = {element: _zone(element) for element in page.elements[1:] if element.start < element.end}
+        self.contexts = self._find_contexts()
+        self.holders = self._find_holders()
+        self.headline = self._find_headline()
+        self.core = self._find_core()
+        self.story = self._find_story()
+        self.frames = self._find_frames()
+
+    def text_share(self, element: Element) -> float:
+        return (self._chars[element.end] - self._chars[element.start]) / self._chars[-1]
+
+    def link_share(self, element: Element) -> float:
+        in_links = self._link_chars[element.end] - self._link_chars[element.start]
+        return in_links / (self._chars[element.end] - self._chars[element.start])
+
+    def zone_of(self, number: int) -> str:
+        context = self.contexts[self._page.blocks[number].element]
+        if context.asides:
+            return "aside"
+        for mark, frame in self.frames.items():
+            if frame and not frame.start <= number < frame.end:
+                return f"outside_{mark}"
+        return "content" if context.in_content else "plain"
+
+    def place_of(self, number: int) -> str:
+        core, holder = self.core, self.holders[number]
+        if core.start <= number < core.end:
+            return f"core{max(0, min(holder.depth - core.depth, 2))}"
+        side = "before" if number < core.start else "after"
+        if self.story.start <= number < self.story.end:
+            return "twin" if _are_twins(holder, core) else f"just_{side}"
+        return side
+
+    def side_of(self, number: int) -> str:
+        if self.headline is None:
+            return "none"
+        return "at" if number == self.headline else "after" if number > self.headline else "before"
+
+    def _find_contexts(self) -> dict[Element, _Context]:
+        inside = defaultdict(set)
+        for element, zone in reversed(self._zones.items()):
+            own = (zone, element.tag) if element.tag in ("h1", "main") else (zone,)
+            inside[element.parent].update(inside.get(element, ()), own)
+        contexts = {self._page.elements[0]: _Context(frozenset(), frozenset(), "none", False)}
+        for element, zone in self._zones.items():
+            tags, asides, nearest, in_content = contexts[element] = contexts[element.parent]
+            if zone == "content":
+                nearest, in_content = zone, True
+            elif zone and self._wraps_the_article(element, inside[element]):
+                continue
+            elif zone:
                 nearest, asides = zone, asides | {zone}
-        contexts[element] = _Context(tags if "-" in element.tag else tags | {element.tag}, asides, nearest, in_content)
-    return contexts
-
-
-def _holder(element: Element) -> Element:
-    """The element in whose running text a block of this element stands, looking through lists, quotes and tables."""
-    if element.parent and (element.end - element.start == 1 or element.tag == "p"):
-        element = element.parent
-    for _ in range(6):
-        if element.tag not in TEXT_STRUCTURES:
-            break
-        element = element.parent
-    return element
-
-
-def _headline(page: Page, contexts: dict[Element, _Context]) -> int | None:
-    """The number of the heading most like the article's own: clear of asides, of top rank, and in the page title."""
-
-    def merit(number: int) -> tuple[int, int]:
-        block = page.blocks[number]
-        context = contexts[block.element]
-        signs = context.in_content or not context.asides, block.element.tag == "h1", page.title.startswith(block.text)
-        return 2 * sum(signs) + (block.text in page.title) - 2 * (block.link_chars > 0), -number
-
-    headings = [
-        number
-        for number, block in enumerate(page.blocks)
-        if block.element.tag == "h1" or block.element.tag in HEADINGS and block.text in page.title
-        if contexts[block.element].asides <= {"header"}
-    ]
-    return max(headings, key=merit, default=None)
-
-
-def _core(page: Page, contexts: dict[Element, _Context], holders: list[Element], headline: int | None) -> Element:
-    """The element with the most running text outside links and asides. Text counts more near the headline."""
-    mass = defaultdict(float)
-    for block, holder in zip(page.blocks, holders, strict=True):
-        context = contexts[block.element]
-        if not context.asides:
-            plain = (len(block.text) - block.link_chars) * (3 if context.in_content else 1)
-            mass[holder] += plain if block.element.tag != "div" else plain / 2
-            mass[holder.parent or holder] += plain / 4
-    if headline is not None:
-        for element in mass:
-            if element.start - 2 <= headline <= element.start + 1:
-                mass[element] *= 6
-    return max(mass, key=mass.get, default=page.elements[0])
-
-
-def _story(page: Page, headline: int | None, core: Element) -> Element:
-    """The innermost element that holds both the core and the headline, unless that is the whole page."""
-    story = core
-    while headline is not None and not story.start <= headline < story.end:
-        story = story.parent
-    return core if story.end - story.start == len(page.blocks) and story.tag not in ("article", "main") else story
+            tags = tags if "-" in element.tag else tags | {element.tag}
+            contexts[element] = _Context(tags, asides, nearest, in_content)
+        return contexts
+
+    def _wraps_the_article(self, element: Element, inside: set[str]) -> bool:
+        """Whether an element only looks like an aside, as a form around the page or a header left open does."""
+        zone, share = self._zones[element], self.text_share(element)
+        has_headline = "h1" in inside and share > 0.5 and (zone != "header" or "content" in inside)
+        return "main" in inside or has_headline or "content" in inside and share > 0.9 and zone != "comments"
+
+    def _find_holders(self) -> list[Element]:
+        """Lists, quotes and tables are looked through, as are like wrappers around neighbouring paragraphs."""
+        parents = [
+            element.parent if element.parent and (element.end - element.start == 1 or element.tag == "p") else element
+            for element in (block.element for block in self._page.blocks)
+        ]
+        holders = []
+        for number, holder in enumerate(parents):
+            neighbours = parents[max(number - 1, 0) : number + 2] if holder.end - holder.start == 1 else ()
+            if any(other.end - other.start == 1 and _are_twins(holder, other) for other in neighbours):
+                holder = holder.parent
+            for _ in range(_DEEPEST_TEXT_STRUCTURE):
+                if holder.tag not in TEXT_STRUCTURES:
+                    break
+                holder = holder.parent
+            holders.append(holder)
+        return holders
+
+    def _find_headline(self) -> int | None:
+        title, merits = self._page.title, {}
+        for number, block in enumerate(self._page.blocks):
+            tag, context = block.element.tag, self.contexts[block.element]
+            if tag not in HEADINGS or context.asides - {"header"}:
+                continue
+            opens_content = context.in_content and number == self.holders[number].start
+            if tag == "h1" or opens_content or block.text in title:
+                signs = context.in_content or not context.asides, tag == "h1", title.startswith(block.text)
+                merits[number] = 2 * sum(signs) + opens_content + (block.text in title) - 2 * (block.link_chars > 0)
+        return max(merits, key=merits.get, default=None)
+
+    def _find_core(self) -> Element:
+        """Text counts more where it is marked as content, and more still right below the headline."""
+        mass = defaultdict(float)
+        for block, holder in zip(self._page.blocks, self.holders, strict=True):
+            context = self.contexts[block.element]
+            if not context.asides:
+                plain = (len(block.text) - block.link_chars) * (3 if context.in_content else 1)
+                mass[holder] += plain if block.element.tag != "div" else plain / 2
+                mass[holder.parent or holder] += plain / 4
+        if self.headline is not None:
+            for element in mass:
+                if element.start - 2 <= self.headline <= element.start + 1:
+                    mass[element] *= 6
+        return max(mass, key=mass.get, default=self._page.elements[0])
+
+    def _find_story(self) -> Element:
+        story = self.core
+        while self.headline is not None and not story.start <= self.headline < story.end:
+            story = story.parent
+        is_whole_page = story.end - story.start == len(self._page.blocks) and story.tag not in CONTENT_TAGS
+        return self.core if is_whole_page else story
+
+    def _find_frames(self) -> dict[str, Element | None]:
+        by_tag = by_name = self.story
+        while by_tag and by_tag.tag not in CONTENT_TAGS:
+            by_tag = by_tag.parent
+        while by_name and self._zones.get(by_name) != "content":
+            by_name = by_name.parent
+        return {"tag": by_tag, "name": by_name}
+
+
+def _are_twins(one: Element, other: Element) -> bool:
+    return one is not other and (one.parent, one.tag, one.attributes) == (other.parent, other.tag, other.attributes)

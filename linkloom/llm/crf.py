@@ -42,7 +42,9 @@ class ChainModel:
 class Chains:
     """Labelled chains, laid end to end so that forward-backward advances all of them together."""
 
-    def __init__(self, features: Sequence[Sequence[str]], steps: Sequence[str], labels: Sequence[bool], lengths: Sequence[int]):
+    def __init__(
+        self, features: Sequence[Sequence[str]], steps: Sequence[str], labels: Sequence[bool], lengths: Sequence[int]
+    ):
         self.feature_names, self._features = _number([name for names in features for name in names])
         self._owners = np.repeat(np.arange(len(features)), [len(names) for names in features])
         self.step_names, self._steps = _number(steps)

@@ -14,7 +14,9 @@ BLOCK_TAGS = frozenset(
 )
 
 # Elements whose content is no part of the page's text.
-SILENT_TAGS = "audio canvas iframe noembed noframes noscript object script select style svg template textarea title video"
+SILENT_TAGS = frozenset(
+    "audio canvas iframe noembed noframes noscript object script select style svg template textarea title video".split()
+)
 
 # For each start tag, the open elements that it ends, besides a paragraph.
 IMPLIED_ENDS = {
@@ -33,7 +35,7 @@ _MARKUP = re.compile(
            | [!?/] [^>]* >? )""",
     re.DOTALL | re.VERBOSE,
 )
-_SILENT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in SILENT_TAGS.split()}
+_SILENT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in SILENT_TAGS}
 
 
 @dataclass(eq=False, slots=True)

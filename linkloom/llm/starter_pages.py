@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkloom.llm.batches import map_texts
 from linkloom.llm.block_features import ZONE_WORDS
 
-N_STARTER_PAGES = 800
+N_STARTER_PAGES = 2000
 
 SECTIONING_TAGS = {"header": "header", "menu": "nav", "sidebar": "aside", "footer": "footer", "content": "article"}
 
@@ -51,6 +51,9 @@ class _Composer:
         self._lines: list[str] = []
 
     def page(self) -> tuple[str, str]:
+        if self._odds(0.06):
+            tag = self._random.choice(["p", "div", "", ""])
+            return self._several(1, 3, lambda: self._paragraph(tag)), "\n".join(self._lines)
         headline, site = self._words(2, 10), self._words(1, 3)
         story = self._story(headline) if self._odds(0.97) else ""
         if self._style == "tags" and self._odds(0.4):
@@ -60,12 +63,14 @@ class _Composer:
             story = self._bare(story) if self._odds(0.4) else story
         columns = [self._some(0.2, self._sidebar, self._menu), story, self._some(0.5, self._sidebar)]
         if self._style != "tags" and self._odds(0.2):
+            columns.append(self._some(0.5, lambda: self._blurb("sidebar", 60)))
             middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
         else:
             middle = self._part("content", "".join(columns), "div") if self._odds(0.25) else "".join(columns)
-        above = self._some(0.2, self._notice) + self._some(0.7, self._header, self._menu) + self._some(0.3, self._advert)
+        above = self._some(0.2, self._notice) + self._some(0.7, self._header, self._menu)
+        above += self._some(0.3, self._advert) + self._some(0.15, lambda: self._blurb("notice", 30))
         below = self._some(0.15, self._comments) + self._some(0.85, self._footer) + self._some(0.2, self._notice)
-        body = above + middle + below
+        body = above + middle + self._some(0.1, lambda: self._blurb("footer", 30)) + below
         title = self._random.choice([headline, f"{headline} | {site}", f"{site} - {headline}", site, ""])
         html = f"<html><head><title>{title}</title></head><body>{self._bare(body) if self._odds(0.3) else body}"
         return html, "\n".join(self._lines)
@@ -94,6 +99,8 @@ class _Composer:
         return f"<{tag}>{inner}</{tag}>"
 
     def _bare(self, inner: str) -> str:
+        if self._odds(0.4):
+            return self._wrap(inner, "div", "div", "section")
         return f'<div class="c{self._random.randrange(100)}">{inner}</div>'
 
     def _part(self, zone: str, inner: str, tag: str | None = None) -> str:
@@ -188,6 +195,12 @@ class _Composer:
             lambda: f"<figure><img>{self._line(self._words(3, 20), 'figcaption')}</figure>",
             lambda: f"<dl>{self._line(self._words(1, 3), 'dt')}{self._paragraph('dd')}</dl>",
         ]
+        if self._style != "bare":
+            kinds += [
+                lambda: self._paragraph("div"),
+                lambda: self._bare(self._paragraph("p")),
+                lambda: self._bare(self._bare(self._paragraph("p"))),
+            ]
         return self._random.choice(kinds)()
 
     def _passage(self, tag: str, most: int) -> str:
@@ -201,20 +214,23 @@ class _Composer:
         return self._several(1, most, step) + self._some(0.15, self._structure)
 
     def _story(self, headline: str) -> str:
-        head = self._some(0.9, lambda: self._line(headline, self._random.choice(["h1", "h1", "h1", "h1", "h2"])))
+        tag = self._random.choice(["p", "p", "p", "p", "p", "p", "div", "div", ""])
+        head_tag = self._random.choice(["h1", "h1", "h1", "h1", "h2", tag])
+        head = self._some(0.9, lambda: self._line(headline, head_tag))
         if self._style != "bare" and self._odds(0.3):
             head += self._part("byline", f"Posted by {self._link()}", self._random.choice(["p", "div"]))
-        head = self._part("header", head) if self._odds(0.2) else head
-        head += self._some(0.1, lambda: self._paragraph("p"))
-        tag = self._random.choice(["p", "p", "p", "p", "p", "p", "div", ""])
-        if self._odds(0.2):
-            body = self._several(2, 4, lambda: self._wrap(self._passage(tag, 3), "section", "div"))
+        head = self._part("header", head) if head_tag != tag and self._odds(0.2) else head
+        lead = self._some(0.1, lambda: self._paragraph("p"))
+        if self._odds(0.25):
+            wrapper = self._random.choice(["section", "div"])
+            filling = self._random.choice([lambda: self._passage(tag, 3), lambda: self._paragraph(tag)])
+            body = self._several(2, 5, lambda: self._wrap(filling(), wrapper) + self._some(0.1, self._advert))
         else:
             body = self._passage(tag, self._random.choice([1, 4, 8, 12]))
-        body = self._part("content", body, "div") if self._odds(0.35) else body
+        body = lead + (self._part("content", body, "div") if self._odds(0.35) else body)
         tail = self._some(0.15, self._menu)
         if self._style != "bare":
             tail += self._some(0.12, self._footer, self._sidebar, self._comments)
-        if self._odds(0.1):
+        if head_tag != tag and self._odds(0.1):
             return head + self._part("content", body + tail)
         return head + body + tail if self._odds(0.08) else self._part("content", head + body + tail)

@@ -28,28 +28,39 @@ ABOUT = "The Courier has reported on the coast and its people for a century, and
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "Sport", "Weather"))
 BODY = f'<p>{FIRST}</p><p>{SECOND.replace("&", "&amp;").replace("eastern quay", "<a href=/q>eastern quay</a>")}</p>'
 ARTICLE = [TITLE, FIRST, SECOND, THIRD]
+SOUP = [*'<p> </p> <li> <td> <tr> </ul> <h1> <nav> <main> <div> </div> <br> < " x &#1;'.split(), "<a href>"]
 
 LAYOUTS = {
-    "sectioning tags": f"""<header><h1>Courier</h1><nav><ul>{LINKS}</ul></nav></header><div class="cookie-bar">{NOTICE}</div>
-        <main><article><h1>{TITLE}</h1>{BODY}<div class="ad-slot">Buy new boots today and save.</div><p>{THIRD}</p></article>
+    "sectioning tags": f"""<header><h1>Courier</h1><nav><ul>{LINKS}</ul></nav></header>
+        <div class="cookie-bar">{NOTICE}</div>
+        <main><article><h1>{TITLE}</h1>{BODY}
+        <div class="ad-slot">Buy new boots today and save.</div><p>{THIRD}</p></article>
         <section id="comments"><h2>2 comments</h2><article><p>{COMMENT}</p></article><article><p>{COMMENT}</p></article>
         <form><textarea>Say something</textarea><button>Send</button></form></section></main>
         <aside><h3>About us</h3><p>{ABOUT}</p></aside><footer><p>{ABOUT}</p></footer>""",
-    "class names": f"""<div class="page has-sidebar"><div id="topNav"><ul>{LINKS}</ul></div><div class="left-sidebar"><p>{ABOUT}</div>
+    "class names": f"""<div class="page has-sidebar"><div id="topNav"><ul>{LINKS}</ul></div>
+        <div class="left-sidebar"><p>{ABOUT}</div>
         <div class="post"><h1>{TITLE}</h1><div class="entry-content">{BODY}<p>{THIRD}</p></div>
         <div class="comment-list"><div class="comment"><b>Kim</b><p>{COMMENT} {COMMENT} {COMMENT}</p></div></div></div>
         <div class="site-footer">{ABOUT}</div></div>""",
     "no marks": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2"><p>{NOTICE}</p></div>
         <div class="x3"><div class="x4"><h1>{TITLE}</h1>{BODY}<p>{THIRD}</p></div>
-        <div class="x5"><h3>Your views</h3><div><b>Kim</b><p>{COMMENT}</p></div><div><b>Lee</b><p>{COMMENT}</p></div></div></div>
+        <div class="x5"><h3>Your views</h3><div><b>Kim</b><p>{COMMENT}</p></div>
+        <div><b>Lee</b><p>{COMMENT}</p></div></div></div>
         <div class="x6"><h3>About us</h3><p>{ABOUT}</p></div><div class="x7">&copy; The Courier</div>""",
-    "table": f"""<table><tr><td colspan=3><a href=/>Courier</a><tr><td><ul>{LINKS}</ul><td><h2>{TITLE}</h2>{FIRST}<br><br>
+    "table": f"""<table><tr><td colspan=3><a href=/>Courier</a><tr><td><ul>{LINKS}</ul>
+        <td><h2>{TITLE}</h2>{FIRST}<br><br>
         {SECOND}<br>\n<br>{THIRD}<td><a href=/a>Boots on sale</a><tr><td colspan=3>Copyright The Courier</table>""",
-    "one form": f"""<form id="everything"><div role="navigation"><ul>{LINKS}</ul></div><div role="main"><h1>{TITLE}</h1>{BODY}
+    "one form": f"""<form id="everything"><div role="navigation"><ul>{LINKS}</ul></div>
+        <div role="main"><h1>{TITLE}</h1>{BODY}
         <p style="display: none">{NOTICE}</p><p>{THIRD}</p></div><div role="contentinfo">{ABOUT}</div></form>""",
     "insets": f"""<article><header><h1>{TITLE}</h1></header>{BODY}<aside><p>{ABOUT}</p></aside>
         <form><p>Get our stories every morning.</p><input></form><p>{THIRD}</p><footer><ul>{LINKS}</ul></footer>
         <div class="comments"><p>{COMMENT}</p><p>{COMMENT}</p></div></article>""",
+    "header left open": f"<div class=header><ul>{LINKS}</ul><main><h1>{TITLE}</h1>{BODY}<p>{THIRD}</main>",
+    "unmarked comments": f"""<main><article><h1>{TITLE}</h1>{BODY}<p>{THIRD}</p></article>
+        <section><h2>Your views</h2><p>{COMMENT}</p></section></main><footer>{ABOUT}</footer>""",
+    "no heading": f"<div>{ABOUT}</div><article><p>{TITLE}</p>{BODY}<p>{THIRD}</p></article>",
     "article alone": f"<h1>{TITLE}</h1>{BODY}<p>{THIRD}",
 }
 
@@ -85,7 +96,7 @@ def test_likelihood_gradient_and_decoding_against_enumeration():
         for part in (slice(0, 4), slice(4, 6)):
             scores = {
                 guess: sum(model.weights[name] for own, names in zip(guess, features[part]) if own for name in names)
-                + sum(model.rewards[step] for (one, other), step in zip(pairwise(guess), steps[part][1:]) if one == other)
+                + sum(model.rewards[step] for (a, b), step in zip(pairwise(guess), steps[part][1:]) if a == b)
                 for guess in product([False, True], repeat=len(labels[part]))
             }
             wanted += np.log(np.exp(list(scores.values())).sum()) - scores[tuple(labels[part])]
@@ -124,7 +135,7 @@ def test_odd_pages(spark, model):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </ul> <h1> <nav> <div> </div> <br> <a\thref> < \" x &#1;".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_yields_some_of_its_blocks(model, parts):
     blocks = iter(block.text for block in Page("".join(parts)).blocks)
     assert all(line in blocks for line in extract("".join(parts), model).splitlines())
