@@ -75,12 +75,9 @@ def flag_contaminated(docs: DataFrame, overlaps: DataFrame, id_col: str = "doc_i
     per_document = overlaps.groupBy("doc_id").agg(
         F.expr("count(*) AS n_items"), F.expr("min(item_id) AS first_item_id"), F.expr("max(n_equal) AS n_equal")
     )
-    return (
-        docs.select(F.col(id_col).alias("doc_id"))
-        .join(per_document, "doc_id", "left")
-        .selectExpr(
-            "doc_id", "n_items IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "first_item_id", "n_equal"
-        )
+    joined = docs.select(F.col(id_col).alias("doc_id")).join(per_document, "doc_id", "left")
+    return joined.selectExpr(
+        "doc_id", "n_items IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "first_item_id", "n_equal"
     )
 
 
@@ -144,10 +141,10 @@ def _verified_hits(training: DataFrame, items: DataFrame, seeds: SeedFamily) ->
     return (
         training.join(F.broadcast(index), "seed")
         .join(F.broadcast(contents), "stretch_id")
-        .select("doc_id", "item_id", "n_needed", F.expr("start + position AS at"), once(F.expr(agreement)).alias("bits"))
+        .select("doc_id", "item_id", "n_needed", "start", "position", once(F.expr(agreement)).alias("bits"))
         .withColumn("n_equal", _most_in_a_window(F.col("bits"), seeds.window, reach))
         .where("n_equal >= n_needed")
-        .selectExpr("doc_id", "item_id", "n_equal", "at AS first_word", "at AS last_word")
+        .selectExpr("doc_id", "item_id", "n_equal", "start + position AS first_word", "start + position AS last_word")
     )
 
 
@@ -158,5 +155,7 @@ def _most_in_a_window(bits: Column, window: int, reach: int) -> Column:
 
 def _summarize(hits: DataFrame) -> DataFrame:
     return hits.groupBy("doc_id", "item_id").agg(
-        F.expr("max(n_equal) AS n_equal"), F.expr("min(first_word) AS first_word"), F.expr("max(last_word) AS last_word")
+        F.expr("max(n_equal) AS n_equal"),
+        F.expr("min(first_word) AS first_word"),
+        F.expr("max(last_word) AS last_word"),
     )

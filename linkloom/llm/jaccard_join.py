@@ -127,8 +127,8 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(doc_id, size)`` of the documents that share too few cells with all others together to be similar to one."""
     return (
         _sketch(texts, similarity, with_shingles=False)
-        .selectExpr("doc_id", "size", "array_min(sketches.must_share) AS must_share", "flatten(sketches.cells) AS cells")
-        .selectExpr("doc_id", "size", "size(cells) - must_share AS most_own", "cells")
+        .withColumn("cells", F.flatten("sketches.cells"))
+        .selectExpr("doc_id", "size", "size(cells) - array_min(sketches.must_share) AS most_own", "cells")
         .selectExpr("doc_id", "size", "most_own", "explode_outer(cells) AS cell")
         .groupBy("cell")
         .agg(F.count("*").alias("n_holders"), *(F.min(name).alias(name) for name in ("doc_id", "size", "most_own")))

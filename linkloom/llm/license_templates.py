@@ -30,7 +30,13 @@ LICENSE_NAMES = {
 OPTIONAL_WORDS = {"a", "the", "gnu", "license", "version"}
 
 # The words of a full text that tell it from its nearest relatives.
-TELLING_WORDS = {"AGPL-3.0": "Affero 3", "GPL-2.0": "2", "GPL-3.0": "3", "LGPL-2.1": "Lesser 2.1", "LGPL-3.0": "Lesser 3"}
+TELLING_WORDS = {
+    "AGPL-3.0": "Affero 3",
+    "GPL-2.0": "2",
+    "GPL-3.0": "3",
+    "LGPL-2.1": "Lesser 2.1",
+    "LGPL-3.0": "Lesser 3",
+}
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 

@@ -24,7 +24,9 @@ from linkloom.llm.text import SPACE, Pieces, code_points, folding
 MIN_COVERAGE = 0.8
 STRETCH = 2
 
-_MATCHES = pa.list_(pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
+_MATCHES = pa.list_(
+    pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
+)
 
 
 def find_licenses(

@@ -176,5 +176,6 @@ def _rake_on_cluster(cells: DataFrame, targets: Sequence[DataFrame], tolerance:
             scaled = lookup_join(valued, materialize(factors), "value").withColumn(
                 "weight", F.least(F.expr("weight * factor"), F.lit(1 / TOLERANCE))
             )
-            cells, moved = materialize_with(scaled.select(cells.columns), "sum(tokens * abs(least(weight, 1) - before))")
+            movement = "sum(tokens * abs(least(weight, 1) - before))"
+            cells, moved = materialize_with(scaled.select(cells.columns), movement)
     return cells.selectExpr("cell", "least(weight, 1) AS probability")

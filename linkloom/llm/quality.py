@@ -15,6 +15,8 @@ MAX_TRAINING_ROWS = 30_000
 # Before any label says otherwise, a text is taken to be good.
 PRIOR_QUALITY = 0.9
 
+_STATISTICS = pa.list_(pa.float32())
+
 
 def train_quality_model(
     docs: DataFrame,
@@ -40,7 +42,7 @@ def train_quality_model(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_rows)
     )
-    statistics = map_texts("text", lambda chunk: list_array(statistics_matrix(chunk), np.float32), pa.list_(pa.float32()))
+    statistics = map_texts("text", lambda chunk: list_array(statistics_matrix(chunk), np.float32), _STATISTICS)
     described = use_all_cores(texts).join(F.broadcast(chosen), "doc_id").withColumn("statistics", statistics)
     examples = described.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics")).toArrow()
     examples = examples.sort_by("doc_id")

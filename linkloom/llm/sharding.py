@@ -105,7 +105,8 @@ def assign_shards(
         raise ValueError("There must be a shard and a virtual node, and the slack can't be negative")
     ship_library(docs.sparkSession)
     load = F.lit(1) if weight is None else F.greatest(as_column(weight), F.lit(1))
-    hashed = pack(docs, point=F.xxhash64(id_col if key is None else key), tie=F.xxhash64(id_col), load=load.cast("long"))
+    point = F.xxhash64(id_col if key is None else key)
+    hashed = pack(docs, point=point, tie=F.xxhash64(id_col), load=load.cast("long"))
     keys, total = materialize_with(hashed.drop(ROW), "coalesce(sum(load), 0)")
     share, n_larger = divmod(total + math.ceil(total * slack), n_shards)
     capacities = [share + (shard < n_larger) for shard in range(n_shards)]
@@ -146,7 +147,8 @@ def _fill(ring: Ring, keys: DataFrame, capacities: Sequence[int]) -> Ring:
             )
             .collect()
         )
-        wave = {row.shard: row.last_taken and tuple(row.last_taken) for row in intakes if row.last_taken != row.last_come}
+        filled = [row for row in intakes if row.last_taken != row.last_come]
+        wave = {row.shard: row.last_taken and tuple(row.last_taken) for row in filled}
         if not wave:
             return ring
         room |= {row.shard: room[row.shard] - row.load for row in intakes}

@@ -93,7 +93,8 @@ class TokenCounter:
         front = Tokenizer.from_str(json.dumps({**settings, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalize = front.normalizer.normalize_str if front.normalizer is not None else str
         self._split = front.pre_tokenizer.pre_tokenize_str
-        self._drops_white_space = self._pieces(" a \t\n\v\f\r! ! 1 ") == [*map("".join, map(self._pieces, "a!!1"))]
+        splits_at_spaces = self._pieces(" a \t\n\v\f\r! ! 1 ") == ["a", "!", "!", "1"]
+        self._drops_white_space = splits_at_spaces and not re.search(r"\s", "".join(specials))
         self._per_word, self._per_piece = _Memo(self.count), _Memo(self._count_piece)
 
     def count_texts(self, texts: pa.Array) -> pa.Array:

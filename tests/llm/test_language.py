@@ -49,7 +49,7 @@ def test_odd_rows_and_a_rare_language(spark):
     docs = literal_rows(spark, rows, SCHEMA).selectExpr("*", "1 AS rank", "2 AS lot")
     model = train_language_model(docs, rows_per_language=30, max_rows=40, n_landmarks=15)
     assert model.languages == ["aa", "bb", "cc"]
-    texts = [None, "", "12 + 3 ́", *(speak(lang, 999, 5) for lang in SYLLABLES), "1 " * 300_000 + speak("bb", 7)]
+    texts = [None, "", "12 + 3 \u0301", *(speak(lang, 999, 5) for lang in SYLLABLES), "1 " * 300_000 + speak("bb", 7)]
     guesses = values_of(spark, texts, guess_language("text", model))
     assert [guess["lang"] for guess in guesses] == ["und", "und", "und", "aa", "bb", "cc", "bb"]
     assert [guess["score"] for guess in guesses[:3]] == [0, 0, 0]
@@ -66,4 +66,5 @@ def test_job(spark, sample_dir):
     assert {doc_id: row["held_out"] for doc_id, row in found.items()} == {
         doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in docs
     }
-    assert np.mean([row["lang_pred"] == docs[doc_id]["lang"] for doc_id, row in found.items() if row["held_out"]]) > 0.97
+    hits = [row["lang_pred"] == docs[doc_id]["lang"] for doc_id, row in found.items() if row["held_out"]]
+    assert np.mean(hits) > 0.97

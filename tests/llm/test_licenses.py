@@ -86,6 +86,7 @@ def test_job(spark, sample_dir):
     }
     found = by_id(jobs.license_scan(spark, sample_dir))
     for doc_id, doc in stored(sample_dir, "documents").items():
-        assert set(names(found[doc_id]["matches"])) >= {own for notice, own in notices.items() if f"{notice}." in doc["text"]}
+        wanted = {own for notice, own in notices.items() if f"{notice}." in doc["text"]}
+        assert set(names(found[doc_id]["matches"])) >= wanted
         if "licens" not in doc["text"].lower() and "rights" not in doc["text"]:
             assert found[doc_id] == {"doc_id": doc_id, "license": None, "coverage": None, "matches": []}

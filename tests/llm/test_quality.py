@@ -96,6 +96,7 @@ def test_job(spark, sample_dir):
     for doc_id, row in found.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert row["predicted"] == (row["score"] >= 0.7)
-    labels = {doc_id: row["quality"] for doc_id, row in stored(sample_dir, "labels").items() if found[doc_id]["held_out"]}
+    marked = stored(sample_dir, "labels")
+    labels = {doc_id: row["quality"] for doc_id, row in marked.items() if found[doc_id]["held_out"]}
     for quality in (0, 1):
         assert np.mean([found[doc_id]["predicted"] == own for doc_id, own in labels.items() if own == quality]) > 0.9

@@ -21,9 +21,9 @@ AWKWARD = [
     " \t\n ",
     "It's 2024: they'LL pay 3.50€!!",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
-    "ΟΔΥΣΣΕΥΣ İstanbul é ́ ǅ ß ẞ",
-    "no break wide\x1cfile\x85next​zero\x00nul﻿",
-    "日本語のテキスト 👩‍👩‍👧 한국어",
+    "ΟΔΥΣΣΕΥΣ İstanbul e\u0301 \u0301 ǅ ß ẞ",
+    "no\u00a0break\u2003wide\x1cfile\x85next\u200bzero\x00nul\ufeff",
+    "日本語のテキスト 👩\u200d👩\u200d👧 한국어",
     "ab" * 20_000,
     prose(1, 30_000),
 ]
