@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.changes import feeds
-from linkloom.changes.periods import ALWAYS, EARLIEST, LATEST, join_over_time, least_over_time, merge_periods, until_next
+from linkloom.changes.periods import (
+    ALWAYS,
+    EARLIEST,
+    LATEST,
+    join_over_time,
+    least_over_time,
+    merge_periods,
+    until_next,
+)
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.ordering import last_per_key
 from linkloom.workspace import materialize, run_together

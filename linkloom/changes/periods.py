@@ -60,7 +60,8 @@ def least_over_time(periods: DataFrame, key: str, value: str) -> DataFrame:
         spans = lookup_join(spans, ticks.toDF(key, moment, end), [key, moment], skewed_like=changing)
     block = [key, "level", "block_no"]
     least = materialize(covering_blocks(spans).groupBy(block).agg(F.min(value).alias(value)))
-    starts = lookup_join(blocks_around(ticks), least, block).groupBy(key, "tick", "since").agg(F.min(value).alias(value))
+    covered = lookup_join(blocks_around(ticks), least, block)
+    starts = covered.groupBy(key, "tick", "since").agg(F.min(value).alias(value))
     timeline = starts.join(ticks.selectExpr(key, "tick - 1 AS tick", "since AS until"), [key, "tick"])
     return materialize(steady.selectExpr(key, value, *ALWAYS).union(timeline.select(key, value, "since", "until")))
 
@@ -76,21 +77,24 @@ def join_over_time(periods: DataFrame, timeline: DataFrame, key: str) -> DataFra
     lasting = lookup_join(periods.where(IS_ALWAYS).select(key, *values), timeline, key)
     passing = periods.where(f"NOT {IS_ALWAYS}")
     asked = lookup_join(timeline, materialize(passing.select(key).distinct()), key, "left_semi")
-    # Within one instant, ends come before starts: a period doesn't meet one that merely touches it.
-    events = passing.selectExpr(*periods.columns, "stack(2, until, 0, since, 2) AS (at, kind)").unionByName(
-        asked.selectExpr(*timeline.columns, "stack(2, until, 1, since, 3) AS (at, kind)"), allowMissingColumns=True
+    both_ends = "stack(2, since, true, until, false) AS (at, is_start)"
+    events = passing.selectExpr("*", both_ends, "false AS is_boundary").unionByName(
+        asked.selectExpr("*", both_ends, "true AS is_boundary"), allowMissingColumns=True
     )
-    window = SlicedWindow([key], ["at", "kind", "since", "until", *values])
-    counted = window.with_sums(window.slice(events), F.expr("int(kind % 2 = 1)"), "n_boundaries")
-    counted = checkpoint(counted.withColumn("period_no", F.expr("shiftright(n_boundaries - int(kind = 0), 1)")))
+    # Within one instant, ends come before starts: a period doesn't meet one that merely touches it.
+    window = SlicedWindow([key], ["at", "is_start", "is_boundary", "since", "until", *values])
+    counted = window.with_sums(window.slice(events), F.expr("int(is_boundary)"), "n_boundaries")
+    counted = checkpoint(counted.withColumn("period_no", F.expr("shiftright(n_boundaries - int(NOT is_start), 1)")))
     meetings = (
-        counted.where("kind % 2 = 0")
+        counted.where("NOT is_boundary")
         .groupBy(periods.columns)
-        .agg(*(F.expr(f"min(period_no) FILTER (WHERE kind = {n}) AS {end}_no") for n, end in ((2, "first"), (0, "last"))))
+        .agg(F.expr("min_by(period_no, at) AS first_no"), F.expr("max_by(period_no, at) AS last_no"))
         .where("first_no <= last_no")
         .withColumn("period_no", F.expr("explode(sequence(first_no, last_no))"))
     )
-    met = counted.where("kind = 3").selectExpr(key, "period_no", *others, "since AS met_since", "until AS met_until")
+    met = counted.where("is_boundary AND is_start").selectExpr(
+        key, "period_no", *others, "since AS met_since", "until AS met_until"
+    )
     overlaps = lookup_join(materialize(meetings), materialize(met), [key, "period_no"]).selectExpr(
         key, *values, *others, "greatest(since, met_since) AS since", "least(until, met_until) AS until"
     )

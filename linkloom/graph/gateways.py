@@ -27,7 +27,7 @@ _LEAST_TRAIL = Rule(
 
 def gateway_pages(graph: ArticleGraph, start_title: str) -> DataFrame:
     """For each page that the start reaches, its last ``gateway_id`` and the ``n_dependent`` pages that it guards."""
-    start = graph.resolve(start_title).selectExpr("page_id", "named_struct('hops', 0, 'trail', array(page_id)) AS value")
+    start = graph.resolve(start_title).selectExpr("page_id", "struct(0 AS hops, array(page_id) AS trail) AS value")
     with Adjacency(graph.forward(), graph.n_arcs) as links:
         reached = settle(links, start, _LEAST_TRAIL).select("page_id", "value.*")
     trails, depth = materialize_with(reached, "greatest(max(hops), 1)")

@@ -54,14 +54,14 @@ class StepIndex:
         return cls(*stored, unshelved.n_buckets)
 
     def with_degrees(self, rows: DataFrame, are_few: bool) -> DataFrame:
-        """Add the ``in_degree`` and ``out_degree`` of each row's page. ``are_few`` says that the rows fit a broadcast."""
+        """Add the ``in_degree`` and ``out_degree`` of each row's page. Rows ``are_few`` if they fit a broadcast."""
         if are_few:
             return self._look_up(self.degrees, self._shelve_pages(rows), "page_id")
         return lookup_join(rows, self.degrees.drop("shelf"), "page_id")
 
     @contextmanager
     def following(self) -> Iterator[Follow]:
-        """A function of rows, and whether they are few, that repeats each for every step from its ``(forward, page_id)``.
+        """Gives ``follow(rows, are_few)``, which repeats each row for every step from its ``(forward, page_id)``.
 
         The first rows that aren't few have the steps laid out in memory. No call after that moves a step.
         """

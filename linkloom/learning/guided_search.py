@@ -176,8 +176,8 @@ def _follow(both_ways: Adjacency, expanded: DataFrame) -> DataFrame:
 def _merge_visits(visited: DataFrame, expanded: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Close the expanded pages and add the arrivals. Only a shorter trail reopens a page."""
     closed = expanded.withColumn("promise", F.lit(None)).select(visited.columns)
-    rows = visited.union(closed).unionByName(arrivals)
-    return rows.groupBy(_VISIT).agg(F.expr("min(struct(hops, degree, promise, trail)) AS best")).select(*_VISIT, "best.*")
+    visits = visited.union(closed).unionByName(arrivals).groupBy(_VISIT)
+    return visits.agg(F.expr("min(struct(hops, degree, promise, trail)) AS best")).select(*_VISIT, "best.*")
 
 
 def _progress(visited: DataFrame, chosen: DataFrame, pairs: DataFrame) -> DataFrame:
