@@ -115,8 +115,8 @@ def _with_seeds(stretches: DataFrame, seeds: SeedFamily) -> DataFrame:
 
 def _in_blocks(stretches: DataFrame, block_words: int) -> tuple[DataFrame, int]:
     """The benchmark's stretches, each with a ``stretch_id`` and its ``block``, and the number of blocks."""
-    window = SlicedWindow(["everything"], ["item_id", "n_words", "start", "words"])
-    sliced = window.slice(stretches.where("size(words) > 0").distinct().withColumn("everything", F.lit(0)))
+    window = SlicedWindow([], ["item_id", "n_words", "start", "words"])
+    sliced = window.slice(stretches.where("size(words) > 0").distinct())
     numbered = window.with_sums(sliced, F.size("words"), before="stretch_id")
     return materialize_with(
         numbered.selectExpr("stretch_id", f"stretch_id DIV {block_words} AS block", "item_id", "n_words", "words"),

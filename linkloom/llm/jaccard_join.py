@@ -27,6 +27,7 @@ from linkloom.llm.batches import list_array, map_texts
 from linkloom.llm.components import smallest_reachable
 from linkloom.llm.parity_sketch import Lineup, Similarity
 from linkloom.operators.joins import lookup_join
+from linkloom.operators.ordering import top_per_group
 from linkloom.operators.sizing import shuffle_partitions, use_all_cores
 from linkloom.workspace import freeing_shuffles, materialize, materialize_with
 
@@ -37,6 +38,11 @@ FEWEST_TILE_SHINGLES = 2**14
 # The same few sets of an arena sit in all of its tiles, adding this share to each, and so connect them.
 SCOUT_SHARE = 1 / 8
 
+# If more tiles than this stay outside an arena's main component, its best-linked sets are tried on them first.
+FEW_OUTSIDE_TILES = 8
+N_HUBS = 4
+
+_SEAT = ["arena", "set_id", "label"]
 _SKETCH = pa.struct({"must_share": pa.int32(), "cells": pa.list_(pa.int64())})
 _SKETCHED = {"size": pa.int32(), "sketches": pa.list_(_SKETCH)}
 _STORED = {"digest": pa.binary(), "shingles": pa.binary()}
@@ -180,6 +186,32 @@ def _components(links: DataFrame) -> DataFrame:
     return smallest_reachable(stars).toDF("set_id", "component_id")
 
 
+def _with_sides(seats: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each set's component so far as its ``label``, and whether that ``is_inside`` its arena's main one."""
+    labelled = materialize(
+        seats.join(_components(links), "set_id", "left").selectExpr(
+            "arena", "set_id", "size", "coalesce(component_id, set_id) AS label"
+        )
+    )
+    sided = lookup_join(labelled, materialize(_most_common(labelled, "label", "main")), "arena")
+    return materialize(sided.withColumn("is_inside", F.expr("label = main")))
+
+
+def _outside_against_hubs(tiled: DataFrame, links: DataFrame) -> DataFrame:
+    """Let each outside tile meet its arena's best-linked sets, such as an original that its copies only resemble."""
+    degrees = links.selectExpr("explode(array(left_id, right_id)) AS set_id").groupBy("set_id").count()
+    hubs = top_per_group(tiled.join(degrees, "set_id"), ["arena"], "count DESC, set_id", N_HUBS)
+    return hubs.selectExpr(*_SEAT, "-1L AS tile", "explode(sequence(0, n_outside - 1)) AS opponent").union(
+        tiled.where("NOT is_inside").selectExpr(*_SEAT, "tile", "-1L")
+    )
+
+
+def _outside_against_all(tiled: DataFrame) -> DataFrame:
+    """Let each outside tile meet every tile of its arena; inside ones never meet."""
+    opponents = "sequence(0, n_outside - 1 + if(is_inside, 0, n_inside))"
+    return tiled.selectExpr(*_SEAT, "tile", f"explode({opponents}) AS opponent")
+
+
 class _Arenas:
     """The seated sets, and the tasks of bounded size in which they are compared."""
 
@@ -191,8 +223,8 @@ class _Arenas:
 
     def every_link(self) -> DataFrame:
         """All links, some of them more than once."""
-        seats = self._seats.selectExpr("*", "set_id AS label", "false AS is_inside")
-        return materialize(self._compare(self._pair_tiles(seats), every_link=True))
+        tiled, _ = self._tile_by_side(self._seats.selectExpr("*", "set_id AS label", "false AS is_inside"))
+        return materialize(self._compare(_outside_against_all(tiled), every_link=True))
 
     def connecting_links(self) -> DataFrame:
         """Enough links to connect all sets that any links connect."""
@@ -206,32 +238,26 @@ class _Arenas:
         links = materialize(self._compare(alone.withColumn("opponent", F.col("tile"))))
         if most_tiles == 1:
             return links
-        labelled = materialize(
-            seats.where("n_tiles > 1")
-            .join(_components(links), "set_id", "left")
-            .selectExpr("arena", "set_id", "size", "coalesce(component_id, set_id) AS label")
-        )
-        sided = lookup_join(labelled, materialize(_most_common(labelled, "label", "main")), "arena")
-        rest = self._pair_tiles(materialize(sided.withColumn("is_inside", F.expr("label = main"))))
-        return links.union(materialize(self._compare(rest)))
+        large = seats.where("n_tiles > 1")
+        tiled, most_outside = self._tile_by_side(_with_sides(large, links))
+        if most_outside > FEW_OUTSIDE_TILES:
+            links = links.union(materialize(self._compare(_outside_against_hubs(tiled, links))))
+            tiled, most_outside = self._tile_by_side(_with_sides(large, links))
+        return links.union(materialize(self._compare(_outside_against_all(tiled)))) if most_outside else links
 
     def _n_tiles(self, condition: str) -> Column:
         """How many tiles the seats that meet a condition need. Even of giant sets, a tile takes a few."""
         weight = f"if({condition}, least(size, {self._tile_shingles // 4}), 0)"
         return F.expr(f"ceil(sum({weight}) / {self._tile_shingles})")
 
-    def _pair_tiles(self, seats: DataFrame) -> DataFrame:
-        """Let each tile of sets outside an arena's main component meet every tile; inside ones never meet."""
-        tilings = seats.groupBy("arena").agg(
-            self._n_tiles("NOT is_inside").alias("n_outside"), self._n_tiles("is_inside").alias("n_inside")
-        )
-        return lookup_join(seats, materialize(tilings.where("n_outside > 0")), "arena").selectExpr(
-            "arena",
-            "set_id",
-            "label",
-            "if(is_inside, n_outside + pmod(xxhash64(set_id), n_inside), pmod(xxhash64(set_id), n_outside)) AS tile",
-            "explode(sequence(0, n_outside - 1 + if(is_inside, 0, n_inside))) AS opponent",
+    def _tile_by_side(self, seats: DataFrame) -> tuple[DataFrame, int]:
+        """Give each seat a ``tile``, the arena's ``n_outside`` first; and tell the greatest such number."""
+        sides = self._n_tiles("NOT is_inside").alias("n_outside"), self._n_tiles("is_inside").alias("n_inside")
+        tilings, most_outside = materialize_with(
+            seats.groupBy("arena").agg(*sides).where("n_outside > 0"), "coalesce(max(n_outside), 0)"
         )
+        tile = "if(is_inside, n_outside + pmod(xxhash64(set_id), n_inside), pmod(xxhash64(set_id), n_outside))"
+        return lookup_join(seats, tilings, "arena").withColumn("tile", F.expr(tile)), most_outside
 
     def _compare(self, entries: DataFrame, every_link: bool = False) -> DataFrame:
         similarity = self._similarity

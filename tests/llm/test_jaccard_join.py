@@ -69,6 +69,20 @@ def test_components_with_small_tiles(spark, as_if_large, monkeypatch):
     assert {(left, right): jaccard for left, right, jaccard in result.links.collect()}.items() <= links.items()
 
 
+def test_copies_that_resemble_only_their_original_cost_no_more_than_their_number(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MOST_TILE_SHINGLES", 1500)
+    n_entries, compare = [], jaccard_join._Arenas._compare
+
+    def counted(arenas, entries):
+        n_entries.append(entries.count())
+        return compare(arenas, entries)
+
+    monkeypatch.setattr(jaccard_join._Arenas, "_compare", counted)
+    texts = [*(f"{prose('original', 124)} {prose(n, 20)}" for n in range(400)), prose("original", 124)]
+    assert_members(find_near_duplicates(documents(spark, texts)), [(140, 0)] * 400 + [(120, 0)])
+    assert len(n_entries) == 2 and sum(n_entries) < 3 * len(texts)
+
+
 def test_every_link_at_another_threshold(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "MOST_TILE_SHINGLES", 4000)
     texts, similarity = awkward_texts(), Similarity(0.7, shingle_words=3)
