@@ -19,6 +19,9 @@ from linkloom.workspace import shared_folder
 
 CHUNK_BYTES = 2 * 2**20
 
+# Spark would send Python 64 MiB at a time, which each worker holds several times over, with its results.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE_NAME = "linkloom-tasks.zip"
 _shipping = threading.Lock()
@@ -44,13 +47,18 @@ def map_texts(
     """The column that ``compute`` gives, one value per text.
 
     ``compute`` sees whole texts, about ``chunk_bytes`` at a time. A null arrives as the empty text, and bytes
-    that aren't UTF-8 as U+FFFD.
+    that aren't UTF-8 as U+FFFD. A session that hasn't chosen a size for Arrow batches is given ``BATCH_BYTES``.
     """
-    ship_library(SparkSession.active())
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
     @F.arrow_udf(from_arrow_type(returns))
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], returns), *map(compute, _chunks(texts, chunk_bytes))])
+        values = pa.concat_arrays([pa.array([], returns), *map(compute, _chunks(texts, chunk_bytes))])
+        pa.default_memory_pool().release_unused()
+        return values
 
     # The mark keeps the optimizer from running the function again for each filter or field that uses it.
     return over_chunks.asNondeterministic()(F.coalesce(F.make_valid_utf8(text), F.lit("")))
