@@ -37,7 +37,7 @@ TEXT_STRUCTURES = frozenset({"blockquote", "dd", "dl", "figure", "li", "ol", "ta
 _ZONE_OF_WORD = {word: zone for zone, words in ZONE_WORDS.items() for word in words.split()}
 _ZONE_ORDER = list(ZONE_WORDS)
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_STATES = re.compile(r"(?<![\w-])(?:has|no|with|category|tag)[-_][\w-]+")
+_STATES_AND_STYLES = re.compile(r"(?<![\w-])(?:align|border|category|has|margin|no|padding|tag|with)[-_][\w-]+")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:$|[\s=])|aria-hidden\W+true|display\s*:\s*none""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SHORT_TEXT_CHARS = 250
@@ -128,7 +128,7 @@ def _named_text_features(length: int, links: int, ending: str, cue: bool, tag: s
 
 @lru_cache(maxsize=4096)
 def _zone_of_names(tag: str, names: str) -> str | None:
-    words = _WORD.findall(f"{tag} {_STATES.sub('', names)}")
+    words = _WORD.findall(f"{tag} {_STATES_AND_STYLES.sub('', names)}")
     zones = {_ZONE_OF_WORD.get(word.lower()) for word in words} - {None}
     return min(zones, key=_ZONE_ORDER.index, default=None)
 
@@ -209,8 +209,7 @@ class _Outline:
                 continue
             elif zone:
                 nearest, asides = zone, asides | {zone}
-            tags = tags if "-" in element.tag else tags | {element.tag}
-            contexts[element] = _Context(tags, asides, nearest, in_content)
+            contexts[element] = _Context(tags | {element.tag}, asides, nearest, in_content)
         return contexts
 
     def _wraps_the_article(self, element: Element, inside: set[str]) -> bool:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-# Elements that break the flow of text. Custom elements, whose names have a hyphen, do so too.
+# Elements that break the flow of text.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table td
@@ -18,6 +18,9 @@ SILENT_TAGS = frozenset(
     "audio canvas iframe noembed noframes noscript object script select style svg template textarea title video".split()
 )
 
+# Those of them that run to the end of the page if they are never closed.
+RAW_TEXT_TAGS = frozenset({"script", "style", "textarea"})
+
 # For each start tag, the open elements that it ends, besides a paragraph.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -35,7 +38,7 @@ _MARKUP = re.compile(
            | [!?/] [^>]* >? )""",
     re.DOTALL | re.VERBOSE,
 )
-_SILENT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in SILENT_TAGS}
+_SILENT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in SILENT_TAGS}
 
 
 @dataclass(eq=False, slots=True)
@@ -72,6 +75,7 @@ class Page:
         self.blocks: list[Block] = []
         self._current = self.elements[0]
         self._open_tags = Counter()
+        self._never_closed: set[str] = set()
         self._runs: list[str] = []
         self._link_chars = self._fork_depth = 0
         self._link_holder: Element | None = None
@@ -87,7 +91,7 @@ class Page:
             position = end
             slash, tag, attributes = markup.groups("")
             tag = tag.lower()
-            if tag in BLOCK_TAGS or "-" in tag:
+            if tag in BLOCK_TAGS:
                 self._end_block()
                 if slash:
                     self._end_element(tag)
@@ -98,14 +102,21 @@ class Page:
             elif tag == "br":
                 self._add_break()
             elif tag in _SILENT_ENDS and not slash and not attributes.endswith("/"):
-                position = _SILENT_ENDS[tag].search(html, end).start()
-                if tag == "title":
-                    self.title = " ".join(unescape(html[end:position]).split())
+                position = self._skip_content(tag, html, end)
         self._add_text(html[position:])
         self._end_block()
         while self._current:
             self._close()
 
+    def _skip_content(self, tag: str, html: str, start: int) -> int:
+        closing = tag not in self._never_closed and _SILENT_ENDS[tag].search(html, start)
+        if not closing:
+            self._never_closed.add(tag)
+            return len(html) if tag in RAW_TEXT_TAGS else start
+        if tag == "title":
+            self.title = " ".join(unescape(html[start : closing.start()]).split())
+        return closing.start()
+
     def _add_text(self, run: str) -> None:
         run = unescape(run)
         self._runs.append(run)

@@ -78,6 +78,7 @@ def model(spark):
         ("<div>a<div>b</div>c</span></div></div>d", ["a", "b", "c", "d"]),
         ('<title>t</title><script>"</p><p>x"</SCRIPT ><style>p{}</style>a<!-- <p>b -->c<svg/>d', ["acd"]),
         ("""<p title="a > b" lang='>'>1 < 2 <3<!DOCTYPE x><?y?></p><p class="cut""", ["1 < 2 <3"]),
+        ("<p>a <x-icon>b</x-icon> c<video src=v><p>d<object>e</object>", ["a b c", "d"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("﻿ <script>never closed", []),
     ],
@@ -130,6 +131,7 @@ def test_odd_pages(spark, model):
         f"<article><p>{'<p>'.join(paragraphs)}": "\n".join(paragraphs),
         f"{'<div>' * 20_000}<article><p>{FIRST}": FIRST,
         "<a x='" * 50_000: "",
+        "<svg>" * 50_000: "",
     }
     assert values_of(spark, list(cases), main_text("text", model)) == list(cases.values())
 
