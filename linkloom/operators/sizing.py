@@ -30,8 +30,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def use_all_cores(stored: DataFrame) -> DataFrame:
-    """Deal out a stored table that is too small to give every core a split, before costly row work."""
+    """Deal out a stored table whose files are too few and small to give every core a split, before costly row work."""
     n_cores = stored.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(stored) >= n_cores * _BYTES_PER_BUSY_TASK:
+    if estimated_bytes(stored) >= n_cores * _BYTES_PER_BUSY_TASK or len(stored.inputFiles()) >= n_cores:
         return stored
     return stored.repartition(n_cores)
