@@ -27,8 +27,8 @@ def frequent_items(rows: DataFrame, item: str, min_share: float) -> DataFrame:
     )
     # The row count travels along as the count of the null item, which no other can exceed.
     counts = (
-        lanes.selectExpr("n_rows", "inline(concat(frequent, array(named_struct('item', NULL, 'count', n_rows))))")
-        .where(f"count >= {min_share / 8:e}D * n_rows")
+        lanes.withColumn("frequent", F.expr(f"filter(frequent, entry -> entry.count >= {min_share / 8:e}D * n_rows)"))
+        .selectExpr("inline(concat(frequent, array(named_struct('item', NULL, 'count', n_rows))))")
         .groupBy("item")
         .agg(F.expr("sum(count) AS count"))
     )
