@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.batches import list_array, map_texts, run_starts, sorted_set
 from linkloom.llm.text import SPACE, code_points, folding
-from linkloom.operators.ordering import top_per_group
+from linkloom.operators.joins import lookup_join
 from linkloom.operators.sizing import use_all_cores
 from linkloom.workspace import materialize
 
@@ -120,16 +120,15 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the languages of labelled documents from their whole texts.
 
-    At most ``rows_per_language`` documents of a language and ``max_rows`` in all are used, picked by a hash of their
+    About ``rows_per_language`` documents of a language, and at most ``max_rows`` in all, are picked by a hash of their
     ids. The landmarks are drawn from those, evenly among the languages. Rows without an id, a language or a letter
     are ignored, and a repeated id counts once. With no row left, the model knows no language.
     """
     labelled = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     labelled = labelled.dropna().where(F.col("text").rlike(r"\p{L}"))
-    ranked = top_per_group(labelled.selectExpr("doc_id", "lang", "xxhash64(doc_id) AS lot"), ["lang"], "lot", rows_per_language)
-    chosen = ranked.orderBy("rank", "lang").limit(max_rows).groupBy("doc_id", "lang").agg(F.min("rank").alias("rank"))
-    examples = labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("rank", "lang")
-    examples = materialize(examples.agg(F.min("text").alias("text")))
+    chosen = _pick_evenly(materialize(labelled.drop("text")), rows_per_language).limit(max_rows)
+    picked = labelled.join(F.broadcast(chosen), ["doc_id", "lang"])
+    examples = materialize(picked.groupBy("rank", "lang").agg(F.min("text").alias("text")))
 
     firsts = examples.orderBy(F.length("text") > LANDMARK_CHARS, "rank", "lang").limit(n_landmarks)
     grams = map_texts("text", lambda texts: list_array(_spectra(texts), np.int64), pa.list_(pa.int64()))
@@ -153,6 +152,13 @@ def train_language_model(
     return LanguageModel(languages.tolist(), landmarks.vocabulary, landmarks.fold(coefficients))
 
 
+def _pick_evenly(ids: DataFrame, n_per_language: int) -> DataFrame:
+    """Rows in order of the ``rank`` that their hash leads one to expect in their language, which is never sorted."""
+    sized = lookup_join(ids, materialize(ids.groupBy("lang").count()), "lang")
+    ranked = sized.selectExpr("doc_id", "lang", f"shiftrightunsigned(xxhash64(doc_id), 11) / {2**53} * count AS rank")
+    return ranked.where(F.col("rank") < n_per_language).distinct().orderBy("rank", "lang")
+
+
 def _spectra(texts: pa.Array) -> list[np.ndarray]:
     return [spectrum(text) for text in texts.to_pylist()]
 
