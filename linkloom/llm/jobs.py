@@ -5,19 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.llm import recipes
 from linkloom.llm.decontamination import find_overlaps, flag_contaminated
 from linkloom.llm.exact_dedup import find_exact_duplicates
 from linkloom.llm.extraction import main_text, train_extractor
 from linkloom.llm.jaccard_join import find_near_duplicates
 from linkloom.llm.language import guess_language, train_language_model
 from linkloom.llm.licenses import find_licenses
-from linkloom.llm.recipes import QUALITY_THRESHOLD, draw_mixture, in_fold, is_quality_held_out, rate_quality, shard
+from linkloom.llm.rows import ROW
 from linkloom.llm.sharding import write_shards
 from linkloom.llm.starter_pages import starter_pages
 from linkloom.llm.tables import read_table
 from linkloom.llm.token_counts import token_count
 from linkloom.operators.sizing import use_all_cores
-from linkloom.workspace import output_folder
+from linkloom.workspace import materialize, output_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -49,7 +50,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw a mixture that is evener in source, language and topic, with each document's chance and lot."""
-    return draw_mixture(read_table(spark, tables_dir, "documents"))
+    profiled = recipes.profile_rows(read_table(spark, tables_dir, "documents"))
+    return recipes.draw_mixture(materialize(profiled.drop(ROW)))
 
 
 def token_counts(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -78,14 +80,14 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each document's quality: ``(doc_id, held_out, score, predicted)``. Held-out labels aren't learnt from."""
     docs = read_table(spark, tables_dir, "documents")
-    score = rate_quality(docs, read_table(spark, tables_dir, "labels"))
-    scored = use_all_cores(docs).select("doc_id", is_quality_held_out().alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+    score = recipes.rate_quality(docs, read_table(spark, tables_dir, "labels"))
+    scored = use_all_cores(docs).select("doc_id", recipes.is_quality_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= recipes.QUALITY_THRESHOLD).cast("int"))
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell each document's language: ``(doc_id, held_out, lang_pred, score)``. A third is held out from learning."""
-    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", in_fold(1, n_folds=3))
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", recipes.in_fold(1, n_folds=3))
     model = train_language_model(docs.where("NOT held_out"))
     guessed = use_all_cores(docs).select("doc_id", "held_out", guess_language("text", model).alias("guess"))
     return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score AS score")
@@ -97,7 +99,7 @@ def shard_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     A row's ``size`` is its text's bytes plus one for a separator. ``law`` names what is balanced. As the shards
     depend on each other's loads, there is no ``grown_shard`` that a row's id alone would decide.
     """
-    stored = write_shards(shard(read_table(spark, tables_dir, "documents")), output_folder(spark, out_dir))
+    stored = write_shards(recipes.shard(read_table(spark, tables_dir, "documents")), output_folder(spark, out_dir))
     return stored.select(
         "doc_id",
         (_n_bytes() + 1).alias("size"),

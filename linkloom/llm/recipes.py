@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.mixing import Marginal, mix, word_profile
 from linkloom.llm.quality import quality_score, train_quality_model
+from linkloom.llm.rows import ROW, pack
 from linkloom.llm.sharding import assign_shards
 from linkloom.operators.sizing import use_all_cores
-from linkloom.workspace import materialize
 
 QUALITY_THRESHOLD = 0.7
 N_SHARDS = 16
@@ -33,11 +33,16 @@ def rate_quality(docs: DataFrame, labels: DataFrame) -> Column:
     return quality_score("text", train_quality_model(docs, labels.where(~is_quality_held_out())))
 
 
-def draw_mixture(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, lang, topic, n_tokens, probability, selected)`` for every row."""
-    profiled = use_all_cores(docs).select("doc_id", "source", "lang", word_profile("text", N_TOPICS).alias("profile"))
-    attributes = materialize(profiled.select("doc_id", "source", "lang", "profile.topic", "profile.n_tokens"))
-    return mix(attributes, MIXTURE, "n_tokens", MIXTURE_TOKEN_SHARE)
+def profile_rows(docs: DataFrame) -> DataFrame:
+    """Each row, packed, with its ``doc_id``, ``source``, ``lang``, ``topic`` and ``n_tokens``."""
+    given = {name: F.col(name) for name in ("doc_id", "source", "lang")}
+    profiled = pack(use_all_cores(docs), **given, profile=word_profile("text", N_TOPICS))
+    return profiled.select(ROW, *given, "profile.topic", "profile.n_tokens")
+
+
+def draw_mixture(profiled: DataFrame) -> DataFrame:
+    """Profiled rows with their ``probability``, and whether they are ``selected``."""
+    return mix(profiled, MIXTURE, "n_tokens", MIXTURE_TOKEN_SHARE)
 
 
 def shard(docs: DataFrame) -> DataFrame:
