@@ -27,7 +27,6 @@ from linkloom.llm.batches import list_array, map_texts
 from linkloom.llm.components import smallest_reachable
 from linkloom.llm.parity_sketch import Lineup, Similarity
 from linkloom.operators.joins import lookup_join
-from linkloom.operators.ordering import top_per_group
 from linkloom.operators.sizing import shuffle_partitions, use_all_cores
 from linkloom.workspace import freeing_shuffles, materialize, materialize_with
 
@@ -84,7 +83,8 @@ def find_near_duplicates(
     texts = texts.where("doc_id IS NOT NULL")
     with freeing_shuffles(docs.sparkSession):
         loners = materialize(_loners(use_all_cores(texts), similarity))
-        others = texts.join(loners, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+        # The loners are most of the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+        others = texts.join(loners.hint("shuffle_hash"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
         crowd = materialize(_sketch(others, similarity, with_shingles=True))
         sets = materialize(
             crowd.groupBy("digest", "size").agg(F.expr("min(doc_id) AS set_id"), F.expr("first(sketches) AS sketches"))
@@ -200,7 +200,12 @@ def _with_sides(seats: DataFrame, links: DataFrame) -> DataFrame:
 def _outside_against_hubs(tiled: DataFrame, links: DataFrame) -> DataFrame:
     """Let each outside tile meet its arena's best-linked sets, such as an original that its copies only resemble."""
     degrees = links.selectExpr("explode(array(left_id, right_id)) AS set_id").groupBy("set_id").count()
-    hubs = top_per_group(tiled.join(degrees, "set_id"), ["arena"], "count DESC, set_id", N_HUBS)
+    hubs = (
+        tiled.join(degrees, "set_id")
+        .groupBy("arena", "n_outside", F.expr(f"pmod(xxhash64(set_id), {N_HUBS})"))
+        .agg(F.expr("max(struct(count, set_id, label)) AS best"))
+        .select("arena", "n_outside", "best.*")
+    )
     return hubs.selectExpr(*_SEAT, "-1L AS tile", "explode(sequence(0, n_outside - 1)) AS opponent").union(
         tiled.where("NOT is_inside").selectExpr(*_SEAT, "tile", "-1L")
     )
@@ -235,15 +240,19 @@ class _Arenas:
         is_scout = f"pmod(xxhash64('scout', set_id), {round(1 / SCOUT_SHARE)} * n_tiles) = 0"
         tiles = f"if({is_scout}, sequence(0, n_tiles - 1), array(pmod(xxhash64(set_id), n_tiles)))"
         alone = seats.selectExpr("arena", "set_id", "set_id AS label", f"explode({tiles}) AS tile")
-        links = materialize(self._compare(alone.withColumn("opponent", F.col("tile"))))
+        links = materialize(self._compare(alone.withColumn("opponent", F.col("tile")).hint("shuffle_hash")))
         if most_tiles == 1:
             return links
         large = seats.where("n_tiles > 1")
         tiled, most_outside = self._tile_by_side(_with_sides(large, links))
         if most_outside > FEW_OUTSIDE_TILES:
-            links = links.union(materialize(self._compare(_outside_against_hubs(tiled, links))))
+            links = self._add_links(links, _outside_against_hubs(tiled, links))
             tiled, most_outside = self._tile_by_side(_with_sides(large, links))
-        return links.union(materialize(self._compare(_outside_against_all(tiled)))) if most_outside else links
+        return self._add_links(links, _outside_against_all(tiled)) if most_outside else links
+
+    def _add_links(self, links: DataFrame, entries: DataFrame) -> DataFrame:
+        """Later entries are often few. As a table they have a known size, which then spares the sets a shuffle."""
+        return links.union(materialize(self._compare(materialize(entries))))
 
     def _n_tiles(self, condition: str) -> Column:
         """How many tiles the seats that meet a condition need. Even of giant sets, a tile takes a few."""
