@@ -50,7 +50,7 @@ class LinkGraph:
     @cached_property
     def index(self) -> StepIndex:
         """The arcs and degrees as searches read them, stored on first use."""
-        return StepIndex.open(self._index_folder(), self.arcs, self.both_ways(), self.count_degrees())
+        return StepIndex(self._index_folder(), self.arcs, self.both_ways(), self.count_degrees)
 
     def _index_folder(self) -> str:
         return scratch_path(self.spark, "index")

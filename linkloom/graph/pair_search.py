@@ -9,7 +9,6 @@ A table of pairs has a unique ``pair_id``, ``start_id``, ``end_id``, and ``max_h
 for no limit. Pairs without a path within their limit have no rows in any result.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,17 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.model import ArticleGraph, LinkGraph
-from linkloom.graph.step_index import Follow
+from linkloom.graph.step_index import Follow, StepIndex
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.sizing import broadcast_limit, fits_broadcast
-from linkloom.workspace import materialize, materialize_with
+from linkloom.workspace import GrowingTable, materialize, materialize_with, run_together
 
 # This many arcs, shared among the open pairs, cost less to follow than another step would.
 CHEAP_STEP_ARCS = 500_000
 
-# A long search folds its layers into one table whenever it has this many.
-MAX_LAYERS = 16
-
 _DIRECTION_OF_SIDE = {"start": "forward", "end": "NOT forward"}
 
 
@@ -57,6 +53,19 @@ _TRAIL_FROM_END = _Cargo(
 _PATH_COUNT = _Cargo(initial="1L", extended="cargo", merge="sum", at_meeting="start_hops")
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The stored pairs, and the layers of pages that their balls have gained step by step.
+
+    A layer's row has, for either side, the page's ``hops``, its ``cargo``, and whether it is ``new`` to that side.
+    """
+
+    pairs: DataFrame
+    n_pairs: int
+    cargo: _Cargo
+    layers: GrowingTable
+
+
 def shortest_paths(
     graph: LinkGraph, pairs: DataFrame, ties_from_start: bool = False, allowed: str = "true"
 ) -> DataFrame:
@@ -67,8 +76,9 @@ def shortest_paths(
     ``next_id`` and on the pair's own columns.
     """
     cargo = _TRAIL_FROM_START if ties_from_start else _TRAIL_FROM_END
+    search = _begin(graph, pairs, cargo)
     with graph.index.following() as follow:
-        outcomes = reduce(DataFrame.union, (progress for _, progress in _grow(graph, follow, pairs, cargo, allowed)))
+        outcomes = _grow(graph, follow, search, allowed)
     path = "best.cargo" if ties_from_start else "reverse(best.cargo)"
     return outcomes.where("found").selectExpr(*pairs.columns, "best.hops", f"{path} AS page_ids")
 
@@ -79,8 +89,10 @@ def shortest_path_arcs(graph: ArticleGraph, pairs: DataFrame) -> DataFrame:
     All shortest paths cross one layer where the balls touch. From there the counts are swept out to
     both ends, over just the arcs that the search followed. No path is ever listed.
     """
+    search = _begin(graph, pairs, _PATH_COUNT)
     with graph.index.following() as follow:
-        balls = _touching_balls(graph, follow, pairs)
+        outcomes = _grow(graph, follow, search, allowed="true")
+        balls = _touching_balls(search.layers.whole(), outcomes)
         followed = materialize(
             follow(balls.where("depth < radius"), fits_broadcast(balls)).selectExpr(
                 "pair_id", "forward", "next_id", "depth + 1 AS depth", "page_id", "n_within", "hops"
@@ -106,13 +118,11 @@ def shortest_path_arcs(graph: ArticleGraph, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _touching_balls(graph: ArticleGraph, follow: Follow, pairs: DataFrame) -> DataFrame:
+def _touching_balls(layers: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per page and side of each connected pair, up to the ``radius`` at which the sides meet.
 
     ``n_within`` counts the page's shortest paths to its own side's end, ``n_beyond`` those to the other.
     """
-    steps = _grow(graph, follow, pairs, _PATH_COUNT, allowed="true")
-    layers, outcomes = (reduce(DataFrame.union, tables) for tables in zip(*steps, strict=True))
     meetings = outcomes.where("found").selectExpr("pair_id", "best.hops", "best.cargo AS layer")
     held = [f"{side}_{name}" for side in _DIRECTION_OF_SIDE for name in ("hops", "cargo")]
     pages = lookup_join(layers, meetings, "pair_id").groupBy(*meetings.columns, "page_id")
@@ -128,42 +138,41 @@ def _touching_balls(graph: ArticleGraph, follow: Follow, pairs: DataFrame) -> Da
     return materialize(sides.where("depth < radius OR depth = radius AND on_path"))
 
 
-def _grow(
-    graph: LinkGraph, follow: Follow, pairs: DataFrame, cargo: _Cargo, allowed: str
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """At first and after each step, yield the layer of newly reached pages and a row on each pair's progress.
+def _begin(graph: LinkGraph, pairs: DataFrame, cargo: _Cargo) -> _Search:
+    """Store the pairs, and their ends as the first layer. Meanwhile the graph's index is built, unless it is there."""
+    at_origins = [
+        f"if(page_id = {side}_id, {value}, NULL) AS {side}_{name}"
+        for side in _DIRECTION_OF_SIDE
+        for name, value in {"hops": "0L", "cargo": cargo.initial, "new": "true"}.items()
+    ]
 
-    A layer's row has, for either side, the page's ``hops``, its ``cargo``, and whether it is ``new`` to that side.
-    """
-    pairs, n_open = materialize_with(pairs, "count(*)")
-    origins = pairs.selectExpr("*", "explode(array_distinct(array(start_id, end_id))) AS page_id")
-    layer = origins.selectExpr(
-        "pair_id",
-        "page_id",
-        *(
-            f"if(page_id = {side}_id, {value}, NULL) AS {side}_{name}"
-            for side in _DIRECTION_OF_SIDE
-            for name, value in {"hops": "0L", "cargo": cargo.initial, "new": "true"}.items()
-        ),
-    )
-    open_pairs = pairs.selectExpr("*", "NULL AS start_rim", "NULL AS end_rim", "true AS grow_start", "true AS grow_end")
-    layers = []
+    def store() -> _Search:
+        search = _Search(*materialize_with(pairs, "count(*)"), cargo, GrowingTable(graph.spark))
+        origins = search.pairs.selectExpr("*", "explode(array_distinct(array(start_id, end_id))) AS page_id")
+        search.layers.append(origins.selectExpr("pair_id", "page_id", *at_origins))
+        return search
+
+    return run_together(graph.spark, store, lambda: graph.index)[0]
+
+
+def _grow(graph: LinkGraph, follow: Follow, search: _Search, allowed: str) -> DataFrame:
+    """Add layers until no pair is open, and return each pair's progress at first and after every step."""
+    columns, cargo, layers, n_open = search.pairs.columns, search.cargo, search.layers, search.n_pairs
+    at_first = ["NULL AS start_rim", "NULL AS end_rim", "true AS grow_start", "true AS grow_end"]
+    open_pairs, outcomes = search.pairs.selectExpr("*", *at_first), []
     while True:
         progress, n_open, rim_bytes = materialize_with(
-            _progress(graph, layer, open_pairs, pairs.columns, cargo, n_open),
+            _progress(graph, layers.newest(), open_pairs, columns, cargo, n_open),
             "count_if(is_open)",
             "sum(if(is_open, if(grow_start, start_rim.n_bytes, 0) + if(grow_end, end_rim.n_bytes, 0), 0))",
         )
-        yield layer, progress
+        outcomes.append(progress)
         if not n_open:
-            return
+            return reduce(DataFrame.union, outcomes)
         open_pairs = progress.where("is_open")
-        layers.append(layer)
-        balls = lookup_join(reduce(DataFrame.union, layers), open_pairs, "pair_id")
-        if len(layers) >= MAX_LAYERS:
-            layers = [materialize(balls.select(layer.columns))]
-        stepped = follow(_growing_rims(balls, pairs.columns), rim_bytes <= broadcast_limit(graph.spark))
-        layer = materialize(_newly_reached(stepped.where(allowed), balls, cargo))
+        balls = lookup_join(layers.whole(), open_pairs, "pair_id")
+        stepped = follow(_growing_rims(balls, columns), rim_bytes <= broadcast_limit(graph.spark))
+        layers.append(_newly_reached(stepped.where(allowed), balls, cargo))
 
 
 def _growing_rims(balls: DataFrame, pair_columns: list[str]) -> DataFrame:
@@ -220,8 +229,8 @@ def _progress(
                                          {n_pages} * 8 * (4 + {hops}) AS n_bytes), NULL) AS {side}_reached"""
         )
         rims.append(f"if(grow_{side}, {side}_reached, {side}_rim) AS {side}_rim")
-    summary = graph.index.with_degrees(layer, fits_broadcast(layer)).groupBy("pair_id").agg(*map(F.expr, measures))
     cheap = CHEAP_STEP_ARCS // max(n_open, 1)
+    summary = _with_costs(graph.index, layer, cheap).groupBy("pair_id").agg(*map(F.expr, measures))
     return (
         summary.join(open_pairs.drop("best"), "pair_id")
         .selectExpr(*pair_columns, "best", *rims)
@@ -234,3 +243,11 @@ def _progress(
             f"end_rim.cost <= greatest(2 * start_rim.cost, {cheap}) AS grow_end",
         )
     )
+
+
+def _with_costs(index: StepIndex, layer: DataFrame, cheap: int) -> DataFrame:
+    """Add the pages' degrees. In a graph so small that following all its arcs is cheap, any positive ones will do."""
+    is_small = fits_broadcast(layer)
+    if is_small and index.n_buckets == 1 and index.n_steps <= 2 * cheap:
+        return layer.coalesce(1).selectExpr("*", "1L AS in_degree", "1L AS out_degree")
+    return index.with_degrees(layer, is_small)

@@ -3,8 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from linkloom.graph.adjacency import Adjacency
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.sizing import estimated_bytes
 from linkloom.sources.stages import Stage
-from linkloom.workspace import run_together
 
 BUCKET_BYTES = 16 * 2**20
 MAX_BUCKETS = 8192
@@ -21,37 +19,30 @@ MAX_BUCKETS = 8192
 Follow = Callable[[DataFrame, bool], DataFrame]
 
 
-@dataclass(frozen=True)
 class StepIndex:
-    """The steps along and against the arcs, and the pages' degrees, in one folder per ``shelf``.
+    """The ``steps`` along and against stored arcs, and the pages' degrees, in one folder per ``shelf``.
 
     A shelf holds one hash bucket of pages, and of steps only one direction. A few rows are looked up by
     broadcasting them with their shelves, from which Spark prunes all other folders. A hub's steps are spread
-    over several files of its shelf.
+    over several files of its shelf. What the folder lacks is written when it is first needed. Arcs that
+    fit one bucket leave nothing to prune, and are read where they are.
     """
 
-    steps: DataFrame
-    degrees: DataFrame
-    n_buckets: int
-
-    @classmethod
-    def open(cls, folder: str, arcs: DataFrame, steps: DataFrame, degrees: DataFrame) -> "StepIndex":
-        """The index in a folder; if it isn't there yet, it is made of the steps and degrees of stored ``arcs``."""
-        spark = arcs.sparkSession
-        unshelved = cls(steps, degrees, min(MAX_BUCKETS, max(1, math.ceil(estimated_bytes(arcs) / BUCKET_BYTES))))
-
-        def store(name: str, shelved: DataFrame) -> DataFrame:
-            stage = Stage(spark, f"{folder}/{name}_in_{unshelved.n_buckets}", shelved.schema)
-            if stage.is_finished():
-                return stage.read()
-            return stage.write(shelved.hint("rebalance", "shelf"), overwrite=True, partition_by=["shelf"])
-
-        stored = run_together(
-            spark,
-            lambda: store("steps", unshelved._shelve_steps(steps)),
-            lambda: store("degrees", unshelved._shelve_pages(degrees)),
-        )
-        return cls(*stored, unshelved.n_buckets)
+    def __init__(self, folder: str, arcs: DataFrame, steps: DataFrame, count_degrees: Callable[[], DataFrame]):
+        self._folder, self._count_degrees = folder, count_degrees
+        self.n_buckets = min(MAX_BUCKETS, max(1, math.ceil(estimated_bytes(arcs) / BUCKET_BYTES)))
+        shelved = self._shelve_steps(steps)
+        self.steps = self._stored("steps", shelved) if self.n_buckets > 1 else shelved
+
+    @cached_property
+    def degrees(self) -> DataFrame:
+        """``(page_id, in_degree, out_degree, shelf)`` of every page."""
+        return self._stored("degrees", self._shelve_pages(self._count_degrees()))
+
+    @cached_property
+    def n_steps(self) -> int:
+        """The number of steps in both directions together."""
+        return self.steps.count()
 
     def with_degrees(self, rows: DataFrame, are_few: bool) -> DataFrame:
         """Add the ``in_degree`` and ``out_degree`` of each row's page. Rows ``are_few`` if they fit a broadcast."""
@@ -69,7 +60,7 @@ class StepIndex:
 
             @cache
             def laid_out() -> Adjacency:
-                return stack.enter_context(Adjacency(self.steps.drop("shelf"), self.steps.count()))
+                return stack.enter_context(Adjacency(self.steps.drop("shelf"), self.n_steps))
 
             def follow(rows: DataFrame, are_few: bool) -> DataFrame:
                 if are_few:
@@ -78,6 +69,12 @@ class StepIndex:
 
             yield follow
 
+    def _stored(self, name: str, shelved: DataFrame) -> DataFrame:
+        stage = Stage(shelved.sparkSession, f"{self._folder}/{name}_in_{self.n_buckets}", shelved.schema)
+        if stage.is_finished():
+            return stage.read()
+        return stage.write(shelved.hint("rebalance", "shelf"), overwrite=True, partition_by=["shelf"])
+
     def _shelve_pages(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"pmod(hash(page_id), {self.n_buckets}) AS shelf")
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from linkloom.operators import statements
 from linkloom.sources.dumps import Dump, read_dump
 from linkloom.sources.stages import Stage, publish
-from linkloom.workspace import materialized_briefly
+from linkloom.workspace import materialized_briefly, running_beside
 
 log = logging.getLogger(__name__)
 
@@ -41,5 +41,5 @@ def ingest_dump(
             log.warning("%d malformed statements of %s go to %s", n_rejected, dump.path, quarantine_path)
         rows = convert(stored.select("tuple_text").where("tuple_text IS NOT NULL"))
         rejects = stored.select("line_text", "reason").where("reason IS NOT NULL" if n_rejected else "false")
-        set_aside = partial(publish, rejects, quarantine_path)
-        return stage.write(rows, file_format, overwrite=True, before_publishing=set_aside)
+        with running_beside(stage.spark, partial(publish, rejects, quarantine_path)) as quarantined:
+            return stage.write(rows, file_format, overwrite=True, before_publishing=quarantined.result)

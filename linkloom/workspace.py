@@ -9,7 +9,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -137,6 +137,28 @@ def _keep_and_measure(
     return kept, *(values[f"metric_{n}"] for n in range(len(aggregates)))
 
 
+class GrowingTable:
+    """A Parquet table in the shared folder that is written in parts, and read in one scan however many they are."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, scratch_path(spark, "table")
+        self._parts: list[DataFrame] = []
+
+    def append(self, rows: DataFrame) -> None:
+        """Store more rows, which must have the columns of the first."""
+        path = f"{self._folder}/{len(self._parts)}"
+        rows.write.parquet(path)
+        self._parts.append(self._spark.read.schema(rows.schema).parquet(path))
+
+    def newest(self) -> DataFrame:
+        """The rows that were stored last."""
+        return self._parts[-1]
+
+    def whole(self) -> DataFrame:
+        """All rows stored so far."""
+        return self._spark.read.schema(self.newest().schema).parquet(self._folder, recursiveFileLookup=True)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow gives Spark their size and needs no Python workers."""
     fields = StructType.fromDDL(schema)
@@ -151,3 +173,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def running_beside(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run a Spark action during the block, which can wait for its result at any point."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))

@@ -59,7 +59,6 @@ def test_all_shortest_paths(result, tables_dir, expected):
 
 def test_searches_that_grow_only_their_cheaper_side(spark, tables_dir, expected, as_if_large, monkeypatch):
     monkeypatch.setattr(pair_search, "CHEAP_STEP_ARCS", 0)
-    monkeypatch.setattr(pair_search, "MAX_LAYERS", 3)
     assert bag(paths.link_paths_batch(spark, tables_dir)) == Counter(answers_to(expected, tables_dir))
     assert bag(paths.all_shortest_paths(spark, tables_dir)) == Counter(arcs_on_shortest_paths(expected, tables_dir))
 
