@@ -3,12 +3,14 @@
 Words are runs of letters and digits, in lower case, so line breaks and comment marks don't matter. A template's
 *coverage* is the share of its words that are aligned within a stretch of the text at most twice as long as itself.
 Two counting bounds, which lose no match, leave only the stretches that could reach the least coverage to align.
+A stretch may hold several related licenses, as a list of third-party notices does, so it is aligned in windows.
 """
 
 import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,9 @@ from linkloom.llm.text import SPACE, Pieces, code_points, folding
 MIN_COVERAGE = 0.8
 STRETCH = 2
 
+# Room for inserted words on either side of a match's likeliest place, as a share of the template.
+MARGIN = 0.15
+
 _MATCHES = pa.list_(
     pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 )
@@ -35,9 +40,9 @@ def find_licenses(
     """The array of ``(license, coverage, start, end)`` for a whole text of any length, best match first.
 
     ``start`` and the exclusive ``end`` count code points from 0. The best match is the one whose aligned words most
-    outnumber its missing words; ties go to the earlier place, then to the earlier template. Of overlapping matches
-    only the best is given, and a notice that is repeated back to back is given once. Null and empty texts give an
-    empty array.
+    outnumber its missing and inserted words; ties go to the earlier place, then to the earlier template. Of
+    overlapping matches only the best is given, and a notice that is repeated back to back is given once. Null and
+    empty texts give an empty array.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("The least coverage must be above 0 and at most 1")
@@ -92,28 +97,59 @@ class LicenseScanner:
 
     def _match(self, numbers: np.ndarray, template: int) -> Iterator[_Match]:
         wanted, needed = self._words[template], self._needed[template]
+        in_template = np.flatnonzero(self._counts[template][numbers])
+        for start, end in _dense_stretches(in_template, needed, STRETCH * len(wanted)):
+            stretch = numbers[start:end].tolist()
+            for windows in _windows(stretch, wanted, needed):
+                for low, high in windows:
+                    if match := self._align(stretch[low:high], start + low, template):
+                        yield match
+                        if match.coverage == 1:
+                            break
+
+    def _align(self, window: list[int], offset: int, template: int) -> _Match | None:
+        wanted = self._words[template]
         width = STRETCH * len(wanted)
-        for start, end in _dense_stretches(np.flatnonzero(self._counts[template][numbers]), needed, width):
-            places = [start + here for here, _ in align(numbers[start:end].tolist(), wanted)]
-            first = max(range(len(places)), key=lambda n: bisect_left(places, places[n] + width) - n)
-            places = places[first : bisect_left(places, places[first] + width)]
-            if len(places) >= needed and self._required[template] <= set(numbers[places].tolist()):
-                yield _Match(len(wanted) - 2 * len(places), places[0], template, places[-1], len(places) / len(wanted))
+        places = [here for here, _ in align(window, wanted)]
+        ends = [bisect_left(places, place + width) for place in places]
+        first, end = max(enumerate(ends), key=lambda run: run[1] - run[0], default=(0, 0))
+        places = places[first:end]
+        if len(places) < self._needed[template] or not self._required[template] <= {window[n] for n in places}:
+            return None
+        n_missing, n_inserted = len(wanted) - len(places), places[-1] + 1 - places[0] - len(places)
+        shortfall = n_missing + n_inserted - len(places)
+        return _Match(shortfall, offset + places[0], template, offset + places[-1], len(places) / len(wanted))
 
     def _report(self, matches: list[_Match], folded: str) -> list[tuple[str, float, int, int]]:
         in_word = np.concatenate([[False], *(points != SPACE for points in code_points(folded)), [False]])
         starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-        is_taken = np.zeros(len(starts), bool)
+        # The last entry is never taken, and serves as the neighbour of both the first and the last word.
+        taken_by = np.full(len(starts) + 1, -1)
         report = []
-        for match in sorted(matches):
-            span = is_taken[match.first_word : match.last_word + 1]
-            if not span.any():
-                span[:] = True
-                license_id = self._licenses[match.template]
-                report.append((license_id, match.coverage, starts[match.first_word], ends[match.last_word]))
+        for _, first, template, last, coverage in sorted(matches):
+            if taken_by[first : last + 1].max() < 0:
+                taken_by[first : last + 1] = template
+                if template not in (taken_by[first - 1], taken_by[last + 1]):
+                    report.append((self._licenses[template], coverage, starts[first], ends[last]))
         return report
 
 
+def _windows(stretch: list[int], wanted: list[int], needed: int) -> Iterator[list[tuple[int, int]]]:
+    """For each template's length of a stretch, the ``(start, end)`` to align a match that begins there, tightest first.
+
+    The tightest is as long as the template, and lies where the most neighbouring words are neighbours in it too.
+    The widest has room for any match, but may draw anchors from a related license next to it.
+    """
+    length, neighbours = len(wanted), set(pairwise(wanted))
+    n_before = list(accumulate((pair in neighbours for pair in pairwise(stretch)), initial=0))
+    n_before += n_before[-1:] * length
+    n_starts, margin = len(stretch) - needed + 1, math.ceil(MARGIN * length)
+    for block in range(0, n_starts, length):
+        best = max(range(block, min(block + length, n_starts)), key=lambda n: n_before[n + length - 1] - n_before[n])
+        spans = (best, best + length), (best - margin, best + length + margin), (block, block + (1 + STRETCH) * length)
+        yield list(dict.fromkeys((max(start, 0), min(end, len(stretch))) for start, end in spans))
+
+
 def _dense_stretches(places: np.ndarray, needed: int, width: int) -> Iterator[tuple[int, int]]:
     """The ``(start, end)`` of each union of overlapping windows in which ``needed`` places lie within ``width``."""
     lasts = places[needed - 1 :]

@@ -1,6 +1,7 @@
 """Patience alignment, and the licenses that it finds."""
 
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -48,6 +49,25 @@ def test_each_template_is_told_from_its_relatives(spark):
         assert [(match["license"], match["coverage"]) for match in matches] == [(template.license, 1)]
 
 
+def assert_found_in_order(spark, notices, texts):
+    for wanted, matches in zip(notices, values_of(spark, texts, find_licenses("text")), strict=True):
+        assert names(sorted(matches, key=lambda match: match["start"])) == [own.license for own in wanted]
+
+
+def test_licenses_that_follow_each_other_are_all_found(spark):
+    templates = standard_templates()
+    full = [template for template in templates if "\n" in template.text]
+    notices = [*permutations(full, 2), full, *(Random(n).sample(templates, 3) for n in range(300))]
+    assert_found_in_order(spark, notices, ["\n\n".join(own.text for own in listed) for listed in notices])
+
+
+def test_edited_relatives_that_follow_each_other_are_all_found(spark):
+    relatives = [Template(name, full_text(name)) for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")]
+    notices = list(permutations(relatives))
+    lists = [" ".join(own.text.replace(",", ", anyway,", 4) for own in listed).split() for listed in notices]
+    assert_found_in_order(spark, notices, [edited(own, range(n, len(own), 25), n) for n, own in enumerate(lists)])
+
+
 def test_edited_and_odd_texts(spark):
     mit = full_text("MIT").split()
     scattered = " ".join(f"{word} {prose(n, 3)}" for n, word in enumerate(mit))
