@@ -9,6 +9,7 @@ A table of pairs has a unique ``pair_id``, ``start_id``, ``end_id``, and ``max_h
 for no limit. Pairs without a path within their limit have no rows in any result.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -83,6 +84,39 @@ def shortest_paths(
     return outcomes.where("found").selectExpr(*pairs.columns, "best.hops", f"{path} AS page_ids")
 
 
+def shortest_path(graph: LinkGraph, pair: DataFrame, max_hops: int | None = None) -> list[int]:
+    """The ids on the path that ``shortest_paths`` gives for a table of at most one pair; none if it gives no path.
+
+    One pair's progress is a single row. It is fetched instead of stored, and no step has to join it.
+    """
+    spark, cargo, limit = graph.spark, _TRAIL_FROM_END, math.inf if max_hops is None else max_hops
+    layers = GrowingTable(spark)
+    run_together(spark, lambda: layers.append(_origins(pair, cargo)), lambda: _is_cheap(graph.index, CHEAP_STEP_ARCS))
+    growing, rims, rim_pages = list(_DIRECTION_OF_SIDE), {}, {}
+    with graph.index.following() as follow:
+        while True:
+            progress = _with_costs(graph.index, layers.newest(), CHEAP_STEP_ARCS).selectExpr(*_measures(cargo)).first()
+            if progress.best:
+                return progress.best.cargo[::-1] if progress.best.hops <= limit else []
+            for side in growing:
+                rims[side], rim_pages[side] = progress[f"{side}_reached"], _new_to(side, layers.newest())
+            if not all(rim and rim.cost for rim in rims.values()) or sum(rim.hops for rim in rims.values()) >= limit:
+                return []
+            affordable = max(2 * min(rim.cost for rim in rims.values()), CHEAP_STEP_ARCS)
+            growing = [side for side, rim in rims.items() if rim.cost <= affordable]
+            are_few = sum(rims[side].n_bytes for side in growing) <= broadcast_limit(spark)
+            stepped = follow(reduce(DataFrame.union, map(rim_pages.get, growing)), are_few)
+            layers.append(_newly_reached(stepped, layers.whole(), cargo))
+
+
+def _new_to(side: str, layer: DataFrame) -> DataFrame:
+    # A constant direction would be folded out of the join's keys, and the steps be shuffled to suit the rest.
+    forward = "start_new" if side == "start" else "NOT end_new"
+    return layer.where(f"{side}_new").selectExpr(
+        "pair_id", "page_id", f"{forward} AS forward", f"{side}_hops AS hops", f"{side}_cargo AS cargo"
+    )
+
+
 def shortest_path_arcs(graph: ArticleGraph, pairs: DataFrame) -> DataFrame:
     """``(pair_id, hops, source_id, target_id, step, n_paths)`` for every arc on a shortest path.
 
@@ -140,19 +174,23 @@ def _touching_balls(layers: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def _begin(graph: LinkGraph, pairs: DataFrame, cargo: _Cargo) -> _Search:
     """Store the pairs, and their ends as the first layer. Meanwhile the graph's index is built, unless it is there."""
-    at_origins = [
-        f"if(page_id = {side}_id, {value}, NULL) AS {side}_{name}"
-        for side in _DIRECTION_OF_SIDE
-        for name, value in {"hops": "0L", "cargo": cargo.initial, "new": "true"}.items()
-    ]
 
     def store() -> _Search:
         search = _Search(*materialize_with(pairs, "count(*)"), cargo, GrowingTable(graph.spark))
-        origins = search.pairs.selectExpr("*", "explode(array_distinct(array(start_id, end_id))) AS page_id")
-        search.layers.append(origins.selectExpr("pair_id", "page_id", *at_origins))
+        search.layers.append(_origins(search.pairs, cargo))
         return search
 
-    return run_together(graph.spark, store, lambda: graph.index)[0]
+    return run_together(graph.spark, store, lambda: _is_cheap(graph.index, CHEAP_STEP_ARCS))[0]
+
+
+def _origins(pairs: DataFrame, cargo: _Cargo) -> DataFrame:
+    at_origins = [
+        f"if(page_id = {side}_id, {value}, NULL) AS {side}_{name}"
+        for side in _DIRECTION_OF_SIDE
+        for name, value in {"hops": "0L", "cargo": cargo.initial, "new": "true"}.items()
+    ]
+    origins = pairs.selectExpr("*", "explode(array_distinct(array(start_id, end_id))) AS page_id")
+    return origins.selectExpr("pair_id", "page_id", *at_origins)
 
 
 def _grow(graph: LinkGraph, follow: Follow, search: _Search, allowed: str) -> DataFrame:
@@ -218,19 +256,9 @@ def _progress(
     A side's ``rim`` tells the ``hops`` to its outermost pages, the ``cost`` of following their arcs, and their size.
     It is null once the side has grown without reaching a page. If neither side reached one, the pair has no row.
     """
-    meeting = f"named_struct('hops', start_hops + end_hops, 'cargo', {cargo.at_meeting})"
-    measures = [f"min({meeting}) FILTER (WHERE start_hops + end_hops IS NOT NULL) AS best"]
-    rims = []
-    for side, degree in (("start", "out_degree"), ("end", "in_degree")):
-        hops, n_pages = f"max({side}_hops) FILTER (WHERE {side}_new)", f"count_if({side}_new)"
-        measures.append(
-            f"""if({n_pages} > 0, struct({hops} AS hops,
-                                         sum({degree}) FILTER (WHERE {side}_new) AS cost,
-                                         {n_pages} * 8 * (4 + {hops}) AS n_bytes), NULL) AS {side}_reached"""
-        )
-        rims.append(f"if(grow_{side}, {side}_reached, {side}_rim) AS {side}_rim")
+    rims = [f"if(grow_{side}, {side}_reached, {side}_rim) AS {side}_rim" for side in _DIRECTION_OF_SIDE]
     cheap = CHEAP_STEP_ARCS // max(n_open, 1)
-    summary = _with_costs(graph.index, layer, cheap).groupBy("pair_id").agg(*map(F.expr, measures))
+    summary = _with_costs(graph.index, layer, cheap).groupBy("pair_id").agg(*map(F.expr, _measures(cargo)))
     return (
         summary.join(open_pairs.drop("best"), "pair_id")
         .selectExpr(*pair_columns, "best", *rims)
@@ -245,9 +273,27 @@ def _progress(
     )
 
 
+def _measures(cargo: _Cargo) -> list[str]:
+    """SQL aggregates of a layer with degrees: its ``best`` meeting, and what either side has ``reached`` in it."""
+    meeting = f"named_struct('hops', start_hops + end_hops, 'cargo', {cargo.at_meeting})"
+    measures = [f"min({meeting}) FILTER (WHERE start_hops + end_hops IS NOT NULL) AS best"]
+    for side, degree in (("start", "out_degree"), ("end", "in_degree")):
+        hops, n_pages = f"max({side}_hops) FILTER (WHERE {side}_new)", f"count_if({side}_new)"
+        measures.append(
+            f"""if({n_pages} > 0, struct({hops} AS hops,
+                                         sum({degree}) FILTER (WHERE {side}_new) AS cost,
+                                         {n_pages} * 8 * (4 + {hops}) AS n_bytes), NULL) AS {side}_reached"""
+        )
+    return measures
+
+
 def _with_costs(index: StepIndex, layer: DataFrame, cheap: int) -> DataFrame:
     """Add the pages' degrees. In a graph so small that following all its arcs is cheap, any positive ones will do."""
     is_small = fits_broadcast(layer)
-    if is_small and index.n_buckets == 1 and index.n_steps <= 2 * cheap:
+    if is_small and _is_cheap(index, cheap):
         return layer.coalesce(1).selectExpr("*", "1L AS in_degree", "1L AS out_degree")
     return index.with_degrees(layer, is_small)
+
+
+def _is_cheap(index: StepIndex, most_arcs: int) -> bool:
+    return index.n_buckets == 1 and index.n_steps <= 2 * most_arcs

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.model import ArticleGraph, LinkGraph, with_both_ends
-from linkloom.graph.pair_search import shortest_path_arcs, shortest_paths
+from linkloom.graph.pair_search import shortest_path, shortest_path_arcs, shortest_paths
 from linkloom.operators.joins import lookup_join, tiled_join
 from linkloom.workspace import materialize
 
@@ -14,8 +14,11 @@ def link_path(graph: LinkGraph, start_title: str, end_title: str, max_hops: int
 
     Going back from the end, each page's predecessor is the smallest id that is one hop nearer the start.
     """
-    found = shortest_paths(graph, one_pair(graph, start_title, end_title, max_hops))
-    return _titled_steps(graph, found.select("page_ids")).drop("page_ids").coalesce(1).sortWithinPartitions("step")
+    page_ids = shortest_path(graph, one_pair(graph, start_title, end_title), max_hops)
+    # A dump may list a page more than once.
+    titled = graph.nodes.where(F.col("page_id").isin(page_ids)).groupBy("page_id").agg(F.min("title").alias("title"))
+    step = F.array_position(F.lit(page_ids).cast("array<bigint>"), F.col("page_id")) - 1
+    return titled.select(step.alias("step"), "page_id", "title").coalesce(1).sortWithinPartitions("step")
 
 
 def path_avoiding_hubs(graph: ArticleGraph, start_title: str, end_title: str, max_degree: int) -> DataFrame:

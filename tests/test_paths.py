@@ -94,6 +94,16 @@ def test_without_broadcasts_no_hop_shuffles_the_arcs(ring, scans_of_steps, as_if
     assert [is_shuffled for _, is_shuffled in scans_of_steps] == [False] * 2
 
 
+def test_one_path_grows_only_its_cheaper_side(spark, tmp_path, scans_of_steps, as_if_large, monkeypatch):
+    monkeypatch.setattr(pair_search, "CHEAP_STEP_ARCS", 0)
+    arcs = [(0, 1), (0, 2), (1, 4), (2, 3), (3, 5), (4, 5), *((n, 5) for n in range(10, 30))]
+    graph = LoadedWiki(spark, made_up.write_tables(tmp_path, made_up.wiki_of_arcs(arcs))).graph
+    assert [row.page_id for row in link_path(graph, "P0", "P5", max_hops=3).collect()] == [0, 2, 3, 5]
+    assert [is_shuffled for _, is_shuffled in scans_of_steps] == [False] * 3
+    for start, end, max_hops in [("P0", "P5", 2), ("P5", "P0", None), ("P0", "Unknown", None), ("P0", "P0", -1)]:
+        assert link_path(graph, start, end, max_hops).collect() == []
+
+
 def test_equal_ends_follow_no_arc(ring, scans_of_steps):
     assert bag(link_path(ring, "P5", "P5")) == Counter([(0, 5, "P5")])
     assert not scans_of_steps
