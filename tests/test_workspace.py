@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 from linkloom import workspace
+from linkloom.graph.waves import run_waves
 from linkloom.sources.stages import publish
 
 
@@ -29,3 +30,25 @@ def test_only_the_scratch_made_inside_the_block_is_removed(spark):
         inside = folder_of(workspace.materialize(spark.range(2)))
         published = folder_of(publish(spark.range(3), workspace.output_folder(spark, None)))
     assert [folder.exists() for folder in (earlier, inside, published)] == [True, False, True]
+
+
+def test_only_materialized_tables_themselves_are_released(spark):
+    released, kept = (workspace.materialize(spark.range(n)) for n in (1, 2))
+    published = publish(spark.range(3), workspace.output_folder(spark, None))
+    folders = [folder_of(table) for table in (released, kept, published)]
+    workspace.release(released, released, kept.select("id"), published, spark.range(4))
+    assert [folder.exists() for folder in folders] == [False, True, True]
+
+
+def test_a_loop_removes_the_resting_states_that_it_has_superseded(spark, resting_early):
+    def count_down(rows, messages):
+        told = rows.join(messages.selectExpr("id", "true AS is_told"), "id", "left")
+        return told.selectExpr("id", "if(is_told, n DIV 2, n) AS n", "(is_told AND n % 2 = 0) IS TRUE AS goes_on")
+
+    start = spark.range(1, 16).selectExpr("id", "id AS n", "true AS goes_on")
+    folders = []
+    for wave in run_waves(start, ["id"], lambda changed: changed.select("id"), count_down, "goes_on", row_bytes=1):
+        if wave.resting is not None:
+            folders.append(folder_of(wave.resting))
+    assert [folder.exists() for folder in folders] == [False, False, True]
+    assert {row.id: row.n for row in wave.whole().collect()} == {n: n // (n & -n) // 2 for n in range(1, 16)}
