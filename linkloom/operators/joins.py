@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.sizing import fits_broadcast, shuffle_partitions
+from linkloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 from linkloom.operators.sketches import frequent_items
 from linkloom.workspace import materialize_with
 
-# No key with a smaller share of the rows counts as hot, which bounds the sketch and the list of hot keys.
-LEAST_HOT_SHARE = 0.0005
+# However many partitions there are, a key is hot only if it has this share of the rows or this many bytes.
+HOT_SHARE = 0.0005
+HOT_BYTES = 256 * 2**20
+
+# No smaller share is looked for, which bounds the sketch and the list of hot keys.
+FINEST_SHARE = 2**-15
 
 TILE_SIZE = 1000
 SALT = "_salt"
@@ -61,7 +65,7 @@ def salts_per_key(rows: DataFrame, keys: Sequence[str], n_partitions: int) -> Co
     key_hash = f"xxhash64({', '.join(keys)})"
     hashes_by_salts = defaultdict(list)
     half_a_partition = 1 / (2 * n_partitions)
-    for hot in frequent_items(rows, key_hash, max(half_a_partition, LEAST_HOT_SHARE)).collect():
+    for hot in frequent_items(rows, key_hash, least_hot_share(estimated_bytes(rows), n_partitions)).collect():
         hashes_by_salts[2 ** math.ceil(math.log2(2 * hot.share / half_a_partition))].append(f"{hot.item}L")
     if not hashes_by_salts:
         return None
@@ -69,6 +73,11 @@ def salts_per_key(rows: DataFrame, keys: Sequence[str], n_partitions: int) -> Co
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
+def least_hot_share(n_bytes: int, n_partitions: int) -> float:
+    """The share of an input of this size from which on a key is split."""
+    return max(1 / (2 * n_partitions), min(HOT_SHARE, HOT_BYTES / max(n_bytes, 1)), FINEST_SHARE)
+
+
 def copy_to_salts(table: DataFrame, n_salts: Column) -> DataFrame:
     """One copy of each row for every salt of its key."""
     return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))

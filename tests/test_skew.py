@@ -7,8 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkloom.graph.adjacency import Adjacency
-from linkloom.operators import dictionary
-from linkloom.operators.joins import lookup_join, tiled_join
+from linkloom.operators import dictionary, joins
+from linkloom.operators.joins import least_hot_share, lookup_join, salts_per_key, tiled_join
 from linkloom.operators.ordering import SLICE, SlicedWindow, top_per_group
 from linkloom.sources.tables import Tables
 from tests.compare import bag
@@ -50,6 +50,18 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark, skewed, capsys, t
         assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == is_broadcast
 
 
+def test_the_share_that_makes_a_key_hot_falls_as_the_input_grows():
+    assert least_hot_share(0, 8) == least_hot_share(2**40, 8) == 1 / 16
+    assert [least_hot_share(2**power, 10**6) for power in (30, 42, 47)] == [0.0005, 2**-14, 2**-15]
+
+
+def test_a_key_with_a_small_share_of_a_huge_input_is_salted(spark, monkeypatch):
+    rows = spark.range(0, 200_000, 1, 2).selectExpr("if(id % 10000 = 0, -1, id) AS key")
+    assert salts_per_key(rows, ["key"], 10**6) is None
+    monkeypatch.setattr(joins, "HOT_BYTES", 1)
+    assert bag(rows.where(salts_per_key(rows, ["key"], 10**6) > 1)) == {(-1,): 20}
+
+
 def test_tiled_join_equals_a_plain_join(skewed, as_if_large):
     left, right = skewed.where("id < 90"), skewed.where("id < 60").toDF("key", "other_id")
     joined = tiled_join(left, right, "key")
