@@ -41,7 +41,8 @@ def lookup_batches(numbered: DataFrame, lookups: DataFrame) -> DataFrame:
     bound. A title's rows are adjacent, so the match follows from their first and last position
     alone, however often the title repeats on either side.
     """
-    last_position = numbered.count() - 1
+    any_row = numbered.select("n_lines").first()
+    last_position = any_row.n_lines - 1 if any_row else MISS
     spans = numbered.groupBy("title").agg(F.expr("min(position) AS span_low"), F.expr("max(position) AS span_high"))
     placed = materialize(
         lookup_join(lookups, spans, "title", "left").selectExpr(
