@@ -59,6 +59,7 @@ WIKI = {
         change(4, 30, "add", 3, 0, "B", 0),
         change(5, 0, "add", 2, 0, "New", 0),
     ],
+    "run_lines": [(1, 1, "B,2"), (4, 1, "a,1"), (5, 1, "a,1"), (6, 2, "b,1"), (8, 2, "B,1"), (9, 2, "")],
     "dump_lines": [
         (1, DATE, "pagelinks", statement("pagelinks", [(source, 0, title, 0) for source, title in LINKED])),
         (2, DATE, "pagelinks", statement("pagelinks", [(5, 0, "B", 0), (7, 0, "A", 0)])),
@@ -66,11 +67,14 @@ WIKI = {
     ],
 }
 
+EDGES = [(2, 1), (2, 1), (3, 1), (3, 1), (3, 2), (1, 3), (2, 0), (3, 0)]
+TWO_THIRDS = round(2 / 3, 10)
+
 WANTED = {
     "direct_pages": [(title, page_id) for page_id, title in ARTICLES.items()],
     "redirect_pages": [("To_B", 10), ("Twice", 11), ("Loop", 12), ("Gone", 13), ("No_row", 14)],
     "redirect_resolution_rate": [(5, 1, 0.2)],
-    "edges": [(2, 1), (2, 1), (3, 1), (3, 1), (3, 2), (1, 3), (2, 0), (3, 0)],
+    "edges": EDGES,
     "recovered_edges": [(2, 3)],
     "lookup_key": [("Ostrevane", None, -1), ("ostrevane", None, -1), ("NULL", 0, 4)],
     "lookup_keys": [
@@ -99,7 +103,7 @@ WANTED = {
         ("stale_namespace", 2, 1),
         ("repeated_link", 1, 1),
     ],
-    "related_pages": [(2, 1, 3, 2, round(2 / 3, 10)), (3, 1, 2, 2, round(2 / 3, 10))],
+    "related_pages": [(2, 1, 3, 2, TWO_THIRDS), (3, 1, 2, 2, TWO_THIRDS)],
     "adjacency_lists": [(0, "NULL", (2, 3)), (1, "A", (2, 3)), (2, "B", (3,)), (3, "C", (1,)), (5, "B", ())],
     "dense_graph_export": [(0, 0, 0, (2, 3)), (1, 1, 2, (2, 3)), (2, 2, 4, (3,)), (3, 3, 5, (1,)), (4, 5, 6, ())],
     "title_history": [
@@ -131,6 +135,96 @@ WANTED = {
         ("NULL", 0, 0, "same"),
     ],
     "edge_refresh": [(5, 1, 2), (3, 2, 1), (5, 0, 1), (3, 0, 1), (1, 9, 1), (5, 5, 1), (5, 3, 1), (1, 2, 1)],
+    "all_namespace_edges": [*((target, 0, source, 0) for target, source in EDGES), (1, 0, 2, 1)],
+    "article_aliases": [(2, "B", ("To_B",), 1, 0)],
+    "backlink_index": [(1, 0, (3,), 1), (2, 0, (0, 1), 2), (3, 0, (0, 1, 2), 3)],
+    "outlink_index": [(0, 0, (2, 3), 2), (1, 0, (2, 3), 2), (2, 0, (3,), 1), (3, 0, (1,), 1)],
+    "degree_distribution": [
+        *[("in", 0, 2, 1.0), ("in", 1, 1, 0.6), ("in", 2, 1, 0.4), ("in", 3, 1, 0.2)],
+        *[("out", 0, 1, 1.0), ("out", 1, 2, 0.8), ("out", 2, 2, 0.4)],
+    ],
+    "dump_validation": [(3, DATE, "pagelinks", "field_count")],
+    "export_table": [(kind, *row) for kind in ("csv", "parquet") for row in WIKI["wiki_redirect"]],
+    "link_loss_report": [
+        ("source_namespace", 1, 1, 1),
+        ("direct", 7, 3, 4),
+        ("via_redirect", 1, 1, 1),
+        ("dead_redirect", 1, 1, 1),
+        ("no_page", 1, 1, 1),
+    ],
+    "local_clustering": [(0, 2, 1, 1), (1, 2, 1, 1), (2, 3, 2, TWO_THIRDS), (3, 3, 2, TWO_THIRDS), (5, 0, 0, 0)],
+    "most_linked_pages": [
+        (1, 3, "C", 3, 0, 1),
+        (2, 2, "B", 2, 0, 0),
+        (3, 1, "A", 1, 0, 1),
+        (4, 0, "NULL", 0, 0, 0),
+        (5, 5, "B", 0, 0, 0),
+    ],
+    "page_degrees": [
+        (0, "NULL", 0, 2, "orphan"),
+        (1, "A", 1, 2, "linked"),
+        (2, "B", 2, 1, "linked"),
+        (3, "C", 3, 1, "linked"),
+        (5, "B", 0, 0, "isolated"),
+    ],
+    "redirect_audit": [
+        (10, "To_B", "B", "resolved", 2),
+        (11, "Twice", "To_B", "double", None),
+        (12, "Loop", "Loop", "self", None),
+        (13, "Gone", "Nowhere", "missing", None),
+        (14, "No_row", None, "no_row", None),
+    ],
+    "sort_order_check": [(1, 3, 0, 1, None, True), (2, 3, 2, 0, 8, False)],
+    "sorted_position": [
+        *[(0, "A", 1, 6), (1, "B", 2, 6), (2, "B", 5, 6)],
+        *[(3, "C", 3, 6), (4, "NULL", 0, 6), (5, "To_B", 2, 6)],
+    ],
+    "title_autocomplete": [
+        *[("a", 1, 1, "A", 1), ("b", 1, 2, "B", 2), ("b", 2, 5, "B", 0), ("c", 1, 3, "C", 3)],
+        *((prefix, 1, 0, "NULL", 0) for prefix in ("n", "nu", "nul", "null")),
+        *((prefix, 1, 2, "B", 2) for prefix in ("t", "to", "to_", "to_b")),
+    ],
+    "title_collisions": [("b", ("B",), (2, 5))],
+    "wanted_pages": [("New", 1, 9, 1)],
+}
+
+# A second wiki has a chain from the portal, three pages with nearly the same links, and a later dump.
+TITLES = {0: "Front_Portal"} | {n: f"P{n}" for n in range(1, 23)}
+CHAIN = [(0, 1), (1, 2), (2, 3), (3, 1), (3, 4)]
+LOOKALIKES = [(source, target) for source, end in {20: 18, 21: 20, 22: 17}.items() for target in range(10, end)]
+OLD_LINKS = [(source, 0, TITLES[target], 0) for source, target in CHAIN + LOOKALIKES]
+NEW_PAGES = [
+    *(page_row(n, title) for n, title in TITLES.items() if n not in (4, 5, 6)),
+    *[page_row(4, "P4", 1), page_row(6, "Moved"), page_row(30, "Fresh"), page_row(31, "Alias")],
+]
+GROWN_WIKI = {
+    "wiki_page": [*(page_row(n, title) for n, title in TITLES.items()), page_row(31, "Alias", 1)],
+    "wiki_pagelinks": OLD_LINKS,
+    "dump_lines": [
+        (1, DATE, "page", statement("page", NEW_PAGES)),
+        (2, DATE, "redirect", statement("redirect", [(4, 0, "P2", None, None)])),
+        (3, DATE, "pagelinks", "  `pl_from` int,"),
+        (4, DATE, "pagelinks", "  `pl_title` varbinary(255),"),
+        (5, DATE, "pagelinks", "  `pl_weight` int,"),
+        (6, DATE, "pagelinks", statement("pagelinks", [*OLD_LINKS[1:], (30, 0, "Moved", 0)])),
+    ],
+}
+WANTED_OF_GROWN = {
+    "page_neighbourhood": [
+        (0, 1, "Front_Portal", "P1", 0, 1),
+        (1, 2, "P1", "P2", 1, 2),
+        (2, 3, "P2", "P3", 2, 3),
+        (3, 1, "P3", "P1", 3, 1),
+    ],
+    "similar_link_sets": [(20, 21, 0.8)],
+    "snapshot_edge_diff": [(1, 0, "removed"), (4, 3, "removed"), (2, 3, "added"), (6, 30, "added")],
+    "snapshot_page_diff": [
+        (4, "to_redirect", 0, "P4", 0, "P4"),
+        (5, "deleted", 0, "P5", None, None),
+        (6, "moved", 0, "P6", 0, "Moved"),
+        (30, "created", None, None, 0, "Fresh"),
+        (31, "from_redirect", 0, "Alias", 0, "Alias"),
+    ],
 }
 
 
@@ -149,6 +243,28 @@ def test_job_gives_the_rows_worked_out_by_hand(results, name):
     assert bag(results[name].result()) == Counter(WANTED[name])
 
 
+@pytest.fixture(scope="module")
+def grown_results(spark, tmp_path_factory):
+    wiki = write_tables(tmp_path_factory.mktemp("grown"), GROWN_WIKI)
+    return run_side_by_side(spark, wiki, [*WANTED_OF_GROWN, "dump_schema_check"])
+
+
+@pytest.mark.parametrize("name", WANTED_OF_GROWN)
+def test_job_gives_the_rows_worked_out_for_the_grown_wiki(grown_results, name):
+    assert bag(grown_results[name].result()) == Counter(WANTED_OF_GROWN[name])
+
+
+def test_declared_columns_are_compared_by_name_and_position(grown_results):
+    checked = grown_results["dump_schema_check"].result().where("dump_table = 'pagelinks'")
+    assert bag(checked.drop("dump_date", "dump_table")) == {
+        ("pl_from", 0, 0, "ok"): 1,
+        ("pl_namespace", None, 1, "missing"): 1,
+        ("pl_title", 1, 2, "moved"): 1,
+        ("pl_weight", 2, None, "extra"): 1,
+        ("pl_from_namespace", None, 3, "missing"): 1,
+    }
+
+
 def test_strict_validation_fails_and_publishes_nothing(spark, wiki, tmp_path):
     with pytest.raises(MalformedDumpError, match="1 malformed statements, from line 3"):
         dumps.dump_validation(spark, wiki, str(tmp_path), strict=True)
