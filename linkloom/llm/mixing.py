@@ -20,7 +20,7 @@ from linkloom.llm.batches import map_texts
 from linkloom.llm.rows import as_column, pack, unpack
 from linkloom.llm.text import Pieces
 from linkloom.operators.joins import lookup_join
-from linkloom.workspace import materialize, materialize_with
+from linkloom.workspace import materialize, materialize_with, release
 
 # Raking ends when a sweep moves less than this share of the wanted tokens.
 TOLERANCE = 1e-6
@@ -166,16 +166,18 @@ def _rake_in_memory(cells: DataFrame, targets: Sequence[DataFrame], tolerance: f
 
 def _rake_on_cluster(cells: DataFrame, targets: Sequence[DataFrame], tolerance: float) -> DataFrame:
     """``(cell, probability)`` for any number of cells, with one aggregation and one join per step."""
-    moved = np.inf
+    moved, superseded = np.inf, []
     while moved > tolerance:
         cells = cells.withColumn("before", F.expr("least(weight, 1)"))
         for axis, target in enumerate(targets):
             valued = cells.select("*", _value(axis))
-            drawn = valued.groupBy("value").agg(F.expr("sum(tokens * least(weight, 1)) AS drawn"))
-            factors = drawn.join(target, "value").selectExpr("value", "zeroifnull(try_divide(wanted, drawn)) AS factor")
-            scaled = lookup_join(valued, materialize(factors), "value").withColumn(
+            drawn = valued.groupBy("value").agg(F.expr("sum(tokens * least(weight, 1)) AS drawn")).join(target, "value")
+            factors = materialize(drawn.selectExpr("value", "zeroifnull(try_divide(wanted, drawn)) AS factor"))
+            scaled = lookup_join(valued, factors, "value").withColumn(
                 "weight", F.least(F.expr("weight * factor"), F.lit(1 / TOLERANCE))
             )
             movement = "sum(tokens * abs(least(weight, 1) - before))"
             cells, moved = materialize_with(scaled.select(cells.columns), movement)
+            release(factors, *superseded)
+            superseded = [cells]
     return cells.selectExpr("cell", "least(weight, 1) AS probability")
