@@ -2,25 +2,13 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
 from linkloom.llm.html_blocks import Block, Element, Page
-
-# The parts of a page, and the tags and the words in class, id and role attributes that commonly mark them.
-ZONE_WORDS = {
-    "comments": "comment comments commentlist discussion disqus replies reply respond responses",
-    "advert": "ad ads adsense advert adverts advertisement advertising promo promotion sponsor sponsored",
-    "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
-    "form": "button fieldset form login newsletter search signup subscribe subscription",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination share sharing social tags",
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget widgets",
-    "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "byline": "author byline dateline meta",
-    "header": "branding head header logo masthead top topbar",
-    "content": "article content entry main post story",
-}
+from linkloom.llm.zones import marked_zone
 
 # Words that are typical of the texts around an article.
 CUE_WORDS = re.compile(
@@ -34,12 +22,6 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Elements that arrange running text without setting it apart.
 TEXT_STRUCTURES = frozenset({"blockquote", "dd", "dl", "figure", "li", "ol", "table", "tr", "ul"})
 
-_ZONE_OF_WORD = {word: zone for zone, words in ZONE_WORDS.items() for word in words.split()}
-_ZONE_ORDER = list(ZONE_WORDS)
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_STATES_AND_STYLES = re.compile(r"(?<![\w-])(?:align|border|category|has|margin|no|padding|tag|with)[-_][\w-]+")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:$|[\s=])|aria-hidden\W+true|display\s*:\s*none""", re.IGNORECASE)
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SHORT_TEXT_CHARS = 250
 _DEEPEST_TEXT_STRUCTURE = 8
 
@@ -73,8 +55,7 @@ def describe_blocks(page: Page) -> tuple[list[list[str]], list[str]]:
                 f"blocks={min(len(page.blocks), 4)}",
             ]
         )
-        same_holder = number and holder is outline.holders[number - 1]
-        steps.append(f"{min(block.element.depth - block.fork_depth, 3)},{'within' if same_holder else 'across'}")
+        steps.append(outline.step_to(number))
     return features, steps
 
 
@@ -126,21 +107,6 @@ def _named_text_features(length: int, links: int, ending: str, cue: bool, tag: s
     ]
 
 
-@lru_cache(maxsize=4096)
-def _zone_of_names(tag: str, names: str) -> str | None:
-    words = _WORD.findall(f"{tag} {_STATES_AND_STYLES.sub('', names)}")
-    zones = {_ZONE_OF_WORD.get(word.lower()) for word in words} - {None}
-    return min(zones, key=_ZONE_ORDER.index, default=None)
-
-
-def _zone(element: Element) -> str | None:
-    if not element.attributes:
-        return _zone_of_names(element.tag, "")
-    if _HIDDEN.search(element.attributes):
-        return "notice"
-    return _zone_of_names(element.tag, " ".join(_NAMES.findall(element.attributes)))
-
-
 class _Outline:
     """The landmarks of a page with text, by which its blocks are placed.
 
@@ -151,19 +117,22 @@ class _Outline:
         core: The element with the most running text outside links and asides.
         story: The innermost element that holds both, short of the whole page.
         frames: The innermost element around the story that its tag marks as content, and that anything does.
+        continued: The numbers of the blocks in other parts of an article that is split over like containers.
     """
 
     def __init__(self, page: Page):
         self._page = page
         self._chars = list(accumulate((len(block.text) for block in page.blocks), initial=0))
         self._link_chars = list(accumulate((block.link_chars for block in page.blocks), initial=0))
-        self._zones = {element: _zone(element) for element in page.elements[1:] if element.start < element.end}
+        with_text = (element for element in page.elements[1:] if element.start < element.end)
+        self._zones = {element: marked_zone(element.tag, element.attributes) for element in with_text}
         self.contexts = self._find_contexts()
         self.holders = self._find_holders()
         self.headline = self._find_headline()
         self.core = self._find_core()
         self.story = self._find_story()
         self.frames = self._find_frames()
+        self.continued = {number for part in self._find_other_parts() for number in range(part.start, part.end)}
 
     def text_share(self, element: Element) -> float:
         return (self._chars[element.end] - self._chars[element.start]) / self._chars[-1]
@@ -177,7 +146,7 @@ class _Outline:
         if context.asides:
             return "aside"
         for mark, frame in self.frames.items():
-            if frame and not frame.start <= number < frame.end:
+            if frame and not frame.start <= number < frame.end and number not in self.continued:
                 return f"outside_{mark}"
         return "content" if context.in_content else "plain"
 
@@ -185,6 +154,8 @@ class _Outline:
         core, holder = self.core, self.holders[number]
         if core.start <= number < core.end:
             return f"core{max(0, min(holder.depth - core.depth, 2))}"
+        if number in self.continued:
+            return "continued"
         side = "before" if number < core.start else "after"
         if self.story.start <= number < self.story.end:
             return "twin" if _are_twins(holder, core) else f"just_{side}"
@@ -195,6 +166,14 @@ class _Outline:
             return "none"
         return "at" if number == self.headline else "after" if number > self.headline else "before"
 
+    def step_to(self, number: int) -> str:
+        """How a block is set off from the one before. At an aside's edge, neighbours say little about each other."""
+        block, previous = self._page.blocks[number], self._page.blocks[number - 1]
+        if self.contexts[block.element].asides - {"header"} != self.contexts[previous.element].asides - {"header"}:
+            return "edge"
+        same_holder = self.holders[number] is self.holders[number - 1]
+        return f"{min(block.element.depth - block.fork_depth, 3)},{'within' if same_holder else 'across'}"
+
     def _find_contexts(self) -> dict[Element, _Context]:
         inside = defaultdict(set)
         for element, zone in reversed(self._zones.items()):
@@ -278,6 +257,16 @@ class _Outline:
             by_name = by_name.parent
         return {"tag": by_tag, "name": by_name}
 
+    def _find_other_parts(self) -> Iterator[Element]:
+        """Twins of the frame, unless they stand on their own, as articles and teasers with a heading or link do."""
+        frame = self.frames["name"]
+        if not frame or frame.tag in CONTENT_TAGS:
+            return
+        for twin in (element for element in self._zones if _are_twins(element, frame)):
+            first = self._page.blocks[twin.start]
+            if twin.start == self.headline or first.element.tag not in HEADINGS and first.link_chars < len(first.text):
+                yield twin
+
 
 def _are_twins(one: Element, other: Element) -> bool:
     return one is not other and (one.parent, one.tag, one.attributes) == (other.parent, other.tag, other.attributes)

@@ -1,11 +1,13 @@
 """Cutting a web page into leaf blocks: the runs of text between the tags of block elements."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+from linkloom.llm.zones import is_hidden, marked_zone
+
 # Elements that break the flow of text.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure
@@ -13,6 +15,13 @@ BLOCK_TAGS = frozenset(
     th tr ul""".split()
 )
 
+# Inline elements that, like custom ones, are often styled as boxes of their own, and the zones that they then mark.
+WRAPPER_TAGS = frozenset({"ins", "small", "span"})
+BOXED_ZONES = frozenset({"advert", "comments", "footer", "form", "menu", "notice", "sidebar"})
+
+# Elements that hold nothing but running text.
+PHRASE_HOLDERS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre th".split())
+
 # Elements whose content is no part of the page's text.
 SILENT_TAGS = frozenset(
     "audio canvas iframe noembed noframes noscript object script select style svg template textarea title video".split()
@@ -43,14 +52,14 @@ _SILENT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element, which holds the blocks numbered from ``start`` up to ``end``."""
+    """A block element, which holds the blocks numbered from ``start`` up to ``end``, or -1 while it is open."""
 
     tag: str
     attributes: str
     parent: "Element | None"
     depth: int
     start: int
-    end: int = 0
+    end: int = -1
 
 
 class Block(NamedTuple):
@@ -66,7 +75,8 @@ class Page:
     """The ``title``, the block ``elements`` from the root on, and the ``blocks`` of any string, however malformed.
 
     Character references are decoded and white space becomes one space. So does a single ``<br>``, while two in a
-    row end a block. Omitted end tags are implied, and stray ones ignored.
+    row end a block. Omitted end tags are implied, and stray ones ignored. A span or custom element whose name marks
+    a part of the page counts as a ``div`` unless it stands in running text, where a hidden one is left out.
     """
 
     def __init__(self, html: str):
@@ -76,6 +86,8 @@ class Page:
         self._current = self.elements[0]
         self._open_tags = Counter()
         self._never_closed: set[str] = set()
+        self._wrappers: dict[str, list[Element | None]] = defaultdict(list)
+        self._hidden_by: tuple[str, int] | None = None
         self._runs: list[str] = []
         self._link_chars = self._fork_depth = 0
         self._link_holder: Element | None = None
@@ -93,10 +105,16 @@ class Page:
             tag = tag.lower()
             if tag in BLOCK_TAGS:
                 self._end_block()
+                self._hidden_by = None
                 if slash:
                     self._end_element(tag)
                 else:
                     self._start_element(tag, attributes)
+            elif tag in WRAPPER_TAGS or "-" in tag:
+                if slash:
+                    self._end_wrapper(tag)
+                elif not attributes.endswith("/"):
+                    self._start_wrapper(tag, attributes)
             elif tag == "a":
                 self._link_holder = None if slash or "href" not in attributes.lower() else self._current
             elif tag == "br":
@@ -118,8 +136,11 @@ class Page:
         return closing.start()
 
     def _add_text(self, run: str) -> None:
+        if self._hidden_by:
+            return
         run = unescape(run)
-        self._runs.append(run)
+        if self._runs or run.strip():
+            self._runs.append(run)
         self._after_break = self._after_break and run.isspace()
         if self._link_holder:
             self._link_chars += len(run.strip())
@@ -127,7 +148,8 @@ class Page:
     def _add_break(self) -> None:
         if self._after_break:
             self._end_block()
-        self._runs.append(" ")
+        if self._runs:
+            self._runs.append(" ")
         self._after_break = True
 
     def _end_block(self) -> None:
@@ -152,6 +174,26 @@ class Page:
         while n_open and self._open_tags[tag] == n_open:
             self._close()
 
+    def _start_wrapper(self, tag: str, attributes: str) -> None:
+        box = None
+        zone = None if self._runs or self._current.tag in PHRASE_HOLDERS else marked_zone(tag, attributes)
+        if zone in BOXED_ZONES or zone and tag not in WRAPPER_TAGS:
+            self._start_element("div", f'class="{tag}" {attributes}')
+            box = self._current
+        elif not self._hidden_by and is_hidden(attributes):
+            self._hidden_by = tag, len(self._wrappers[tag])
+        self._wrappers[tag].append(box)
+
+    def _end_wrapper(self, tag: str) -> None:
+        if not self._wrappers[tag]:
+            return
+        box = self._wrappers[tag].pop()
+        if self._hidden_by == (tag, len(self._wrappers[tag])):
+            self._hidden_by = None
+        while box and box.end < 0:
+            self._end_block()
+            self._close()
+
     def _close(self) -> None:
         element, self._current = self._current, self._current.parent
         element.end = len(self.blocks)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.batches import map_texts
-from linkloom.llm.block_features import ZONE_WORDS
+from linkloom.llm.zones import ZONE_WORDS
 
 N_STARTER_PAGES = 2000
 
@@ -213,6 +213,15 @@ class _Composer:
 
         return self._several(1, most, step) + self._some(0.15, self._structure)
 
+    def _split_story(self, head: str, tag: str) -> str:
+        """An article in several like containers, with other matter between them."""
+        opening = f'<div class="{self._random.choice(ZONE_WORDS["content"].split())}">'
+
+        def sequel() -> str:
+            return f"{self._some(0.5, self._advert, self._sidebar)}{opening}{self._passage(tag, 3)}</div>"
+
+        return f"{opening}{head}{self._passage(tag, 4)}</div>{self._several(1, 2, sequel)}"
+
     def _story(self, headline: str) -> str:
         tag = self._random.choice(["p", "p", "p", "p", "p", "p", "div", "div", ""])
         head_tag = self._random.choice(["h1", "h1", "h1", "h1", "h2", tag])
@@ -221,6 +230,8 @@ class _Composer:
             head += self._part("byline", f"Posted by {self._link()}", self._random.choice(["p", "div"]))
         head = self._part("header", head) if head_tag != tag and self._odds(0.2) else head
         lead = self._some(0.1, lambda: self._paragraph("p"))
+        if self._style == "names" and self._odds(0.15):
+            return self._split_story(head + lead, tag)
         if self._odds(0.25):
             wrapper = self._random.choice(["section", "div"])
             filling = self._random.choice([lambda: self._passage(tag, 3), lambda: self._paragraph(tag)])

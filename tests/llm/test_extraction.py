@@ -29,6 +29,7 @@ LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News",
 BODY = f'<p>{FIRST}</p><p>{SECOND.replace("&", "&amp;").replace("eastern quay", "<a href=/q>eastern quay</a>")}</p>'
 ARTICLE = [TITLE, FIRST, SECOND, THIRD]
 SOUP = [*'<p> </p> <li> <td> <tr> </ul> <h1> <nav> <main> <div> </div> <br> < " x &#1;'.split(), "<a href>"]
+SOUP += ["<span class=ad>", "<span hidden>", "</span>", "<x-nav>", "</x-nav>", "<div class=story>"]
 
 LAYOUTS = {
     "sectioning tags": f"""<header><h1>Courier</h1><nav><ul>{LINKS}</ul></nav></header>
@@ -61,6 +62,15 @@ LAYOUTS = {
     "unmarked comments": f"""<main><article><h1>{TITLE}</h1>{BODY}<p>{THIRD}</p></article>
         <section><h2>Your views</h2><p>{COMMENT}</p></section></main><footer>{ABOUT}</footer>""",
     "no heading": f"<div>{ABOUT}</div><article><p>{TITLE}</p>{BODY}<p>{THIRD}</p></article>",
+    "inline insets": f"""<article><h1>{TITLE}<span hidden>Edit</span></h1>{BODY}
+        <ins class="ad-unit"><span>Buy new boots</span> today and save.</ins><p>{THIRD}</p>
+        <span class="sponsored">{ABOUT}</span></article>""",
+    "custom elements": f"""<site-header><ul>{LINKS}</ul></site-header><cookie-notice>{NOTICE}</cookie-notice>
+        <main><h1>{TITLE}</h1>{BODY}<p>{THIRD}</p><comment-list><p>{COMMENT}<p>{COMMENT}</comment-list></main>
+        <site-footer>{ABOUT}</site-footer>""",
+    "split article": f"""<nav><ul>{LINKS}</ul></nav><div class="story"><h1>{TITLE}</h1>{BODY}</div>
+        <div class="promo">Buy new boots today and save.</div><div class="story"><p>{THIRD}</p></div>
+        <div class="story"><h3><a href=/b>About us</a></h3><p>{ABOUT}</p></div>""",
     "article alone": f"<h1>{TITLE}</h1>{BODY}<p>{THIRD}",
 }
 
@@ -79,6 +89,8 @@ def model(spark):
         ('<title>t</title><script>"</p><p>x"</SCRIPT ><style>p{}</style>a<!-- <p>b -->c<svg/>d', ["acd"]),
         ("""<p title="a > b" lang='>'>1 < 2 <3<!DOCTYPE x><?y?></p><p class="cut""", ["1 < 2 <3"]),
         ("<p>a <x-icon>b</x-icon> c<video src=v><p>d<object>e</object>", ["a b c", "d"]),
+        ("<p>a <span hidden>b<span>c</span>d</span>e<span style='display: none'>f<p>g", ["a e", "g"]),
+        ("<p><span class=ad>a</span> b</p> <span class=ad>c</span>d <span class=ad>e</span>", ["a b", "c", "d e"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("﻿ <script>never closed", []),
     ],
