@@ -1,6 +1,7 @@
 """Size checks that decide how a step is spread over the cluster."""
 
 import re
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,12 @@ _BYTES_PER_BUSY_TASK = 32 * 2**20
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size of ``rows``: file sizes for stored tables, a generous guess after joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    statistics = rows._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        return int(statistics.sizeInBytes())
+    except ValueError:
+        # Every join of a long loop multiplies the guess, until it has more digits than Python agrees to read.
+        return sys.maxsize
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -1,6 +1,8 @@
 """The building blocks for hot keys give the plain operators' rows, and spread them."""
 
+import sys
 from collections import Counter
+from functools import reduce
 
 import pytest
 from pyspark.sql import Window
@@ -10,6 +12,7 @@ from linkloom.graph.adjacency import Adjacency
 from linkloom.operators import dictionary, joins
 from linkloom.operators.joins import least_hot_share, lookup_join, salts_per_key, tiled_join
 from linkloom.operators.ordering import SLICE, SlicedWindow, top_per_group
+from linkloom.operators.sizing import estimated_bytes
 from linkloom.sources.tables import Tables
 from tests.compare import bag
 from tests.conftest import settings
@@ -62,6 +65,16 @@ def test_a_key_with_a_small_share_of_a_huge_input_is_salted(spark, monkeypatch):
     assert bag(rows.where(salts_per_key(rows, ["key"], 10**6) > 1)) == {(-1,): 20}
 
 
+def test_a_size_guess_too_long_to_read_counts_as_huge(spark):
+    joined = reduce(lambda rows, _: rows.join(spark.range(10**18), "id", "left"), range(40), spark.range(1))
+    most_digits = sys.get_int_max_str_digits()
+    sys.set_int_max_str_digits(640)
+    try:
+        assert estimated_bytes(joined) == sys.maxsize
+    finally:
+        sys.set_int_max_str_digits(most_digits)
+
+
 def test_tiled_join_equals_a_plain_join(skewed, as_if_large):
     left, right = skewed.where("id < 90"), skewed.where("id < 60").toDF("key", "other_id")
     joined = tiled_join(left, right, "key")
