@@ -70,9 +70,44 @@ def test_a_hub_gives_evidence_at_linear_cost_and_the_feed_none(spark, tmp_path):
     wiki, without_feed = suggestions("quiet", [])
     additions = [(page, made_up.FEBRUARY, made_up.FEBRUARY, "add", page, 0, "P400", 0) for page in range(100)]
     assert suggestions("busy", additions)[1] == without_feed
-    evidence = link_prediction._shared_neighbours(LoadedWiki(spark, wiki).graph).groupBy("source_id").count().collect()
+    graph = LoadedWiki(spark, wiki).graph
+    candidates = link_prediction._candidates(graph, link_prediction.popular_targets(graph, 10), 10)
+    evidence = candidates.where("closeness > 0").groupBy("source_id").count().collect()
     assert len(evidence) == 500
-    assert max(row["count"] for row in evidence) <= link_prediction.SKETCH_CELLS
+    assert max(row["count"] for row in evidence) <= 12
+
+
+def test_suggestions_are_the_best_of_all_pairs(spark, tmp_path):
+    rng = random.Random(0)
+    pages = range(200)
+    arcs = {tuple(rng.sample(pages, 2)) for _ in range(300)}
+    for page, n_arcs in enumerate([190, 120, 80, 60, 50, 40, 22, 20]):
+        arcs |= {rng.choice([(page, other), (other, page)]) for other in rng.sample(pages, n_arcs) if other != page}
+    targets = {page: {target for source, target in arcs if source == page} for page in pages}
+    sources = {page: {source for source, target in arcs if target == page} for page in pages}
+    around = {page: targets[page] | sources[page] for page in pages}
+
+    def score(source, target):
+        part = sum(math.ceil(1000 / len(around[page])) for page in around[source] & around[target])
+        evidence = 2 * math.log1p(part / 50) + 0.5 * math.log1p(len(targets[source] & sources[target]))
+        return evidence + (source in targets[target]) + 0.3 * math.log1p(len(sources[target]))
+
+    graph = LoadedWiki(spark, made_up.write_tables(tmp_path, made_up.wiki_of_arcs(arcs, pages))).graph
+    model = LinearModel(0.0, {"closeness": 2.0, "trails": 0.5, "links_back": 1.0, "popularity": 0.3})
+    found = defaultdict(list)
+    for row in sorted(link_prediction.suggest(graph, link_prediction.popular_targets(graph, 10), model, 10).collect()):
+        assert row.score == pytest.approx(score(row.source_id, row.target_id))
+        found[row.source_id].append(row.score)
+    for page in pages:
+        scores = [score(page, other) for other in pages if other != page and other not in targets[page]]
+        assert found[page] == pytest.approx(sorted(scores, reverse=True)[:10])
+
+
+def test_no_evidence_lowers_a_score(spark):
+    features = "id % 5 AS closeness", "id % 7 AS trails", "0 AS links_back", "0 AS popularity"
+    examples = spark.range(385).selectExpr(*features, "closeness + id % 11 > trails + 5 AS label")
+    model = link_prediction._fit_rising(examples)
+    assert model.weights["closeness"] > 0 == model.weights["trails"]
 
 
 def test_held_out_arcs_join_close_vectors(spark, sample_dir, sample, tmp_path):
