@@ -25,6 +25,7 @@ def candidates(spellings: DataFrame, articles: DataFrame) -> DataFrame:
     """For each distinct ``title`` of the spellings, the articles that it may mean and how they agree.
 
     A reading proposes the smallest id among its articles; the others count as its ``rivals``.
+    Every article within one edit is proposed, and they are rivals of each other.
     """
     asked = materialize(spellings.select("title").distinct())
     proposals = (
@@ -36,9 +37,10 @@ def candidates(spellings: DataFrame, articles: DataFrame) -> DataFrame:
     )
     read_loosely = asked.select("title", _readings(qualified=without_qualifier("title")))
     agreeing = lookup_join(read_loosely, materialize(proposals), ["agreement", "reading"])
+    near = near_titles(asked, articles).select("title", "page_id").distinct()
     return materialize(
         agreeing.select("title", "page_id", "agreement", "n_articles")
-        .union(near_titles(asked, articles).selectExpr("title", "page_id", "'one_edit'", "1"))
+        .union(near.selectExpr("title", "page_id", "'one_edit'", "count(*) OVER (PARTITION BY title)"))
         .groupBy("title", F.col("page_id").alias("candidate_id"))
         .agg(
             *(F.expr(f"bool_or(agreement = '{name}') AS {name}") for name in _AGREEMENTS),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.titles import edit_index_keys, edit_probe_keys, fold_title, half_keys
-from linkloom.operators.joins import lookup_join
+from linkloom.operators.joins import lookup_join, tiled_join
 from linkloom.operators.ordering import top_per_group
 from linkloom.operators.sizing import use_all_cores
 from linkloom.workspace import materialize, materialize_with
@@ -49,11 +49,11 @@ def autocomplete(dictionary: DataFrame, articles: DataFrame, max_typed: int, n_s
     return best_of(shortened).select("prefix", "rank", *article)
 
 
-def near_titles(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """Known titles within one edit of each asked ``title``, once both are folded.
+def near_titles(asked: DataFrame, known: DataFrame, firsts_only: bool = False) -> DataFrame:
+    """All known titles within one edit of each asked ``title``, once both are folded.
 
-    Gives ``(title, distance, suggestion, page_id)``, perhaps with repeats. Each way to edit the asked title,
-    such as replacing its third character, gives the first in byte order of the titles that it leads to.
+    Gives ``(title, distance, suggestion, page_id)``, perhaps with repeats. With ``firsts_only``, each way to edit
+    the asked title, such as replacing its third character, gives just the first in byte order that it leads to.
     Titles that share a half are compared directly. A half that many known titles have, such as ``list_of_``,
     would make that quadratic, so those titles are matched edit by edit, which gives the same rows.
     """
@@ -75,9 +75,10 @@ def near_titles(asked: DataFrame, known: DataFrame) -> DataFrame:
     matches = compared.where("levenshtein(folded, other, 1) >= 0").select("title", edits.alias("edit"), "entry")
     if n_common:
         crowds = [lookup_join(halves, common, "half", "left_semi") for halves in (asked_halves, known_halves)]
-        matches = matches.union(_match_by_edits(*crowds))
-    firsts = matches.groupBy("title", "edit").agg(F.min("entry").alias("entry"))
-    return firsts.select(
+        matches = matches.union(_match_by_edits(*crowds, firsts_only))
+    if firsts_only:
+        matches = matches.groupBy("title", "edit").agg(F.min("entry").alias("entry"))
+    return matches.select(
         "title",
         (fold_title("title") != fold_title("entry.title")).cast("long").alias("distance"),
         F.col("entry.title").alias("suggestion"),
@@ -85,17 +86,21 @@ def near_titles(asked: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _match_by_edits(asked: DataFrame, known: DataFrame) -> DataFrame:
+def _match_by_edits(asked: DataFrame, known: DataFrame, firsts_only: bool) -> DataFrame:
     index = known.withColumn("edit", F.explode(edit_index_keys(F.col("folded"))))
-    firsts = materialize(index.groupBy("edit").agg(F.min("entry").alias("entry")))
     probes = asked.select("title", F.explode(edit_probe_keys(F.col("folded"))).alias("edit"))
-    return lookup_join(probes, firsts, "edit").select("title", "edit", "entry")
+    if firsts_only:
+        matches = lookup_join(probes, materialize(index.groupBy("edit").agg(F.min("entry").alias("entry"))), "edit")
+    else:
+        entries = materialize(index.select("edit", "entry").distinct())
+        matches = tiled_join(materialize(probes.distinct()), entries, "edit")
+    return matches.select("title", "edit", "entry")
 
 
 def nearest_titles(asked: DataFrame, title_ids: DataFrame) -> DataFrame:
     """The nearest known title for each asked one that has any within one edit; ties go by byte order."""
     best = F.min(F.struct("distance", "suggestion", "page_id")).alias("best")
-    nearest = near_titles(asked, title_ids).groupBy("title").agg(best)
+    nearest = near_titles(asked, title_ids, firsts_only=True).groupBy("title").agg(best)
     return nearest.select("title", "best.suggestion", "best.page_id", "best.distance")
 
 
