@@ -3,7 +3,8 @@
 A text overlaps an item if, laid side by side somewhere, they agree in 11 of 13 consecutive words. Words are runs
 of letters and digits, in lower case. A mask picks some of the words from a position on, and ignores those between.
 Its hash, the seed, therefore survives substitutions at the ignored places. Seeds of the texts are joined with seeds
-of the items, and the words around each hit are then compared one by one.
+of the items, and the words around each hit are then compared one by one. An item that is too short for
+every mask is hashed whole, as is every run of that many words in the texts.
 
 The corpus is never shuffled. The benchmark is broadcast in blocks of a fixed size, each of which costs one scan.
 """
@@ -59,12 +60,12 @@ def find_overlaps(
 
     ``n_equal`` is the number of equal words in the best window. ``first_word`` and ``last_word`` are the positions
     in the document, from 0, of its first and last verified seed. An item with fewer words than a window must agree
-    in is found only verbatim, and one shorter than every mask never. Null and empty texts overlap nothing. Texts
-    and items of any length are searched whole, and repeated rows count once.
+    in is found wherever it stands verbatim, even a single word. Texts and items without a word overlap nothing.
+    Texts and items of any length are searched whole, and repeated rows count once.
     """
     seeds = seeds or SeedFamily()
     texts = use_all_cores(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
-    training = _with_seeds(_stretches(texts, "doc_id", seeds), seeds)
+    training = _stretches(texts, "doc_id", seeds)
     items, n_blocks = _in_blocks(_stretches(benchmark.select("item_id", "text"), "item_id", seeds), block_words)
     found = [_verified_hits(training, items.where(F.col("block") == block), seeds) for block in range(n_blocks)]
     return _summarize(reduce(DataFrame.union, (materialize(_summarize(hits)) for hits in found)))
@@ -98,17 +99,17 @@ def _stretches(texts: DataFrame, key: str, seeds: SeedFamily) -> DataFrame:
     )
 
 
-def _with_seeds(stretches: DataFrame, seeds: SeedFamily) -> DataFrame:
+def _with_seeds(stretches: DataFrame, masks: Sequence[str]) -> DataFrame:
     """One row for every ``position`` and every ``mask`` that fits there, with its ``seed``."""
-    shortest = min(map(len, seeds.masks))
+    shortest = min(map(len, masks))
     hashes = (
         f"{len(mask)}, xxhash64({number}, {', '.join(f'get(words, position + {n})' for n in _hashed_places(mask))})"
-        for number, mask in enumerate(seeds.masks)
+        for number, mask in enumerate(masks)
     )
     return (
         stretches.where(f"size(words) >= {shortest}")
         .selectExpr("*", f"explode(sequence(0, size(words) - {shortest})) AS position")
-        .selectExpr("*", f"stack({len(seeds.masks)}, {', '.join(hashes)}) AS (span, seed)")
+        .selectExpr("*", f"stack({len(masks)}, {', '.join(hashes)}) AS (span, seed)")
         .where("position + span <= size(words)")
     )
 
@@ -125,7 +126,14 @@ def _in_blocks(stretches: DataFrame, block_words: int) -> tuple[DataFrame, int]:
 
 
 def _verified_hits(training: DataFrame, items: DataFrame, seeds: SeedFamily) -> DataFrame:
-    index = _with_seeds(items, seeds).selectExpr("seed", "stretch_id", "position AS item_position")
+    shortest = min(map(len, seeds.masks))
+    short_lengths = items.where(f"n_words < {shortest}").select("n_words").distinct().collect()
+    masks = [*seeds.masks, *sorted("1" * row.n_words for row in short_lengths)]
+    index = (
+        _with_seeds(items, masks)
+        .where(f"span >= least(n_words, {shortest})")
+        .selectExpr("seed", "stretch_id", "position AS item_position")
+    )
     contents = items.selectExpr(
         "stretch_id",
         "item_id",
@@ -133,13 +141,14 @@ def _verified_hits(training: DataFrame, items: DataFrame, seeds: SeedFamily) ->
         f"least(n_words, {seeds.window - seeds.substitutions}) AS n_needed",
     )
     # Every window that holds a seed begins at most this many words before it.
-    reach = seeds.window - min(map(len, seeds.masks))
+    reach = seeds.window - shortest
     agreement = " | ".join(
         f"if(get(words, position + {shift}) = get(item_words, item_position + {shift}), {1 << bit}L, 0L)"
         for bit, shift in enumerate(range(-reach, seeds.window))
     )
     return (
-        training.join(F.broadcast(index), "seed")
+        _with_seeds(training, masks)
+        .join(F.broadcast(index), "seed")
         .join(F.broadcast(contents), "stretch_id")
         .select("doc_id", "item_id", "n_needed", "start", "position", once(F.expr(agreement)).alias("bits"))
         .withColumn("n_equal", _most_in_a_window(F.col("bits"), seeds.window, reach))

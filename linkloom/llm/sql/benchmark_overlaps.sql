@@ -15,5 +15,5 @@ SELECT doc_id,
        count(DISTINCT item_id) AS n_items,
        min(item_id) AS first_item_id,
        max(n_equal)::INTEGER AS n_equal
-FROM documents LEFT JOIN (FROM windows WHERE n_words >= 7 AND n_equal >= least(n_words, 11)) USING (doc_id)
+FROM documents LEFT JOIN (FROM windows WHERE n_equal >= least(n_words, 11)) USING (doc_id)
 GROUP BY doc_id

@@ -29,7 +29,7 @@ def slide(texts, item_texts):
                 for item_place in (n for n, other in enumerate(wanted) if other == word):
                     diagonals[place - item_place].append(place)
             counts = [sum(0 <= n - start < 13 for n in places) for places in diagonals.values() for start in places]
-            if len(wanted) >= 7 and max(counts, default=0) >= min(len(wanted), 11):
+            if wanted and max(counts, default=0) >= min(len(wanted), 11):
                 best[doc_id, item_id] = max(counts)
     return best
 
@@ -57,6 +57,15 @@ def test_blocks_and_stretches_lose_nothing(spark, monkeypatch):
     assert len(found) > 30
 
 
+def test_items_shorter_than_every_mask_are_found_verbatim(spark):
+    short = [words(f"item {n}", n) for n in range(1, 7)]
+    copies = [" ".join(own) for own in short]
+    quotes = [f"{prose(n, 20)} {copy.upper()}! {prose(n + 6, 5)}" for n, copy in enumerate(copies)]
+    near_misses = [edited(own, [n // 2], n) for n, own in enumerate(short)]
+    found = find_overlaps(documents(spark, copies + quotes + near_misses), items(spark, [*copies, "?!", prose(99, 20)]))
+    assert bag(found) == {(first + n, n, n + 1, at, at): 1 for first, at in ((0, 0), (6, 20)) for n in range(6)}
+
+
 def test_odd_rows(spark):
     leak = f"{prose(1, 50_000)} {prose('item', 20)}"
     rows = [(1, leak), (1, leak), (None, leak), (2, None), (3, prose(3, 30))]
