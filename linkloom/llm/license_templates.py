@@ -29,13 +29,18 @@ LICENSE_NAMES = {
 # Words of those names that a notice may leave out.
 OPTIONAL_WORDS = {"a", "the", "gnu", "license", "version"}
 
-# The words of a full text that tell it from its nearest relatives.
+# The words that tell a stored text from its nearest relatives, by file name.
 TELLING_WORDS = {
     "AGPL-3.0": "Affero 3",
     "GPL-2.0": "2",
+    "GPL-2.0.full": "2",
     "GPL-3.0": "3",
+    # The Affero license repeats nearly all of this one, but not its preamble's words on patents.
+    "GPL-3.0.full": "3 threatened",
     "LGPL-2.1": "Lesser 2.1",
+    "LGPL-2.1.full": "Lesser 2.1",
     "LGPL-3.0": "Lesser 3",
+    "LGPL-3.0.full": "Lesser 3",
 }
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -51,11 +56,15 @@ class Template:
 
 
 def standard_templates() -> list[Template]:
-    """Full texts, file headers, one-line notices and SPDX tags of common licenses, and the reservation of rights."""
+    """Full texts, file headers, one-line notices and SPDX tags of common licenses, and the reservation of rights.
+
+    AGPL-3.0 and the CC-BY licenses have no full text here, and are found only by a header, notice or tag.
+    Where a license has a header or an opening of its own, its full text is stored beside it as ``<id>.full.txt``.
+    """
     templates = [Template(ALL_RIGHTS_RESERVED, "All rights reserved.", "all rights reserved")]
     for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name):
-        identifier = file.name.removesuffix(".txt")
-        templates.append(Template(identifier, file.read_text(encoding="utf-8"), TELLING_WORDS.get(identifier, "")))
+        stem, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        templates.append(Template(stem.removesuffix(".full"), text, TELLING_WORDS.get(stem, "")))
     for identifier, names in LICENSE_NAMES.items():
         templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}", f"SPDX {identifier}"))
         for name in names:

@@ -49,6 +49,23 @@ def test_each_template_is_told_from_its_relatives(spark):
         assert [(match["license"], match["coverage"]) for match in matches] == [(template.license, 1)]
 
 
+def test_license_bodies_are_found_without_their_notices(spark):
+    clauses = {
+        "Apache-2.0": "Grant of Patent License",
+        "CC0-1.0": "Public License Fallback",
+        "GPL-2.0": "TERMS AND CONDITIONS FOR COPYING",
+        "GPL-3.0": "Conveying Non-Source Forms",
+        "LGPL-2.1": "work that uses the Library",
+        "LGPL-3.0": "Combined Libraries",
+        "MPL-2.0": "Distribution of a Larger Work",
+        "Unlicense": "relinquishment in perpetuity",
+    }
+    bodies = [full_text(name).split("END OF TERMS")[0].split("Exhibit A - Source")[0] for name in clauses]
+    for name, body, matches in zip(clauses, bodies, values_of(spark, bodies, find_licenses("text")), strict=True):
+        assert names(matches) == [name]
+        assert clauses[name] in body[matches[0]["start"] : matches[0]["end"]]
+
+
 def assert_found_in_order(spark, notices, texts):
     for wanted, matches in zip(notices, values_of(spark, texts, find_licenses("text")), strict=True):
         assert names(sorted(matches, key=lambda match: match["start"])) == [own.license for own in wanted]
