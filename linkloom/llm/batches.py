@@ -41,18 +41,27 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(path)
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the library, and give ``BATCH_BYTES`` to a session that hasn't chosen a size for Arrow batches."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def valid_text(text: Column | str) -> Column:
+    """A string that Python can read: empty for null, with U+FFFD for bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
 def map_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: pa.DataType, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """The column that ``compute`` gives, one value per text.
 
     ``compute`` sees whole texts, about ``chunk_bytes`` at a time. A null arrives as the empty text, and bytes
-    that aren't UTF-8 as U+FFFD. A session that hasn't chosen a size for Arrow batches is given ``BATCH_BYTES``.
+    that aren't UTF-8 as U+FFFD.
     """
-    spark = SparkSession.active()
-    ship_library(spark)
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    prepare_for_texts(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(returns))
     def over_chunks(texts: pa.Array) -> pa.Array:
@@ -61,7 +70,7 @@ def map_texts(
         return values
 
     # The mark keeps the optimizer from running the function again for each filter or field that uses it.
-    return over_chunks.asNondeterministic()(F.coalesce(F.make_valid_utf8(text), F.lit("")))
+    return over_chunks.asNondeterministic()(valid_text(text))
 
 
 def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:

@@ -1,12 +1,16 @@
 """The corpus jobs: each applies one operator, with its production settings, to whole tables of a folder."""
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm import recipes
+from linkloom.llm.chat import format_reply_trees, format_turns
+from linkloom.llm.clustering import as_long, cluster_vectors
 from linkloom.llm.decontamination import find_overlaps, flag_contaminated
+from linkloom.llm.divergence import audit_sources
 from linkloom.llm.exact_dedup import find_exact_duplicates
 from linkloom.llm.extraction import main_text, train_extractor
 from linkloom.llm.jaccard_join import find_near_duplicates
@@ -18,7 +22,7 @@ from linkloom.llm.starter_pages import starter_pages
 from linkloom.llm.tables import read_table
 from linkloom.llm.token_counts import token_count
 from linkloom.operators.sizing import use_all_cores
-from linkloom.workspace import materialize, output_folder
+from linkloom.workspace import literal_rows, materialize, output_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -111,5 +115,39 @@ def shard_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     )
 
 
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank, for each source of a language, the sources that it differs from most and the terms that it overuses."""
+    return audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Format every conversation as one ``text`` for fine-tuning, with ``loss_spans`` over the assistant's words."""
+    return format_turns(read_table(spark, tables_dir, "conversations"))
+
+
+def best_chat_branches(spark: SparkSession, messages_path: str, n_branches: int = 1) -> DataFrame:
+    """Format the best-scored paths through reply trees as conversations.
+
+    ``messages_path`` is a Parquet table of ``(conv_id, message_id, parent_id, role, text, score)``.
+    """
+    return format_reply_trees(spark.read.parquet(messages_path), n_branches)
+
+
+def embedding_clusters(
+    spark: SparkSession, tables_dir: str, n_dimensions: int = 64, n_clusters: int = 8, n_rounds: int = 10, seed: int = 3
+) -> DataFrame:
+    """Cluster the embeddings: ``(vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256)``.
+
+    The digest is that of the centroid's components joined by commas, so equal runs can be told at a glance. A
+    distance or a sum of them that outgrows 64 bits is null.
+    """
+    found = cluster_vectors(read_table(spark, tables_dir, "embeddings"), n_dimensions, n_clusters, n_rounds, seed=seed)
+    digests = (hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids)
+    total = as_long(sum(found.inertias))
+    rows = [(cluster, as_long(found.inertias[cluster]), total, digest) for cluster, digest in enumerate(digests)]
+    clusters = literal_rows(spark, rows, "cluster INT, cluster_inertia BIGINT, inertia BIGINT, centroid_sha256 STRING")
+    return found.members.join(F.broadcast(clusters), "cluster").select(*found.members.columns, *clusters.columns[1:])
+
+
 def _n_bytes() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("long")

@@ -2,7 +2,7 @@
 
 from importlib.resources import files
 
-EXACT_DUPLICATES, NEAR_DUPLICATES, BENCHMARK_OVERLAPS = (
+EXACT_DUPLICATES, NEAR_DUPLICATES, BENCHMARK_OVERLAPS, SOURCE_DIVERGENCE = (
     (files(__package__) / f"{job}.sql").read_text(encoding="utf-8")
-    for job in ("exact_duplicates", "near_duplicates", "benchmark_overlaps")
+    for job in ("exact_duplicates", "near_duplicates", "benchmark_overlaps", "source_divergence")
 )

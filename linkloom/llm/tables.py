@@ -7,6 +7,8 @@ CORPUS_SCHEMAS = {
     "labels": "doc_id BIGINT, quality BIGINT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<DOUBLE>",
 }
 
 

@@ -64,4 +64,5 @@ def assert_matches_sql(result, folder, statement):
         wanted = database.sql(statement).to_arrow_table()
     found = result.toArrow()
     assert (found.schema.names, found.schema.types) == (wanted.schema.names, wanted.schema.types)
-    assert by_id(found) == by_id(wanted)
+    order = [(name, "ascending") for name in found.schema.names]
+    assert found.sort_by(order).to_pylist() == wanted.sort_by(order).to_pylist()
