@@ -17,6 +17,8 @@ _INTEGER_BITS = {IntegerType(): 32, LongType(): 64}
 _HEAD = r"^(?>.*? VALUES )"
 _QUOTED = r"'[^'\\]*(?:\\.[^'\\]*)*+'"
 _ANY_FIELD = rf"(?>{_QUOTED}|[^',()]+)"
+_ANY_FIELDS = f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"
+_NAME = "`([^`]+)`"
 
 
 def is_statement(line: Column) -> Column:
@@ -24,15 +26,40 @@ def is_statement(line: Column) -> Column:
     return line.startswith(STATEMENT_PREFIX)
 
 
+def declared_name(line: Column) -> Column:
+    """The column that a line of a table definition declares, or the empty string."""
+    return F.regexp_extract(line, f"^  {_NAME}", 1)
+
+
+def listed_names(statement: Column) -> Column:
+    """The names in a statement's own column list; none if it has no such list."""
+    head = F.substring_index(statement, " VALUES ", 1)
+    listed = F.regexp_extract(head, rf"\(\s*+{_NAME}(?:\s*+,\s*+{_NAME})*+\s*+\)", 0)
+    return F.regexp_extract_all(listed, F.lit(_NAME), 1)
+
+
+def rearranged(statement: Column, n_fields: Column, places: Column) -> Column:
+    """A statement whose tuples hold this one's fields at the ``places``, from 1, and ``NULL`` for a place of 0.
+
+    Faults carry over: damage leaves an empty tuple, and a tuple without ``n_fields`` gets a field too many.
+    """
+
+    def rearrange(fields: Column) -> Column:
+        chosen = F.transform(places, lambda place: F.coalesce(F.get(fields, place - 1), F.lit("NULL")))
+        surplus = F.when(F.size(fields) != n_fields, "NULL")
+        return F.when(F.size(fields) > 0, F.concat_ws(",", chosen, surplus)).otherwise("")
+
+    tuples = F.transform(F.transform(_scan_tuples(statement, _ANY_FIELDS), _fields), rearrange)
+    return F.concat(F.lit(f"{STATEMENT_PREFIX} VALUES ("), F.array_join(tuples, "),("), F.lit(");"))
+
+
 def tuple_texts(statement: Column, schema: StructType) -> Column:
     """The text inside each tuple of a statement, exactly as written.
 
     The one scan also checks the statement. At the first fault the rest of the line is swallowed, and
     gives an empty text as the last one.
     """
-    typed_fields = ",".join(_field_pattern(field) for field in schema)
-    pattern = rf"(?s)(?:(?!^)|{_HEAD})\(({typed_fields})\)(?:,(?!\z)|;\z)|.+"
-    return F.regexp_extract_all(statement, F.lit(pattern), 1)
+    return _scan_tuples(statement, ",".join(_field_pattern(field) for field in schema))
 
 
 def rejection_reason(statement: Column, tuples: Column, schema: StructType) -> Column:
@@ -40,12 +67,11 @@ def rejection_reason(statement: Column, tuples: Column, schema: StructType) -> C
 
     ``tuples`` are its ``tuple_texts``. Only a damaged statement is scanned again, to name the fault.
     """
-    any_number = f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"
     right_number = ",".join([_ANY_FIELD] * len(schema))
     return (
         F.when(F.element_at(tuples, -1) != "", None)
         .when(statement.rlike(_statement_pattern(right_number)), "bad_value")
-        .when(statement.rlike(_statement_pattern(any_number)), "field_count")
+        .when(statement.rlike(_statement_pattern(_ANY_FIELDS)), "field_count")
         .otherwise("syntax")
     )
 
@@ -55,8 +81,7 @@ def field_texts(tuple_text: Column, pieces: Column, schema: StructType) -> Colum
 
     ``pieces`` is the tuple split at every comma. Unless a value holds one, those are the fields.
     """
-    by_pattern = F.regexp_extract_all(tuple_text, F.lit(f"(?s){_ANY_FIELD}"), 0)
-    return F.when(F.size(pieces) == len(schema), pieces).otherwise(by_pattern)
+    return F.when(F.size(pieces) == len(schema), pieces).otherwise(_fields(tuple_text))
 
 
 def field_value(text: Column, field: StructField) -> Column:
@@ -73,6 +98,15 @@ def field_value(text: Column, field: StructField) -> Column:
     )
 
 
+def _scan_tuples(statement: Column, fields: str) -> Column:
+    pattern = rf"(?s)(?:(?!^)|{_HEAD})\(({fields})\)(?:,(?!\z)|;\z)|.+"
+    return F.regexp_extract_all(statement, F.lit(pattern), 1)
+
+
+def _fields(tuple_text: Column) -> Column:
+    return F.regexp_extract_all(tuple_text, F.lit(f"(?s){_ANY_FIELD}"), 0)
+
+
 def _unescape(text: Column) -> Column:
     # A bar after each escaped backslash keeps it from pairing with the letter that follows.
     text = F.replace(text, F.lit("\\\\"), F.lit("\\\\|"))

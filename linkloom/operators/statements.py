@@ -20,10 +20,16 @@ class MalformedDumpError(ValueError):
 
 def check_statements(lines: DataFrame, schema: StructType) -> DataFrame:
     """The statements among one table's lines, with their ``tuples`` and the ``reason`` to reject them or null."""
-    line = F.col("line_text")
-    statements = lines.where(dump_syntax.is_statement(line))
-    scanned = statements.withColumn("tuples", once(dump_syntax.tuple_texts(line, schema)))
-    return scanned.withColumn("reason", dump_syntax.rejection_reason(line, F.col("tuples"), schema))
+    return check_lines(lines.where(dump_syntax.is_statement(F.col("line_text"))), schema)
+
+
+def check_lines(lines: DataFrame, schema: StructType, text_col: str = "line_text") -> DataFrame:
+    """``check_statements``, but the other lines stay too, with neither tuples nor a reason."""
+    line = F.col(text_col)
+    is_statement = dump_syntax.is_statement(line)
+    scanned = lines.withColumn("tuples", once(F.when(is_statement, dump_syntax.tuple_texts(line, schema))))
+    reason = dump_syntax.rejection_reason(line, F.col("tuples"), schema)
+    return scanned.withColumn("reason", F.when(is_statement, reason))
 
 
 def rejects(checked: DataFrame) -> DataFrame:
@@ -82,7 +88,7 @@ def compare_declared_columns(dump_lines: DataFrame, schemas: Mapping[str, Struct
     # Lines that declare nothing fall under the empty name, which keeps every dump in view.
     names = (
         dump_lines.where(F.col("dump_table").isin(*schemas))
-        .groupBy(*dump, F.regexp_extract("line_text", "^  `([^`]+)`", 1).alias("column_name"))
+        .groupBy(*dump, dump_syntax.declared_name(F.col("line_text")).alias("column_name"))
         .agg(F.min("line_id").alias("first_line"))
     )
     declared = names.where("column_name != ''").selectExpr(

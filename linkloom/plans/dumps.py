@@ -1,25 +1,38 @@
 """Jobs that inspect dumps before they are trusted, and that keep several dates side by side."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from linkloom.operators import link_reports, statements
+from linkloom.operators import layouts, link_reports, statements
 from linkloom.operators.sizing import use_all_cores
 from linkloom.sources import filesystem
-from linkloom.sources.dumps import Dump, describe_dumps, find_dump, list_dumps
-from linkloom.sources.ingest import ingest_dump
+from linkloom.sources.downloads import LOADED, DownloadLog, status_of
+from linkloom.sources.dumps import Dump, describe_dump, find_dump, list_dumps, read_dated_lines
+from linkloom.sources.ingest import QUARANTINE_SCHEMA, ingest_dump
 from linkloom.sources.stages import Stage, publish
 from linkloom.sources.tables import DUMP_SCHEMAS, Tables
 from linkloom.sources.versions import complete_versions
-from linkloom.workspace import checkpoint_with, output_folder
+from linkloom.workspace import (
+    checkpoint_with,
+    literal_rows,
+    materialize,
+    materialized_briefly,
+    output_folder,
+    run_together,
+)
 
 DEFAULT_DUMP_DATE = "20190301"
 
+_SIZES = "n_lines BIGINT, n_statements BIGINT, n_bytes BIGINT, longest_line BIGINT, complete BOOLEAN"
+_STATUS = "status STRING, n_rows BIGINT, n_rejected BIGINT, reused BOOLEAN"
+
 
 def dumped_rows(tables: Tables, table: str, dump_date: str) -> DataFrame:
     """The typed rows of one dump in the ``dump_lines`` table, with their ``line_id`` and ``tuple_no``."""
@@ -27,14 +40,18 @@ def dumped_rows(tables: Tables, table: str, dump_date: str) -> DataFrame:
     return statements.parse_rows(use_all_cores(lines.select("line_id", "line_text")), DUMP_SCHEMAS[table])
 
 
-def scan_dumps(spark: SparkSession, data_root: str, wiki: str, required_dates: Sequence[str] = ()) -> DataFrame:
+def scan_dumps(
+    spark: SparkSession, data_root: str, wiki: str, required_dates: Sequence[str] = (), out_dir: str | None = None
+) -> DataFrame:
     """Size up every dump file of a wiki and tell which downloads are complete.
 
-    Fails, naming the file, if one of the three dumps of a required date is missing.
+    A gzip file that broke off is incomplete. The findings are stored in ``out_dir``, so a later scan reads only
+    the files that have changed. Fails, naming the file, if one of the three dumps of a required date is missing.
     """
     for date, table in product(required_dates, DUMP_SCHEMAS):
         find_dump(spark, data_root, wiki, table, date)
-    return describe_dumps(spark, list_dumps(spark, data_root, wiki))
+    downloads = DownloadLog(spark, f"{output_folder(spark, out_dir)}/scanned_dumps")
+    return _settle_all(downloads, list_dumps(spark, data_root, wiki), partial(describe_dump, spark), _SIZES)
 
 
 def dump_validation(
@@ -75,14 +92,27 @@ class DatedTable:
         """The dump's columns after ``dump_date``."""
         return StructType([StructField("dump_date", StringType()), *self.dump_schema])
 
-    def load(self, dump: Dump, strict: bool = False) -> None:
+    def rows_of(self, date: str) -> Stage:
+        """Where one date's rows are stored."""
+        return Stage(self.spark, f"{self.path}/dump_date={date}", self.schema)
+
+    def quarantine_of(self, date: str) -> Stage:
+        """Where one date's malformed statements are stored."""
+        return Stage(self.spark, f"{self.path}/quarantine/{date}", QUARANTINE_SCHEMA)
+
+    def load(self, dump: Dump, strict: bool = False, complete_only: bool = False) -> None:
         """Add or replace one date. Other dates, and this one if the load fails, stay as they are."""
 
         def dated_rows(tuples: DataFrame) -> DataFrame:
             return statements.decode_tuples(tuples.withColumn("dump_date", F.lit(dump.date)), self.dump_schema)
 
-        stage = Stage(self.spark, f"{self.path}/dump_date={dump.date}", self.schema)
-        ingest_dump(dump, self.dump_schema, dated_rows, stage, f"{self.path}/quarantine/{dump.date}", strict=strict)
+        stage, quarantine = self.rows_of(dump.date), self.quarantine_of(dump.date).path
+        ingest_dump(dump, self.dump_schema, dated_rows, stage, quarantine, strict=strict, complete_only=complete_only)
+
+    def withdraw(self, date: str) -> None:
+        """Hide what an earlier load of a date has stored, by superseding it with nothing."""
+        for stage in filter(Stage.is_finished, (self.rows_of(date), self.quarantine_of(date))):
+            stage.write(stage.read().limit(0), overwrite=True)
 
     def read(self) -> DataFrame:
         """The newest complete load of every date."""
@@ -99,3 +129,68 @@ def load_snapshots(
     for dump in list_dumps(spark, data_root, wiki, table, date):
         dated.load(dump, strict)
     return dated.read()
+
+
+def load_downloads(spark: SparkSession, data_root: str, wiki: str, out_dir: str) -> DataFrame:
+    """Load every completely downloaded dump into a dated table, and report each file's status.
+
+    The ``status`` is ``broken`` if the gzip stream ends early, ``unfinished`` if the trailer is missing, and else
+    ``loaded``. Only loaded files have rows, in ``<out_dir>/<table>_downloaded``, and malformed statements in
+    quarantine. Run it again after downloading anew: unchanged files are ``reused`` without being read.
+    """
+
+    def load(dump: Dump) -> dict[str, Any]:
+        dated = _downloaded_table(spark, out_dir, dump.table)
+        status = status_of(partial(dated.load, dump, complete_only=True))
+        stages = {"n_rows": dated.rows_of(dump.date), "n_rejected": dated.quarantine_of(dump.date)}
+        if status == LOADED:
+            return {"status": status} | {name: stage.read().count() for name, stage in stages.items()}
+        dated.withdraw(dump.date)
+        return {"status": status} | dict.fromkeys(stages, 0)
+
+    dumps = [dump for dump in list_dumps(spark, data_root, wiki) if dump.table in DUMP_SCHEMAS]
+    return _settle_all(DownloadLog(spark, f"{out_dir}/downloads"), dumps, load, _STATUS)
+
+
+def downloaded_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Read one of the dated tables that ``load_downloads`` keeps."""
+    return _downloaded_table(spark, out_dir, table).read()
+
+
+def load_by_column_names(
+    spark: SparkSession, data_root: str, wiki: str, table: str, out_dir: str, target_schema: str | None = None
+) -> DataFrame:
+    """Bring a table's dumps of all dates into one typed table, although their columns have changed over time.
+
+    Fields go by the names that each dump or statement gives them. ``target_schema`` is by default the table's
+    standard one, or else such as ``page_id BIGINT NOT NULL, page_title STRING``. Dumps without a trailer load too.
+    Beside the ``rows``, ``<out_dir>/<table>_evolved`` gets the ``quarantine`` and the ``column_changes`` by date.
+    """
+    schema = StructType.fromDDL(target_schema) if target_schema else DUMP_SCHEMAS[table]
+    folder = f"{out_dir}/{table}_evolved"
+    # A definition may stand anywhere in its file, so the lines are needed twice. They are unzipped only once.
+    with materialized_briefly(read_dated_lines(spark, list_dumps(spark, data_root, wiki, table))) as lines:
+        declared = materialize(layouts.declared_columns(lines).coalesce(1))
+        with materialized_briefly(layouts.check_by_name(use_all_cores(lines), declared, schema)) as checked:
+            rejects = statements.rejects(checked).select("dump_date", "line_text", "reason")
+            run_together(
+                spark,
+                partial(publish, rejects, f"{folder}/quarantine"),
+                partial(publish, layouts.column_changes(checked, schema), f"{folder}/column_changes"),
+            )
+            tuples = checked.selectExpr("dump_date", "explode(tuples) AS tuple_text")
+            return publish(statements.decode_tuples(tuples, schema), f"{folder}/rows", partition_by=["dump_date"])
+
+
+def _downloaded_table(spark: SparkSession, out_dir: str, table: str) -> DatedTable:
+    return DatedTable(spark, f"{out_dir}/{table}_downloaded", DUMP_SCHEMAS[table])
+
+
+def _settle_all(
+    downloads: DownloadLog, dumps: Sequence[Dump], read: Callable[[Dump], Mapping[str, Any]], findings: str
+) -> DataFrame:
+    """A row of findings per dump. Each is read by a Spark job of its own, so a broken one spoils no other."""
+    schema = f"dump_date STRING, dump_table STRING, {findings}"
+    names = StructType.fromDDL(schema).names
+    entries = run_together(downloads.spark, *(partial(downloads.settle, dump, read) for dump in dumps))
+    return literal_rows(downloads.spark, [[entry[name] for name in names] for entry in entries], schema)

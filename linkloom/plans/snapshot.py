@@ -20,8 +20,9 @@ from linkloom.operators import dictionary, statements
 from linkloom.operators.dictionary import EDGES_SCHEMA, LINKS_SCHEMA, TITLES_SCHEMA
 from linkloom.operators.lookups import NUMBERED_SCHEMA, number_dictionary
 from linkloom.operators.ordering import sort_rows
-from linkloom.sources.dumps import find_dump, newest_complete_date
-from linkloom.sources.ingest import ingest_dump
+from linkloom.sources.downloads import LOADED, DownloadLog, status_of
+from linkloom.sources.dumps import Dump, find_dump, list_dumps
+from linkloom.sources.ingest import QUARANTINE_SCHEMA, ingest_dump
 from linkloom.sources.stages import Stage, publish
 from linkloom.sources.tables import DUMP_SCHEMAS, Tables, dump_schema
 from linkloom.wiki import open_graph
@@ -39,6 +40,7 @@ LINK_GRAPH_STAGES = (
     "content_links",
     "edges",
 )
+_GRAPH_EXTRACTS = {"page": "content_pages", "redirect": "redirect_targets", "pagelinks": "content_links"}
 _ANSWERS_SCHEMA = (
     "request_id BIGINT, dump_date STRING, status STRING, hops BIGINT, page_ids ARRAY<BIGINT>, titles ARRAY<STRING>"
 )
@@ -58,6 +60,7 @@ class SnapshotConfig:
         stage_format: ``parquet``, or ``csv`` for headerless files that other tools can read.
         column_names: Per table, its columns in tuple order, where they differ from the standard.
         stage_paths: Per stage, another place to store it.
+        complete_only: Fail on a dump that lacks its trailer instead of loading what is there.
     """
 
     data_root: str
@@ -69,6 +72,7 @@ class SnapshotConfig:
     stage_format: str = "parquet"
     column_names: Mapping[str, Sequence[str]] = field(default_factory=dict)
     stage_paths: Mapping[str, str] = field(default_factory=dict)
+    complete_only: bool = False
 
     @property
     def snapshot_dir(self) -> str:
@@ -132,7 +136,7 @@ class SnapshotJob:
 
     def quarantine(self, name: str) -> Stage:
         """The statements that were set aside when a stage was read from its dump."""
-        return Stage(self.spark, f"{self.config.snapshot_dir}/quarantine/{name}", "line_text STRING, reason STRING")
+        return Stage(self.spark, f"{self.config.snapshot_dir}/quarantine/{name}", QUARANTINE_SCHEMA)
 
     def build(self, name: str, replace: bool = False) -> DataFrame:
         """A stage's stored rows. It is written first if it is unfinished or ``replace`` is set."""
@@ -149,9 +153,9 @@ class SnapshotJob:
                 return stage.write(recipe.compute(*inputs), file_format, overwrite=True, made_from=sources)
             config = self.config
             dump = find_dump(self.spark, config.data_root, config.wiki, recipe.dump_table, config.date)
-            schema = self._schema(dump.table)
+            schema, quarantine = self._schema(dump.table), self.quarantine(name).path
             return ingest_dump(
-                dump, schema, recipe.compute, stage, self.quarantine(name).path, file_format, config.strict
+                dump, schema, recipe.compute, stage, quarantine, file_format, config.strict, config.complete_only
             )
 
     def build_all(self, names: Sequence[str]) -> list[DataFrame]:
@@ -219,18 +223,33 @@ def link_graph(spark: SparkSession, config: SnapshotConfig) -> DataFrame:
 def newest_snapshot_paths(spark: SparkSession, data_root: str, wiki: str, requests_dir: str, out_dir: str) -> DataFrame:
     """Build the graph of the newest completely downloaded snapshot, and store its answers to all path requests.
 
-    ``requests_dir`` holds the table ``path_requests``. Without a complete snapshot there are no answers.
+    ``requests_dir`` holds the table ``path_requests``. Dates with a missing, broken or unfinished dump are passed
+    over, and without a complete snapshot there are no answers. Each dump is unzipped once, by the pass that
+    extracts it, and a rerun reads only those that have been downloaded anew.
     """
     no_answers = literal_rows(spark, [], _ANSWERS_SCHEMA)
-    date = newest_complete_date(spark, data_root, wiki)
-    if date is None:
-        log.warning("%s holds no complete snapshot of %s", data_root, wiki)
-        return no_answers
-    config = SnapshotConfig(data_root, wiki, date, out_dir)
-    SnapshotJob(spark, config).build_all(["direct_pages", "edges"])
-    answers = answer_requests(open_graph(spark, config.snapshot_dir), Tables(spark, requests_dir)["path_requests"])
-    dated = answers.withColumn("dump_date", F.lit(date)).select(no_answers.columns)
-    return publish(dated, f"{config.snapshot_dir}/answers")
+    dumps = [dump for dump in list_dumps(spark, data_root, wiki) if dump.table in _GRAPH_EXTRACTS]
+    for date in sorted({dump.date for dump in dumps}, reverse=True):
+        job = SnapshotJob(spark, SnapshotConfig(data_root, wiki, date, out_dir, complete_only=True))
+        own = [dump for dump in dumps if dump.date == date]
+        if len(own) == len(_GRAPH_EXTRACTS) and _extract_downloads(job, own):
+            job.build_all(["direct_pages", "edges"])
+            folder = job.config.snapshot_dir
+            answers = answer_requests(open_graph(spark, folder), Tables(spark, requests_dir)["path_requests"])
+            return publish(answers.withColumn("dump_date", F.lit(date)).select(no_answers.columns), f"{folder}/answers")
+    log.warning("%s holds no complete snapshot of %s", data_root, wiki)
+    return no_answers
+
+
+def _extract_downloads(job: SnapshotJob, dumps: Sequence[Dump]) -> bool:
+    """Extract the dumps that are new or changed, and tell whether all are complete."""
+
+    def extract(dump: Dump) -> dict[str, str]:
+        return {"status": status_of(partial(job.build, _GRAPH_EXTRACTS[dump.table], replace=True))}
+
+    downloads = DownloadLog(job.spark, f"{job.config.snapshot_dir}/downloads")
+    entries = run_together(job.spark, *(partial(downloads.settle, dump, extract) for dump in dumps))
+    return all(entry["status"] == LOADED for entry in entries)
 
 
 def resume(spark: SparkSession, config: SnapshotConfig, stages: Sequence[str] = LINK_GRAPH_STAGES) -> DataFrame:

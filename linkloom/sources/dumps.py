@@ -5,28 +5,40 @@ follow each other in name order.
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.dump_syntax import is_statement
 from linkloom.operators.sizing import estimated_bytes
 from linkloom.sources import filesystem
 from linkloom.sources.lines import read_lines
-from linkloom.sources.tables import DUMP_SCHEMAS
 
 TRAILER_PREFIX = "-- Dump completed"
 
 _DUMP_PATH = r"/([^/]+)/([^/]+)-([^/-]+)-\1\.sql(?:\.gz)?(?:/[^/]+)?$"
 _TABLE, _WIKI, _DATE = 1, 2, 3
 _ZIPPED_BYTES_PER_TASK = 16 * 2**20
+_DECOMPRESSORS = ("org.apache.hadoop.io.compress.", "java.util.zip.")
 
 
 class MissingDumpError(FileNotFoundError):
     """A requested dump is not below the data root."""
 
 
+class BrokenDumpError(EOFError):
+    """A dump's compressed stream ends early, as it does when a download breaks off."""
+
+
+class UnfinishedDumpError(EOFError):
+    """A dump can be read to its end, but doesn't close with the trailer."""
+
+
 @dataclass(frozen=True)
 class Dump:
     """Where one table's dump of one date lies."""
@@ -54,13 +66,13 @@ def find_dump(spark: SparkSession, root: str, wiki: str, table: str, date: str)
     return dumps[0]
 
 
-def read_dump(spark: SparkSession, dump: Dump) -> DataFrame:
-    """A dump's lines as ``line_text``, spread widely enough to be parsed in parallel.
+def read_dump(spark: SparkSession, dump: Dump, with_place: bool = False) -> DataFrame:
+    """A dump's lines as ``read_lines`` gives them, spread widely enough to be parsed in parallel.
 
     Gzip cannot be split. If there are too few pieces, their lines are dealt out to more tasks, so
     that only the unzipping is serial.
     """
-    lines = read_lines(spark, [dump.path])
+    lines = read_lines(spark, [dump.path], with_place)
     if not dump.path.endswith(".gz"):
         return lines
     n_tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(lines) // _ZIPPED_BYTES_PER_TASK)
@@ -69,28 +81,55 @@ def read_dump(spark: SparkSession, dump: Dump) -> DataFrame:
     return lines.repartition(n_tasks, F.monotonically_increasing_id())
 
 
-def describe_dumps(spark: SparkSession, dumps: list[Dump]) -> DataFrame:
-    """Size up each dump, and tell from its last non-empty line whether the download is ``complete``."""
+def read_dated_lines(spark: SparkSession, dumps: list[Dump]) -> DataFrame:
+    """The lines of several dumps as ``line_text``, ``place`` and ``dump_date``."""
     lines = read_lines(spark, [dump.path for dump in dumps], with_place=True)
-    return lines.groupBy(
-        F.regexp_extract("place.file_path", _DUMP_PATH, _DATE).alias("dump_date"),
-        F.regexp_extract("place.file_path", _DUMP_PATH, _TABLE).alias("dump_table"),
-    ).agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(is_statement(F.col("line_text"))).alias("n_statements"),
-        F.sum(F.octet_length("line_text")).alias("n_bytes"),
-        F.max(F.octet_length("line_text")).cast("long").alias("longest_line"),
-        F.expr(
-            f"max_by(startswith(line_text, '{TRAILER_PREFIX}'), struct(line_text != '', place)) AS complete"
-        ),
-    )
-
-
-def newest_complete_date(spark: SparkSession, root: str, wiki: str) -> str | None:
-    """The latest date whose dumps of all tables are there and complete. Older dumps than that aren't read."""
-    dumps = [dump for dump in list_dumps(spark, root, wiki) if dump.table in DUMP_SCHEMAS]
-    for date in sorted({dump.date for dump in dumps}, reverse=True):
-        own = [dump for dump in dumps if dump.date == date]
-        if len(own) == len(DUMP_SCHEMAS) and describe_dumps(spark, own).where("complete").count() == len(own):
-            return date
-    return None
+    return lines.withColumn("dump_date", F.regexp_extract("place.file_path", _DUMP_PATH, _DATE))
+
+
+def closing_mark() -> Column:
+    """Null for an empty line. The greatest mark of a dump's lines tells whether the last one ``is_trailer``."""
+    line = F.col("line_text")
+    return F.when(line != "", F.struct("place", line.startswith(TRAILER_PREFIX).alias("is_trailer")))
+
+
+@contextmanager
+def noticing_breaks(spark: SparkSession, dump: Dump) -> Iterator[None]:
+    """Raise ``BrokenDumpError`` if the block fails because the dump's compressed stream ends early.
+
+    Only the decompressor can tell, since a stream that lacks just its checksum still gives every line. Other
+    failures, such as a store that can't be reached, are no verdict on the file and pass through.
+    """
+    message = f"The compressed stream of {dump.path} ends early; download it again"
+    if any(name.endswith(".gz") and not size for name, size, _ in filesystem.describe_files(spark, dump.path)):
+        raise BrokenDumpError(message)
+    try:
+        yield
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        is_early_end = cause.getClass().getName() == "java.io.EOFException"
+        if is_early_end and cause.getStackTrace()[0].getClassName().startswith(_DECOMPRESSORS):
+            raise BrokenDumpError(message) from error
+        raise
+
+
+def describe_dump(spark: SparkSession, dump: Dump) -> dict[str, Any]:
+    """A dump's sizes and whether its download is ``complete``. Of a broken one, the lines before the break count."""
+
+    def measure(up_to_break: bool) -> dict[str, Any]:
+        sizes = read_lines(spark, [dump.path], with_place=True, up_to_break=up_to_break).agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(is_statement(F.col("line_text"))).alias("n_statements"),
+            F.zeroifnull(F.sum(F.octet_length("line_text"))).alias("n_bytes"),
+            F.zeroifnull(F.max(F.octet_length("line_text"))).alias("longest_line"),
+            F.max(closing_mark())["is_trailer"].eqNullSafe(True).alias("complete"),
+        )
+        return sizes.first().asDict()
+
+    try:
+        with noticing_breaks(spark, dump):
+            return measure(up_to_break=False)
+    except BrokenDumpError:
+        return measure(up_to_break=True) | {"complete": False}

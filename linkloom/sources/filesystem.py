@@ -23,6 +23,13 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
     return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, timezone.utc)
 
 
+def describe_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of last change of a file, or of each file in a folder, in name order."""
+    system, location = _resolve(spark, path)
+    files = system.listStatus(location)
+    return sorted((file.getPath().getName(), file.getLen(), file.getModificationTime()) for file in files)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, in name order."""
     system, location = _resolve(spark, pattern)
@@ -42,6 +49,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run has made, with all that it holds."""
     system, location = _resolve(spark, path)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.operators import statements
-from linkloom.sources.dumps import Dump, read_dump
+from linkloom.sources.dumps import Dump, UnfinishedDumpError, closing_mark, noticing_breaks, read_dump
 from linkloom.sources.stages import Stage, publish
 from linkloom.workspace import materialized_briefly, running_beside
 
 log = logging.getLogger(__name__)
 
+QUARANTINE_SCHEMA = "line_text STRING, reason STRING"
+
 
 def ingest_dump(
     dump: Dump,
@@ -24,18 +26,25 @@ def ingest_dump(
     quarantine_path: str,
     file_format: str = "parquet",
     strict: bool = False,
+    complete_only: bool = False,
 ) -> DataFrame:
     """Store what ``convert`` makes of a dump's tuples as the newest version of ``stage``.
 
     The dump is read once, as unzipping it may be the one step that can't be spread. That pass leaves the
     tuples and the malformed statements in separate columns of a table, from which the stage and the
     quarantine each read their own. A strict job fails instead of quarantining, and publishes nothing.
+    So does any job on a broken dump and, with ``complete_only``, on one that the same pass finds unfinished.
     """
-    rejected = Observation()
-    checked = statements.check_statements(read_dump(stage.spark, dump), schema)
-    outcomes = statements.tuples_or_rejects(checked.observe(rejected, F.expr("count(reason) AS count")))
-    with materialized_briefly(outcomes) as stored:
-        if n_rejected := rejected.get["count"]:
+    seen, metrics = Observation(), [F.expr("count(reason) AS n_rejected")]
+    if complete_only:
+        metrics.append(F.max(closing_mark())["is_trailer"].alias("is_finished"))
+    check = statements.check_lines if complete_only else statements.check_statements
+    checked = check(read_dump(stage.spark, dump, complete_only), schema)
+    outcomes = statements.tuples_or_rejects(checked.observe(seen, *metrics))
+    with noticing_breaks(stage.spark, dump), materialized_briefly(outcomes) as stored:
+        if complete_only and not seen.get["is_finished"]:
+            raise UnfinishedDumpError(f"{dump.path} doesn't end with its trailer")
+        if n_rejected := seen.get["n_rejected"]:
             if strict:
                 raise statements.MalformedDumpError(f"{dump.path} holds {n_rejected} malformed statements")
             log.warning("%d malformed statements of %s go to %s", n_rejected, dump.path, quarantine_path)

@@ -31,15 +31,19 @@ def shield_first_line(line: Column, is_first: Column | None = None) -> Column:
     return F.when(is_first & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], with_place: bool = False) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: Sequence[str], with_place: bool = False, up_to_break: bool = False
+) -> DataFrame:
     """The lines of files or folders as ``line_text``. Bytes that aren't UTF-8 fail the job.
 
-    ``with_place`` adds ``place``, which names a line's file and sorts in file order.
+    ``with_place`` adds ``place``, which names a line's file and sorts in file order. A file that can't be read to
+    its end fails the job too, whatever the session says, unless its lines ``up_to_break`` are asked for.
     """
     columns = ["validate_utf8(value) AS line_text"]
     if with_place:
         columns.append(_PLACE)
-    return spark.read.schema("value STRING").text(list(paths)).selectExpr(*columns)
+    reader = spark.read.schema("value STRING").option("ignoreCorruptFiles", up_to_break)
+    return reader.text(list(paths)).selectExpr(*columns)
 
 
 def read_csv_lines(spark: SparkSession, paths: Sequence[str], schema: str) -> tuple[DataFrame, DataFrame]:

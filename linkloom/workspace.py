@@ -25,6 +25,7 @@ from linkloom.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MOST_ACTIONS_AT_ONCE = 32
 
 _own_scratch_paths: list[str] = []
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -181,7 +182,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that a narrow one doesn't leave the cluster idle."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), MOST_ACTIONS_AT_ONCE)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
