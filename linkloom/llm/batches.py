@@ -1,11 +1,7 @@
 """Running numpy and Arrow code over bounded batches of texts on the executors."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,32 +10,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from linkloom.sources import filesystem
-from linkloom.workspace import shared_folder
+from linkloom.shipping import ship_library
 
 CHUNK_BYTES = 2 * 2**20
 
 # Spark would send Python 64 MiB at a time, which each worker holds several times over, with its results.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
-_PACKAGE = Path(__file__).parents[1]
-_ARCHIVE_NAME = "linkloom-tasks.zip"
-_shipping = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in tasks, once per application, so that executors need not have it installed."""
-    with _shipping:
-        if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE_NAME) for path in spark.sparkContext.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        path = f"{shared_folder(spark)}/{_ARCHIVE_NAME}"
-        filesystem.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-
 
 def prepare_for_texts(spark: SparkSession) -> None:
     """Ship the library, and give ``BATCH_BYTES`` to a session that hasn't chosen a size for Arrow batches."""
@@ -54,29 +31,34 @@ def valid_text(text: Column | str) -> Column:
 
 
 def map_texts(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: pa.DataType, chunk_bytes: int = CHUNK_BYTES
+    text: Column | str,
+    compute: Callable[..., pa.Array],
+    returns: pa.DataType,
+    chunk_bytes: int = CHUNK_BYTES,
+    beside: Sequence[Column | str] = (),
 ) -> Column:
     """The column that ``compute`` gives, one value per text.
 
-    ``compute`` sees whole texts, about ``chunk_bytes`` at a time. A null arrives as the empty text, and bytes
-    that aren't UTF-8 as U+FFFD.
+    ``compute`` sees whole texts, about ``chunk_bytes`` at a time, and then the columns ``beside`` them. A null text
+    arrives as the empty one, and bytes that aren't UTF-8 as U+FFFD.
     """
     prepare_for_texts(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(returns))
-    def over_chunks(texts: pa.Array) -> pa.Array:
-        values = pa.concat_arrays([pa.array([], returns), *map(compute, _chunks(texts, chunk_bytes))])
+    def over_chunks(*columns: pa.Array) -> pa.Array:
+        chunks = (compute(*(column[rows] for column in columns)) for rows in _chunks(columns[0], chunk_bytes))
+        values = pa.concat_arrays([pa.array([], returns), *chunks])
         pa.default_memory_pool().release_unused()
         return values
 
     # The mark keeps the optimizer from running the function again for each filter or field that uses it.
-    return over_chunks.asNondeterministic()(valid_text(text))
+    return over_chunks.asNondeterministic()(valid_text(text), *beside)
 
 
-def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
+def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
     for start, end in pairwise([*run_starts(chunk_numbers), len(texts)]):
-        yield texts[start:end]
+        yield slice(start, end)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import ship_library
+from linkloom.shipping import ship_library
 from linkloom.workspace import literal_rows, materialize
 
 PIVOT_SAMPLE = 4096

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linkloom.llm.batches import ship_library
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.sizing import shuffle_partitions
+from linkloom.shipping import ship_library
 from linkloom.workspace import freeing_shuffles, materialize, materialize_with
 
 TABLE_BYTES = 32 * 2**20
@@ -46,7 +46,8 @@ def find_exact_duplicates(
 
     Texts are equal if their bytes are, and a null text is empty. The digest only labels a group. Repeated rows
     each count and each get the same answer. A row without an id counts but is never kept. A task's table holds
-    about ``table_bytes``, or a handful of texts if they are longer than that. No rows give no rows.
+    about ``table_bytes``, or a handful of texts if they are longer than that. Other columns are ignored, and no rows
+    give no rows.
     """
     ship_library(docs.sparkSession)
     records = docs.select(

@@ -29,9 +29,6 @@ ROWS_PER_LANGUAGE = 1000
 MAX_TRAINING_ROWS = 30_000
 N_LANDMARKS = 512
 RIDGE = 0.05
-
-# Longer texts become landmarks only if there are no others, which keeps the model small.
-LANDMARK_CHARS = 10_000
 BATCH_CELLS = 2**20
 
 _BITS = 64 // LONGEST_GRAM
@@ -121,8 +118,9 @@ def train_language_model(
     """Learn the languages of labelled documents from their whole texts.
 
     About ``rows_per_language`` documents of a language, and at most ``max_rows`` in all, are picked by a hash of their
-    ids. The landmarks are drawn from those, evenly among the languages. Rows without an id, a language or a letter
-    are ignored, and a repeated id counts once. With no row left, the model knows no language.
+    ids. The languages take turns to give one of those as a landmark, however long their texts are. Other columns
+    and rows without an id, a language or a letter are ignored, and a repeated id counts once. With no row left, the
+    model knows no language.
     """
     labelled = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     labelled = labelled.dropna().where(F.col("text").rlike(r"\p{L}"))
@@ -130,9 +128,12 @@ def train_language_model(
     picked = labelled.join(F.broadcast(chosen), ["doc_id", "lang"])
     examples = materialize(picked.groupBy("rank", "lang").agg(F.min("text").alias("text")))
 
-    firsts = examples.orderBy(F.length("text") > LANDMARK_CHARS, "rank", "lang").limit(n_landmarks)
+    turn = F.expr("row_number() OVER (PARTITION BY lang ORDER BY rank)")
+    firsts = examples.drop("text").withColumn("turn", turn).orderBy("turn", "lang").limit(n_landmarks)
     grams = map_texts("text", lambda texts: list_array(_spectra(texts), np.int64), pa.list_(pa.int64()))
-    spectra = [row.view(np.uint64) for row in firsts.select(grams.alias("grams")).toArrow()["grams"].to_numpy()]
+    drawn = examples.join(F.broadcast(firsts), ["rank", "lang"]).select("turn", "lang", grams.alias("grams")).toArrow()
+    drawn = drawn.sort_by([("turn", "ascending"), ("lang", "ascending")])
+    spectra = [row.view(np.uint64) for row in drawn["grams"].to_numpy()]
     if not spectra:
         return LanguageModel([], np.empty(0, np.uint64), np.empty((0, 0), np.float32))
     landmarks = Landmarks(spectra)

@@ -29,8 +29,8 @@ def train_quality_model(
     """Learn from the texts alone which documents ``labels`` marks 1 (good) and which 0.
 
     At most ``max_rows`` labelled documents are used, picked by a hash of their ids. Labels that are null, of another
-    value or without a document are ignored. A repeated id counts once, with its lowest label. Without any label,
-    every text scores ``PRIOR_QUALITY``.
+    value or without a document are ignored. A repeated id counts once, with its lowest label. Other columns are
+    ignored. Without any label, or any document, every text scores ``PRIOR_QUALITY``.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     chosen = (

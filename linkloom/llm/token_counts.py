@@ -29,7 +29,8 @@ def token_count(text: Column | str, tokenizer_file: str) -> Column:
     """The number of tokens that a byte-level BPE tokenizer, in the JSON format of ``tokenizers``, makes of a text.
 
     Nothing is added, padded or truncated, however long the text. A special token's string inside a text is one
-    token. Null and empty texts have none. The file need only be readable where the job is submitted.
+    token. Null and empty texts have none. The file need only be readable where the job is submitted. As a column, it
+    treats repeated rows alike, touches no other column, and gives an empty table no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _check_supported(json.loads(definition))

@@ -9,7 +9,7 @@ import pytest
 from linkloom.llm import jobs, language, text
 from linkloom.llm.language import Landmarks, LanguageModel, guess_language, spectrum, train_language_model
 from linkloom.workspace import literal_rows
-from tests.llm.helpers import by_id, stored, values_of
+from tests.llm.helpers import by_id, stored, values_of, write_corpus
 
 # The syllables of three languages made up for the tests; the first two have the same letters.
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["ak", "ot", "mur", "ik"], "cc": ["ζω", "λα", "水", "𐐨"]}
@@ -56,6 +56,31 @@ def test_odd_rows_and_a_rare_language(spark):
     assert all(0.3 < guess["score"] <= 1 for guess in guesses[3:])
 
 
+def test_languages_with_only_long_texts_get_their_landmarks(spark):
+    lengths = {"aa": 30, "bb": 3000, "cc": 3000}
+    rows = [(n, speak(lang, n, lengths[lang]), lang) for n, lang in enumerate(["aa"] * 100 + ["bb", "cc"] * 10)]
+    assert min(len(text) for _, text, lang in rows if lang != "aa") > 10_000
+    model = train_language_model(literal_rows(spark, rows, SCHEMA), n_landmarks=6)
+    unseen = [speak(lang, 500 + n, lengths[lang]) for n in range(10) for lang in lengths]
+    assert [guess["lang"] for guess in values_of(spark, unseen, guess_language("text", model))] == list(lengths) * 10
+
+
+def test_tied_languages_go_by_name(spark):
+    model = LanguageModel(["aa", "bb"], spectrum("word"), np.ones((len(spectrum("word")), 2), np.float32))
+    assert values_of(spark, ["word"], guess_language("text", model)) == [{"lang": "aa", "score": 1}]
+
+
+def test_held_out_labels_change_nothing(spark, tmp_path_factory):
+    def guesses(held_out_label):
+        langs = enumerate(list(SYLLABLES) * 10)
+        labelled = [(n, speak(lang, n), lang, zlib.crc32(str(n).encode()) % 3 == 1) for n, lang in langs]
+        rows = [(n, own, held_out_label if held_out else lang, None, None) for n, own, lang, held_out in labelled]
+        found = by_id(jobs.languages(spark, write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows)))
+        return {doc_id: (row["lang_pred"], round(row["score"], 4)) for doc_id, row in found.items()}
+
+    assert guesses("zz") == guesses(None)
+
+
 def test_without_labels_no_language_is_known(spark):
     model = train_language_model(literal_rows(spark, [(1, "words", None)], SCHEMA))
     assert values_of(spark, ["words"], guess_language("text", model)) == [{"lang": "und", "score": 0}]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from linkloom.llm import jobs, recipes, text
+from linkloom.llm import boosting, jobs, recipes, text
 from linkloom.llm.boosting import fit_trees
 from linkloom.llm.quality import PRIOR_QUALITY, quality_score, train_quality_model
 from linkloom.llm.text_statistics import statistics_matrix, text_statistics
@@ -36,6 +36,19 @@ def test_trees_learn_an_interaction_and_descend_like_single_rows():
         assert chance == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_histograms_find_the_split_that_trying_every_threshold_finds():
+    random = np.random.default_rng(1)
+    bins, nodes = random.integers(0, 12, (4, 300)), random.integers(0, 3, 300)
+    residuals, curvatures = random.normal(size=300) + (bins[nodes, np.arange(300)] > 5), random.random(300)
+
+    def merit(node, feature, cut):
+        sides = ((nodes == node) & ((bins[feature] > cut) == side) for side in (False, True))
+        return sum(residuals[rows].sum() ** 2 / (curvatures[rows].sum() + boosting.LEAF_PENALTY) for rows in sides)
+
+    for node, split in enumerate(zip(*boosting._best_splits(bins, nodes, 3, residuals, curvatures), strict=True)):
+        assert merit(node, *split) == pytest.approx(max(merit(node, own, cut) for own in range(4) for cut in range(12)))
+
+
 def test_statistics_by_hand():
     found = {name: values[1] for name, values in text_statistics(pa.array(["go", "go go Go.\n7 é\n7 é", ""])).items()}
     wanted = {

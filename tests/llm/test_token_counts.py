@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from linkloom.llm import jobs, token_counts
 from linkloom.llm.token_counts import TokenCounter, count_after_merging, token_count
-from tests.llm.helpers import by_id, prose, stored, values_of
+from tests.llm.helpers import by_id, documents, prose, stored, values_of
 
 AWKWARD = [
     None,
@@ -80,6 +80,12 @@ def test_other_tokenizers_are_refused(spark, tmp_path):
         token_count("text", str(tmp_path / "other.json"))
 
 
+def test_repeated_rows_and_other_columns(spark):
+    docs = documents(spark, ["a"] * 2).selectExpr("text", "'own' AS n_tokens")
+    n_tokens = token_count("text", os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_NAME))
+    assert list(map(tuple, docs.select("n_tokens", n_tokens).collect())) == [("own", 1)] * 2
+
+
 def test_job(spark, sample_dir):
     docs, found = stored(sample_dir, "documents"), by_id(jobs.token_counts(spark, sample_dir))
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_NAME))
