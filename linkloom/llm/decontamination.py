@@ -1,51 +1,49 @@
 """Finding benchmark passages in training texts with spaced seeds, using built-in functions only.
 
-A text overlaps an item if, laid side by side somewhere, they agree in 11 of 13 consecutive words. Words are runs
-of letters and digits, in lower case. A mask picks some of the words from a position on, and ignores those between.
-Its hash, the seed, therefore survives substitutions at the ignored places. Seeds of the texts are joined with seeds
-of the items, and the words around each hit are then compared one by one. An item that is too short for
-every mask is hashed whole, as is every run of that many words in the texts.
+A text overlaps an item if, laid side by side somewhere, they agree in 11 of 13 consecutive words. The corpus is
+scanned once, through a filter of the items' seeds that has a fixed size, and is never shuffled. Only the hits are
+joined with an index of the items' distinct passages, and the words around each are then compared one by one.
 
-The corpus is never shuffled. The benchmark is broadcast in blocks of a fixed size, each of which costs one scan.
+A seed that many passages share, such as the stem of a question, would pair each of them with every text that has
+it. Such a seed is extended in every way to all 11 words, so that only true overlaps meet. An item with fewer words
+than that is hashed whole, as is every run of that many words in the texts.
 """
 
-from collections.abc import Sequence
+import math
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.barrier import once
-from linkloom.operators.ordering import SlicedWindow
+from linkloom.llm.spaced_seeds import SeedFamily, likely_among, stretches, with_seeds
+from linkloom.operators.joins import lookup_join
 from linkloom.operators.sizing import use_all_cores
-from linkloom.workspace import materialize, materialize_with
+from linkloom.workspace import materialize, materialize_with, release
 
-WORD_PATTERN = r"[\p{L}\p{N}\p{M}]+"
-BLOCK_WORDS = 1_000_000
-STRETCH_WORDS = 1024
+FILTER_CELLS = 2**20
+PASSAGES_PER_SEED = 16
+
+_EXTENT = [
+    "span",
+    "span = n_words AS is_text",
+    "breaks[position] AND array_position(slice(breaks, position + 2, span), true) = span AS is_line",
+]
 
 
 @dataclass(frozen=True)
-class SeedFamily:
-    """Masks, with 1 for a hashed word, of which one fits into every ``window`` with that many ``substitutions``."""
-
-    masks: Sequence[str] = ("1111111", "1110010111", "10101110011")
-    window: int = 13
-    substitutions: int = 2
-
-    def __post_init__(self) -> None:
-        if self.window > 32 or any(mask.strip("0") != mask for mask in self.masks):
-            raise ValueError("A window has at most 32 words, and a mask begins and ends with 1")
-        fits = [
-            {start + place for place in _hashed_places(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(places.isdisjoint(changed) for places in fits):
-                raise ValueError(f"No mask survives substitutions at the places {changed}")
+class Evidence:
+    """When the match of a short item is ``telling``, and no mere chance. A text that is just the item always is.
+
+    Attributes:
+        words_anywhere: An item of this many words tells wherever it stands.
+        words_on_a_line: One of this many tells where it makes up a whole line.
+        rare_share: Any item tells if no more than this share of the documents, rounded up, holds it.
+    """
+
+    words_anywhere: int = 7
+    words_on_a_line: int = 3
+    rare_share: float = 1e-4
 
 
 def find_overlaps(
@@ -54,117 +52,113 @@ def find_overlaps(
     id_col: str = "doc_id",
     text_col: str = "text",
     seeds: SeedFamily | None = None,
-    block_words: int = BLOCK_WORDS,
+    evidence: Evidence | None = None,
+    filter_cells: int = FILTER_CELLS,
 ) -> DataFrame:
-    """One row for each document and ``(item_id, text)`` row of the benchmark that it overlaps; none is missed.
+    """A stored row for each document and ``(item_id, text)`` row of the benchmark that it overlaps; none is missed.
 
     ``n_equal`` is the number of equal words in the best window. ``first_word`` and ``last_word`` are the positions
     in the document, from 0, of its first and last verified seed. An item with fewer words than a window must agree
-    in is found wherever it stands verbatim, even a single word. Texts and items without a word overlap nothing.
-    Texts and items of any length are searched whole, and repeated rows count once.
+    in is found wherever it stands verbatim, even a single word; ``evidence`` decides whether that is ``telling``.
+
+    Texts and items that are null or have no word overlap nothing, and an empty table on either side gives no rows.
+    Texts and items of any length are searched whole, repeated rows count once, and other columns are ignored. The
+    default ``filter_cells`` suit up to five million benchmark words; beyond that, more false hits are shuffled.
     """
     seeds = seeds or SeedFamily()
+    items, short_lengths = materialize_with(
+        stretches(benchmark.select("item_id", "text"), "item_id", seeds.window),
+        f"collect_set(if(n_words BETWEEN 1 AND {seeds.n_needed - 1}, n_words, NULL))",
+    )
+    masks = [*seeds.masks, *("1" * length for length in sorted(short_lengths))]
+    is_spaced = F.col("mask") < len(seeds.masks)
+    seed = ["mask", "seed", F.when(is_spaced, seeds.context()).alias("context")]
+    suits_item = F.when(is_spaced, F.col("n_words") >= seeds.n_needed).otherwise(F.expr("span = n_words"))
+    wanted = materialize(with_seeds(items, masks).where(suits_item).select("item_id", *seed))
+
     texts = use_all_cores(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
-    training = _stretches(texts, "doc_id", seeds)
-    items, n_blocks = _in_blocks(_stretches(benchmark.select("item_id", "text"), "item_id", seeds), block_words)
-    found = [_verified_hits(training, items.where(F.col("block") == block), seeds) for block in range(n_blocks)]
-    return _summarize(reduce(DataFrame.union, (materialize(_summarize(hits)) for hits in found)))
+    seeded = with_seeds(stretches(texts, "doc_id", seeds.window, with_breaks=bool(short_lengths)), masks)
+    noted = ["doc_id", "start + position AS position", *(_EXTENT if short_lengths else ())]
+    hits = materialize(likely_among(seeded, wanted, filter_cells).select(*map(F.expr, noted), *seed))
+
+    found = _verify(hits.where(is_spaced), wanted.where(is_spaced), seeds)
+    if short_lengths:
+        verbatim = _weigh(hits.where(~is_spaced), evidence or Evidence(), docs.count())
+        found = found.union(lookup_join(verbatim, wanted, "seed", skewed_like=hits).select(found.columns))
+    overlaps = materialize(_sum_up(found, "item_id"))
+    release(items, wanted, hits)
+    return overlaps
 
 
 def flag_contaminated(docs: DataFrame, overlaps: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``(doc_id, contaminated, n_items, first_item_id, n_equal)`` for every row; those without an id aren't flagged."""
+    """``(doc_id, contaminated, n_items, first_item_id, n_equal)`` for every row; those without an id aren't flagged.
+
+    Only a telling overlap contaminates, while the other columns report all.
+    """
     per_document = overlaps.groupBy("doc_id").agg(
-        F.expr("count(*) AS n_items"), F.expr("min(item_id) AS first_item_id"), F.expr("max(n_equal) AS n_equal")
+        F.expr("bool_or(telling) AS telling"),
+        F.expr("count(*) AS n_items"),
+        F.expr("min(item_id) AS first_item_id"),
+        F.expr("max(n_equal) AS n_equal"),
     )
     joined = docs.select(F.col(id_col).alias("doc_id")).join(per_document, "doc_id", "left")
     return joined.selectExpr(
-        "doc_id", "n_items IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "first_item_id", "n_equal"
+        "doc_id", "telling IS TRUE AS contaminated", "zeroifnull(n_items) AS n_items", "first_item_id", "n_equal"
     )
 
 
-def _hashed_places(mask: str) -> list[int]:
-    return [place for place, mark in enumerate(mask) if mark == "1"]
-
-
-def _stretches(texts: DataFrame, key: str, seeds: SeedFamily) -> DataFrame:
-    """Each text's hashed ``words`` in rows of bounded size, which overlap so that every window lies in one."""
-    words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0), lambda word: F.xxhash64(word))
-    return texts.select(key, words.alias("all_words")).selectExpr(
-        key,
-        "size(all_words) AS n_words",
-        f"""inline(transform(
-              sequence(0, greatest(size(all_words) - 1, 0), {STRETCH_WORDS}),
-              start -> named_struct(
-                'start', start, 'words', slice(all_words, start + 1, {STRETCH_WORDS + seeds.window - 1}))))""",
+def _verify(hits: DataFrame, wanted: DataFrame, seeds: SeedFamily) -> DataFrame:
+    """Compare the hits with the distinct passages around the items' seeds, and then name those passages' items."""
+    members = wanted.withColumn("passage_id", F.xxhash64("seed", F.col("context").cast("string")))
+    passages = materialize(members.select("passage_id", "mask", "seed", "context").distinct())
+    matches = (
+        _candidates(hits, passages, seeds)
+        .select("doc_id", "passage_id", "position", once(seeds.agreement("context", "passage")).alias("agreement"))
+        .withColumn("n_equal", seeds.most_in_a_window(F.col("agreement")))
+        .where(F.col("n_equal") >= seeds.n_needed)
+    )
+    return lookup_join(materialize(matches), members.select("passage_id", "item_id"), "passage_id").selectExpr(
+        "doc_id", "item_id", "n_equal", "position AS first_word", "position AS last_word", "true AS telling"
     )
 
 
-def _with_seeds(stretches: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """One row for every ``position`` and every ``mask`` that fits there, with its ``seed``."""
-    shortest = min(map(len, masks))
-    hashes = (
-        f"{len(mask)}, xxhash64({number}, {', '.join(f'get(words, position + {n})' for n in _hashed_places(mask))})"
-        for number, mask in enumerate(masks)
-    )
-    return (
-        stretches.where(f"size(words) >= {shortest}")
-        .selectExpr("*", f"explode(sequence(0, size(words) - {shortest})) AS position")
-        .selectExpr("*", f"stack({len(masks)}, {', '.join(hashes)}) AS (span, seed)")
-        .where("position + span <= size(words)")
+def _candidates(hits: DataFrame, passages: DataFrame, seeds: SeedFamily) -> DataFrame:
+    """Each hit beside the few passages of its seed or, if that is crowded, beside those that it truly overlaps."""
+    crowded, n_crowded = materialize_with(
+        passages.groupBy("seed").count().where(f"count > {PASSAGES_PER_SEED}"), "count(*)"
     )
+    if n_crowded:
+        hits, passages = (_extend(lookup_join(rows, crowded, "seed", "left"), seeds) for rows in (hits, passages))
+        passages = materialize(passages)
+    return lookup_join(hits, passages.selectExpr("seed", "passage_id", "context AS passage"), "seed")
 
 
-def _in_blocks(stretches: DataFrame, block_words: int) -> tuple[DataFrame, int]:
-    """The benchmark's stretches, each with a ``stretch_id`` and its ``block``, and the number of blocks."""
-    window = SlicedWindow([], ["item_id", "n_words", "start", "words"])
-    sliced = window.slice(stretches.where("size(words) > 0").distinct())
-    numbered = window.with_sums(sliced, F.size("words"), before="stretch_id")
-    return materialize_with(
-        numbered.selectExpr("stretch_id", f"stretch_id DIV {block_words} AS block", "item_id", "n_words", "words"),
-        "coalesce(max(block), 0) + 1",
-    )
+def _extend(rows: DataFrame, seeds: SeedFamily) -> DataFrame:
+    """Replace each seed that has a ``count`` with one for every extension whose words are all there."""
+    by_mask = F.from_json(F.lit(str([seeds.extensions(mask) for mask in seeds.masks])), "array<array<array<int>>>")
 
+    def extended(places: Column) -> Column:
+        words = F.transform(places, lambda place: F.col("context")[place])
+        return F.when(F.forall(words, lambda word: word.isNotNull()), F.xxhash64("seed", places, words))
 
-def _verified_hits(training: DataFrame, items: DataFrame, seeds: SeedFamily) -> DataFrame:
-    shortest = min(map(len, seeds.masks))
-    short_lengths = items.where(f"n_words < {shortest}").select("n_words").distinct().collect()
-    masks = [*seeds.masks, *sorted("1" * row.n_words for row in short_lengths)]
-    index = (
-        _with_seeds(items, masks)
-        .where(f"span >= least(n_words, {shortest})")
-        .selectExpr("seed", "stretch_id", "position AS item_position")
-    )
-    contents = items.selectExpr(
-        "stretch_id",
-        "item_id",
-        "words AS item_words",
-        f"least(n_words, {seeds.window - seeds.substitutions}) AS n_needed",
-    )
-    # Every window that holds a seed begins at most this many words before it.
-    reach = seeds.window - shortest
-    agreement = " | ".join(
-        f"if(get(words, position + {shift}) = get(item_words, item_position + {shift}), {1 << bit}L, 0L)"
-        for bit, shift in enumerate(range(-reach, seeds.window))
-    )
-    return (
-        _with_seeds(training, masks)
-        .join(F.broadcast(index), "seed")
-        .join(F.broadcast(contents), "stretch_id")
-        .select("doc_id", "item_id", "n_needed", "start", "position", once(F.expr(agreement)).alias("bits"))
-        .withColumn("n_equal", _most_in_a_window(F.col("bits"), seeds.window, reach))
-        .where("n_equal >= n_needed")
-        .selectExpr("doc_id", "item_id", "n_equal", "start + position AS first_word", "start + position AS last_word")
-    )
+    longer = F.array_compact(F.transform(by_mask[F.col("mask")], extended))
+    return rows.withColumn("seed", F.explode(F.when(F.col("count").isNull(), F.array("seed")).otherwise(longer)))
 
 
-def _most_in_a_window(bits: Column, window: int, reach: int) -> Column:
-    counts = [F.bit_count(F.shiftright(bits, start).bitwiseAND(2**window - 1)) for start in range(reach + 1)]
-    return F.greatest(F.lit(0), *counts)
+def _weigh(hits: DataFrame, evidence: Evidence, n_docs: int) -> DataFrame:
+    """A row per document and ``seed`` of a whole item."""
+    stands_out = f"is_text OR span >= if(is_line, {evidence.words_on_a_line:d}, {evidence.words_anywhere:d})"
+    each = hits.selectExpr("*", "span AS n_equal", "position AS first_word", "position AS last_word")
+    matches = materialize(_sum_up(each.withColumn("telling", F.expr(stands_out)), "seed"))
+    is_rare = F.col("count") <= math.ceil(evidence.rare_share * n_docs)
+    counted = lookup_join(matches, materialize(matches.groupBy("seed").count()), "seed")
+    return counted.withColumn("telling", F.col("telling") | is_rare)
 
 
-def _summarize(hits: DataFrame) -> DataFrame:
-    return hits.groupBy("doc_id", "item_id").agg(
+def _sum_up(matches: DataFrame, key: str) -> DataFrame:
+    return matches.groupBy("doc_id", key).agg(
         F.expr("max(n_equal) AS n_equal"),
         F.expr("min(first_word) AS first_word"),
         F.expr("max(last_word) AS last_word"),
+        F.expr("bool_or(telling) AS telling"),
     )

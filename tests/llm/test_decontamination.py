@@ -6,12 +6,15 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkloom.llm import decontamination, jobs, sql
-from linkloom.llm.decontamination import SeedFamily, find_overlaps, flag_contaminated
+from linkloom.llm import decontamination, jobs, spaced_seeds, sql
+from linkloom.llm.decontamination import Evidence, find_overlaps, flag_contaminated
+from linkloom.llm.spaced_seeds import SeedFamily
+from linkloom.llm.tables import read_table
 from linkloom.workspace import literal_rows
 from tests.compare import bag
-from tests.llm.helpers import assert_matches_sql, documents, edited, prose, words
+from tests.llm.helpers import assert_matches_sql, documents, edited, prose, words, write_corpus
 
 
 def items(spark, texts):
@@ -41,8 +44,10 @@ def test_every_two_substitutions_are_tolerated_and_no_three(spark):
     assert sorted(row.doc_id for row in found.collect()) == list(range(78))
 
 
-def test_blocks_and_stretches_lose_nothing(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "STRETCH_WORDS", 16)
+@pytest.mark.parametrize("passages_per_seed", [0, 16])
+def test_the_filter_extended_seeds_and_stretches_lose_nothing(spark, monkeypatch, passages_per_seed):
+    monkeypatch.setattr(spaced_seeds, "STRETCH_WORDS", 16)
+    monkeypatch.setattr(decontamination, "PASSAGES_PER_SEED", passages_per_seed)
     random = Random(0)
     item_words = [words(f"item {n}", n) for n in (3, 6, 7, 10, 12, 14, 40, 70)]
     item_texts = [*map(" ".join, item_words), None, "", "la " * 20, " ".join(item_words[6])]
@@ -52,7 +57,7 @@ def test_blocks_and_stretches_lose_nothing(spark, monkeypatch):
         passage = source[random.randrange(max(len(source) - 12, 1)) :][: random.randint(9, 20)]
         changed = edited(passage, random.sample(range(len(passage)), random.randint(0, 3)), n)
         texts.append(f"{prose(n, n % 37)}\n{changed.upper().replace(' ', ', ', 2)}. {prose(-n - 0.5, n % 5)}")
-    found = find_overlaps(documents(spark, texts), items(spark, item_texts), block_words=150).collect()
+    found = find_overlaps(documents(spark, texts), items(spark, item_texts), filter_cells=3).collect()
     assert {(row.doc_id, row.item_id): row.n_equal for row in found} == slide(texts, item_texts)
     assert len(found) > 30
 
@@ -63,7 +68,40 @@ def test_items_shorter_than_every_mask_are_found_verbatim(spark):
     quotes = [f"{prose(n, 20)} {copy.upper()}! {prose(n + 6, 5)}" for n, copy in enumerate(copies)]
     near_misses = [edited(own, [n // 2], n) for n, own in enumerate(short)]
     found = find_overlaps(documents(spark, copies + quotes + near_misses), items(spark, [*copies, "?!", prose(99, 20)]))
-    assert bag(found) == {(first + n, n, n + 1, at, at): 1 for first, at in ((0, 0), (6, 20)) for n in range(6)}
+    assert bag(found) == {(n + skip, n, n + 1, at, at, not at): 1 for skip, at in ((0, 0), (6, 20)) for n in range(6)}
+
+
+def test_a_short_item_contaminates_only_where_it_is_telling(spark, tmp_path):
+    # The items and the texts that quote them are made up for the test.
+    benchmark = ["A", "none of the above", "quokka", "what is the capital of old Amberlow"]
+    clean = [f"{prose(0, 9)} a {prose(1, 9)}", "Options:\nA)\nB)", "I like none of the above.\nNone of\nthe above"]
+    dirty = ["(a)", "Pick one:\n- None of the above!\nThanks", "see the quokka", *[f"so {benchmark[3]} now"] * 2]
+    rows = [(n, text, None, None, None) for n, text in enumerate(clean + dirty)]
+    folder = write_corpus(tmp_path, documents=rows, benchmark=enumerate(benchmark))
+    flags = jobs.benchmark_overlaps(spark, folder)
+    assert_matches_sql(flags, folder, sql.BENCHMARK_OVERLAPS)
+    assert bag(flags.select("doc_id", "contaminated", "n_items")) == {(n, n >= 3, 1): 1 for n in range(8)}
+    tables = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    assert find_overlaps(*tables, evidence=Evidence(rare_share=1)).where("telling").count() == 8
+
+
+def test_a_shared_stem_costs_one_scan_and_no_comparisons(spark, monkeypatch):
+    compared, candidates, n_read = [], decontamination._candidates, spark.sparkContext.accumulator(0)
+
+    def noting(*arguments):
+        pairs = candidates(*arguments)
+        compared.extend(row.doc_id for row in pairs.select("doc_id").collect())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_candidates", noting)
+    stem = "which of the following is the most likely cause of"
+    questions = [f"q{n} " * (n % 3) + stem + f" q{n}" * 8 for n in range(400)]
+    texts = [questions[7], *(question.replace("q", "t") for question in questions[1:])]
+    counted = F.udf(lambda text: n_read.add(1) or text).asNondeterministic()
+    docs = documents(spark, texts).withColumn("text", counted("text"))
+    found = find_overlaps(docs, items(spark, questions), filter_cells=500)
+    assert [(row.doc_id, row.item_id) for row in found.collect()] == [(0, 7)]
+    assert set(compared) == {0} and n_read.value == 400
 
 
 def test_odd_rows(spark):
@@ -72,7 +110,7 @@ def test_odd_rows(spark):
     docs = literal_rows(spark, rows, "id BIGINT, body STRING").selectExpr("*", "0 AS doc_id", "1 AS seed")
     benchmark = items(spark, [prose("item", 20)])
     overlaps = find_overlaps(docs, benchmark.union(benchmark), "id", "body")
-    assert bag(overlaps) == {(1, 0, 13, 50_000, 50_013): 1, (None, 0, 13, 50_000, 50_013): 1}
+    assert bag(overlaps) == {(1, 0, 13, 50_000, 50_013, True): 1, (None, 0, 13, 50_000, 50_013, True): 1}
     clean = {(doc_id, False, 0, None, None): 1 for doc_id in (None, 2, 3)}
     assert bag(flag_contaminated(docs, overlaps, "id")) == {(1, True, 1, 0, 13): 2, **clean}
 
