@@ -2,13 +2,13 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
 from linkloom.llm.html_blocks import Block, Element, Page
-from linkloom.llm.zones import marked_zone
+from linkloom.llm.zones import Mark
 
 # Words that are typical of the texts around an article.
 CUE_WORDS = re.compile(
@@ -27,7 +27,7 @@ _DEEPEST_TEXT_STRUCTURE = 8
 
 
 class _Context(NamedTuple):
-    """What an element inherits: the tags above it, the zones other than content, and the innermost zone."""
+    """What an element inherits: the tags above it, the firm zones other than content, and the innermost zone."""
 
     tags: frozenset[str]
     asides: frozenset[str]
@@ -49,6 +49,7 @@ def describe_blocks(page: Page) -> tuple[list[list[str]], list[str]]:
                 *_context_features(outline.contexts[block.element]),
                 *_setting_features(tag, parent and parent.tag, zone, place, outline.side_of(number)),
                 *_text_features(block, tag, place, zone),
+                *outline.hint_features(number),
                 f"holder_links={int(4 * outline.link_share(holder))}",
                 f"holder_share={int(4 * outline.text_share(holder))}",
                 f"holder={holder.tag},{place}",
@@ -112,6 +113,7 @@ class _Outline:
 
     Attributes:
         contexts: What each element with text inherits.
+        hinted: For each element with text, the innermost one around it whose mark is in doubt, or None.
         holders: For each block, the element in whose running text it stands.
         headline: The number of the block that is most like the article's heading, if any is.
         core: The element with the most running text outside links and asides.
@@ -125,12 +127,16 @@ class _Outline:
         self._chars = list(accumulate((len(block.text) for block in page.blocks), initial=0))
         self._link_chars = list(accumulate((block.link_chars for block in page.blocks), initial=0))
         with_text = (element for element in page.elements[1:] if element.start < element.end)
-        self._zones = {element: marked_zone(element.tag, element.attributes) for element in with_text}
+        self._marks = {element: element.mark for element in with_text}
+        self._zones = {element: _firm_zone(mark) for element, mark in self._marks.items()}
+        self._shapes: dict[Element, str] = {}
         self.contexts = self._find_contexts()
+        self.hinted = self._find_hinted(lambda _: True)
         self.holders = self._find_holders()
         self.headline = self._find_headline()
         self.core = self._find_core()
         self.story = self._find_story()
+        self._beside_core = self._find_hinted(lambda element: not self._holds_the_story(element))
         self.frames = self._find_frames()
         self.continued = {number for part in self._find_other_parts() for number in range(part.start, part.end)}
 
@@ -161,6 +167,23 @@ class _Outline:
             return "twin" if _are_twins(holder, core) else f"just_{side}"
         return side
 
+    def hint_features(self, number: int) -> list[str]:
+        """A doubtful name around a block, together with what else speaks for or against believing it."""
+        own = self._page.blocks[number].element
+        element = self._beside_core[own]
+        if element is None:
+            return ["hint=around_story" if self.hinted[own] else "hint=none"]
+        (zone, doubt), shape = self._marks[element], self._shape_of(element)
+        frame = self.frames["name"] or self.story
+        place = "within" if frame.start <= number < frame.end else "beyond"
+        return [
+            f"hint={doubt},{place}",
+            f"hint,zone={doubt},{zone}",
+            f"hint,shape={doubt},{shape},{place}",
+            f"hint,tag={doubt},{element.tag},{place}",
+            f"shape,zone={shape},{zone}",
+        ]
+
     def side_of(self, number: int) -> str:
         if self.headline is None:
             return "none"
@@ -171,9 +194,37 @@ class _Outline:
         block, previous = self._page.blocks[number], self._page.blocks[number - 1]
         if self.contexts[block.element].asides - {"header"} != self.contexts[previous.element].asides - {"header"}:
             return "edge"
+        if self._beside_core[block.element] is not self._beside_core[previous.element]:
+            return "hinted_edge"
         same_holder = self.holders[number] is self.holders[number - 1]
         return f"{min(block.element.depth - block.fork_depth, 3)},{'within' if same_holder else 'across'}"
 
+    def _find_hinted(self, counts: Callable[[Element], bool]) -> dict[Element, Element | None]:
+        hinted = {self._page.elements[0]: None}
+        for element, mark in self._marks.items():
+            hinted[element] = element if mark and mark.doubt and counts(element) else hinted[element.parent]
+        return hinted
+
+    def _holds_the_story(self, element: Element) -> bool:
+        """Whether an element holds the core and, if there is one, the headline or the blocks right below it."""
+        is_below_headline = self.headline is None or element.start - 3 <= self.headline < element.end
+        return is_below_headline and element.start <= self.core.start and self.core.end <= element.end
+
+    def _shape_of(self, element: Element) -> str:
+        """A chapter is a heading with running text of its own, whereas a box holds its texts in further boxes."""
+        if element not in self._shapes:
+            blocks, is_single = self._page.blocks, element.end - element.start == 1
+            if self.link_share(element) > 0.5:
+                shape = "links"
+            elif blocks[element.start].element.tag not in HEADINGS:
+                shape = "line" if is_single else "lines"
+            elif is_single:
+                shape = "heading"
+            else:
+                shape = "chapter" if self.holders[element.start + 1].start <= element.start else "box"
+            self._shapes[element] = shape
+        return self._shapes[element]
+
     def _find_contexts(self) -> dict[Element, _Context]:
         inside = defaultdict(set)
         for element, zone in reversed(self._zones.items()):
@@ -228,12 +279,14 @@ class _Outline:
         return max(merits, key=merits.get, default=None)
 
     def _find_core(self) -> Element:
-        """Text counts more where it is marked as content, and more still right below the headline."""
+        """Text counts less under a doubtful name, more as marked content, and more still right below the headline."""
         mass = defaultdict(float)
         for block, holder in zip(self._page.blocks, self.holders, strict=True):
             context = self.contexts[block.element]
             if not context.asides:
                 plain = (len(block.text) - block.link_chars) * (3 if context.in_content else 1)
+                hinted = self.hinted[block.element]
+                plain /= 4 if hinted and self._marks[hinted].doubt != "overruled" else 1
                 mass[holder] += plain if block.element.tag != "div" else plain / 2
                 mass[holder.parent or holder] += plain / 4
         if self.headline is not None:
@@ -268,5 +321,11 @@ class _Outline:
                 yield twin
 
 
+def _firm_zone(mark: Mark | None) -> str | None:
+    if mark and mark.doubt:
+        return "content" if mark.doubt == "overruled" else None
+    return mark and mark.zone
+
+
 def _are_twins(one: Element, other: Element) -> bool:
     return one is not other and (one.parent, one.tag, one.attributes) == (other.parent, other.tag, other.attributes)

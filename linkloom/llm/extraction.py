@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from linkloom.llm.batches import map_texts, ship_library
+from linkloom.llm.batches import map_texts
 from linkloom.llm.block_features import describe_blocks
 from linkloom.llm.crf import ChainModel, Chains
 from linkloom.llm.html_blocks import Page
+from linkloom.shipping import ship_library
 
 MAX_TRAINING_PAGES = 2000
 
@@ -54,7 +55,8 @@ def main_text(html: Column | str, model: ChainModel) -> Column:
     """The article of a whole page, of any length or depth of nesting, with one line per block in page order.
 
     Character references are decoded, and white space inside a block becomes one space. A page that is null, empty
-    or without an article gives the empty text.
+    or without an article gives the empty text, and a block on which the model is tied is left out. As a column, it
+    treats repeated rows alike, touches no other column, and gives an empty table no rows.
     """
     return map_texts(html, lambda pages: pa.array([extract(page, model) for page in pages.to_pylist()]), pa.string())
 

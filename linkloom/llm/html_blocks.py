@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-from linkloom.llm.zones import is_hidden, marked_zone
+from linkloom.llm.zones import Mark, is_hidden, is_self_closing, mark_of
 
 # Elements that break the flow of text.
 BLOCK_TAGS = frozenset(
@@ -30,6 +30,9 @@ SILENT_TAGS = frozenset(
 # Those of them that run to the end of the page if they are never closed.
 RAW_TEXT_TAGS = frozenset({"script", "style", "textarea"})
 
+# Those of them that may hold others of their kind.
+NESTING_TAGS = frozenset({"object", "svg", "template"})
+
 # For each start tag, the open elements that it ends, besides a paragraph.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -48,6 +51,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _SILENT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in SILENT_TAGS}
+_NESTING_EDGES = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])([^<>]*)", re.IGNORECASE) for tag in NESTING_TAGS}
 
 
 @dataclass(eq=False, slots=True)
@@ -60,6 +64,12 @@ class Element:
     depth: int
     start: int
     end: int = -1
+    written_tag: str | None = None
+
+    @property
+    def mark(self) -> Mark | None:
+        """The part of the page that its tag, as it was written, and its attributes name."""
+        return mark_of(self.written_tag or self.tag, self.attributes)
 
 
 class Block(NamedTuple):
@@ -76,7 +86,8 @@ class Page:
 
     Character references are decoded and white space becomes one space. So does a single ``<br>``, while two in a
     row end a block. Omitted end tags are implied, and stray ones ignored. A span or custom element whose name marks
-    a part of the page counts as a ``div`` unless it stands in running text, where a hidden one is left out.
+    a part of the page counts as a ``div`` unless it stands in running text, where one that is hidden or an advert is
+    left out.
     """
 
     def __init__(self, html: str):
@@ -86,6 +97,7 @@ class Page:
         self._current = self.elements[0]
         self._open_tags = Counter()
         self._never_closed: set[str] = set()
+        self._nesting = set(NESTING_TAGS)
         self._wrappers: dict[str, list[Element | None]] = defaultdict(list)
         self._hidden_by: tuple[str, int] | None = None
         self._runs: list[str] = []
@@ -113,13 +125,13 @@ class Page:
             elif tag in WRAPPER_TAGS or "-" in tag:
                 if slash:
                     self._end_wrapper(tag)
-                elif not attributes.endswith("/"):
+                elif not is_self_closing(attributes):
                     self._start_wrapper(tag, attributes)
             elif tag == "a":
                 self._link_holder = None if slash or "href" not in attributes.lower() else self._current
             elif tag == "br":
                 self._add_break()
-            elif tag in _SILENT_ENDS and not slash and not attributes.endswith("/"):
+            elif tag in _SILENT_ENDS and not slash and not is_self_closing(attributes):
                 position = self._skip_content(tag, html, end)
         self._add_text(html[position:])
         self._end_block()
@@ -127,6 +139,14 @@ class Page:
             self._close()
 
     def _skip_content(self, tag: str, html: str, start: int) -> int:
+        if tag in self._nesting:
+            depth = 1
+            for edge in _NESTING_EDGES[tag].finditer(html, start):
+                depth += -1 if edge[1] else not is_self_closing(edge[2])
+                if not depth:
+                    return edge.start()
+            # On a page where they don't pair up, each ends at the next end tag.
+            self._nesting.remove(tag)
         closing = tag not in self._never_closed and _SILENT_ENDS[tag].search(html, start)
         if not closing:
             self._never_closed.add(tag)
@@ -175,12 +195,13 @@ class Page:
             self._close()
 
     def _start_wrapper(self, tag: str, attributes: str) -> None:
-        box = None
-        zone = None if self._runs or self._current.tag in PHRASE_HOLDERS else marked_zone(tag, attributes)
-        if zone in BOXED_ZONES or zone and tag not in WRAPPER_TAGS:
-            self._start_element("div", f'class="{tag}" {attributes}')
+        box, mark = None, mark_of(tag, attributes)
+        stands_alone = not self._runs and self._current.tag not in PHRASE_HOLDERS
+        if mark and stands_alone and (mark.zone in BOXED_ZONES or tag not in WRAPPER_TAGS):
+            self._start_element("div", attributes)
             box = self._current
-        elif not self._hidden_by and is_hidden(attributes):
+            box.written_tag = tag
+        elif not self._hidden_by and (mark == Mark("advert") or is_hidden(attributes)):
             self._hidden_by = tag, len(self._wrappers[tag])
         self._wrappers[tag].append(box)
 

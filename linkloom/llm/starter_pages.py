@@ -2,7 +2,8 @@
 
 Each is a made-up article, set in a random one of the layouts that are common on the web. A layout marks its parts
 with sectioning tags, with telling class names, or not at all. The words are nonsense, so that a model learns from
-markup and the shape of the text, which carry over to every language.
+markup and the shape of the text, which carry over to every language. Some parts of an article bear names that
+sound like those of the matter around it, so that a model also learns when not to believe a name.
 """
 
 from html import escape
@@ -29,6 +30,7 @@ STOCK_PHRASES = {
     "sidebar": ["Related", "Read more"],
 }
 
+_EVERYDAY_WORDS = [word for _, everyday in ZONE_WORDS.values() for word in everyday.split()]
 _PAGE = pa.struct({"html": pa.string(), "main_text": pa.string()})
 
 
@@ -56,6 +58,8 @@ class _Composer:
             return self._several(1, 3, lambda: self._paragraph(tag)), "\n".join(self._lines)
         headline, site = self._words(2, 10), self._words(1, 3)
         story = self._story(headline) if self._odds(0.97) else ""
+        if story.startswith("<article"):
+            story = self._some(0.2, lambda: self._blurb("sidebar", 40)) + story + self._some(0.3, self._afterword)
         if self._style == "tags" and self._odds(0.4):
             story = f"<main>{story}{self._some(0.3, self._comments, self._sidebar)}</main>"
         else:
@@ -110,7 +114,32 @@ class _Composer:
         tag = tag or (SECTIONING_TAGS.get(zone, "div") if self._style == "tags" else "div")
         if tag in SECTIONING_TAGS.values():
             return f"<{tag}>{inner}</{tag}>"
-        return f'<{tag} class="{self._random.choice(ZONE_WORDS[zone].split())}">{inner}</{tag}>'
+        name = self._random.choice(" ".join(ZONE_WORDS[zone]).split())
+        name = self._in_a_phrase(name) if self._odds(0.25) else name
+        return f'<{tag} {"class" if self._odds(0.8) else "id"}="{name}">{inner}</{tag}>'
+
+    def _in_a_phrase(self, word: str) -> str:
+        return "-".join(self._random.sample([word, self._words(1, 1).lower()], 2))
+
+    def _everyday_word(self) -> str:
+        return self._random.choice(_EVERYDAY_WORDS)
+
+    def _anchor(self) -> str:
+        """The id of a place in an article, which is often about something that a part of a page is named for too."""
+        word = self._everyday_word() if self._odds(0.6) else self._words(1, 1)
+        return f'id="{self._in_a_phrase(word) if self._odds(0.6) else word}"'
+
+    def _chapter(self, tag: str, wrapper: str) -> str:
+        heading = self._line(self._words(1, 5), self._random.choice(["h2", "h2", "h3"])) if self._odds(0.85) else ""
+        return f"<{wrapper} {self._anchor()}>{heading}{self._passage(tag, 3)}</{wrapper}>"
+
+    def _misnamed(self, story: str) -> str:
+        """A story in a container with one of those names that publishing systems give to anything."""
+        word, kind = self._everyday_word(), self._random.choice(ZONE_WORDS["content"][0].split())
+        phrase = self._in_a_phrase(word)
+        name = self._random.choice([word, phrase, f"{word}-{kind}", f"{kind} {phrase}"])
+        tag = "article" if self._style == "tags" and self._odds(0.7) else "div"
+        return f'<{tag} class="{name}">{story}</{tag}>'
 
     def _links(self, most_words: int) -> str:
         if self._odds(0.7):
@@ -155,6 +184,11 @@ class _Composer:
 
         return self._part("sidebar", self._several(1, 2, box))
 
+    def _afterword(self) -> str:
+        """Running text that only its place outside the article's element sets apart."""
+        texts = self._several(1, 2, lambda: self._wrap(f"{self._words(8, 60)}.", "p"))
+        return self._bare(self._some(0.7, lambda: self._wrap(self._words(1, 3), "h2", "h3")) + texts)
+
     def _comments(self) -> str:
         tag = self._random.choice(["div", "div", "li", "article" if self._style == "tags" else "div"])
         name_tag, text_tag = self._random.choice(["div", "p", "b", "h4", ""]), self._random.choice(["p", "p", "div"])
@@ -169,12 +203,12 @@ class _Composer:
         outer = "section" if self._style == "tags" else "div"
         return self._part("comments", heading + (f"<ol>{thread}</ol>" if tag == "li" else thread), outer)
 
-    def _line(self, text: str, tag: str) -> str:
+    def _line(self, text: str, tag: str, attributes: str = "") -> str:
         """One block of the article, perhaps with a link in it."""
         self._lines.append(text)
         cut = 0 if self._odds(0.8) else int(len(text) * 0.8 * self._random.random() ** 2)
         inner = f'<a href="/">{escape(text[:cut])}</a>{escape(text[cut:])}'
-        return f"<{tag}>{inner}</{tag}>" if tag else f"{inner}<br><br>"
+        return f"<{f'{tag} {attributes}'.strip()}>{inner}</{tag}>" if tag else f"{inner}<br><br>"
 
     def _paragraph(self, tag: str) -> str:
         stock = self._random.choice(list(STOCK_PHRASES)) if self._odds(0.15) else None
@@ -187,7 +221,7 @@ class _Composer:
 
         kinds = [
             lambda: self._line(self._words(1, 8), self._random.choice(["h2", "h2", "h3", "h4", "h5"])),
-            lambda: self._line(self._words(1, 8), "h2"),
+            lambda: self._line(self._words(1, 8), self._random.choice(["h2", "h3"]), self._some(0.5, self._anchor)),
             lambda: self._wrap(cells("li", 25), "ul", "ol"),
             lambda: self._wrap(self._paragraph("p"), "blockquote"),
             lambda: self._paragraph(self._random.choice(["blockquote", "pre"])),
@@ -215,7 +249,7 @@ class _Composer:
 
     def _split_story(self, head: str, tag: str) -> str:
         """An article in several like containers, with other matter between them."""
-        opening = f'<div class="{self._random.choice(ZONE_WORDS["content"].split())}">'
+        opening = f'<div class="{self._random.choice(ZONE_WORDS["content"][0].split())}">'
 
         def sequel() -> str:
             return f"{self._some(0.5, self._advert, self._sidebar)}{opening}{self._passage(tag, 3)}</div>"
@@ -232,7 +266,12 @@ class _Composer:
         lead = self._some(0.1, lambda: self._paragraph("p"))
         if self._style == "names" and self._odds(0.15):
             return self._split_story(head + lead, tag)
-        if self._odds(0.25):
+        if self._style != "bare" and self._odds(0.25):
+            wrapper = self._random.choice(["section", "section", "div"])
+            body = self._some(0.7, lambda: self._passage(tag, 3))
+            body += self._several(1, 4, lambda: self._chapter(tag, wrapper))
+            body += self._some(0.2, lambda: self._paragraph(tag))
+        elif self._odds(0.25):
             wrapper = self._random.choice(["section", "div"])
             filling = self._random.choice([lambda: self._passage(tag, 3), lambda: self._paragraph(tag)])
             body = self._several(2, 5, lambda: self._wrap(filling(), wrapper) + self._some(0.1, self._advert))
@@ -242,6 +281,10 @@ class _Composer:
         tail = self._some(0.15, self._menu)
         if self._style != "bare":
             tail += self._some(0.12, self._footer, self._sidebar, self._comments)
+        if self._style != "bare" and self._odds(0.2):
+            above, within = (head, "") if head_tag != tag and self._odds(0.4) else ("", head)
+            inner = within + body + tail
+            return above + self._misnamed(self._part("content", inner, "div") if self._odds(0.4) else inner)
         if head_tag != tag and self._odds(0.1):
             return head + self._part("content", body + tail)
         return head + body + tail if self._odds(0.08) else self._part("content", head + body + tail)

@@ -1,47 +1,114 @@
-"""Which part of a web page an element's tag and attributes mark it as."""
+"""Which part of a web page an element's tag and attributes mark it as, and how far that mark can be trusted."""
 
 import re
 from functools import lru_cache
+from typing import NamedTuple
 
-# The parts of a page, and the tags and the words in class, id and role attributes that commonly mark them.
+# The parts of a page, each with the words in tags and names that mark it: first those that are rarely used
+# otherwise, then everyday words that may as well name the subject of an article or of one of its sections.
 ZONE_WORDS = {
-    "comments": "comment comments commentlist discussion disqus replies reply respond responses",
-    "advert": "ad ads adsense advert adverts advertisement advertising promo promotion sponsor sponsored",
-    "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
-    "form": "button fieldset form login newsletter search signup subscribe subscription",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination share sharing social tags",
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget widgets",
-    "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "byline": "author byline dateline meta",
-    "header": "branding head header logo masthead top topbar",
-    "content": "article content entry main post story",
+    "comments": ("comment comments commentlist disqus", "discussion replies reply respond responses"),
+    "advert": ("ad ads adsense advert adverts advertisement promo sponsored", "advertising promotion sponsor"),
+    "notice": ("cookie dialog gdpr modal paywall popup", "alert banner consent cookies disclaimer notice overlay"),
+    "form": ("fieldset login newsletter signup subscribe", "button form search subscription"),
+    "menu": ("breadcrumb breadcrumbs menu nav navbar pager pagination", "crumbs navigation share sharing social tags"),
+    "sidebar": ("aside complementary sidebar", "popular rail recommended related side trending widget widgets"),
+    "footer": ("colophon contentinfo footer", "bottom copyright foot legal"),
+    "byline": ("byline dateline", "author meta"),
+    "header": ("header masthead topbar", "branding head logo top"),
+    "content": ("article content entry main post story", ""),
 }
 
-_ZONE_OF_WORD = {word: zone for zone, words in ZONE_WORDS.items() for word in words.split()}
+# Words in names that only tell an element's shape or place.
+LAYOUT_WORDS = frozenset(
+    """area articles bar block box col column container inner item items left links list outer page panel posts right
+    section site slot stories unit wrap wrapper""".split()
+)
+
+# Elements whose id is usually an anchor for links to a place in the text.
+ANCHOR_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6", "p", "section"})
+
+_FIRM_WORDS = frozenset(word for firm, _ in ZONE_WORDS.values() for word in firm.split())
+_ZONE_OF_WORD = {word: zone for zone, lists in ZONE_WORDS.items() for word in " ".join(lists).split()}
 _ZONE_ORDER = list(ZONE_WORDS)
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_STATES_AND_STYLES = re.compile(r"(?<![\w-])(?:align|border|category|has|margin|no|padding|tag|with)[-_][\w-]+")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none""", re.IGNORECASE)
-_DECORATIVE = re.compile(r"aria-hidden\W+true", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?|/\Z""")
+_STATES_AND_STYLES = re.compile(r"(?:align|border|category|has|margin|no|padding|tag|with)[-_]")
+_UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def marked_zone(tag: str, attributes: str) -> str | None:
-    """The first zone whose words occur in an element's names, if any. What is hidden from readers is a notice."""
-    if not attributes:
-        return _zone_of_names(tag, "")
-    if is_hidden(attributes) or _DECORATIVE.search(attributes):
-        return "notice"
-    return _zone_of_names(tag, " ".join(_NAMES.findall(attributes)))
+class Mark(NamedTuple):
+    """A zone, and the reason to ``doubt`` it, which is empty for a firm mark.
+
+    The reasons are ``everyday`` for a class like ``related``, ``anchor`` for such an id, ``phrase`` for a name with
+    other words, like ``related-work``, and ``overruled`` where the tag or another word says that it is content.
+    """
+
+    zone: str
+    doubt: str = ""
+
+
+CONTENT = Mark("content")
+
+
+def parse_attributes(attributes: str) -> dict[str, str]:
+    """The values by name, in lower case; of repeated names the first counts. A closing slash has the empty name."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+
+
+def is_self_closing(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is no part of an unquoted value."""
+    return attributes.endswith("/") and "" in parse_attributes(attributes)
 
 
 def is_hidden(attributes: str) -> bool:
     """Whether a browser wouldn't show an element with these attributes."""
-    return _HIDDEN.search(attributes) is not None
+    values = parse_attributes(attributes)
+    return "hidden" in values or _UNSEEN.search(values.get("style", "")) is not None
+
+
+def mark_of(tag: str, attributes: str) -> Mark | None:
+    """What an element is marked as, if anything. What is hidden from readers is a notice."""
+    if not attributes:
+        return _mark_of_names(tag, "", "", "")
+    values = parse_attributes(attributes)
+    if values.get("aria-hidden", "").lower() == "true" or is_hidden(attributes):
+        return Mark("notice")
+    return _mark_of_names(tag, *(values.get(name, "") for name in ("role", "class", "id")))
 
 
 @lru_cache(maxsize=4096)
-def _zone_of_names(tag: str, names: str) -> str | None:
-    words = _WORD.findall(f"{tag} {_STATES_AND_STYLES.sub('', names)}")
-    zones = {_ZONE_OF_WORD.get(word.lower()) for word in words} - {None}
-    return min(zones, key=_ZONE_ORDER.index, default=None)
+def _mark_of_names(tag: str, role: str, classes: str, anchor: str) -> Mark | None:
+    """A tag or role means what it says. Of the names, a firm one comes before a doubtful one."""
+    stated = {_ZONE_OF_WORD.get(word) for word in (tag, *role.lower().split())} - {None}
+    if stated - {"content"}:
+        return Mark(min(stated, key=_ZONE_ORDER.index))
+    names = [name for name in classes.split() if not _STATES_AND_STYLES.match(name)] + [tag] * ("-" in tag)
+    class_words, anchor_words = [_words(name) for name in names], _words(anchor)
+    is_content = bool(stated) or any(_ends_in_content(words) for words in (*class_words, anchor_words))
+    marks = [mark for words in class_words for mark in _read_name(words, "everyday", may_be_subject=is_content)]
+    marks += _read_name(anchor_words, "anchor", may_be_subject=is_content or tag in ANCHOR_TAGS)
+    if not marks:
+        zones = (_ZONE_OF_WORD.get(word) for words in (*class_words, anchor_words) for word in words)
+        return CONTENT if is_content or "content" in zones else None
+    best = min(marks, key=lambda mark: (mark.doubt != "", mark.doubt != "everyday", _ZONE_ORDER.index(mark.zone)))
+    return best._replace(doubt="overruled") if best.doubt and is_content else best
+
+
+def _words(name: str) -> list[str]:
+    return [word for word in map(str.lower, _WORD.findall(name)) if word not in LAYOUT_WORDS]
+
+
+def _ends_in_content(words: list[str]) -> bool:
+    """The last word of a name says what the element is: a ``top-story`` is a story, and a ``post-author`` isn't."""
+    return bool(words) and _ZONE_OF_WORD.get(words[-1]) == "content"
+
+
+def _read_name(words: list[str], doubt: str, may_be_subject: bool) -> list[Mark]:
+    is_phrase = not all(word in _ZONE_OF_WORD for word in words)
+    firm = frozenset() if is_phrase and may_be_subject else _FIRM_WORDS
+    return [
+        Mark(_ZONE_OF_WORD[word], "" if word in firm else "phrase" if is_phrase else doubt)
+        for word in words
+        if _ZONE_OF_WORD.get(word, "content") != "content"
+    ]

@@ -71,6 +71,18 @@ LAYOUTS = {
     "split article": f"""<nav><ul>{LINKS}</ul></nav><div class="story"><h1>{TITLE}</h1>{BODY}</div>
         <div class="promo">Buy new boots today and save.</div><div class="story"><p>{THIRD}</p></div>
         <div class="story"><h3><a href=/b>About us</a></h3><p>{ABOUT}</p></div>""",
+    "misnamed article": f"""<nav><ul>{LINKS}</ul></nav><h1>{TITLE}</h1>
+        <article class="top-story">{BODY}<p>{THIRD}</p></article><footer>{ABOUT}</footer>""",
+    "author's class": f"""<main><h1>{TITLE}</h1><article class="post author-kim">{BODY}<p>{THIRD}</p></article></main>
+        <div class="author-box"><p>{ABOUT}</p></div>""",
+    "post in a widget": f"""<div class="widget PageList"><ul>{LINKS}</ul></div><div class="widget Blog">
+        <div class="post"><h3>{TITLE}</h3><div class="post-body">{BODY}<p>{THIRD}</p></div></div></div>
+        <div class="widget Text"><h2>About us</h2><p>{ABOUT}</p></div>""",
+    "words in values": f"""<article><h1>{TITLE}</h1><p title="the hidden class=ad">{FIRST}</p>
+        <p>{SECOND.replace("boats", '<span title="a hidden cost; display: none">boats</span>')}</p>
+        <script src=//cdn.example.org/a/>track(1)</script><p>{THIRD}</p></article>""",
+    "insets in a paragraph": f"""<article><h1>{TITLE}<svg><svg><text>1</text></svg><text>Icon</text></svg></h1>{BODY}
+        <p>{THIRD.replace("though", '<span class="ad">Buy <b>boots</b> now!</span> though')}</p></article>""",
     "article alone": f"<h1>{TITLE}</h1>{BODY}<p>{THIRD}",
 }
 
@@ -90,7 +102,8 @@ def model(spark):
         ("""<p title="a > b" lang='>'>1 < 2 <3<!DOCTYPE x><?y?></p><p class="cut""", ["1 < 2 <3"]),
         ("<p>a <x-icon>b</x-icon> c<video src=v><p>d<object>e</object>", ["a b c", "d"]),
         ("<p>a <span hidden>b<span>c</span>d</span>e<span style='display: none'>f<p>g", ["a e", "g"]),
-        ("<p><span class=ad>a</span> b</p> <span class=ad>c</span>d <span class=ad>e</span>", ["a b", "c", "d e"]),
+        ("<p><span class=ad>a</span> b</p> <span class=ad>c</span>d <span class=ad>e</span>", ["b", "c", "d"]),
+        ("a<svg><svg/><svg>b</svg>c</svg>d<object><object>e</object>f<script src='g'/>h", ["adfh"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("﻿ <script>never closed", []),
     ],
@@ -126,6 +139,24 @@ def test_handwritten_layouts(model, layout):
     assert extract(html, model).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "name", ["costs", "side-effects", "discussion", "related-work", "legal-history", "binary-search", "cookie-recipes"]
+)
+def test_a_section_stays_whatever_its_subject(model, name):
+    html = f"""<nav><ul>{LINKS}</ul></nav><article><h1>{TITLE}</h1>{BODY}
+        <section id="{name}"><h2>What follows</h2><p>{THIRD}</p></section>
+        <h2 id="In_popular_culture">In popular culture</h2><p>{FIRST}</p>
+        <div class="related"><h2>More</h2><ul>{LINKS}</ul></div></article>
+        <section id="discussion"><h2>Your views</h2><div><b>Kim</b><p>{COMMENT}</p></div></section>"""
+    assert extract(html, model).split("\n") == [*ARTICLE[:3], "What follows", THIRD, "In popular culture", FIRST]
+
+
+def test_ties_repeated_rows_and_other_columns(spark, model):
+    assert extract(FIRST, ChainModel({"bias": 0.0}, {})) == ""
+    pages = literal_rows(spark, [(FIRST, "own")] * 2, "html STRING, text STRING")
+    assert list(map(tuple, pages.select("text", main_text("html", model)).collect())) == [("own", FIRST)] * 2
+
+
 def test_held_out_starter_pages(spark, model):
     pages = starter_pages(spark, 300, first_seed=10**6).withColumn("found", main_text("html", model)).collect()
     right = sum(len(line) for page in pages for line in set(page.found.split("\n")) & set(page.main_text.split("\n")))
@@ -144,6 +175,7 @@ def test_odd_pages(spark, model):
         f"{'<div>' * 20_000}<article><p>{FIRST}": FIRST,
         "<a x='" * 50_000: "",
         "<svg>" * 50_000: "",
+        "<svg><svg></svg>" * 50_000: "",
     }
     assert values_of(spark, list(cases), main_text("text", model)) == list(cases.values())
 
