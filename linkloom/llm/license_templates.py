@@ -2,33 +2,51 @@
 
 from dataclasses import dataclass
 from importlib.resources import files
+from itertools import product
+
+# The conditions of Creative Commons licenses as they are spelt out, and the combinations and versions that exist.
+CC_CONDITIONS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivative Works"],
+    "SA": ["ShareAlike", "Share Alike"],
+}
+CC_KINDS = ["BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA"]
+CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 
 # How notices name each license, by SPDX identifier.
 LICENSE_NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 License"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 License"],
-    "CC-BY-SA-3.0": ["CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 3.0 License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 License"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "AGPLv3", "AGPL v3", "AGPL-3.0"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License", "Apache-2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "BSD-3-Clause"],
     "CC0-1.0": ["CC0 1.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "ISC": ["the ISC License"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "MIT": ["the MIT License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "GPLv2", "GPL v2", "GPL-2.0"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "GPLv3", "GPL v3", "GPL-3.0"],
+    "ISC": ["the ISC License", "ISC"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "LGPLv2.1", "LGPL v2.1", "LGPL-2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "LGPLv3", "LGPL v3", "LGPL-3.0"],
+    "MIT": ["the MIT License", "MIT"],
+    "MIT-0": ["the MIT No Attribution License", "the MIT-0 License", "MIT-0"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "MPL-2.0"],
+} | {
+    f"CC-{kind}-{version}": [
+        f"CC {kind} {version}",
+        *(
+            f"a Creative Commons {'-'.join(spelling)} {version} License"
+            for spelling in product(*(CC_CONDITIONS[condition] for condition in kind.split("-")))
+        ),
+    ]
+    for kind, version in product(CC_KINDS, CC_VERSIONS)
 }
 
 # Words of those names that a notice may leave out.
 OPTIONAL_WORDS = {"a", "the", "gnu", "license", "version"}
 
+# Words that turn a notice into one of another license, or of none.
+QUALIFIERS = """affero alike commercial derivative lesser library nc nd never no noderivatives noderivs non
+    noncommercial not sa sharealike"""
+
 # The words that tell a stored text from its nearest relatives, by file name.
 TELLING_WORDS = {
     "AGPL-3.0": "Affero 3",
@@ -48,15 +66,25 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a license. Whatever its coverage, a match must align each word of ``required``."""
+    """One wording of a license.
+
+    Attributes:
+        license: What a match is reported as.
+        text: The words to align.
+        required: Words that a match must align, whatever its coverage.
+        vetoes: Words that a match mustn't hold, or be qualified by, more often than the text does.
+        is_name: It only counts as a whole operand after a label such as ``SPDX-License-Identifier:``.
+    """
 
     license: str
     text: str
     required: str = ""
+    vetoes: str = ""
+    is_name: bool = False
 
 
 def standard_templates() -> list[Template]:
-    """Full texts, file headers, one-line notices and SPDX tags of common licenses, and the reservation of rights.
+    """Full texts, file headers, one-line notices and bare names of common licenses, and the reservation of rights.
 
     AGPL-3.0 and the CC-BY licenses have no full text here, and are found only by a header, notice or tag.
     Where a license has a header or an opening of its own, its full text is stored beside it as ``<id>.full.txt``.
@@ -66,8 +94,9 @@ def standard_templates() -> list[Template]:
         stem, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
         templates.append(Template(stem.removesuffix(".full"), text, TELLING_WORDS.get(stem, "")))
     for identifier, names in LICENSE_NAMES.items():
-        templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}", f"SPDX {identifier}"))
         for name in names:
             telling = " ".join(word for word in name.split() if word.lower().strip(",") not in OPTIONAL_WORDS)
-            templates += [Template(identifier, f"{verb} under {name}", telling) for verb in ("Licensed", "Released")]
+            notices = (f"{verb} under {name}" for verb in ("Licensed", "Released"))
+            templates += [Template(identifier, notice, telling, QUALIFIERS) for notice in notices]
+            templates.append(Template(identifier, name, telling, is_name=True))
     return templates

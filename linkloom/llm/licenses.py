@@ -3,12 +3,15 @@
 Words are runs of letters and digits, in lower case, so line breaks and comment marks don't matter. A template's
 *coverage* is the share of its words that are aligned within a stretch of the text at most twice as long as itself.
 Two counting bounds, which lose no match, leave only the stretches that could reach the least coverage to align.
-A stretch may hold several related licenses, as a list of third-party notices does, so it is aligned in windows.
+A stretch may hold several related licenses, as a list of third-party notices does, so it is aligned in windows:
+the likeliest ones and, for a short template, in which one misplaced anchor weighs much, all that could match.
+A notice with a word that would change its meaning, such as the NC of a non-commercial license, is no match.
 """
 
 import math
-from bisect import bisect_left
-from collections import defaultdict
+import re
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -19,16 +22,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from linkloom.llm.batches import map_texts
+from linkloom.llm.license_fields import FieldReader
 from linkloom.llm.license_templates import Template, standard_templates
 from linkloom.llm.patience import align
 from linkloom.llm.text import SPACE, Pieces, code_points, folding
 
 MIN_COVERAGE = 0.8
 STRETCH = 2
+SHORT_TEMPLATE_WORDS = 32
 
 # Room for inserted words on either side of a match's likeliest place, as a share of the template.
 MARGIN = 0.15
 
+# What qualifies a notice from outside: a denial just before it, and a restriction attached to its end.
+_DENIAL = re.compile(r"(?:\b(?:not|never|no longer) (?:\w+ )?)?\Z", re.IGNORECASE)
+_RESTRICTION = re.compile(r"(?:-(?:nc|nd|sa)\b|[ ,(]+(?:non[- ]?commercial|no[- ]?deriv\w*))*", re.IGNORECASE)
+
+Window = tuple[int, int]
+
 _MATCHES = pa.list_(
     pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 )
@@ -41,8 +52,11 @@ def find_licenses(
 
     ``start`` and the exclusive ``end`` count code points from 0. The best match is the one whose aligned words most
     outnumber its missing and inserted words; ties go to the earlier place, then to the earlier template. Of
-    overlapping matches only the best is given, and a notice that is repeated back to back is given once. Null and
-    empty texts give an empty array.
+    overlapping matches only the best is given, and a notice that is repeated back to back is given once. Licenses
+    that are only declared after a label come last, one for each operand of an expression.
+
+    Null and empty texts give an empty array. As a column, it treats repeated rows alike, touches no other column,
+    and gives an empty table no rows.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("The least coverage must be above 0 and at most 1")
@@ -63,10 +77,19 @@ def _fold(text: str) -> str:
     return "".join(folding("LMN").take(points).tobytes().decode("utf-32-le") for points in code_points(text))
 
 
+def _allowances(template: Template) -> dict[str, int]:
+    """How often a match may have each word that can veto it."""
+    counts = Counter(_fold(template.text).split())
+    return {word: counts[word] for word in _fold(template.vetoes).split()}
+
+
 class LicenseScanner:
     """Templates whose words are numbered, ready to be aligned with batches of texts."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
+        self._fields = FieldReader([template for template in templates if template.is_name])
+        templates = [template for template in templates if not template.is_name]
+        self._allowances = [_allowances(template) for template in templates]
         numbers: dict[str, int] = defaultdict(lambda: len(numbers))
         self._licenses = [template.license for template in templates]
         self._words = [[numbers[word] for word in _fold(template.text).split()] for template in templates]
@@ -83,7 +106,8 @@ class LicenseScanner:
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The matches of each text."""
-        folded = [_fold(text) for text in texts.to_pylist()]
+        originals = texts.to_pylist()
+        folded = [_fold(text) for text in originals]
         words = Pieces.words(pa.array(folded, pa.string()))
         known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(len(self._vocabulary))
         numbers = known.to_numpy()[words.codes]
@@ -93,19 +117,24 @@ class LicenseScanner:
         matches = [[] for _ in folded]
         for row, template in np.argwhere(is_possible).tolist():
             matches[row] += self._match(numbers[words.offsets[row] : words.offsets[row + 1]], template)
-        return pa.array([own and self._report(own, text) for own, text in zip(matches, folded, strict=True)], _MATCHES)
+        return pa.array(map(self._report, matches, originals, folded), _MATCHES)
 
     def _match(self, numbers: np.ndarray, template: int) -> Iterator[_Match]:
         wanted, needed = self._words[template], self._needed[template]
         in_template = np.flatnonzero(self._counts[template][numbers])
         for start, end in _dense_stretches(in_template, needed, STRETCH * len(wanted)):
             stretch = numbers[start:end].tolist()
-            for windows in _windows(stretch, wanted, needed):
+            for starts, windows in _likely_windows(stretch, wanted, needed):
+                found = []
                 for low, high in windows:
                     if match := self._align(stretch[low:high], start + low, template):
-                        yield match
+                        found.append(match)
                         if match.coverage == 1:
                             break
+                if not found and len(wanted) <= SHORT_TEMPLATE_WORDS:
+                    others = _possible_windows(stretch, wanted, needed, starts)
+                    found = [self._align(stretch[low:high], start + low, template) for low, high in others]
+                yield from filter(None, found)
 
     def _align(self, window: list[int], offset: int, template: int) -> _Match | None:
         wanted = self._words[template]
@@ -120,21 +149,48 @@ class LicenseScanner:
         shortfall = n_missing + n_inserted - len(places)
         return _Match(shortfall, offset + places[0], template, offset + places[-1], len(places) / len(wanted))
 
-    def _report(self, matches: list[_Match], folded: str) -> list[tuple[str, float, int, int]]:
+    def _report(self, matches: list[_Match], text: str, folded: str) -> list[tuple[str, float, int, int]]:
+        report = self._choose(matches, text, folded) if matches else []
+        edges = sorted(edge for *_, start, end in report for edge in (start, end))
+        declared = self._fields.read(text) if "licen" in folded else ()
+        return report + [own for own in declared if bisect_right(edges, own.start) % 2 == 0]
+
+    def _is_vetoed(self, template: int, text: str, start: int, end: int) -> bool:
+        if not self._allowances[template]:
+            return False
+        start = _DENIAL.search(text, max(start - len("no longer distributed "), 0), start).start()
+        counts = Counter(_fold(text[start : _RESTRICTION.match(text, end).end()]).split())
+        return any(counts[word] > allowed for word, allowed in self._allowances[template].items())
+
+    def _choose(self, matches: list[_Match], text: str, folded: str) -> list[tuple[str, float, int, int]]:
         in_word = np.concatenate([[False], *(points != SPACE for points in code_points(folded)), [False]])
         starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
         # The last entry is never taken, and serves as the neighbour of both the first and the last word.
         taken_by = np.full(len(starts) + 1, -1)
         report = []
         for _, first, template, last, coverage in sorted(matches):
-            if taken_by[first : last + 1].max() < 0:
+            if taken_by[first : last + 1].max() < 0 and not self._is_vetoed(template, text, starts[first], ends[last]):
                 taken_by[first : last + 1] = template
                 if template not in (taken_by[first - 1], taken_by[last + 1]):
                     report.append((self._licenses[template], coverage, starts[first], ends[last]))
         return report
 
 
-def _windows(stretch: list[int], wanted: list[int], needed: int) -> Iterator[list[tuple[int, int]]]:
+def _possible_windows(stretch: list[int], wanted: list[int], needed: int, starts: range) -> Iterator[Window]:
+    """The windows from these starts whose longest common subsequence with the template, bit by bit, is long enough."""
+    places, all_places = defaultdict(int), 2 ** len(wanted) - 1
+    for place, word in enumerate(wanted):
+        places[word] |= 1 << place
+    for start in starts:
+        unmatched = all_places
+        for end, word in enumerate(stretch[start : start + STRETCH * len(wanted)], start + 1):
+            equal = unmatched & places[word]
+            unmatched = (unmatched + equal | unmatched - equal) & all_places
+            if places[word] and len(wanted) - unmatched.bit_count() >= needed:
+                yield start, end
+
+
+def _likely_windows(stretch: list[int], wanted: list[int], needed: int) -> Iterator[tuple[range, list[Window]]]:
     """For each template's length of a stretch, the ``(start, end)`` to align a match that begins there, tightest first.
 
     The tightest is as long as the template, and lies where the most neighbouring words are neighbours in it too.
@@ -145,9 +201,10 @@ def _windows(stretch: list[int], wanted: list[int], needed: int) -> Iterator[lis
     n_before += n_before[-1:] * length
     n_starts, margin = len(stretch) - needed + 1, math.ceil(MARGIN * length)
     for block in range(0, n_starts, length):
-        best = max(range(block, min(block + length, n_starts)), key=lambda n: n_before[n + length - 1] - n_before[n])
+        starts = range(block, min(block + length, n_starts))
+        best = max(starts, key=lambda n: n_before[n + length - 1] - n_before[n])
         spans = (best, best + length), (best - margin, best + length + margin), (block, block + (1 + STRETCH) * length)
-        yield list(dict.fromkeys((max(start, 0), min(end, len(stretch))) for start, end in spans))
+        yield starts, list(dict.fromkeys((max(start, 0), min(end, len(stretch))) for start, end in spans))
 
 
 def _dense_stretches(places: np.ndarray, needed: int, width: int) -> Iterator[tuple[int, int]]:

@@ -1,23 +1,29 @@
 """Patience alignment, and the licenses that it finds."""
 
-from itertools import combinations, pairwise, permutations
+from itertools import combinations, pairwise, permutations, product
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from linkloom.llm import jobs
-from linkloom.llm.license_templates import ALL_RIGHTS_RESERVED, Template, standard_templates
-from linkloom.llm.licenses import find_licenses
+from linkloom.llm.license_templates import ALL_RIGHTS_RESERVED, LICENSE_NAMES, Template, standard_templates
+from linkloom.llm.licenses import LicenseScanner, find_licenses
 from linkloom.llm.patience import align, longest_increasing
-from tests.llm.helpers import by_id, edited, prose, stored, values_of
+from tests.llm.helpers import by_id, documents, edited, prose, stored, values_of, words
 
 
 def full_text(license_id):
     return max((own.text for own in standard_templates() if own.license == license_id), key=len)
 
 
+def wordings():
+    tags = [Template(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in LICENSE_NAMES]
+    return [template for template in standard_templates() if not template.is_name] + tags
+
+
 def names(matches):
     return [match["license"] for match in matches]
 
@@ -43,7 +49,7 @@ def test_unique_words_anchor_and_repeated_ones_fill_the_gaps():
 
 
 def test_each_template_is_told_from_its_relatives(spark):
-    templates = standard_templates()
+    templates = wordings()
     texts = [f"{prose(n, 40)}\n{template.text}\n{prose(-n, 40)}" for n, template in enumerate(templates)]
     for template, matches in zip(templates, values_of(spark, texts, find_licenses("text")), strict=True):
         assert [(match["license"], match["coverage"]) for match in matches] == [(template.license, 1)]
@@ -72,7 +78,7 @@ def assert_found_in_order(spark, notices, texts):
 
 
 def test_licenses_that_follow_each_other_are_all_found(spark):
-    templates = standard_templates()
+    templates = wordings()
     full = [template for template in templates if "\n" in template.text]
     notices = [*permutations(full, 2), full, *(Random(n).sample(templates, 3) for n in range(300))]
     assert_found_in_order(spark, notices, ["\n\n".join(own.text for own in listed) for listed in notices])
@@ -105,6 +111,69 @@ def test_edited_and_odd_texts(spark):
     assert list(map(names, values_of(spark, list(cases), find_licenses("text")))) == list(cases.values())
 
 
+def scan(texts, templates=None):
+    return LicenseScanner(templates or standard_templates(), 0.8).scan(pa.array(texts)).to_pylist()
+
+
+def test_qualifiers_and_declared_expressions():
+    cases = {
+        "Licensed under CC BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported": ["CC-BY-NC-SA-3.0"],
+        "SPDX-License-Identifier: CC-BY-NC-SA-3.0": ["CC-BY-NC-SA-3.0"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Some-note) AND EUPL-1.2 */": ["GPL-2.0", "EUPL-1.2"],
+        "SPDX-License-Identifier: MIT-0 for the code and the text": ["MIT-0"],
+        "License: MIT": ["MIT"],
+        '{"license": "ISC", "name": "mit"}': ["ISC"],
+        "Licence: Apache License, Version 2.0 or GPLv3+.": ["Apache-2.0", "GPL-3.0"],
+        "License: MIT, noncommercial. Driving license: none. License: MIT Press edition": [],
+        "Licensed under GPLv3": ["GPL-3.0"],
+        "Licensed under the MIT-0 License": ["MIT-0"],
+        "Licensed under CC BY-ND-SA 4.0": [],
+        "Licensed under CC BY 4.0 (non-commercial use only)": [],
+        "Licensed under the GNU Lesser General Public License, version 2": [],
+        "This part is not licensed under the MIT License": [],
+        "Released under the MIT License. Non-commercial users get help for free.": ["MIT"],
+    }
+    assert dict(zip(cases, map(names, scan(list(cases))), strict=True)) == cases
+
+
+def test_no_restricted_notice_passes_for_a_freer_one():
+    spellings = {"NC": ["NC", "NonCommercial", "Non Commercial"], "ND": ["ND", "NoDerivs", "No Derivatives"]}
+    for condition, spelt in spellings.items():
+        heads, tails = ["Licensed under CC BY", "Released under a Creative Commons Attribution"], ["", "-SA", "-ND"]
+        parts = product([*heads, "License: CC-BY"], spelt, tails, ["2.1", "3.0", "4.0 International License"])
+        found = scan([f"{head}-{own}{tail} {version}" for head, own, tail, version in parts])
+        assert any(found) and all(condition in name for matches in found for name in names(matches))
+
+
+def test_bounds_and_windows_lose_no_license_that_any_alignment_finds():
+    random, common = Random(0), words("common", 12)
+    bodies = [random.sample(words(n, n // 2) + random.choices(common, k=n - n // 2), n) for n in (5, 9, 14, 20)]
+
+    def damaged(body):
+        changes = [lambda word: [word], lambda _: [], lambda word: [word, *random.choices(common, k=2)]]
+        return [kept for word in body for kept in random.choices(changes, [7, 1, 1])[0](word)]
+
+    def has(text, body):
+        windows = (text[start : start + size] for start in range(len(text)) for size in range(2 * len(body) + 1))
+        return any(len(align(window, body)) >= 0.8 * len(body) for window in windows if len(window) >= 0.8 * len(body))
+
+    noise = [random.choices(common + words("noise", 12), k=n % 9) for n in range(60)]
+    texts = [[*own, *damaged(random.choice(bodies)), *words(0, 9), *damaged(random.choice(bodies))] for own in noise]
+    found = scan([" ".join(text) for text in texts], [Template(body[0] + body[-1], " ".join(body)) for body in bodies])
+    wanted = [{body[0] + body[-1] for body in bodies if has(text, body)} for text in texts]
+    assert [set(names(matches)) for matches in found] == wanted
+    assert 60 < sum(map(len, wanted)) < 110
+
+
+def test_repeated_rows_and_other_columns(spark):
+    docs = documents(spark, ["License: MIT"] * 2).selectExpr("text", "'own' AS license")
+    assert [(row[0], names(row[1])) for row in docs.select("license", find_licenses("text")).collect()] == [
+        ("own", ["MIT"])
+    ] * 2
+
+
 def test_spans_and_own_templates(spark):
     text = "İ 👩 Vorwort. Nur für den eigenen privaten Gebrauch! Ende"
     template = Template("private", "nur für den rein privaten Gebrauch")
