@@ -5,8 +5,11 @@ shard takes rows, in a fixed pseudo-random order, until it is full. The rest con
 that still has room, and so on in waves. Balance is thus guaranteed. When shards or rows are added, only the rows
 that a new shard claims and the few that overflow change places.
 
-The waves run on hashes alone. They leave one cut-off per full shard, from which any row's shard follows without a
-join, so the texts cross the network once.
+Groups of rows with one key go first, the heaviest ahead, and continue clockwise whole if they don't fit. Single rows
+then fill the shards up.
+
+The waves run on hashes alone. They leave one cut-off per full shard, from which a row's shard follows without a
+join. Only the few groups that belong elsewhere are looked up, so the texts usually cross the network once.
 """
 
 import math
@@ -20,12 +23,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import ship_library
 from linkloom.llm.rows import ROW, as_column, pack, unpack
+from linkloom.operators.joins import lookup_join
 from linkloom.operators.ordering import SlicedWindow
 from linkloom.operators.sizing import shuffle_partitions
+from linkloom.shipping import ship_library
 from linkloom.sources.stages import publish
-from linkloom.workspace import literal_rows, materialize, materialize_with
+from linkloom.workspace import GrowingTable, literal_rows, materialize, materialize_with
 
 VIRTUAL_NODES = 1024
 PIECES_PER_PARTITION = 2
@@ -45,6 +49,21 @@ class Ring:
         is_open = ~np.isin(owners, skipped)
         return owners[is_open].take(nodes[is_open].searchsorted(points), mode="wrap")
 
+    def first_with_room(self, rooms: Sequence[int]) -> Column:
+        """The first shard clockwise from the column ``point`` with room for the whole ``load``, or -1."""
+        rooms = np.array(rooms)
+
+        @F.arrow_udf("int")
+        def search(points: pa.Array, loads: pa.Array) -> pa.Array:
+            sizes, shards = np.unique(rooms), np.full(len(points), -1, np.int32)
+            least_size = sizes.searchsorted(loads.to_numpy())
+            for size in np.unique(least_size[least_size < len(sizes)]):
+                own = least_size == size
+                shards[own] = self.successors(points.to_numpy()[own], np.flatnonzero(rooms < sizes[size]))
+            return pa.array(shards)
+
+        return search.asNondeterministic()("point", "load")
+
     def place(self, points: np.ndarray, priorities: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """Where rows are after the waves so far. A shard whose cut-off is None took no row."""
         shards = self.successors(points)
@@ -93,9 +112,9 @@ def assign_shards(
         docs: A stored table, as it is read twice. Every row is placed, and no rows give no rows.
         n_shards: The shards are numbered from 0.
         id_col: Tells rows apart. Null is a value like any other, here and in the key. Rows that repeat both id and
-            key get a slot each but can't be parted, so they may overfill a shard by their number.
-        key: Rows with equal keys go to the same shard; by default the id. Balance comes first: each shard may part
-            the one group that fills it, and a group that outweighs a whole shard is spread by id.
+            key get a slot each but can't be parted, so they overfill a shard if none has room for them.
+        key: Rows with equal keys, of any length, go to the same shard; by default the id. Balance comes first: a
+            group is parted if no shard has room left for it, and one that outweighs a whole shard is spread by id.
         weight: A row's load as a whole number, such as its bytes; null and less than 1 count as 1, the default.
         slack: A shard is full at ``1 + slack`` times the mean load, and exceeds that by less than one row. With the
             defaults, row counts are at most one apart. More slack moves fewer rows when the shards change.
@@ -111,11 +130,21 @@ def assign_shards(
     share, n_larger = divmod(total + math.ceil(total * slack), n_shards)
     capacities = [share + (shard < n_larger) for shard in range(n_shards)]
     # Fewer groups than there are shards can outweigh one.
-    groups = keys.groupBy("point").agg(F.sum("load").alias("load"))
-    outsized = [group.point for group in groups.where(F.col("load") > capacities[0]).collect()]
-    keys = _on_ring(keys, outsized)
-    ring = _fill(Ring(n_shards, virtual_nodes), keys, capacities)
-    return unpack(_with_slots(_on_ring(hashed, outsized), keys, ring), "shard", "slot")
+    groups, n_groups, outsized = materialize_with(
+        keys.groupBy("point").agg(F.sum("load").alias("load"), F.count("*").alias("n_rows")).where("n_rows > 1"),
+        "count(*)",
+        f"collect_list(if(load > {capacities[0]}, point, NULL))",
+    )
+    ring, keys, hashed = Ring(n_shards, virtual_nodes), _on_ring(keys, outsized), _on_ring(hashed, outsized)
+    if n_groups == len(outsized):
+        shard = _fill(ring, keys, capacities).shard_column()
+        return unpack(_with_slots(hashed, keys, shard, n_shards), "shard", "slot")
+    homes, rooms = _place_groups(ring, groups, capacities)
+    shard = _fill(ring, lookup_join(keys, homes, "point", "left_anti"), rooms).shard_column()
+    by_cut_offs = _on_ring(homes.withColumn("tie", F.lit(0)), []).withColumn("shard", shard)
+    exceptions = materialize(by_cut_offs.where("home != shard").select("point", "home").hint("rebalance"))
+    sides = (lookup_join(rows, exceptions, "point", "left", skewed_like=keys) for rows in (hashed, keys))
+    return unpack(_with_slots(*sides, F.coalesce("home", shard), n_shards), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
@@ -128,6 +157,23 @@ def _on_ring(rows: DataFrame, outsized: Sequence[int]) -> DataFrame:
     return rows.withColumn("point", point).withColumn("priority", F.xxhash64("point"))
 
 
+def _place_groups(ring: Ring, groups: DataFrame, capacities: Sequence[int]) -> tuple[DataFrame, list[int]]:
+    """The ``(point, home)`` of each group that fits anywhere, and the room that is then left in each shard."""
+    queue, waves = SlicedWindow(["home"], ["lightness", "priority"]), GrowingTable(groups.sparkSession)
+    waiting = groups.selectExpr("point", "load", "-load AS lightness", "xxhash64(point) AS priority")
+    rooms = list(capacities)
+    while True:
+        arrivals = queue.slice(waiting.withColumn("home", ring.first_with_room(rooms)).where("home >= 0"))
+        fits = F.col("ahead") + F.col("load") <= F.lit(rooms)[F.col("home")]
+        waves.append(queue.with_sums(arrivals, F.col("load"), before="ahead").withColumn("fits", fits))
+        intakes = waves.newest().groupBy("home", "fits").agg(F.sum("load").alias("load")).collect()
+        for intake in intakes:
+            rooms[intake.home] -= intake.load * intake.fits
+        if all(intake.fits for intake in intakes):
+            return waves.whole().where("fits").select("point", "home"), rooms
+        waiting = waves.newest().where("NOT fits").select(waiting.columns)
+
+
 def _fill(ring: Ring, keys: DataFrame, capacities: Sequence[int]) -> Ring:
     """Run waves until no row overflows. Each fills at least one shard, and usually half of those left."""
     queue = SlicedWindow(["shard"], ["priority", "tie"])
@@ -162,10 +208,10 @@ def _fill(ring: Ring, keys: DataFrame, capacities: Sequence[int]) -> Ring:
         )
 
 
-def _with_slots(rows: DataFrame, keys: DataFrame, ring: Ring) -> DataFrame:
+def _with_slots(rows: DataFrame, keys: DataFrame, shard: Column, n_shards: int) -> DataFrame:
     """Number each shard in pieces, so that none goes through one task. The keys tell where each piece begins."""
-    n_pieces = math.ceil(PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession) / ring.n_shards)
-    place = {"shard": ring.shard_column(), "piece": F.pmod("tie", F.lit(n_pieces))}
+    n_pieces = math.ceil(PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession) / n_shards)
+    place = {"shard": shard, "piece": F.pmod("tie", F.lit(n_pieces))}
     pieces = keys.withColumns(place).groupBy(*place).agg(F.expr("count(*) AS size"))
     starts = pieces.selectExpr(*place, "sum(size) OVER (PARTITION BY shard ORDER BY piece) - size AS first_slot")
     return (

@@ -12,7 +12,7 @@ from linkloom.llm import jobs
 from linkloom.llm.sharding import Ring, _nodes, assign_shards
 from linkloom.workspace import literal_rows
 from tests.compare import bag
-from tests.llm.helpers import by_id, stored
+from tests.llm.helpers import by_id, prose, stored, write_corpus
 
 
 def assert_slots_are_gapless(rows):
@@ -69,10 +69,23 @@ def test_weights_and_a_hot_key(spark, as_if_large):
         homes[row["family"]].add(row["shard"])
     assert max(loads.values()) < 1.02 * loads.total() / 6 + 98
     assert len(homes.pop(-1)) == 6
-    assert sum(len(shards) - 1 for shards in homes.values()) < 6
+    assert all(len(shards) == 1 for shards in homes.values())
     assert_slots_are_gapless(rows)
 
 
+def test_groups_of_equal_texts_stay_whole_while_counts_stay_even(spark, tmp_path):
+    long = prose(0, 100_000)
+    sizes = {None: 3, "": 2, long: 2, "a": 20, "b": 15, "c": 12, **{f"copy {n}": 2 + n % 3 for n in range(70)}}
+    texts = [*(text for text, size in sizes.items() for _ in range(size)), *map(str, range(60))]
+    folder = write_corpus(tmp_path, documents=[(n, text, None, None, None) for n, text in enumerate(texts)])
+    found = by_id(jobs.shard_manifest(spark, folder))
+    assert len({(text or "", found[n]["shard"]) for n, text in enumerate(texts)}) == len(set(texts) - {None})
+    assert sorted(Counter(row["shard"] for row in found.values()).values()) == [20] * 13 + [21] * 3
+    digests = [(found[n]["size"], found[n]["text_crc32"]) for n in (0, 5)]
+    assert digests == [(1, 0), (len(long) + 1, zlib.crc32(long.encode()))]
+    assert_slots_are_gapless(found.values())
+
+
 def test_odd_rows(spark):
     rows = [(1, "a"), (1, "a"), (None, None), (2, None), (3, "")]
     docs = literal_rows(spark, rows, "doc_id BIGINT, text STRING")
