@@ -11,14 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import map_texts
 from linkloom.llm.rows import as_column, pack, unpack
-from linkloom.llm.text import Pieces
 from linkloom.operators.joins import lookup_join
 from linkloom.workspace import materialize, materialize_with, release
 
@@ -28,9 +24,7 @@ TOLERANCE = 1e-6
 # Up to this many cells are raked in memory. More are raked by Spark, with the same result.
 MOST_LOCAL_CELLS = 200_000
 
-TOPIC_WORD_LENGTH = 6
-
-_PROFILE = pa.struct({"n_tokens": pa.int64(), "topic": pa.int32()})
+BYTES_PER_TOKEN = 4
 
 
 @dataclass(frozen=True)
@@ -72,7 +66,7 @@ def mix(
     In expectation the selected rows hold ``token_share`` of all tokens and meet every marginal. Of marginals that
     contradict each other, the last comes closest. The draw depends on id and seed alone, so a retry repeats it, and
     rows with equal or null ids share it. Null or negative tokens count as 0; such a row is drawn like the others of
-    its cell. ``docs`` is read twice, and no rows give no rows.
+    its cell, but of a corpus without any token nothing is drawn. ``docs`` is read twice, and no rows give no rows.
     """
     if not marginals or not 0 < token_share <= 1:
         raise ValueError("Give at least one marginal, and a share of tokens above 0 and up to 1")
@@ -94,27 +88,9 @@ def mix(
     return unpack(drawn, "probability", "selected")
 
 
-def word_profile(text: Column | str, n_topics: int) -> Column:
-    """``(n_tokens, topic)`` for a corpus that comes without them.
-
-    The tokens are the words between white space. Long words are hashed into ``n_topics`` groups, and the topic is
-    the group that a text draws on most, the lowest on a tie. So texts that dwell on the same words tend to share
-    one. A null text has no tokens, and a text without long words has a null topic.
-    """
-
-    def profile(texts: pa.Array) -> pa.Array:
-        words = Pieces.words(texts)
-        terms = pc.utf8_lower(words.vocabulary)
-        is_long = pc.and_(pc.utf8_is_alpha(terms), pc.greater_equal(pc.utf8_length(terms), TOPIC_WORD_LENGTH))
-        long_terms = terms.filter(is_long).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        groups = np.full(len(terms), n_topics)
-        groups[is_long] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_terms), np.uint64) % n_topics
-        votes = np.bincount(words.owners * (n_topics + 1) + groups[words.codes], minlength=len(texts) * (n_topics + 1))
-        votes = votes.reshape(len(texts), -1)[:, :n_topics]
-        topics = pa.array(votes.argmax(axis=1), pa.int32(), mask=~votes.any(axis=1))
-        return pa.StructArray.from_arrays([pa.array(words.counts, pa.int64()), topics], fields=_PROFILE)
-
-    return map_texts(text, profile, _PROFILE)
+def estimated_tokens(text: Column | str) -> Column:
+    """A text's tokens, told from its UTF-8 bytes, which unlike its spaces suits every script; 0 for null."""
+    return F.zeroifnull(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN))
 
 
 def _value(axis: int) -> Column:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.mixing import Marginal, mix, word_profile
+from linkloom.llm.mixing import Marginal, estimated_tokens, mix
 from linkloom.llm.quality import quality_score, train_quality_model
-from linkloom.llm.rows import ROW, pack
+from linkloom.llm.rows import pack
 from linkloom.llm.sharding import assign_shards
+from linkloom.llm.topics import learn_topics, topic_of
 from linkloom.operators.sizing import use_all_cores
 
 QUALITY_THRESHOLD = 0.7
@@ -34,10 +35,10 @@ def rate_quality(docs: DataFrame, labels: DataFrame) -> Column:
 
 
 def profile_rows(docs: DataFrame) -> DataFrame:
-    """Each row, packed, with its ``doc_id``, ``source``, ``lang``, ``topic`` and ``n_tokens``."""
+    """Each row, packed, with its ``doc_id``, ``source``, ``lang``, learnt ``topic`` and estimated ``n_tokens``."""
     given = {name: F.col(name) for name in ("doc_id", "source", "lang")}
-    profiled = pack(use_all_cores(docs), **given, profile=word_profile("text", N_TOPICS))
-    return profiled.select(ROW, *given, "profile.topic", "profile.n_tokens")
+    topic = topic_of("text", "lang", learn_topics(docs, N_TOPICS))
+    return pack(use_all_cores(docs), **given, topic=topic, n_tokens=estimated_tokens("text"))
 
 
 def draw_mixture(profiled: DataFrame) -> DataFrame:

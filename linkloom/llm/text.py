@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 WINDOW_CHARS = 2**18
 SPACE = ord(" ")
 
+# What each byte becomes: ASCII letters their lower case, other ASCII a space, and all bytes beyond themselves.
+_TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256)).lower()
+
 
 @dataclass(frozen=True)
 class Pieces:
@@ -30,6 +33,13 @@ class Pieces:
         """Split at ASCII white space."""
         return cls._encode(pc.ascii_split_whitespace(texts))
 
+    @classmethod
+    def terms(cls, texts: pa.Array) -> "Pieces":
+        """The runs of ASCII letters, in lower case, and of characters beyond ASCII, in texts that aren't null."""
+        _, offsets, content = texts.buffers()
+        spaced = pa.py_buffer(content.to_pybytes().translate(_TERM_BYTES))
+        return cls.words(pa.Array.from_buffers(texts.type, len(texts), [None, offsets, spaced], offset=texts.offset))
+
     @classmethod
     def lines(cls, texts: pa.Array) -> "Pieces":
         """Split at line feeds."""
