@@ -5,6 +5,10 @@ another share ``q`` it scores ``floor((p - q)**2 / q)``, a term of Pearson's chi
 is on integers, so the result doesn't depend on the order of summing.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,25 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linkloom.llm.batches import valid_text
-from linkloom.llm.iceberg import frequent_terms, tally_terms
+from linkloom.llm.batches import run_starts, valid_text
+from linkloom.llm.iceberg import Cells, count_frequent_terms
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.ordering import top_per_group
-from linkloom.operators.sizing import shuffle_partitions
-from linkloom.workspace import freeing_shuffles, materialize, release
+from linkloom.workspace import freeing_shuffles, materialize
 
 SCALE = 10**9
 
-# Sources are compared in tiles: a block of about this many terms, in two bands of about this many sources.
-TERMS_PER_BLOCK = 2048
-SOURCES_PER_BAND = 128
-
-# The terms of a large source are ranked in this many lanes first.
-N_LANES = 16
+# The shares of about this many pairs of a term and a source are held at a time.
+MATRIX_CELLS = 2**16
 
 _GROUP = ["lang", "source"]
-_TILE = ["lang", "block", "low_band", "high_band"]
-_PARTIAL_SUMS = pa.schema({"lang": pa.string(), "source": pa.string(), "item": pa.string(), "value": pa.int64()})
+_FINDING = pa.schema(dict.fromkeys(["lang", "source", "part", "item"], pa.string()) | {"value": pa.int64()})
 
 
 def audit_sources(
@@ -58,104 +56,104 @@ def audit_sources(
     named = {"lang": lang_col, "source": source_col, "text": text_col}
     texts = docs.select(*(valid_text(given).alias(name) for name, given in named.items()))
     with freeing_shuffles(docs.sparkSession):
-        tallies = tally_terms(texts, min_docs)
-        kept = frequent_terms(tallies, min_docs)
-        counts = materialize(_count_kept(tallies, kept))
-        release(tallies)
-        groups = materialize(_size_groups(texts, kept, counts))
-    shares = lookup_join(counts, groups, _GROUP).selectExpr(
-        "*", f"{_share('count', 'total', smoothing)} AS p", f"{_share('lang_count', 'lang_total', smoothing)} AS q"
-    )
-    unused = groups.selectExpr("*", f"{_share('0', 'total', smoothing)} AS p")
-    report = _compare_sources(shares, unused).unionByName(_overused_terms(shares, n_terms))
-    return report.selectExpr(*_GROUP, "part", "item", "value", "int(rank) AS rank")
-
-
-def _share(count: str, total: str, smoothing: int) -> str:
-    """In decimals, since a count times the scale outgrows 64 bits in a large corpus."""
-    return f"1 + CAST({count} + {smoothing:d} AS DECIMAL(20)) * {SCALE} DIV greatest({total} + {smoothing} * n_kept, 1)"
-
-
-def _count_kept(tallies: DataFrame, kept: DataFrame) -> DataFrame:
-    """A kept term's ``count`` per source and its ``lang_count``. No term has more than one tally per batch."""
-    return (
-        tallies.repartition("lang", "term")
-        .join(kept, ["lang", "term"], "left_semi")
-        .selectExpr("lang", "term", "explode(counts) AS (source, count)")
-        .groupBy("lang", "term", "source")
-        .agg(F.expr("sum(count) AS count"))
-        .withColumn("lang_count", F.expr("sum(count) OVER (PARTITION BY lang, term)"))
-    )
-
-
-def _size_groups(texts: DataFrame, kept: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each source's ``total`` of kept terms, beside its language's ``lang_total``, ``n_kept`` and tiling."""
-    totals = (
-        counts.select(*_GROUP, "count")
-        .union(texts.selectExpr(*_GROUP, "0"))
+        blocks = count_frequent_terms(texts, min_docs)
+        languages = materialize(_size_languages(texts, blocks))
+        # Each language gets one more row, without cells, so that even one without terms is reported.
+        sized = lookup_join(blocks.select("lang", "cells"), languages, "lang").unionByName(languages, True)
+        score = partial(_score_blocks, smoothing=smoothing, n_terms=n_terms, matrix_cells=MATRIX_CELLS)
+        findings = materialize(sized.mapInArrow(score, from_arrow_schema(_FINDING)))
+    order = "value DESC, item"
+    pairs = findings.where("part = 'pair'").groupBy(*_GROUP, "part", "item").agg(F.expr("sum(value) AS value"))
+    pairs = pairs.withColumn("rank", F.expr(f"row_number() OVER (PARTITION BY lang, source ORDER BY {order})"))
+    terms = top_per_group(findings.where("part = 'term'"), _GROUP, order, n_terms)
+    return pairs.union(terms.withColumn("rank", F.col("rank").cast("int")))
+
+
+def _size_languages(texts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each language's ``n_kept`` terms, and their ``totals`` in each of its sources."""
+    sums = (
+        blocks.selectExpr("lang", "n_terms", "posexplode(totals) AS (place, source, total)")
+        .selectExpr(*_GROUP, "total", "if(place = 0, n_terms, 0) AS n_terms")
+        .union(texts.selectExpr(*_GROUP, "0", "0"))
         .groupBy(_GROUP)
-        .agg(F.expr("sum(count) AS total"))
+        .agg(F.expr("sum(total) AS total"), F.expr("sum(n_terms) AS n_terms"))
     )
-    return totals.join(kept.groupBy("lang").count(), "lang", "left").selectExpr(
-        *_GROUP,
-        "total",
-        "sum(total) OVER (PARTITION BY lang) AS lang_total",
-        "zeroifnull(count) AS n_kept",
-        f"zeroifnull(count) DIV {TERMS_PER_BLOCK} + 1 AS n_blocks",
-        f"ceil(count(*) OVER (PARTITION BY lang) / {SOURCES_PER_BAND}) AS n_bands",
+    return sums.groupBy("lang").agg(
+        F.expr("sum(n_terms) AS n_kept"), F.expr("map_from_entries(collect_list((source, total))) AS totals")
     )
 
 
-def _overused_terms(shares: DataFrame, n_terms: int) -> DataFrame:
-    order = "value DESC, item"
-    scored = shares.where("p > q").selectExpr(
-        *_GROUP, "string(term) AS item", "(p - q) * (p - q) DIV q AS value", f"pmod(hash(term), {N_LANES}) AS lane"
-    )
-    finalists = top_per_group(scored, [*_GROUP, "lane"], order, n_terms).drop("lane", "rank")
-    return top_per_group(finalists, _GROUP, order, n_terms).withColumn("part", F.lit("term"))
-
-
-def _compare_sources(shares: DataFrame, unused: DataFrame) -> DataFrame:
-    """Only the terms that a source uses are shuffled. A row with a null term tells each tile its share of the rest."""
-    kept = [*_GROUP, "p", "n_kept", "n_bands"]
-    cells = (
-        shares.selectExpr(*kept, "term", "pmod(xxhash64(term), n_blocks) AS block")
-        .union(unused.selectExpr(*kept, "NULL", "explode(sequence(0L, n_blocks - 1))"))
-        .selectExpr("*", "pmod(xxhash64(source), n_bands) AS band", "explode(sequence(0L, n_bands - 1)) AS other_band")
-        .selectExpr("*", "least(band, other_band) AS low_band", "greatest(band, other_band) AS high_band")
-        .select(*_TILE, "source", "band", "term", "p", "n_kept")
-    )
-    return (
-        cells.repartition(shuffle_partitions(shares.sparkSession), *_TILE)
-        .groupBy(_TILE)
-        .applyInArrow(_compare_in_tile, from_arrow_schema(_PARTIAL_SUMS))
-        .groupBy(*_GROUP, "item")
-        .agg(F.expr("sum(value) AS value"))
-        .withColumn("rank", F.expr("row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, item)"))
-        .withColumn("part", F.lit("pair"))
-    )
+def _score_blocks(
+    batches: Iterator[pa.RecordBatch], smoothing: int, n_terms: int, matrix_cells: int
+) -> Iterator[pa.RecordBatch]:
+    """A block has whole terms, so it is scored where it lies. Only its sums and its best terms leave the task."""
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        sources, totals = row["totals"].values.flatten()
+        language = _Language(row["lang"].as_py(), sources, totals.to_numpy(), row["n_kept"].as_py(), smoothing)
+        if row["cells"].is_valid:
+            cells = Cells.unpack([row["cells"]])
+            source = pc.index_in(cells.sources, sources).to_numpy()[cells.source]
+            yield language.overused_terms(cells, source, n_terms)
+            yield from language.pairs(language.corrections(cells, source, matrix_cells))
+        else:
+            yield from language.pairs(language.n_kept * _score(own, language.unused) for own in language.unused)
 
 
-def _compare_in_tile(cells: pa.Table) -> pa.Table:
-    """One block's part in the divergences between the sources of two bands.
+@dataclass(frozen=True)
+class _Language:
+    """Divergences start as if no source used any term, and each block corrects that for its own terms.
 
-    Block 0 scores all kept terms as if neither source used them. Every block then corrects that for its own terms.
+    The methods take a block's cells, which are in order of their terms, and each cell's place among ``sources``.
     """
-    tile = cells.slice(0, 1).to_pylist()[0]
-    sources, terms = (pc.dictionary_encode(cells[name].combine_chunks(), "encode") for name in ("source", "term"))
-    rows, given, is_unused = sources.indices.to_numpy(), cells["p"].to_numpy(), cells["term"].is_null().to_numpy()
-    bands, unused = np.zeros((2, len(sources.dictionary)), np.int64)
-    bands[rows], unused[rows[is_unused]] = cells["band"].to_numpy(), given[is_unused]
-    shares = np.repeat(unused[:, None], len(terms.dictionary), axis=1)
-    shares[rows, terms.indices.to_numpy()] = given
-
-    n_assumed_unused = (0 if tile["block"] else tile["n_kept"]) - len(terms.dictionary)
-    sums = np.stack([_score(own, shares).sum(axis=1) for own in shares])
-    sums += n_assumed_unused * _score(unused[:, None], unused)
-    sides = np.arange(len(bands)) if tile["low_band"] == tile["high_band"] else bands
-    own, other = np.nonzero(sides[:, None] != sides)
-    columns = [[tile["lang"]] * len(own), sources.dictionary.take(own), sources.dictionary.take(other), sums[own, other]]
-    return pa.table(columns, schema=_PARTIAL_SUMS)
+
+    name: str
+    sources: pa.Array
+    totals: np.ndarray
+    n_kept: int
+    smoothing: int
+
+    @property
+    def unused(self) -> np.ndarray:
+        return self.shares(np.zeros_like(self.totals), self.totals)
+
+    def shares(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """In a large corpus, a count times the scale outgrows 64 bits."""
+        kind = np.int64 if (int(counts.max()) + self.smoothing) * SCALE < 2**63 else object
+        whole = np.maximum(totals + self.smoothing * self.n_kept, 1)
+        return (1 + (counts.astype(kind) + self.smoothing) * SCALE // whole.astype(kind)).astype(np.int64)
+
+    def overused_terms(self, cells: Cells, source: np.ndarray, n_terms: int) -> pa.RecordBatch:
+        lang_counts = np.zeros(len(cells.terms), np.int64)
+        np.add.at(lang_counts, cells.term, cells.count)
+        p = self.shares(cells.count, self.totals[source])
+        q = self.shares(lang_counts, self.totals.sum(keepdims=True))[cells.term]
+        scored = pa.record_batch({"source": source, "value": _score(p, q), "item": cells.terms.take(cells.term)})
+        scored = scored.filter(p > q).sort_by([("source", "ascending"), ("value", "descending"), ("item", "ascending")])
+        owners = scored["source"].to_numpy()
+        best = scored.filter(np.arange(len(owners)) - owners.searchsorted(owners) < n_terms)
+        return self._findings(best["source"], "term", best["item"].cast(pa.string()), best["value"])
+
+    def corrections(self, cells: Cells, source: np.ndarray, matrix_cells: int) -> Iterator[np.ndarray]:
+        """For one source after the other, what the block's terms add to its divergence from each source."""
+        unused, p = self.unused, self.shares(cells.count, self.totals[source])
+        starts, n_rows = run_starts(cells.term), max(1, matrix_cells // len(unused))
+        row = np.repeat(np.arange(len(starts)) % n_rows, np.diff(starts, append=len(p)))
+        for band in np.split(np.arange(len(unused)), range(n_rows, len(unused), n_rows)):
+            sums = -len(starts) * _score(unused[band, None], unused)
+            for chunk in np.split(np.arange(len(p)), starts[n_rows::n_rows]):
+                shares = np.repeat(unused[:, None], row[chunk[-1]] + 1, axis=1)
+                shares[source[chunk], row[chunk]] = p[chunk]
+                sums += [_score(shares[own], shares).sum(axis=1) for own in band]
+            yield from sums
+
+    def pairs(self, rows: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for own, values in enumerate(rows):
+            others = np.delete(np.arange(len(values)), own)
+            yield self._findings(np.full_like(others, own), "pair", self.sources.take(others), values[others])
+
+    def _findings(self, source: np.ndarray, part: str, items: pa.Array, values: np.ndarray) -> pa.RecordBatch:
+        lang, parts = (pa.repeat(text, len(items)) for text in (self.name, part))
+        return pa.record_batch([lang, self.sources.take(source), parts, items, values], schema=_FINDING)
 
 
 def _score(p: np.ndarray, q: np.ndarray) -> np.ndarray:

@@ -1,161 +1,227 @@
-"""Finding the terms that enough documents of a language use, by iceberg prefix refinement.
+"""Counting the terms that enough documents of a language use, by iceberg prefix refinement.
 
-No term is in more documents than its prefix. So the distinct documents are counted per prefix of 4 bytes, then of
-8, 16 and so on, and a prefix that falls below the threshold is discarded with all its terms. A prefix that survives
-and is shorter than its level is a complete term.
+No term is in more documents than its prefix. So the distinct documents are counted per prefix of 6 bytes, then of
+9, 13 and so on, and a prefix that falls below the threshold is discarded with all its terms. A prefix that survives
+and is shorter than its level is a complete, kept term.
 
-The texts are read once, into tallies: a row per term, language and batch of texts. A tally names no more documents
-than the threshold, its witnesses, which is enough to decide whether any union of tallies reaches the threshold.
-It also notes up to which level its own batch has proven the prefix. Until then it neither sends witnesses nor asks
-whether the prefix has survived, so common prefixes cost one row per task.
+The texts are read once, into cells: how often a source has a term, with one document as a witness. A term names no
+more witnesses than the threshold, which is enough to decide whether any union of terms reaches it. Spark shuffles
+the cells in packed blocks, by a hash of their prefix. A bucket thus holds all that is known of its prefixes, and one
+task refines it to the end. A bucket that is too large is condensed in slices, and dealt out by the next level.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from linkloom.llm.batches import prepare_for_texts, run_starts, sorted_set
-from linkloom.llm.text import SPACE, Pieces
+from linkloom.llm.text import Pieces
 from linkloom.operators.joins import lookup_join
-from linkloom.operators.sizing import use_all_cores
+from linkloom.operators.sizing import shuffle_partitions, use_all_cores
 from linkloom.workspace import materialize, materialize_with, release
 
-FIRST_WIDTH = 4
-TALLY_BYTES = 16 * 2**20
+FIRST_WIDTH = 6
+TEXT_BYTES_AT_ONCE = 16 * 2**20
+CELLS_PER_TASK = 2**20
+MOST_BUCKETS_AT_ONCE = 512
 
-# What each byte becomes: ASCII letters their lower case, other ASCII a space, and all bytes beyond themselves.
-_TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256)).lower()
-
-_TALLY = pa.schema(
+# A block without a bucket is finished: it has all cells of its ``n_terms`` kept terms, and their sums by source.
+_BLOCK = pa.schema(
     {
         "lang": pa.string(),
-        "term": pa.binary(),
-        "witnesses": pa.list_(pa.int64()),
-        "proven_width": pa.int64(),
-        "counts": pa.map_(pa.string(), pa.int64()),
+        "bucket": pa.list_(pa.int32()),
+        "cells": pa.binary(),
+        "n_cells": pa.int64(),
+        "n_terms": pa.int64(),
+        "totals": pa.map_(pa.string(), pa.int64()),
     }
 )
 
 
-def tally_terms(docs: DataFrame, min_docs: int) -> DataFrame:
-    """The stored tallies of never-null ``(lang, source, text)`` rows, each of which is one document.
-
-    A term is a run of ASCII letters, in lower case, and characters beyond ASCII. ``counts`` has its occurrences
-    by source.
+@dataclass(frozen=True)
+class Cells:
+    """Cell ``n`` says that ``sources[source[n]]`` has ``terms[term[n]]`` ``count[n]`` times, and names a witness."""
+
+    terms: pa.Array
+    sources: pa.Array
+    term: np.ndarray
+    source: np.ndarray
+    witness: np.ndarray
+    count: np.ndarray
+
+    @classmethod
+    def of_texts(cls, docs: pa.RecordBatch) -> "Cells":
+        """A cell per term and document, for rows of ``(source, text, row_no)``."""
+        terms, (sources, source) = Pieces.terms(docs["text"]), _encode(docs["source"])
+        occurrences = np.sort(terms.codes.astype(np.int64) << 32 | terms.owners)
+        starts = run_starts(occurrences)
+        term, doc = occurrences[starts] >> 32, occurrences[starts] & 2**32 - 1
+        witness, count = docs["row_no"].to_numpy()[doc], np.diff(starts, append=len(occurrences))
+        return cls(terms.vocabulary.cast(pa.binary()), sources, term, source[doc], witness, count)
+
+    @classmethod
+    def unpack(cls, blocks: Iterable[pa.BinaryScalar]) -> "Cells":
+        """The cells of packed blocks, together."""
+        table = pa.concat_tables(pa.ipc.open_stream(block.as_buffer()).read_all() for block in blocks)
+        (terms, term), (sources, source) = (_encode(table[name].combine_chunks()) for name in ("term", "source"))
+        return cls(terms, sources, term, source, table["witness"].to_numpy(), table["count"].to_numpy())
+
+    def pack(self) -> bytes:
+        """The cells as a compressed Arrow stream."""
+        named = {"term": self.terms.take(self.term), "source": self.sources.take(self.source)}
+        table, sink = pa.table(named | {"witness": self.witness, "count": self.count}), pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+            stream.write(table)
+        return sink.getvalue().to_pybytes()
+
+    def take(self, rows: np.ndarray) -> "Cells":
+        """Some of the cells."""
+        return replace(self, **{name: getattr(self, name)[rows] for name in ("term", "source", "witness", "count")})
+
+    def condensed(self, min_docs: int) -> "Cells":
+        """The same counts in fewer cells: those beyond a term's first witnesses join the last of them."""
+        witnesses, witness = _encode(pa.array(self.witness))
+        sightings = self.term << 32 | witness
+        distinct = sorted_set(sightings)
+        firsts = run_starts(distinct >> 32)
+        lasts = distinct[np.minimum(firsts + min_docs, np.append(firsts[1:], len(distinct))) - 1]
+        limits = np.zeros(len(self.terms), np.int64)
+        limits[lasts >> 32] = lasts
+        witness = np.minimum(sightings, limits[self.term]) & 2**32 - 1
+        keys = (self.term * len(self.sources) + self.source) * len(witnesses) + witness
+        order = np.argsort(keys, kind="stable")
+        starts = run_starts(keys[order])
+        merged = replace(self, witness=witnesses.to_numpy()[witness]).take(order[starts])
+        return replace(merged, count=np.add.reduceat(self.count[order], starts))
+
+    def refined(self, width: int, min_docs: int) -> "Cells":
+        """The cells of the kept terms, given all cells of some prefixes of this width."""
+        lengths, is_kept = pc.binary_length(self.terms).to_numpy(), np.zeros(len(self.terms), bool)
+        alive, term, witness = np.arange(len(self.terms)), self.term, _encode(pa.array(self.witness))[1]
+        while len(alive):
+            prefix = np.zeros(len(self.terms), np.int64)
+            prefix[alive] = _encode(pc.binary_slice(self.terms.take(alive), 0, width))[1]
+            survives = np.bincount(sorted_set(prefix[term] << 32 | witness) >> 32)[prefix] >= min_docs
+            is_kept[alive] = (survives & (lengths < width))[alive]
+            goes_on = survives & (lengths >= width)
+            alive, term, witness = alive[goes_on[alive]], term[goes_on[term]], witness[goes_on[term]]
+            width = _next_width(width)
+        return self.take(is_kept[self.term])
+
+    def dealt(self, width: int, n_buckets: int) -> Iterator[tuple[int, "Cells"]]:
+        """The cells by bucket, which is a hash of their prefix of this width."""
+        prefixes, prefix = _encode(pc.binary_slice(self.terms, 0, width))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, prefixes.to_numpy(zero_copy_only=False)), np.uint64)
+        # Terms that are shorter than two levels would otherwise stay together for ever.
+        mixed = hashes * np.uint64(xxhash.xxh3_64_intdigest(b"", width) | 1) >> np.uint64(32)
+        buckets = (mixed % n_buckets).astype(np.uint16)[prefix[self.term]]
+        order = np.argsort(buckets, kind="stable")
+        for start, end in pairwise([*run_starts(buckets[order]), len(order)]):
+            yield int(buckets[order[start]]), self.take(order[start:end])
+
+
+def count_frequent_terms(docs: DataFrame, min_docs: int) -> DataFrame:
+    """Stored blocks ``(lang, cells, n_terms, totals)`` with one cell per source and term that is in ``min_docs``.
+
+    ``docs`` has never-null ``(lang, source, text)``, and each row is one document. A term lies in one block only.
     """
     prepare_for_texts(docs.sparkSession)
+    n_partitions, schema = shuffle_partitions(docs.sparkSession), from_arrow_schema(_BLOCK)
+    level = _Level(FIRST_WIDTH, min_docs)
+    deal = partial(level.deal_texts, n_bytes=TEXT_BYTES_AT_ONCE, n_buckets=n_partitions)
     numbered = use_all_cores(docs).withColumn("row_no", F.monotonically_increasing_id())
-    tally = partial(_tally_batches, min_docs=min_docs, tally_bytes=TALLY_BYTES)
-    return materialize(numbered.mapInArrow(tally, from_arrow_schema(_TALLY)))
-
-
-def frequent_terms(tallies: DataFrame, min_docs: int) -> DataFrame:
-    """``(lang, term)`` for the terms that are in at least the ``min_docs`` documents that the tallies were made for."""
-    tallies = tallies.drop("counts")
-    survivors, complete = tallies.limit(0), []
-    width_before, width = 0, FIRST_WIDTH
+    blocks = materialize(numbered.mapInArrow(deal, schema))
+    finished = []
     while True:
-        alive = tallies.where(f"proven_width >= {width_before} AND length(term) >= {width_before}").union(survivors)
-        alive = alive.withColumn("prefix", F.substring("term", 1, width))
-        frequent, longest = materialize_with(_frequent_prefixes(alive, width, min_docs), "max(length(prefix))")
-        complete.append(frequent.where(f"length(prefix) < {width}").toDF("lang", "term"))
-        if longest != width:
-            release(survivors)
-            return reduce(DataFrame.union, complete)
-        in_doubt = alive.where(f"proven_width < {width} AND length(term) >= {width}")
-        confirmed = materialize(lookup_join(in_doubt, frequent, ["lang", "prefix"], "left_semi").drop("prefix"))
-        release(survivors)
-        survivors, width_before, width = confirmed, width, 2 * width
-
-
-def _frequent_prefixes(alive: DataFrame, width: int, min_docs: int) -> DataFrame:
-    """``(lang, prefix)`` with enough distinct witnesses. A null witness says that one batch alone has enough."""
-    return (
-        alive.selectExpr("lang", "prefix", f"explode_outer(if(proven_width < {width}, witnesses, NULL)) AS witness")
-        .distinct()
-        .groupBy("lang", "prefix")
-        .agg(F.expr(f"count(witness) >= {min_docs:d} OR bool_or(witness IS NULL) AS is_frequent"))
-        .where("is_frequent")
-        .drop("is_frequent")
-    )
-
-
-def _tally_batches(batches: Iterator[pa.RecordBatch], min_docs: int, tally_bytes: int) -> Iterator[pa.RecordBatch]:
-    waiting, n_bytes = [], 0
-    for batch in batches:
+        # Tasks take more with each level, so that even one term with countless sources comes to an end.
+        sliced = _in_slices(blocks, CELLS_PER_TASK + CELLS_PER_TASK * len(finished) // 4)
+        grouped = sliced.repartition(n_partitions, "lang", "bucket", "slice").groupBy("lang", "bucket", "slice")
+        settled, n_open = materialize_with(grouped.applyInArrow(level.settler(), schema), "count(bucket)")
+        release(blocks)
+        finished.append(settled.where("bucket IS NULL").select("lang", "cells", "n_terms", "totals"))
+        if not n_open:
+            return reduce(DataFrame.union, finished)
+        blocks, level = settled.where("bucket IS NOT NULL"), level.next()
+
+
+def _in_slices(blocks: DataFrame, cells_per_task: int) -> DataFrame:
+    """Add the ``slice`` of each block's bucket, which is null where the bucket fits a task."""
+    sizes = blocks.groupBy("lang", "bucket").agg(F.ceil(F.sum("n_cells") / cells_per_task).alias("n_slices"))
+    sized = lookup_join(blocks, materialize(sizes.where("n_slices > 1")), ["lang", "bucket"], "left")
+    return sized.selectExpr("lang", "bucket", "cells", "n_slices", "pmod(xxhash64(cells), n_slices) AS slice")
+
+
+@dataclass(frozen=True)
+class _Level:
+    """What tasks do with cells that are shuffled by their prefixes of one ``width``."""
+
+    width: int
+    min_docs: int
+
+    def next(self) -> "_Level":
+        return replace(self, width=_next_width(self.width))
+
+    def deal_texts(self, batches: Iterator[pa.RecordBatch], n_bytes: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+        for docs in _gathered(batches, n_bytes):
+            langs, lang = _encode(docs["lang"])
+            order = np.argsort(lang, kind="stable")
+            for name, rows in zip(langs.to_pylist(), np.split(order, run_starts(lang[order])[1:]), strict=True):
+                yield self._deal(Cells.of_texts(docs.take(rows)), name, [], n_buckets)
+        pa.default_memory_pool().release_unused()
+
+    def settler(self) -> Callable[[pa.Table], pa.Table]:
+        def settle(blocks: pa.Table) -> pa.Table:
+            lang, bucket, n_slices = (blocks[name][0].as_py() for name in ("lang", "bucket", "n_slices"))
+            cells = Cells.unpack(blocks["cells"])
+            if n_slices:
+                return pa.table(self.next()._deal(cells, lang, bucket, 2 * n_slices))
+            return pa.table(self._finish(cells, lang))
+
+        return settle
+
+    def _deal(self, cells: Cells, lang: str, bucket: list[int], n_buckets: int) -> pa.RecordBatch:
+        blocks = [
+            {"lang": lang, "bucket": [*bucket, number], "cells": own.pack(), "n_cells": len(own.count)}
+            for number, own in cells.condensed(self.min_docs).dealt(self.width, min(n_buckets, MOST_BUCKETS_AT_ONCE))
+        ]
+        return pa.RecordBatch.from_pylist(blocks, _BLOCK)
+
+    def _finish(self, cells: Cells, lang: str) -> pa.RecordBatch:
+        kept = cells.refined(self.width, self.min_docs).condensed(min_docs=1)
+        totals = np.zeros(len(kept.sources), np.int64)
+        np.add.at(totals, kept.source, kept.count)
+        by_source = list(zip(kept.sources.to_pylist(), totals.tolist(), strict=True))
+        block = {"lang": lang, "cells": kept.pack(), "n_terms": len(run_starts(kept.term)), "totals": by_source}
+        return pa.RecordBatch.from_pylist([block] if len(kept.count) else [], _BLOCK)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    waiting, n_waiting = [], 0
+    for batch in filter(len, batches):
         waiting.append(batch)
-        n_bytes += batch.nbytes
-        if n_bytes >= tally_bytes:
-            yield _tally(pa.concat_batches(waiting), min_docs)
-            waiting, n_bytes = [], 0
+        n_waiting += batch.nbytes
+        if n_waiting >= n_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, n_waiting = [], 0
     if waiting:
-        yield _tally(pa.concat_batches(waiting), min_docs)
-    pa.default_memory_pool().release_unused()
-
-
-def _tally(docs: pa.RecordBatch, min_docs: int) -> pa.RecordBatch:
-    """With the documents in order of language and source, one sort by term and document lines up all counts."""
-    docs = docs.sort_by([("lang", "ascending"), ("source", "ascending")])
-    n_docs, terms = len(docs), _split_terms(docs["text"])
-    vocabulary = terms.vocabulary.cast(pa.binary())
-    langs, sources = (_codes(docs[name]) for name in ("lang", "source"))
-    groups = _codes(pa.array(langs * n_docs + sources))
-
-    occurrences = np.sort(terms.codes * np.int64(n_docs) + terms.owners)
-    firsts = run_starts(occurrences)
-    term_of, doc_of = np.divmod(occurrences[firsts], n_docs)
-    tally_starts = run_starts(term_of * n_docs + langs[doc_of])
-    tally_bounds = np.append(tally_starts, len(firsts))
-    group_starts = run_starts(term_of * n_docs + groups[doc_of])
-
-    tally_of = np.repeat(np.arange(len(tally_starts)), np.diff(tally_bounds))
-    witnesses = np.flatnonzero(np.arange(len(firsts)) - tally_starts[tally_of] < min_docs)
-    witness_bounds = witnesses.searchsorted(tally_bounds).astype(np.int32)
-    proven = _proven_widths(vocabulary, term_of[witnesses], doc_of[witnesses], langs, min_docs)
-    columns = [
-        docs["lang"].take(doc_of[tally_starts]),
-        vocabulary.take(term_of[tally_starts]),
-        pa.ListArray.from_arrays(witness_bounds, docs["row_no"].take(doc_of[witnesses])),
-        proven[witness_bounds[:-1]],
-        pa.MapArray.from_arrays(
-            group_starts.searchsorted(tally_bounds).astype(np.int32),
-            docs["source"].take(doc_of[group_starts]),
-            np.diff(firsts[group_starts], append=len(occurrences)),
-        ),
-    ]
-    return pa.record_batch(columns, schema=_TALLY)
-
-
-def _split_terms(texts: pa.Array) -> Pieces:
-    _, offsets, content = texts.buffers()
-    spaced = pa.py_buffer(content.to_pybytes().translate(_TERM_BYTES))
-    return Pieces.words(pa.Array.from_buffers(texts.type, len(texts), [None, offsets, spaced], offset=texts.offset))
-
-
-def _proven_widths(
-    vocabulary: pa.Array, terms: np.ndarray, docs: np.ndarray, langs: np.ndarray, min_docs: int
-) -> np.ndarray:
-    """The same refinement inside one batch: for each term and witness, the last width that its prefix survives."""
-    n_docs, lengths = len(langs), pc.binary_length(vocabulary).to_numpy()
-    proven, alive, width = np.zeros(len(terms), np.int64), np.arange(len(terms)), FIRST_WIDTH
-    while len(alive):
-        prefixes = _codes(pc.binary_slice(vocabulary, 0, width))[terms[alive]]
-        seen_prefixes, seen_docs = np.divmod(sorted_set(prefixes * n_docs + docs[alive]), n_docs)
-        seen = seen_prefixes * n_docs + langs[seen_docs]
-        starts = run_starts(seen)
-        n_seen = np.diff(starts, append=len(seen))[seen[starts].searchsorted(prefixes * n_docs + langs[docs[alive]])]
-        alive = alive[n_seen >= min_docs]
-        proven[alive] = width
-        alive, width = alive[lengths[terms[alive]] >= width], 2 * width
-    return proven
-
-
-def _codes(values: pa.Array) -> np.ndarray:
-    """Equal values get equal numbers, in order of first appearance."""
-    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+        yield pa.concat_batches(waiting)
+
+
+def _next_width(width: int) -> int:
+    return width + max(1, width // 2)
+
+
+def _encode(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values, and each value's number among them."""
+    encoded = pc.dictionary_encode(values)
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)

@@ -4,11 +4,13 @@ import re
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkloom.llm import divergence, iceberg, jobs, sql
 from linkloom.llm.divergence import audit_sources
-from linkloom.llm.iceberg import frequent_terms, tally_terms
+from linkloom.llm.iceberg import Cells, count_frequent_terms
 from linkloom.workspace import literal_rows
 from tests.compare import bag
 from tests.conftest import settings
@@ -64,7 +66,8 @@ def tangled_rows(n_rows, n_sources):
 
 @pytest.fixture
 def small_batches(spark, monkeypatch):
-    monkeypatch.setattr(iceberg, "TALLY_BYTES", 2000)
+    monkeypatch.setattr(iceberg, "TEXT_BYTES_AT_ONCE", 2000)
+    monkeypatch.setattr(iceberg, "CELLS_PER_TASK", 150)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         yield
 
@@ -73,21 +76,25 @@ def small_batches(spark, monkeypatch):
 def test_refinement_keeps_exactly_the_frequent_terms(spark, small_batches, min_docs):
     rows = tangled_rows(150, 2) + [("en", "s0", "x" * length) for length in (3, 4, 8, 63, 64, 65) for _ in range(4)]
     rows += [("en", "s0", f"{'y' * 40}{letter}") for letter in "abcde"] + [("de", "s0", "often " * 50)]
-    found = frequent_terms(tally_terms(literal_rows(spark, rows, SCHEMA), min_docs), min_docs)
-    assert bag(found) == Counter(kept_terms(rows, min_docs))
+    found = Counter()
+    for block in count_frequent_terms(literal_rows(spark, rows, SCHEMA), min_docs).collect():
+        cells = Cells.unpack([pa.scalar(block.cells)])
+        found.update((block.lang, term) for term in set(cells.terms.take(cells.term).to_pylist()))
+    assert found == Counter(kept_terms(rows, min_docs))
 
 
-def test_rare_prefixes_end_the_refinement_early(spark, monkeypatch):
-    widths, count = [], iceberg._frequent_prefixes
-    monkeypatch.setattr(iceberg, "_frequent_prefixes", lambda *given: widths.append(given[1]) or count(*given))
-    rows = [("en", "web", f"the {letter * 5000} common{letter * 5000}") for letter in "abcdefgh"]
-    assert bag(frequent_terms(tally_terms(literal_rows(spark, rows, SCHEMA), 3), 3)) == {("en", b"the"): 1}
-    assert widths == [4, 8]
+def test_rare_prefixes_end_the_refinement_early(monkeypatch):
+    widths, next_width = [], iceberg._next_width
+    monkeypatch.setattr(iceberg, "_next_width", lambda width: widths.append(width) or next_width(width))
+    texts = [f"the {letter * 5000} common{letter * 5000}" for letter in "abcdefgh"]
+    kept = Cells.of_texts(pa.record_batch({"source": ["web"] * 8, "text": texts, "row_no": range(8)})).refined(6, 3)
+    assert kept.terms.take(kept.term).to_pylist() == [b"the"] * 8
+    assert widths == [6, 9]
+    assert kept.condensed(3).count.tolist() == [1, 1, 6]
 
 
-def test_tiles_and_lanes_lose_nothing(spark, as_if_large, small_batches, monkeypatch):
-    monkeypatch.setattr(divergence, "TERMS_PER_BLOCK", 40)
-    monkeypatch.setattr(divergence, "SOURCES_PER_BAND", 3)
+def test_slices_and_bands_lose_nothing(spark, as_if_large, small_batches, monkeypatch):
+    monkeypatch.setattr(divergence, "MATRIX_CELLS", 30)
     rows = tangled_rows(120, 10)
     found = audit_sources(literal_rows(spark, rows, SCHEMA), min_docs=2, smoothing=2, n_terms=5)
     assert bag(found) == plain_audit(rows, 2, 2, 5)
@@ -104,11 +111,10 @@ def test_odd_rows(spark):
     assert sorted((row[5], row[3]) for row in found if row[1:3] == ("web", "term")) == [(1, "a"), (2, "b"), (3, "c")]
 
 
-def test_shares_stay_exact_for_huge_counts(spark):
+def test_shares_stay_exact_for_huge_counts():
     count, total, n_kept = 7 * 10**13 + 1, 9 * 10**14 + 7, 10**9
-    sizes = literal_rows(spark, [(count, total, n_kept)], "count BIGINT, total BIGINT, n_kept BIGINT")
-    share = sizes.selectExpr(divergence._share("count", "total", 1)).first()[0]
-    assert share == 1 + 10**9 * (count + 1) // (total + n_kept)
+    language = divergence._Language("en", pa.array(["web"]), np.array([total]), n_kept, smoothing=1)
+    assert language.shares(np.array([count]), language.totals).tolist() == [1 + 10**9 * (count + 1) // (total + n_kept)]
 
 
 def test_job(spark, sample_dir):
