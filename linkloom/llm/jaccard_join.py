@@ -9,7 +9,8 @@
    set travels about once, however many cells it shares.
 5. Tasks compare the bit sketches in an arena and verify what remains. A large arena is cut into tiles. Only the
    sets that the tiles leave outside its main component are compared with the other tiles, so a huge group of near
-   copies costs as much as its size, and its pairs are never listed.
+   copies costs as much as its size, and its pairs are never listed. If many stay outside, as texts of one template
+   do, ``arena_splits`` first applies the pigeonhole principle again to what tells them apart.
 
 Shingles are told apart by 64-bit hashes. Apart from that, no link is missed and none is made up.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from linkloom.llm.arena_splits import split_arenas
 from linkloom.llm.batches import list_array, map_texts
 from linkloom.llm.components import smallest_reachable
 from linkloom.llm.parity_sketch import Lineup, Similarity
@@ -75,16 +77,17 @@ def find_near_duplicates(
     distinct sets instead, which are as many as the square of a group's size.
 
     A null or wordless text has no shingles and stays alone. Texts of any length are compared whole, and a pair
-    exactly at the threshold is linked. Rows that share an id are taken as copies of one document, and rows without
-    an id are left out. Other columns are ignored, and no rows give no rows.
+    exactly at the threshold is linked. Rows that share an id are one document, with the first of their texts in byte
+    order. Rows without an id are left out. Other columns are ignored, and no rows give no rows.
     """
     similarity = similarity or Similarity()
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    texts = texts.where("doc_id IS NOT NULL")
+    texts = texts.where("doc_id IS NOT NULL").fillna({"text": ""})
     with freeing_shuffles(docs.sparkSession):
-        loners = materialize(_loners(use_all_cores(texts), similarity))
+        loners = materialize(_loners(use_all_cores(texts), texts.select("doc_id"), similarity))
         # The loners are most of the corpus, so they are never broadcast. Hashing them spares the texts a sort.
-        others = texts.join(loners.hint("shuffle_hash"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+        others = texts.join(loners.hint("shuffle_hash"), "doc_id", "left_anti")
+        others = others.groupBy("doc_id").agg(F.min("text").alias("text"))
         crowd = materialize(_sketch(others, similarity, with_shingles=True))
         sets = materialize(
             crowd.groupBy("digest", "size").agg(F.expr("min(doc_id) AS set_id"), F.expr("first(sketches) AS sketches"))
@@ -129,8 +132,11 @@ def _sketch(texts: DataFrame, similarity: Similarity, with_shingles: bool) -> Da
     return texts.select("doc_id", map_texts("text", describe, fields).alias("set")).select("doc_id", "set.*")
 
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(doc_id, size)`` of the documents that share too few cells with all others together to be similar to one."""
+def _loners(texts: DataFrame, ids: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(doc_id, size)`` of the documents that share too few cells with all others together to be similar to one.
+
+    The rows without a size count each id's rows, since a repeated id may have cells of several texts.
+    """
     return (
         _sketch(texts, similarity, with_shingles=False)
         .withColumn("cells", F.flatten("sketches.cells"))
@@ -139,8 +145,12 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("cell")
         .agg(F.count("*").alias("n_holders"), *(F.min(name).alias(name) for name in ("doc_id", "size", "most_own")))
         .where("n_holders = 1")
+        .unionByName(ids, allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.expr("max(size) AS size"), F.expr("count(*) > max(most_own) AS is_alone"))
+        .agg(
+            F.expr("max(size) AS size"),
+            F.expr("count(size) > max(most_own) AND count_if(size IS NULL) = 1 AS is_alone"),
+        )
         .where("is_alone")
         .drop("is_alone")
     )
@@ -248,6 +258,10 @@ class _Arenas:
         if most_outside > FEW_OUTSIDE_TILES:
             links = self._add_links(links, _outside_against_hubs(tiled, links))
             tiled, most_outside = self._tile_by_side(_with_sides(large, links))
+        if most_outside > FEW_OUTSIDE_TILES:
+            is_crowded = F.col("n_outside") > FEW_OUTSIDE_TILES
+            rooms = split_arenas(tiled.where(is_crowded), self._shingles, self._similarity, self._tile_shingles)
+            tiled, most_outside = self._tile_by_side(rooms.union(tiled.where(~is_crowded).select(rooms.columns)))
         return self._add_links(links, _outside_against_all(tiled)) if most_outside else links
 
     def _add_links(self, links: DataFrame, entries: DataFrame) -> DataFrame:

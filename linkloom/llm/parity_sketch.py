@@ -52,6 +52,11 @@ class Similarity:
         part, whole = self._tolerance
         return summed_sizes * part // whole
 
+    def is_reached_by(self, n_shared: str, summed_sizes: str) -> str:
+        """The same rule as a SQL condition, for two sets that share so many shingles."""
+        part, whole = self._tolerance
+        return f"{2 * whole}L * ({n_shared}) >= {whole - part}L * ({summed_sizes})"
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes.
 

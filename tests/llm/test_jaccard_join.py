@@ -69,15 +69,33 @@ def test_components_with_small_tiles(spark, as_if_large, monkeypatch):
     assert {(left, right): jaccard for left, right, jaccard in result.links.collect()}.items() <= links.items()
 
 
-def test_copies_that_resemble_only_their_original_cost_no_more_than_their_number(spark, monkeypatch):
+@pytest.fixture
+def n_entries(monkeypatch):
+    """With small tiles, how many sets each pass of comparisons ships."""
     monkeypatch.setattr(jaccard_join, "MOST_TILE_SHINGLES", 1500)
-    n_entries, compare = [], jaccard_join._Arenas._compare
+    counts, compare = [], jaccard_join._Arenas._compare
 
     def counted(arenas, entries):
-        n_entries.append(entries.count())
+        counts.append(entries.count())
         return compare(arenas, entries)
 
     monkeypatch.setattr(jaccard_join._Arenas, "_compare", counted)
+    return counts
+
+
+def test_texts_of_one_template_are_split_by_what_fills_it(spark, n_entries):
+    def filled(template, fills):
+        return " ".join(f"{prose(f'{template} {slot}', 14)} {fill}" for slot, fill in enumerate(fills)) + " a b c d"
+
+    texts = [filled("unique", words(n, 6)[:4] + ["same"] * 2) for n in range(200)]
+    texts += [filled("drawn", Random(n).choices(range(12), k=6)) for n in range(500)]
+    members, links = all_pairs(texts, Similarity())
+    assert_members(find_near_duplicates(documents(spark, texts)), members)
+    all_pairs_of_tiles = (200**2 + 500**2) * members[0][0] / jaccard_join.MOST_TILE_SHINGLES
+    assert len(links) > 30 and n_entries[-1] < all_pairs_of_tiles / 3
+
+
+def test_copies_that_resemble_only_their_original_cost_no_more_than_their_number(spark, n_entries):
     texts = [*(f"{prose('original', 124)} {prose(n, 20)}" for n in range(400)), prose("original", 124)]
     assert_members(find_near_duplicates(documents(spark, texts)), [(140, 0)] * 400 + [(120, 0)])
     assert len(n_entries) == 2 and sum(n_entries) < 3 * len(texts)
@@ -124,7 +142,7 @@ def test_low_thresholds_are_refused():
 
 
 def test_odd_rows(spark):
-    rows = [(7, "a b"), (7, "a b"), (None, "a b"), (-1, "A B"), (3, None), (4, "")]
+    rows = [(7, f"z {prose(0, 40)}"), (7, "a b"), (7, "a b"), (None, "a b"), (-1, "A B"), (3, None), (4, "")]
     docs = literal_rows(spark, rows, "id INT, body STRING").selectExpr("*", "0 AS doc_id", "1 AS size", "2 AS cell")
     found = find_near_duplicates(docs, "id", "body").members
     assert sorted(bag(found).elements()) == [(-1, 1, -1, -1), (3, 0, 3, 3), (4, 0, 4, 4), (7, 1, -1, -1)]
