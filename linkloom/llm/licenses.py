@@ -137,6 +137,8 @@ class LicenseScanner:
                 yield from filter(None, found)
 
     def _align(self, window: list[int], offset: int, template: int) -> _Match | None:
+        if not self._required[template].issubset(window):
+            return None
         wanted = self._words[template]
         width = STRETCH * len(wanted)
         places = [here for here, _ in align(window, wanted)]
@@ -181,7 +183,7 @@ def _possible_windows(stretch: list[int], wanted: list[int], needed: int, starts
     places, all_places = defaultdict(int), 2 ** len(wanted) - 1
     for place, word in enumerate(wanted):
         places[word] |= 1 << place
-    for start in starts:
+    for start in (start for start in starts if places[stretch[start]]):
         unmatched = all_places
         for end, word in enumerate(stretch[start : start + STRETCH * len(wanted)], start + 1):
             equal = unmatched & places[word]
