@@ -63,7 +63,7 @@ def graph_diameter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components.core_diameter(LoadedWiki(spark, tables_dir).graph)
 
 
-def link_communities(spark: SparkSession, tables_dir: str, min_gain: float = 0.05, seed: int = 0) -> DataFrame:
+def link_communities(spark: SparkSession, tables_dir: str, min_gain: float = 0.02, seed: int = 0) -> DataFrame:
     """Group the articles into topical communities from their links alone."""
     return communities.link_communities(LoadedWiki(spark, tables_dir).graph, min_gain, seed)
 
