@@ -2,19 +2,21 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.model import ARC, ArticleGraph, with_both_ends
+from linkloom.graph.signatures import Scoring, best_of_long, with_subsets
 from linkloom.operators.joins import lookup_join, tiled_join
 from linkloom.operators.ordering import top_per_group
 from linkloom.operators.sizing import use_all_cores
-from linkloom.workspace import materialize, materialize_with
+from linkloom.workspace import materialize
 
 N_LARGEST_SOURCES = 32
 
-# The subsets of a signature are numbered in one array, which this keeps small.
-LONGEST_LISTED_SIGNATURE = 22
+# No page shares more sources than it has.
+_BY_COUNT = Scoring(lambda sources: np.ones((1, len(sources))), lambda sums, n_sources: np.minimum(sums[0], n_sources))
 
 
 def related_pages(graph: ArticleGraph, k: int, min_shared: int) -> DataFrame:
@@ -73,15 +75,13 @@ def _partners_by_signature(pages: DataFrame, k: int, min_shared: int) -> DataFra
     Pages with one signature are alike in this and ties go to the smaller id, so the first ``k + 1``
     of a signature stand for all its pages. Small sources only add to a count, so no other page can
     enter a top ``k`` without being proposed by one of them.
-
-    Signatures find each other through the subsets that they share. Only one with more subsets than there
-    are signatures is cheaper to compare with the others directly.
     """
     signed = pages.where(f"size(signature) >= {min_shared:d}")
-    classes, n_classes = materialize_with(_first_ids(signed, "signature", k + 1), "count(*)")
-    is_short = F.size("signature") < min(n_classes.bit_length(), LONGEST_LISTED_SIGNATURE + 1)
-    short, long = classes.where(is_short), classes.where(~is_short)
-    offers = _offers_of_subsets(short, k + 1, min_shared).union(_offers_of_pairs(long, classes, min_shared))
+    classes = materialize(_first_ids(signed, "signature", k + 1))
+    askers = classes.selectExpr("array_min(first_ids) AS asker", "signature", f"{k + 1} AS n_wanted")
+    targets = classes.selectExpr("explode(first_ids) AS target_id", "signature", "size(signature) AS merit")
+    of_long = best_of_long(askers, targets, _BY_COUNT).where(F.col("score") >= min_shared).join(askers, "asker")
+    offers = _offers_of_subsets(classes, k + 1, min_shared).union(of_long.select("signature", "target_id", "score"))
     # A partner may be offered more than once. Spark applies the rank limit before the shuffle too.
     rank = F.expr("dense_rank() OVER (PARTITION BY signature ORDER BY n_shared DESC, related_id)")
     best = offers.withColumn("rank", rank).where(f"rank <= {k + 1}").select("signature", "related_id").distinct()
@@ -93,17 +93,12 @@ def _first_ids(pages: DataFrame, key: str, n_ids: int) -> DataFrame:
 
 
 def _offers_of_subsets(classes: DataFrame, n_ids: int, min_shared: int) -> DataFrame:
-    """``(signature, related_id, n_shared)``: every subset offers its first pages to the signatures that hold it.
+    """``(signature, related_id, n_shared)``: every subset offers its first pages to the short ones that hold it.
 
     All pages of a subset share at least that much. So a best partner is among the first of the very subset that
     it shares, and no subset smaller than a signature's largest full one can offer it anything better.
     """
-    subsets = materialize(
-        use_all_cores(classes)
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(signature)) - 1)) AS chosen")
-        .where(f"bit_count(chosen) >= {min_shared:d}")
-        .selectExpr("signature", "first_ids", "filter(signature, (source_id, n) -> getbit(chosen, n) = 1) AS subset")
-    )
+    subsets = materialize(with_subsets(use_all_cores(classes), min_shared))
     firsts = _first_ids(subsets.selectExpr("subset", "explode(first_ids) AS page_id"), "subset", n_ids)
     fullest = F.expr(f"max(if(size(first_ids) = {n_ids}, size(subset), 0)) OVER (PARTITION BY signature)")
     return (
@@ -114,18 +109,3 @@ def _offers_of_subsets(classes: DataFrame, n_ids: int, min_shared: int) -> DataF
         .groupBy("signature", "related_id")
         .agg(F.max("n_shared").alias("n_shared"))
     )
-
-
-def _offers_of_pairs(some: DataFrame, classes: DataFrame, min_shared: int) -> DataFrame:
-    """``(signature, related_id, n_shared)``, both ways, for some signatures and all that overlap with them."""
-
-    def by_source(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"explode(slice(signature, 1, size(signature) - {min_shared - 1})) AS source_id")
-
-    return (
-        tiled_join(by_source(some), by_source(classes).toDF("other", "other_ids", "source_id"), "source_id")
-        .withColumn("shared", F.array_intersect("signature", "other"))
-        .where(f"size(shared) >= {min_shared:d} AND source_id = array_min(shared)")
-        .selectExpr("size(shared) AS n_shared", "stack(2, signature, other_ids, other, first_ids) AS (signature, ids)")
-        .selectExpr("signature", "explode(ids) AS related_id", "n_shared")
-    )

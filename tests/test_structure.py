@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from linkloom.graph import components
+from linkloom.graph import components, signatures
 from linkloom.plans import structure
 from tests import made_up
 from tests.brute_force import Graph, search
@@ -108,9 +108,20 @@ def test_communities_of_a_graph_with_almost_no_structure(spark, tmp_path):
     assert 0.05 > graph.modularity(found) >= 2 / 3 * best > 0
 
 
-def test_related_pages_of_many_overlapping_index_pages(spark, tmp_path):
+def test_faint_communities_of_a_large_graph(spark, tmp_path):
     rng = random.Random(0)
-    arcs = [(index, page) for index in range(-32, 0) for page in rng.sample(range(400), 100)]
+    arcs = [(a, b) for a, b in combinations(range(600), 2) if rng.random() < (0.16 if a % 3 == b % 3 else 0.07)]
+    wiki, graph = small_wiki(tmp_path, arcs)
+    found = {page: community for page, community, _ in structure.link_communities(spark, wiki).collect()}
+    assert len(arcs) > 15_000
+    assert 0.3 > graph.modularity(found) >= 0.95 * graph.modularity({page: page % 3 for page in graph.nodes})
+
+
+@pytest.mark.parametrize(("n_indexes", "tile_rows"), [(32, 40), (64, 1000)])
+def test_related_pages_of_many_overlapping_index_pages(spark, tmp_path, monkeypatch, n_indexes, tile_rows):
+    monkeypatch.setattr(signatures, "TILE_ROWS", tile_rows)
+    rng = random.Random(0)
+    arcs = [(index, page) for index in range(-n_indexes, 0) for page in rng.sample(range(400), 100)]
     wiki, graph = small_wiki(tmp_path, [*arcs, *((rng.randrange(400), rng.randrange(400)) for _ in range(3000))])
     wanted = Counter()
     for page in graph.nodes:
