@@ -30,6 +30,11 @@ def sorted_words(title: Column | str) -> Column:
     return F.array_join(F.sort_array(F.array_remove(words, "")), "_")
 
 
+def are_near(one: Column | str, other: Column | str) -> Column:
+    """Whether two titles are at most one edit apart once they are folded."""
+    return F.levenshtein(fold_title(one), fold_title(other), 1) >= 0
+
+
 def half_keys(text: Column, length: Column) -> Column:
     """The start and the end of a text, cut as the halves of a text of ``length`` characters would be.
 

@@ -8,7 +8,6 @@ A path is found whenever there is one. It is short, but not always a shortest on
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +15,12 @@ from pyspark.sql import functions as F
 from linkloom.graph.adjacency import Adjacency
 from linkloom.graph.distances import choose_landmarks, hops_around
 from linkloom.graph.model import ArticleGraph
+from linkloom.graph.step_index import Follow
 from linkloom.learning.linear import LinearModel, fit_least_squares
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.ordering import top_per_group
-from linkloom.workspace import materialize, materialize_with
+from linkloom.operators.sizing import fits_broadcast
+from linkloom.workspace import GrowingTable, materialize, materialize_with, release
 
 # Stands for the length of a detour that no landmark offers.
 UNKNOWN_DETOUR = 20
@@ -81,10 +82,11 @@ def learn_guide(
     return Guide(pages.join(graph.degrees, "page_id"), model), quality
 
 
-def guided_paths(both_ways: Adjacency, guide: Guide, pairs: DataFrame) -> DataFrame:
+def guided_paths(follow: Follow, guide: Guide, pairs: DataFrame) -> DataFrame:
     """Each pair with the ``hops`` and ``page_ids`` of a path within its limit, or nulls, and ``n_visited``.
 
-    ``pairs`` has a unique ``pair_id``, ``start_id``, ``end_id`` and ``max_hops``.
+    ``pairs`` has a unique ``pair_id``, ``start_id``, ``end_id`` and ``max_hops``. A step reads only the index
+    shelves of the pages that it expands, and its tables are removed once the next step's are stored.
     """
     with_ends = pairs
     for end in ("start", "end"):
@@ -94,22 +96,24 @@ def guided_paths(both_ways: Adjacency, guide: Guide, pairs: DataFrame) -> DataFr
     origins = with_ends.selectExpr("pair_id", "stack(2, true, start_id, false, end_id) AS (forward, page_id)")
     visited = _rated(origins.withColumn("trail", F.array("page_id")), with_ends, guide)
     sides = origins.selectExpr(*_SIDE, "1L AS width", "double(NULL) AS record", "false AS has_grown")
-    outcomes, widest = [], 1
+    outcomes, superseded, widest = GrowingTable(pairs.sparkSession), [], 1
     while True:
         visited = materialize(visited)
         chosen, widest = materialize_with(_choose(visited, sides, 2 * widest), "coalesce(max(width), 1)")
-        progress, n_open = materialize_with(_progress(visited, chosen, with_ends), "count_if(is_open)")
-        outcomes.append(progress.where("NOT is_open"))
+        release(*superseded)
+        [n_open] = outcomes.append_with(_progress(visited, chosen, with_ends), "count_if(is_open)")
         if not n_open:
-            return reduce(DataFrame.union, outcomes).select(*pairs.columns, "path.hops", "path.page_ids", "n_visited")
-        open_pairs = progress.where("is_open").select("pair_id", "grows_forward", "grows_backward")
+            settled = outcomes.whole().where("NOT is_open")
+            return settled.select(*pairs.columns, "path.hops", "path.page_ids", "n_visited")
+        open_pairs = outcomes.newest().where("is_open").select("pair_id", "grows_forward", "grows_backward")
         decided = lookup_join(chosen, open_pairs, "pair_id").withColumn(
             "has_grown", F.expr("if(forward, grows_forward, grows_backward)")
         )
         sides = decided.where("rank = 1").select(sides.columns)
-        arrivals = materialize(_follow(both_ways, decided.where("has_grown")))
-        kept = lookup_join(visited, open_pairs, "pair_id", "left_semi")
-        visited = _merge_visits(kept, decided.where("has_grown"), _rated(arrivals, with_ends, guide))
+        expanded = decided.where("has_grown")
+        arrivals = materialize(_arrivals(follow(expanded.select(*_VISIT, "hops", "trail"), fits_broadcast(chosen))))
+        kept, superseded = lookup_join(visited, open_pairs, "pair_id", "left_semi"), [visited, chosen, arrivals]
+        visited = _merge_visits(kept, expanded, _rated(arrivals, with_ends, guide))
 
 
 def _clicks(model: LinearModel) -> str:
@@ -166,9 +170,8 @@ def _choose(visited: DataFrame, sides: DataFrame, most: int) -> DataFrame:
     return widened.where("rank <= width")
 
 
-def _follow(both_ways: Adjacency, expanded: DataFrame) -> DataFrame:
+def _arrivals(stepped: DataFrame) -> DataFrame:
     """The least of the shortest trails that the expanded pages offer to each page."""
-    stepped = both_ways.follow(expanded.select(*_VISIT, "hops", "trail"))
     arrivals = stepped.groupBy(*_SIDE, "next_id").agg(F.expr("min(struct(hops, trail)).trail AS trail"))
     return arrivals.selectExpr(*_SIDE, "next_id AS page_id", "array_append(trail, next_id) AS trail")
 

@@ -7,11 +7,11 @@ how far each kind of agreement can be trusted, and a logistic model learns that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.titles import fold_title, sorted_words, without_qualifier
+from linkloom.functions.titles import are_near, fold_title, sorted_words, without_qualifier
 from linkloom.learning.linear import LinearModel, fit_log_odds
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.sizing import use_all_cores
-from linkloom.operators.title_search import near_titles
+from linkloom.operators.title_search import near_pages
 from linkloom.workspace import materialize
 
 _PRIOR = LinearModel(
@@ -24,8 +24,10 @@ _AGREEMENTS = [name for name in _PRIOR.weights if name != "rivals"]
 def candidates(spellings: DataFrame, articles: DataFrame) -> DataFrame:
     """For each distinct ``title`` of the spellings, the articles that it may mean and how they agree.
 
-    A reading proposes the smallest id among its articles; the others count as its ``rivals``.
-    Every article within one edit is proposed, and they are rivals of each other.
+    A reading proposes the smallest id among its articles; the others count as its ``rivals``. The ``n_near``
+    articles within one edit are rivals of each other. Those that no reading proposes are all alike to the model
+    and ties go to the smaller id, so listing one more than there are readings loses no guess. ``near_ids`` names
+    the near articles that are listed.
     """
     asked = materialize(spellings.select("title").distinct())
     proposals = (
@@ -37,22 +39,42 @@ def candidates(spellings: DataFrame, articles: DataFrame) -> DataFrame:
     )
     read_loosely = asked.select("title", _readings(qualified=without_qualifier("title")))
     agreeing = lookup_join(read_loosely, materialize(proposals), ["agreement", "reading"])
-    near = near_titles(asked, articles).select("title", "page_id").distinct()
-    return materialize(
+    near = materialize(near_pages(asked, articles, len(_AGREEMENTS)))
+    listed = materialize(
         agreeing.select("title", "page_id", "agreement", "n_articles")
-        .union(near.selectExpr("title", "page_id", "'one_edit'", "count(*) OVER (PARTITION BY title)"))
-        .groupBy("title", F.col("page_id").alias("candidate_id"))
+        .union(near.selectExpr("title", "explode(page_ids)", "'one_edit'", "n_near"))
+        .groupBy("title", "page_id")
         .agg(
             *(F.expr(f"bool_or(agreement = '{name}') AS {name}") for name in _AGREEMENTS),
-            F.expr("ln(min(n_articles)) AS rivals"),
+            F.expr("min(n_articles) AS n_articles"),
         )
     )
+    compared = _with_article_title(listed, articles).withColumn("one_edit", are_near("title", "article_title"))
+    rivals = "ln(least(n_articles, if(one_edit, n_near, NULL))) AS rivals"
+    near_ids = "sort_array(collect_list(if(one_edit, page_id, NULL)) OVER (PARTITION BY title)) AS near_ids"
+    described = ["title", "page_id AS candidate_id", *_AGREEMENTS, rivals, "n_near", near_ids]
+    return materialize(compared.join(near, "title", "left").selectExpr(described))
 
 
-def train(examples: DataFrame, proposed: DataFrame) -> LinearModel:
-    """Learn from ``(title, page_id)`` examples which of the ``proposed`` candidates is the right one."""
-    labelled = lookup_join(examples, proposed, "title").withColumn("label", F.expr("candidate_id = page_id"))
-    return fit_log_odds(labelled, _PRIOR)
+def train(examples: DataFrame, articles: DataFrame, proposed: DataFrame) -> LinearModel:
+    """Learn from ``(title, page_id)`` examples which of the ``proposed`` candidates is the right one.
+
+    The near articles that aren't listed take part too, as one weighted row for the right one and one for the rest.
+    """
+    listed = lookup_join(examples, proposed, "title")
+    crowded = listed.where("candidate_id = near_ids[0] AND n_near > size(near_ids)")
+    is_unlisted = are_near("title", "article_title") & ~F.array_contains("near_ids", F.col("page_id"))
+    unlisted = (
+        _with_article_title(crowded, articles, skewed_like=examples)
+        .withColumn("n_right", is_unlisted.cast("long"))
+        .selectExpr(
+            *(f"{name == 'one_edit'} AS {name}" for name in _AGREEMENTS),
+            "ln(n_near) AS rivals",
+            "stack(2, true, n_right, false, n_near - size(near_ids) - n_right) AS (label, weight)",
+        )
+    )
+    labelled = listed.selectExpr(*_PRIOR.weights, "candidate_id = page_id AS label", "1L AS weight")
+    return fit_log_odds(labelled.unionByName(unlisted.where("weight > 0")), _PRIOR)
 
 
 def guess(spellings: DataFrame, proposed: DataFrame, model: LinearModel) -> DataFrame:
@@ -77,6 +99,11 @@ def evaluate(guesses: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
+def _with_article_title(rows: DataFrame, articles: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    titles = articles.selectExpr("page_id", "title AS article_title")
+    return lookup_join(rows, titles, "page_id", skewed_like=skewed_like)
+
+
 def _readings(qualified: Column) -> Column:
     """A row per kind of agreement. For ``added_qualifier`` the two sides are read differently."""
     readings = {

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.titles import edit_index_keys, edit_probe_keys, fold_title, half_keys
-from linkloom.operators.joins import lookup_join, tiled_join
+from linkloom.operators.joins import lookup_join
 from linkloom.operators.ordering import top_per_group
 from linkloom.operators.sizing import use_all_cores
 from linkloom.workspace import materialize, materialize_with
@@ -49,17 +49,50 @@ def autocomplete(dictionary: DataFrame, articles: DataFrame, max_typed: int, n_s
     return best_of(shortened).select("prefix", "rank", *article)
 
 
-def near_titles(asked: DataFrame, known: DataFrame, firsts_only: bool = False) -> DataFrame:
-    """All known titles within one edit of each asked ``title``, once both are folded.
+def nearest_titles(asked: DataFrame, title_ids: DataFrame) -> DataFrame:
+    """The nearest known title for each asked one that has any within one edit; ties go by byte order."""
+    matches, probes, index = _search(asked, title_ids)
+    if index is not None:
+        firsts = materialize(index.groupBy("edit").agg(F.min("entry").alias("entry")))
+        matches = matches.union(lookup_join(probes, firsts, "edit").select(matches.columns))
+    distance = (fold_title("title") != fold_title("entry.title")).cast("long").alias("distance")
+    nearest = matches.groupBy("title").agg(F.min(F.struct(distance, "entry")).alias("best"))
+    return nearest.selectExpr("title", "best.entry.title AS suggestion", "best.entry.page_id", "best.distance")
+
+
+def near_pages(asked: DataFrame, known: DataFrame, n_listed: int) -> DataFrame:
+    """For each distinct asked ``title``, how many known rows are within one edit, and their smallest ``page_ids``.
+
+    The pairs are never listed, however many titles differ in just one character.
+    """
+    matches, probes, index = _search(asked, known)
+    classes = matches.distinct().selectExpr("title", "1L AS n_near", "array(entry.page_id) AS page_ids")
+    if index is not None:
+        index = materialize(index.select("edit", "entry.page_id", "starts_run"))
+        sizes = index.groupBy("edit").agg(F.expr("count(*) AS n_pages"), F.expr("count_if(starts_run) AS n_runs"))
+        firsts = top_per_group(index, ["edit"], "page_id", n_listed)
+        edits = materialize(firsts.groupBy("edit").agg(F.collect_list("page_id").alias("page_ids")).join(sizes, "edit"))
+        # An equal title is also found by replacing any character, and a doubled letter by inserting at either place.
+        n_near = """CASE WHEN place = 0 THEN n_pages * (1 - length(folded))
+                         WHEN place <= length(folded) THEN n_pages
+                         ELSE n_runs END"""
+        classes = classes.union(lookup_join(probes, edits, "edit").selectExpr("title", n_near, "page_ids"))
+    return classes.groupBy("title").agg(
+        F.expr("sum(n_near) AS n_near"),
+        F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(page_ids)))), 1, {n_listed:d}) AS page_ids"),
+    )
+
+
+def _search(asked: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """Prepare the search for the known titles within one edit of each asked ``title``, once both are folded.
 
-    Gives ``(title, distance, suggestion, page_id)``, perhaps with repeats. With ``firsts_only``, each way to edit
-    the asked title, such as replacing its third character, gives just the first in byte order that it leads to.
-    Titles that share a half are compared directly. A half that many known titles have, such as ``list_of_``,
-    would make that quadratic, so those titles are matched edit by edit, which gives the same rows.
+    Titles that share a half are compared directly, which gives ``(title, entry)`` rows, perhaps twice. A half that
+    many known titles have, such as ``list_of_``, would make that quadratic. Those titles, if there are any, are left
+    to the caller as probes and an index, which match by ``edit``.
     """
     folded = F.col("folded")
-    probes = F.concat(*(half_keys(folded, F.length(folded) + change) for change in (-1, 0, 1)))
-    asked_halves = asked.select("title", fold_title("title").alias("folded")).withColumn("half", F.explode(probes))
+    halves = F.concat(*(half_keys(folded, F.length(folded) + change) for change in (-1, 0, 1)))
+    asked_halves = asked.select("title", fold_title("title").alias("folded")).withColumn("half", F.explode(halves))
     known_halves = materialize(
         use_all_cores(known)
         .select(F.struct("title", "page_id").alias("entry"), fold_title("title").alias("folded"))
@@ -68,40 +101,19 @@ def near_titles(asked: DataFrame, known: DataFrame, firsts_only: bool = False) -
     common, n_common = materialize_with(
         known_halves.groupBy("half").count().where(f"count > {TITLES_PER_HALF}"), "count(*)"
     )
-
-    rare = lookup_join(known_halves, common, "half", "left_anti").withColumnRenamed("folded", "other")
-    compared = lookup_join(asked_halves, rare, "half", sized_like=known_halves)
-    edits = F.explode(F.array_intersect(edit_probe_keys(folded), edit_index_keys(F.col("other"))))
-    matches = compared.where("levenshtein(folded, other, 1) >= 0").select("title", edits.alias("edit"), "entry")
+    rare, probes, index = known_halves, None, None
     if n_common:
-        crowds = [lookup_join(halves, common, "half", "left_semi") for halves in (asked_halves, known_halves)]
-        matches = matches.union(_match_by_edits(*crowds, firsts_only))
-    if firsts_only:
-        matches = matches.groupBy("title", "edit").agg(F.min("entry").alias("entry"))
-    return matches.select(
-        "title",
-        (fold_title("title") != fold_title("entry.title")).cast("long").alias("distance"),
-        F.col("entry.title").alias("suggestion"),
-        "entry.page_id",
-    )
-
-
-def _match_by_edits(asked: DataFrame, known: DataFrame, firsts_only: bool) -> DataFrame:
-    index = known.withColumn("edit", F.explode(edit_index_keys(F.col("folded"))))
-    probes = asked.select("title", F.explode(edit_probe_keys(F.col("folded"))).alias("edit"))
-    if firsts_only:
-        matches = lookup_join(probes, materialize(index.groupBy("edit").agg(F.min("entry").alias("entry"))), "edit")
-    else:
-        entries = materialize(index.select("edit", "entry").distinct())
-        matches = tiled_join(materialize(probes.distinct()), entries, "edit")
-    return matches.select("title", "edit", "entry")
-
-
-def nearest_titles(asked: DataFrame, title_ids: DataFrame) -> DataFrame:
-    """The nearest known title for each asked one that has any within one edit; ties go by byte order."""
-    best = F.min(F.struct("distance", "suggestion", "page_id")).alias("best")
-    nearest = near_titles(asked, title_ids, firsts_only=True).groupBy("title").agg(best)
-    return nearest.select("title", "best.suggestion", "best.page_id", "best.distance")
+        crowded = materialize(lookup_join(known_halves, common, "half", "left_semi").drop("half").distinct())
+        rare = known_halves.join(crowded, "entry", "left_anti")
+        their_halves = crowded.select(F.explode(half_keys(folded, F.length(folded))).alias("half")).distinct()
+        beside = lookup_join(asked_halves, their_halves, "half", "left_semi", sized_like=crowded)
+        edits = F.posexplode(F.array_distinct(edit_probe_keys(folded))).alias("place", "edit")
+        probes = beside.drop("half").distinct().select("*", edits)
+        index = use_all_cores(crowded).select("*", F.posexplode(edit_index_keys(folded)).alias("place", "edit"))
+        starts_run = F.expr("place < 2 OR substr(folded, place - 1, 1) != substr(folded, place, 1)")
+        index = index.withColumn("starts_run", starts_run)
+    compared = lookup_join(asked_halves, rare.withColumnRenamed("folded", "other"), "half", sized_like=known_halves)
+    return compared.where("levenshtein(folded, other, 1) >= 0").select("title", "entry"), probes, index
 
 
 def suggest_titles(lookups: DataFrame, title_ids: DataFrame) -> DataFrame:

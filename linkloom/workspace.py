@@ -140,7 +140,7 @@ def materialize_with(rows: DataFrame, *aggregates: str) -> tuple[Any, ...]:
 
 
 def _keep_and_measure(
-    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: tuple[str, ...]
+    keep: Callable[[DataFrame], DataFrame | None], rows: DataFrame, aggregates: tuple[str, ...]
 ) -> tuple[Any, ...]:
     observation = Observation()
     metrics = [F.expr(f"{aggregate} AS metric_{n}") for n, aggregate in enumerate(aggregates)]
@@ -162,6 +162,10 @@ class GrowingTable:
         rows.write.parquet(path)
         self._parts.append(self._spark.read.schema(rows.schema).parquet(path))
 
+    def append_with(self, rows: DataFrame, *aggregates: str) -> tuple[Any, ...]:
+        """Store more rows, and give the values of SQL aggregates taken over them in the same pass."""
+        return _keep_and_measure(self.append, rows, aggregates)[1:]
+
     def newest(self) -> DataFrame:
         """The rows that were stored last."""
         return self._parts[-1]

@@ -70,3 +70,9 @@ def rows_scanned(result):
     """How many rows running a DataFrame reads from files."""
     scans = [node for node, _ in executed_nodes(result) if node.nodeName().startswith("Scan parquet")]
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def rows_joined(result):
+    """How many rows the joins give while a DataFrame runs."""
+    joins = [node for node, _ in executed_nodes(result) if "Join" in node.nodeName()]
+    return sum(join.metrics().apply("numOutputRows").value() for join in joins)

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from linkloom.learning import link_prediction, title_matching
+from linkloom.graph import signatures, step_index
+from linkloom.learning import guided_search, link_prediction, title_matching
 from linkloom.learning.linear import LinearModel, fit_least_squares
 from linkloom.operators import title_search
 from linkloom.plans import models
@@ -17,7 +18,7 @@ from linkloom.wiki import LoadedWiki
 from linkloom.workspace import literal_rows
 from tests import made_up
 from tests.brute_force import Graph, read_rows, redirect_aims
-from tests.compare import bag
+from tests.compare import bag, executed_nodes
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +78,8 @@ def test_a_hub_gives_evidence_at_linear_cost_and_the_feed_none(spark, tmp_path):
     assert max(row["count"] for row in evidence) <= 12
 
 
-def test_suggestions_are_the_best_of_all_pairs(spark, tmp_path):
+def test_suggestions_are_the_best_of_all_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(signatures, "TILE_ROWS", 60)
     rng = random.Random(0)
     pages = range(200)
     arcs = {tuple(rng.sample(pages, 2)) for _ in range(300)}
@@ -214,8 +216,20 @@ def visits_of_a_two_sided_search(graph, start, end, max_hops):
     return len(seen[0] | seen[1])
 
 
-def test_guided_search_visits_fewer_pages_than_a_plain_one(spark, sample_dir, sample):
+def test_guided_search_visits_fewer_pages_than_a_plain_one(spark, sample_dir, sample, monkeypatch):
+    n_steps_read, arrivals = [], guided_search._arrivals
+
+    def watched(stepped):
+        for node, _ in executed_nodes(stepped):
+            if "Scan" in node.nodeName() and "next_id" in node.output().toString():
+                n_steps_read.append(node.metrics().apply("numOutputRows").value())
+        return arrivals(stepped)
+
+    monkeypatch.setattr(guided_search, "_arrivals", watched)
+    monkeypatch.setattr(step_index, "BUCKET_BYTES", 4000)
     result = models.guided_path_search(spark, sample_dir)
+    n_steps = 2 * len(sample.arcs)
+    assert n_steps_read[-1] < n_steps / 2
     test_guided_search_finds_a_path_whenever_there_is_one(result, sample_dir, sample)
     ids = sample.title_ids
     plain = sum(

@@ -1,12 +1,14 @@
 """The articles that are proposed for a spelling."""
 
 import math
+from itertools import product
 
 import pytest
 
 from linkloom.learning import title_matching
 from linkloom.operators import title_search
 from linkloom.workspace import literal_rows
+from tests.compare import bag, rows_joined
 
 
 @pytest.mark.parametrize("titles_per_half", [0, 1000])
@@ -20,3 +22,47 @@ def test_every_title_within_one_edit_is_a_candidate_and_a_rival(spark, monkeypat
     assert {(row.title, row.candidate_id): row.rivals for row in found} == pytest.approx(
         {("New_gata", 4): 0, **{("Old_xill", page_id): math.log(4) for page_id in range(4)}}
     )
+
+
+def one_edit_from(text, letters):
+    cuts = [(text[:n], text[n:]) for n in range(len(text) + 1)]
+    return {head + letter + tail[skip:] for head, tail in cuts for letter in ("", *letters) for skip in (0, 1)}
+
+
+@pytest.mark.parametrize("titles_per_half", [0, 5])
+def test_classes_of_edits_count_every_near_page_once(spark, monkeypatch, titles_per_half):
+    monkeypatch.setattr(title_search, "TITLES_PER_HALF", titles_per_half)
+    asked = ["".join(letters) for n in range(6) for letters in product("ab", repeat=n)]
+    titles = [title for n, title in enumerate(asked) if n % 5] + ["AB", "aab", "aAb", ""]
+    near = {own: [n for n, title in enumerate(titles) if title.lower() in one_edit_from(own, "ab")] for own in asked}
+    known = literal_rows(spark, list(enumerate(titles)), "page_id BIGINT, title STRING")
+    found = title_search.near_pages(literal_rows(spark, list(zip(asked)), "title STRING"), known, 3)
+    assert bag(found) == {(own, len(ids), tuple(ids[:3])): 1 for own, ids in near.items()}
+
+
+def titles_of_one_pattern(spark, first, n_titles):
+    rows = [(n, f"第{chr(0x4E00 + first + n)}号") for n in range(n_titles)]
+    return literal_rows(spark, rows, "page_id BIGINT, title STRING")
+
+
+def test_titles_that_all_differ_in_one_character_cost_linear_work(spark):
+    def cost(n_titles):
+        asked, known = (titles_of_one_pattern(spark, first, n_titles) for first in (0, 5000))
+        found = title_search.near_pages(asked, known, 2)
+        assert bag(found.drop("title")) == {(n_titles, (0, 1)): n_titles}
+        return rows_joined(found)
+
+    assert cost(2000) < 4.5 * cost(500)
+
+
+def test_unlisted_rivals_teach_the_model_as_listed_ones_would(spark, monkeypatch):
+    def learn():
+        proposed = title_matching.candidates(examples, articles)
+        model = title_matching.train(examples, articles, proposed)
+        return model, bag(title_matching.guess(examples, proposed, model))
+
+    articles = titles_of_one_pattern(spark, 0, 12)
+    examples = titles_of_one_pattern(spark, 100, 9).union(articles.selectExpr("page_id", "title || ' '"))
+    with_classes = learn()
+    monkeypatch.setattr(title_matching, "near_pages", lambda asked, known, _: title_search.near_pages(asked, known, 99))
+    assert learn() == with_classes
