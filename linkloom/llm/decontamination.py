@@ -5,8 +5,9 @@ scanned once, through a filter of the items' seeds that has a fixed size, and is
 joined with an index of the items' distinct passages, and the words around each are then compared one by one.
 
 A seed that many passages share, such as the stem of a question, would pair each of them with every text that has
-it. Such a seed is extended in every way to all 11 words, so that only true overlaps meet. An item with fewer words
-than that is hashed whole, as is every run of that many words in the texts.
+it. Such a seed is extended in every way to 11 words or more, so that only true overlaps meet. They meet once for a
+whole *class* of items, those that have the same words. An item with fewer than 11 words is hashed whole, as is
+every run of that many words in the texts.
 """
 
 import math
@@ -17,18 +18,14 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.barrier import once
 from linkloom.llm.spaced_seeds import SeedFamily, likely_among, stretches, with_seeds
-from linkloom.operators.joins import lookup_join
+from linkloom.operators.joins import lookup_join, tiled_join
 from linkloom.operators.sizing import use_all_cores
 from linkloom.workspace import materialize, materialize_with, release
 
 FILTER_CELLS = 2**20
 PASSAGES_PER_SEED = 16
 
-_EXTENT = [
-    "span",
-    "span = n_words AS is_text",
-    "breaks[position] AND array_position(slice(breaks, position + 2, span), true) = span AS is_line",
-]
+_FILLS_A_LINE = "breaks[position] AND array_position(slice(breaks, position + 2, span), true) = span"
 
 
 @dataclass(frozen=True)
@@ -45,8 +42,52 @@ class Evidence:
     words_on_a_line: int = 3
     rare_share: float = 1e-4
 
+    def stands_out(self) -> Column:
+        """Whether the hit of a whole item tells, however many documents have one."""
+        least_words = f"if({_FILLS_A_LINE}, {self.words_on_a_line:d}, {self.words_anywhere:d})"
+        return F.expr(f"span = n_words OR span >= {least_words}")
 
-def find_overlaps(
+
+@dataclass(frozen=True)
+class Matches:
+    """All overlaps, without a row for every pair of a document and an item.
+
+    Attributes:
+        classes: ``(doc_id, class_id, n_equal, first_word, last_word, telling)`` for each class that a document
+            overlaps. ``n_equal`` is the number of equal words in the best window. The next two are the positions in
+            the document, from 0, of its first and last verified seed.
+        members: ``(class_id, item_id)`` for each item of a class.
+    """
+
+    classes: DataFrame
+    members: DataFrame
+
+    def per_item(self) -> DataFrame:
+        """The rows of ``classes`` for each document and ``item_id``."""
+        return _sum_up(tiled_join(self.classes, self.members, "class_id"), "item_id")
+
+    def per_document(self) -> DataFrame:
+        """``(doc_id, telling, n_items, first_item_id, n_equal)``. A document's largest class is only counted."""
+        sizes = self.members.groupBy("class_id").agg(F.expr("count(*) AS size"), F.expr("min(item_id) AS first_id"))
+        largest = F.expr("max_by(class_id, struct(size, class_id)) OVER (PARTITION BY doc_id)")
+        sized = lookup_join(self.classes, sizes, "class_id", sized_like=self.members).withColumn("largest", largest)
+        others = sized.where("class_id != largest").select("largest", "class_id").distinct()
+        beyond = others.join(self.members, "class_id").join(
+            self.members.toDF("largest", "item_id"), ["largest", "item_id"], "left_anti"
+        )
+        return (
+            sized.join(beyond, ["largest", "class_id"], "left")
+            .groupBy("doc_id")
+            .agg(
+                F.expr("bool_or(telling) AS telling"),
+                F.expr("max(size) + count(DISTINCT item_id) AS n_items"),
+                F.expr("min(first_id) AS first_item_id"),
+                F.expr("max(n_equal) AS n_equal"),
+            )
+        )
+
+
+def find_matches(
     docs: DataFrame,
     benchmark: DataFrame,
     id_col: str = "doc_id",
@@ -54,105 +95,93 @@ def find_overlaps(
     seeds: SeedFamily | None = None,
     evidence: Evidence | None = None,
     filter_cells: int = FILTER_CELLS,
-) -> DataFrame:
-    """A stored row for each document and ``(item_id, text)`` row of the benchmark that it overlaps; none is missed.
+) -> Matches:
+    """Find which ``(item_id, text)`` rows of the benchmark each document overlaps; none is missed.
 
-    ``n_equal`` is the number of equal words in the best window. ``first_word`` and ``last_word`` are the positions
-    in the document, from 0, of its first and last verified seed. An item with fewer words than a window must agree
-    in is found wherever it stands verbatim, even a single word; ``evidence`` decides whether that is ``telling``.
+    An item with fewer words than a window must agree in is found wherever it stands verbatim, even a single word,
+    and ``evidence`` decides whether that is ``telling``. All other overlaps are.
 
     Texts and items that are null or have no word overlap nothing, and an empty table on either side gives no rows.
     Texts and items of any length are searched whole, repeated rows count once, and other columns are ignored. The
     default ``filter_cells`` suit up to five million benchmark words; beyond that, more false hits are shuffled.
     """
-    seeds = seeds or SeedFamily()
+    seeds, evidence = seeds or SeedFamily(), evidence or Evidence()
     items, short_lengths = materialize_with(
         stretches(benchmark.select("item_id", "text"), "item_id", seeds.window),
         f"collect_set(if(n_words BETWEEN 1 AND {seeds.n_needed - 1}, n_words, NULL))",
     )
     masks = [*seeds.masks, *("1" * length for length in sorted(short_lengths))]
     is_spaced = F.col("mask") < len(seeds.masks)
-    seed = ["mask", "seed", F.when(is_spaced, seeds.context()).alias("context")]
+    # A seed either has a context to compare, or proves by itself that so many words are equal.
+    seed = ["mask", "seed", F.when(is_spaced, seeds.context()).alias("context"), F.col("span").alias("n_proven")]
     suits_item = F.when(is_spaced, F.col("n_words") >= seeds.n_needed).otherwise(F.expr("span = n_words"))
     wanted = materialize(with_seeds(items, masks).where(suits_item).select("item_id", *seed))
 
     texts = use_all_cores(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
     seeded = with_seeds(stretches(texts, "doc_id", seeds.window, with_breaks=bool(short_lengths)), masks)
-    noted = ["doc_id", "start + position AS position", *(_EXTENT if short_lengths else ())]
-    hits = materialize(likely_among(seeded, wanted, filter_cells).select(*map(F.expr, noted), *seed))
-
-    found = _verify(hits.where(is_spaced), wanted.where(is_spaced), seeds)
+    telling = is_spaced | evidence.stands_out() if short_lengths else is_spaced
+    noted = ["doc_id", F.expr("start + position AS position"), telling.alias("telling"), *seed]
+    hits = materialize(likely_among(seeded, wanted, filter_cells).select(noted))
+
+    probes, entries = _extend_crowded(hits, wanted, seeds)
+    index, members = _index(entries)
+    classes = materialize(_sum_up(_verify(lookup_join(probes, index, "seed"), seeds), "class_id"))
+    release(items, wanted, hits, index)
     if short_lengths:
-        verbatim = _weigh(hits.where(~is_spaced), evidence or Evidence(), docs.count())
-        found = found.union(lookup_join(verbatim, wanted, "seed", skewed_like=hits).select(found.columns))
-    overlaps = materialize(_sum_up(found, "item_id"))
-    release(items, wanted, hits)
-    return overlaps
+        is_rare = F.col("count") <= math.ceil(evidence.rare_share * docs.count())
+        counted = lookup_join(classes, materialize(classes.groupBy("class_id").count()), "class_id")
+        classes = counted.withColumn("telling", F.col("telling") | is_rare).select(classes.columns)
+    return Matches(classes, members)
 
 
-def flag_contaminated(docs: DataFrame, overlaps: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def flag_contaminated(docs: DataFrame, matches: Matches, id_col: str = "doc_id") -> DataFrame:
     """``(doc_id, contaminated, n_items, first_item_id, n_equal)`` for every row; those without an id aren't flagged.
 
     Only a telling overlap contaminates, while the other columns report all.
     """
-    per_document = overlaps.groupBy("doc_id").agg(
-        F.expr("bool_or(telling) AS telling"),
-        F.expr("count(*) AS n_items"),
-        F.expr("min(item_id) AS first_item_id"),
-        F.expr("max(n_equal) AS n_equal"),
-    )
-    joined = docs.select(F.col(id_col).alias("doc_id")).join(per_document, "doc_id", "left")
+    joined = docs.select(F.col(id_col).alias("doc_id")).join(matches.per_document(), "doc_id", "left")
     return joined.selectExpr(
         "doc_id", "telling IS TRUE AS contaminated", "zeroifnull(n_items) AS n_items", "first_item_id", "n_equal"
     )
 
 
-def _verify(hits: DataFrame, wanted: DataFrame, seeds: SeedFamily) -> DataFrame:
-    """Compare the hits with the distinct passages around the items' seeds, and then name those passages' items."""
-    members = wanted.withColumn("passage_id", F.xxhash64("seed", F.col("context").cast("string")))
-    passages = materialize(members.select("passage_id", "mask", "seed", "context").distinct())
-    matches = (
-        _candidates(hits, passages, seeds)
-        .select("doc_id", "passage_id", "position", once(seeds.agreement("context", "passage")).alias("agreement"))
-        .withColumn("n_equal", seeds.most_in_a_window(F.col("agreement")))
-        .where(F.col("n_equal") >= seeds.n_needed)
-    )
-    return lookup_join(materialize(matches), members.select("passage_id", "item_id"), "passage_id").selectExpr(
-        "doc_id", "item_id", "n_equal", "position AS first_word", "position AS last_word", "true AS telling"
-    )
-
-
-def _candidates(hits: DataFrame, passages: DataFrame, seeds: SeedFamily) -> DataFrame:
-    """Each hit beside the few passages of its seed or, if that is crowded, beside those that it truly overlaps."""
-    crowded, n_crowded = materialize_with(
-        passages.groupBy("seed").count().where(f"count > {PASSAGES_PER_SEED}"), "count(*)"
-    )
-    if n_crowded:
-        hits, passages = (_extend(lookup_join(rows, crowded, "seed", "left"), seeds) for rows in (hits, passages))
-        passages = materialize(passages)
-    return lookup_join(hits, passages.selectExpr("seed", "passage_id", "context AS passage"), "seed")
-
-
-def _extend(rows: DataFrame, seeds: SeedFamily) -> DataFrame:
-    """Replace each seed that has a ``count`` with one for every extension whose words are all there."""
+def _extend_crowded(hits: DataFrame, wanted: DataFrame, seeds: SeedFamily) -> list[DataFrame]:
+    """On both sides, replace each seed of many passages with one for every extension whose words are all there."""
+    n_passages = wanted.groupBy("seed").agg(F.count_distinct("context").alias("n_passages"))
+    crowded, n_crowded = materialize_with(n_passages.where(f"n_passages > {PASSAGES_PER_SEED}"), "count(*)")
+    if not n_crowded:
+        return [hits, wanted]
     by_mask = F.from_json(F.lit(str([seeds.extensions(mask) for mask in seeds.masks])), "array<array<array<int>>>")
 
     def extended(places: Column) -> Column:
         words = F.transform(places, lambda place: F.col("context")[place])
-        return F.when(F.forall(words, lambda word: word.isNotNull()), F.xxhash64("seed", places, words))
-
-    longer = F.array_compact(F.transform(by_mask[F.col("mask")], extended))
-    return rows.withColumn("seed", F.explode(F.when(F.col("count").isNull(), F.array("seed")).otherwise(longer)))
-
-
-def _weigh(hits: DataFrame, evidence: Evidence, n_docs: int) -> DataFrame:
-    """A row per document and ``seed`` of a whole item."""
-    stands_out = f"is_text OR span >= if(is_line, {evidence.words_on_a_line:d}, {evidence.words_anywhere:d})"
-    each = hits.selectExpr("*", "span AS n_equal", "position AS first_word", "position AS last_word")
-    matches = materialize(_sum_up(each.withColumn("telling", F.expr(stands_out)), "seed"))
-    is_rare = F.col("count") <= math.ceil(evidence.rare_share * n_docs)
-    counted = lookup_join(matches, materialize(matches.groupBy("seed").count()), "seed")
-    return counted.withColumn("telling", F.col("telling") | is_rare)
+        longer = F.struct(F.xxhash64("seed", places, words).alias("seed"), F.size(places).alias("n_proven"))
+        return F.when(F.forall(words, lambda word: word.isNotNull()), longer)
+
+    is_plain = F.col("n_passages").isNull()
+    extensions = F.array_compact(F.transform(by_mask[F.col("mask")], extended))
+    key = F.explode(F.when(is_plain, F.array(F.struct("seed", "n_proven"))).otherwise(extensions))
+    context = F.when(is_plain, F.col("context"))
+    keyed = {"seed": F.col("key.seed"), "n_proven": F.col("key.n_proven"), "context": context}
+    sides = (lookup_join(rows, crowded, "seed", "left") for rows in (hits, wanted))
+    return [rows.withColumn("key", key).withColumns(keyed) for rows in sides]
+
+
+def _index(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct ``(seed, passage)`` with its ``class_id``, the parity of its items' hashes; and their members."""
+    named = entries.selectExpr("item_id", "seed", "context AS passage", "xxhash64(seed, string(context)) AS entry_id")
+    classes = named.distinct().groupBy("entry_id", "seed", "passage")
+    index = materialize(classes.agg(F.expr("bit_xor(xxhash64(item_id)) AS class_id")))
+    one_of_each = index.groupBy("class_id").agg(F.min("entry_id").alias("entry_id"))
+    members = named.join(one_of_each, "entry_id").select("class_id", "item_id").distinct()
+    return index, materialize(members)
+
+
+def _verify(candidates: DataFrame, seeds: SeedFamily) -> DataFrame:
+    compared = candidates.withColumn("agreement", once(seeds.agreement("context", "passage")))
+    n_equal = F.when(F.col("passage").isNull(), F.col("n_proven")).otherwise(seeds.most_in_a_window(F.col("agreement")))
+    verified = compared.withColumn("n_equal", n_equal).where(f"passage IS NULL OR n_equal >= {seeds.n_needed}")
+    return verified.selectExpr("*", "position AS first_word", "position AS last_word")
 
 
 def _sum_up(matches: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkloom.llm import recipes
 from linkloom.llm.chat import format_reply_trees, format_turns
 from linkloom.llm.clustering import as_long, cluster_vectors
-from linkloom.llm.decontamination import find_overlaps, flag_contaminated
+from linkloom.llm.decontamination import find_matches, flag_contaminated
 from linkloom.llm.divergence import audit_sources
 from linkloom.llm.exact_dedup import find_exact_duplicates
 from linkloom.llm.extraction import main_text, train_extractor
@@ -73,7 +73,7 @@ def token_counts(spark: SparkSession, tables_dir: str, tokenizer_file: str | Non
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag documents that hold a benchmark passage: ``(doc_id, contaminated, n_items, first_item_id, n_equal)``."""
     docs = read_table(spark, tables_dir, "documents")
-    return flag_contaminated(docs, find_overlaps(docs, read_table(spark, tables_dir, "benchmark")))
+    return flag_contaminated(docs, find_matches(docs, read_table(spark, tables_dir, "benchmark")))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,12 +52,17 @@ class SeedFamily:
         return F.array(*(F.expr(f"get(words, position + {shift})") for shift in range(-self.reach, self.window)))
 
     def extensions(self, mask: str) -> list[list[int]]:
-        """Every choice of further places in the context that gives a mask all the equal words of one window."""
+        """Every set of places in the context that includes a mask's and may be all the equal words of a window."""
         hashed = {self.reach + place for place in _hashed_places(mask)}
-        windows = [set(range(start, start + self.window)) for start in range(self.reach + 1)]
-        n_more = self.n_needed - len(hashed)
-        choices = {more for own in windows if own >= hashed for more in combinations(sorted(own - hashed), n_more)}
-        return sorted(map(list, choices))
+        windows = [frozenset(range(start, start + self.window)) for start in range(self.reach + 1)]
+        choices = {
+            window.difference(changed)
+            for window in windows
+            if window >= hashed
+            for n_changed in range(self.substitutions + 1)
+            for changed in combinations(window - hashed, n_changed)
+        }
+        return sorted(map(sorted, choices))
 
     def agreement(self, one: str, other: str) -> Column:
         """A bit for each place at which two contexts have the same word."""

@@ -1,7 +1,7 @@
 """Spaced-seed decontamination against sliding every item along every text."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.llm import decontamination, jobs, spaced_seeds, sql
-from linkloom.llm.decontamination import Evidence, find_overlaps, flag_contaminated
+from linkloom.llm.decontamination import Evidence, find_matches, flag_contaminated
 from linkloom.llm.spaced_seeds import SeedFamily
 from linkloom.llm.tables import read_table
 from linkloom.workspace import literal_rows
@@ -21,6 +21,10 @@ def items(spark, texts):
     return documents(spark, texts).withColumnRenamed("doc_id", "item_id")
 
 
+def find_overlaps(*tables, **options):
+    return find_matches(*tables, **options).per_item()
+
+
 def slide(texts, item_texts):
     """The equal words in the best window of each text and item that overlap."""
     best = {}
@@ -85,23 +89,23 @@ def test_a_short_item_contaminates_only_where_it_is_telling(spark, tmp_path):
     assert find_overlaps(*tables, evidence=Evidence(rare_share=1)).where("telling").count() == 8
 
 
-def test_a_shared_stem_costs_one_scan_and_no_comparisons(spark, monkeypatch):
-    compared, candidates, n_read = [], decontamination._candidates, spark.sparkContext.accumulator(0)
+def test_shared_stems_cost_one_scan_and_nothing_per_item(spark, monkeypatch):
+    compared, verify, n_read = Counter(), decontamination._verify, spark.sparkContext.accumulator(0)
 
-    def noting(*arguments):
-        pairs = candidates(*arguments)
-        compared.extend(row.doc_id for row in pairs.select("doc_id").collect())
-        return pairs
+    def noting(candidates, seeds):
+        compared.update(dict(candidates.groupBy("doc_id").count().collect()))
+        return verify(candidates, seeds)
 
-    monkeypatch.setattr(decontamination, "_candidates", noting)
-    stem = "which of the following is the most likely cause of"
-    questions = [f"q{n} " * (n % 3) + stem + f" q{n}" * 8 for n in range(400)]
-    texts = [questions[7], *(question.replace("q", "t") for question in questions[1:])]
+    monkeypatch.setattr(decontamination, "_verify", noting)
+    too_short, long_enough = "which of the following is the most likely cause of", prose("stem", 12)
+    stems = [too_short] * 200 + [long_enough] * 300
+    questions = [f"q{n} " * (n % 3) + stem + f" q{n}" * 8 for n, stem in enumerate(stems)]
+    texts = [f"{questions[7]} {questions[250]}", *(question.replace("q", "t") for question in questions[1:])]
     counted = F.udf(lambda text: n_read.add(1) or text).asNondeterministic()
     docs = documents(spark, texts).withColumn("text", counted("text"))
-    found = find_overlaps(docs, items(spark, questions), filter_cells=500)
-    assert [(row.doc_id, row.item_id) for row in found.collect()] == [(0, 7)]
-    assert set(compared) == {0} and n_read.value == 400
+    found = bag(find_matches(docs, items(spark, questions), filter_cells=500).per_document())
+    assert found == {(0, True, 301, 7, 13): 1, **{(n, True, 300, 200, 12): 1 for n in range(200, 500)}}
+    assert compared.keys() == {0, *range(200, 500)} and compared[499] < 100 and n_read.value == 500
 
 
 def test_odd_rows(spark):
@@ -109,10 +113,10 @@ def test_odd_rows(spark):
     rows = [(1, leak), (1, leak), (None, leak), (2, None), (3, prose(3, 30))]
     docs = literal_rows(spark, rows, "id BIGINT, body STRING").selectExpr("*", "0 AS doc_id", "1 AS seed")
     benchmark = items(spark, [prose("item", 20)])
-    overlaps = find_overlaps(docs, benchmark.union(benchmark), "id", "body")
-    assert bag(overlaps) == {(1, 0, 13, 50_000, 50_013, True): 1, (None, 0, 13, 50_000, 50_013, True): 1}
+    matches = find_matches(docs, benchmark.union(benchmark), "id", "body")
+    assert bag(matches.per_item()) == {(1, 0, 13, 50_000, 50_013, True): 1, (None, 0, 13, 50_000, 50_013, True): 1}
     clean = {(doc_id, False, 0, None, None): 1 for doc_id in (None, 2, 3)}
-    assert bag(flag_contaminated(docs, overlaps, "id")) == {(1, True, 1, 0, 13): 2, **clean}
+    assert bag(flag_contaminated(docs, matches, "id")) == {(1, True, 1, 0, 13): 2, **clean}
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
