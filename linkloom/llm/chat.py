@@ -114,7 +114,7 @@ def _with_content(rows: DataFrame, *others: Column) -> DataFrame:
         *others,
         F.struct("conv_id").alias("tree"),
         F.struct(role.alias("role"), text.alias("text")).alias("content"),
-        F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("content_id"),
+        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).substr(1, 16).alias("content_id"),
         (F.octet_length(role).cast("long") + F.octet_length(text) + TURN_OVERHEAD_BYTES).alias("size"),
     )
 

@@ -1,12 +1,12 @@
 """The best root-to-leaf paths of reply trees, by iterative self-joins on ids alone.
 
-Each message starts with a pointer to its parent. A self-join doubles the reach of every pointer and adds up the
-scores on the way, so a tree of any depth takes a logarithmic number of joins. The leaves then know their paths'
-scores and are ranked. The stored pointers, longest first, enumerate the messages on the chosen paths. No step holds
-a path or a tree in one row or task.
+Each message starts with a pointer to its parent. A self-join doubles the reach of every pointer, and gathers the
+scores and the messages on the way, so a tree of any depth takes a logarithmic number of joins. The leaves then know
+their paths and are ranked. Only a short trail of messages is kept in a row. A longer path is pieced together from
+trails, along the stored pointers, so that no step holds a whole path or tree in one row or task.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,19 +16,16 @@ from linkloom.operators.joins import lookup_join
 from linkloom.operators.ordering import SlicedWindow, top_per_group
 from linkloom.workspace import GrowingTable, materialize, materialize_with, release
 
-# What is added up from a message towards its root.
-_SUMS = ("n_turns", "score_sum", "size_sum")
-
+# A trail has the messages that this many doublings gather.
+TRAIL_LEVELS = 4
 
-@dataclass(frozen=True)
-class _Ascent:
-    """At ``levels[k]``, each message's ``ancestor`` is ``2**k`` steps up, or null once its sums include the root."""
+# No more rows meet at a message than its tree has leaves. Up to this many, joins needn't look for hot keys.
+FEW_LEAVES = 256
 
-    levels: list[DataFrame]
+# What is added up from a message towards its root.
+_SUMS = ("n_turns", "score_sum", "size_sum")
 
-    @property
-    def rooted(self) -> DataFrame:
-        return reduce(DataFrame.union, self.levels).where("ancestor IS NULL")
+_Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 def best_paths(replies: DataFrame, n_branches: int | None) -> DataFrame:
@@ -42,21 +39,28 @@ def best_paths(replies: DataFrame, n_branches: int | None) -> DataFrame:
     message whose parent is null or missing is a root. Messages in or below a cycle have no root and are on no path.
     Of rows with one message id, that with the best score counts.
     """
-    ascent = _ascend(_messages(replies))
-    leaves = ascent.rooted.where("is_leaf").selectExpr(
-        "struct(node.conv_id) AS tree", "node", "n_turns", "score_sum / n_turns AS score"
+    messages = materialize(_messages(replies))
+    is_slender = messages.where("is_leaf").groupBy("node.conv_id").count().where(f"count > {FEW_LEAVES}").isEmpty()
+    join = (lambda rows, table, key: rows.join(table, key)) if is_slender else lookup_join
+    levels = _ascend(messages, join)
+    leaves = _rooted(levels).where("is_leaf").selectExpr("node", "n_turns", "score_sum / n_turns AS score")
+
+    path, stops = ["branch", "score", "n_turns"], GrowingTable(replies.sparkSession)
+    stops.append(_rank(leaves, n_branches).selectExpr(*path, "node", "n_turns - 1 AS position"))
+    for level in reversed(range(TRAIL_LEVELS, len(levels) - 1)):
+        linked = join(stops.whole().where(f"position >= {2**level}"), levels[level].select("node", "ancestor"), "node")
+        stops.append(linked.selectExpr(*path, "ancestor AS node", f"position - {2**level} AS position"))
+    trails = join(stops.whole(), _rooted(levels).select("node", "trail", "size_sum"), "node")
+    paths = materialize(
+        trails.selectExpr("*", "posexplode(trail.content_id) AS (n_above, content_id)").selectExpr(
+            "node.conv_id",
+            *path,
+            "position - n_above AS position",
+            "content_id",
+            "aggregate(slice(trail, 1, n_above + 1), size_sum, (rest, step) -> rest - step.size) AS offset",
+        )
     )
-    steps = GrowingTable(replies.sparkSession)
-    path = ["branch", "score", "n_turns"]
-    steps.append(_rank(leaves, n_branches).selectExpr(*path, "node", "n_turns - 1 AS position"))
-    for level, pointers in reversed(list(enumerate(ascent.levels[:-1]))):
-        below = steps.whole().where(f"position >= {2**level}")
-        linked = lookup_join(below, pointers.select("node", "ancestor"), "node", sized_like=pointers)
-        steps.append(linked.selectExpr(*path, "ancestor AS node", f"position - {2**level} AS position"))
-    contents = ascent.rooted.selectExpr("node", "content_id", "size_sum - size AS offset")
-    placed = lookup_join(steps.whole(), contents, "node", sized_like=ascent.rooted)
-    paths = materialize(placed.select("node.conv_id", *path, "position", "content_id", "offset"))
-    release(*ascent.levels)
+    release(*levels)
     return paths
 
 
@@ -72,8 +76,7 @@ def _messages(replies: DataFrame) -> DataFrame:
         .selectExpr(
             "node",
             "is_leaf",
-            "own.size",
-            "own.content_id",
+            "slice(array(struct(own.content_id, own.size)), 1, int(own IS NOT NULL)) AS trail",
             "own.ancestor",
             "bigint(own IS NOT NULL) AS n_turns",
             "zeroifnull(own.score) AS score_sum",
@@ -82,25 +85,34 @@ def _messages(replies: DataFrame) -> DataFrame:
     )
 
 
-def _ascend(messages: DataFrame) -> _Ascent:
-    """Double the pointers until all have passed a root, or a join brings none there, which leaves only cycles."""
-    first, n_open = materialize_with(messages, "count(ancestor)")
-    ascent, n_open_before = _Ascent([first]), None
+def _ascend(messages: DataFrame, join: _Join) -> list[DataFrame]:
+    """At level ``k``, a message's ``ancestor`` is ``2**k`` steps up, or null once its sums include the root.
+
+    The doubling ends when all have passed a root, or when a join brings none there, which leaves only cycles.
+    """
+    levels, n_open, n_open_before = [messages], -1, None
     while n_open and n_open != n_open_before:
-        climbing = ascent.levels[-1].where("ancestor IS NOT NULL")
-        known = climbing.union(ascent.rooted)
-        above = known.select(F.col("node").alias("ancestor"), F.struct("ancestor", *_SUMS).alias("above"))
-        added = {name: F.col(name) + F.col("above")[name] for name in _SUMS}
-        doubled = lookup_join(climbing, above, "ancestor", sized_like=known)
-        doubled = doubled.withColumns({"ancestor": F.col("above.ancestor"), **added}).select(first.columns)
+        climbing = levels[-1].where("ancestor IS NOT NULL")
+        known = climbing.union(_rooted(levels))
+        above = known.select(F.col("node").alias("ancestor"), F.struct("ancestor", "trail", *_SUMS).alias("above"))
+        doubled = {"ancestor": F.col("above.ancestor"), **{name: F.col(name) + F.col("above")[name] for name in _SUMS}}
+        if len(levels) <= TRAIL_LEVELS:
+            doubled["trail"] = F.concat("trail", "above.trail")
         n_open_before = n_open
-        level, n_open = materialize_with(doubled, "count(ancestor)")
-        ascent.levels.append(level)
-    return ascent
+        level, n_open = materialize_with(
+            join(climbing, above, "ancestor").withColumns(doubled).select(messages.columns), "count(ancestor)"
+        )
+        levels.append(level)
+    return levels
+
+
+def _rooted(levels: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, levels).where("ancestor IS NULL")
 
 
 def _rank(leaves: DataFrame, n_branches: int | None) -> DataFrame:
-    leaves = leaves.selectExpr("*", "struct(-score AS score, -n_turns AS n_turns, node.message_id) AS demerit")
+    demerit = "struct(-score AS score, -n_turns AS n_turns, node.message_id) AS demerit"
+    leaves = leaves.selectExpr("*", "struct(node.conv_id) AS tree", demerit)
     if n_branches is not None:
         return top_per_group(leaves, ["tree"], "demerit", n_branches).withColumnRenamed("rank", "branch")
     numbered = SlicedWindow(["tree"], ["demerit"]).number(leaves, "n_better", "n_leaves")

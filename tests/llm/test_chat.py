@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from linkloom.llm import jobs
+from linkloom.llm import jobs, reply_trees
 from linkloom.llm.chat import format_reply_trees, format_turns, read_back
 from linkloom.llm.chat_template import ChatTemplate
 from linkloom.llm.tables import CORPUS_SCHEMAS
@@ -82,8 +82,10 @@ def test_markers_that_could_not_be_escaped_are_refused():
         ChatTemplate("[[turn]]", "[[end]]")
 
 
-@pytest.mark.parametrize("n_branches", [2, None])
-def test_branches_of_random_trees_and_of_a_hot_one(spark, as_if_large, n_branches):
+@pytest.mark.parametrize(("n_branches", "trail_levels", "few_leaves"), [(2, 1, 100), (None, 4, 10)])
+def test_branches_of_random_trees_and_a_hot_one(spark, as_if_large, monkeypatch, n_branches, trail_levels, few_leaves):
+    monkeypatch.setattr(reply_trees, "TRAIL_LEVELS", trail_levels)
+    monkeypatch.setattr(reply_trees, "FEW_LEAVES", few_leaves)
     random = Random(0)
     parents = {tree: [None, *(random.randrange(max(0, n - 3), n) for n in range(1, tree + 1))] for tree in range(14)}
     parents[99] = [None, *[0] * 40, *range(40, 60)]
@@ -121,6 +123,11 @@ def test_odd_trees(spark):
     }
 
 
+def test_no_messages_give_no_rows(spark, tmp_path):
+    literal_rows(spark, [], MESSAGES).write.parquet(str(tmp_path / "messages"))
+    assert jobs.best_chat_branches(spark, str(tmp_path / "messages")).collect() == []
+
+
 def test_odd_turns(spark):
     long = prose(0, 100_000)
     rows = [(1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 7, "user", "a")]
