@@ -62,7 +62,7 @@ def train(examples: DataFrame, articles: DataFrame, proposed: DataFrame) -> Line
     The near articles that aren't listed take part too, as one weighted row for the right one and one for the rest.
     """
     listed = lookup_join(examples, proposed, "title")
-    crowded = listed.where("candidate_id = near_ids[0] AND n_near > size(near_ids)")
+    crowded = listed.where("candidate_id = array_min(near_ids) AND n_near > size(near_ids)")
     is_unlisted = are_near("title", "article_title") & ~F.array_contains("near_ids", F.col("page_id"))
     unlisted = (
         _with_article_title(crowded, articles, skewed_like=examples)
