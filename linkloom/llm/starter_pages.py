@@ -60,7 +60,7 @@ class _Composer:
         story = self._story(headline) if self._odds(0.97) else ""
         if story.startswith("<article"):
             story = self._some(0.2, lambda: self._blurb("sidebar", 40)) + story + self._some(0.3, self._afterword)
-        if self._style == "tags" and self._odds(0.4):
+        if self._style == "tags" and not story.startswith("<main") and self._odds(0.4):
             story = f"<main>{story}{self._some(0.3, self._comments, self._sidebar)}</main>"
         else:
             story += self._some(0.3, self._advert, self._comments, self._form)
@@ -281,6 +281,8 @@ class _Composer:
         tail = self._some(0.15, self._menu)
         if self._style != "bare":
             tail += self._some(0.12, self._footer, self._sidebar, self._comments)
+        if self._style == "tags" and self._odds(0.25):
+            return f"<main>{head}{body}{tail}</main>"
         if self._style != "bare" and self._odds(0.2):
             above, within = (head, "") if head_tag != tag and self._odds(0.4) else ("", head)
             inner = within + body + tail

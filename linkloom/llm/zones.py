@@ -21,8 +21,8 @@ ZONE_WORDS = {
 
 # Words in names that only tell an element's shape or place.
 LAYOUT_WORDS = frozenset(
-    """area articles bar block box col column container inner item items left links list outer page panel posts right
-    section site slot stories unit wrap wrapper""".split()
+    """area articles bar block body box col column container inner item items left links list outer page panel posts
+    right section site slot stories text thread unit wrap wrapper""".split()
 )
 
 # Elements whose id is usually an anchor for links to a place in the text.
@@ -106,7 +106,9 @@ def _ends_in_content(words: list[str]) -> bool:
 
 def _read_name(words: list[str], doubt: str, may_be_subject: bool) -> list[Mark]:
     is_phrase = not all(word in _ZONE_OF_WORD for word in words)
-    firm = frozenset() if is_phrase and may_be_subject else _FIRM_WORDS
+    # Whatever kind of comments or advert a name ends in, it is hardly ever the subject of a section.
+    is_inset = bool(words) and _ZONE_OF_WORD.get(words[-1]) in ("comments", "advert")
+    firm = frozenset() if is_phrase and may_be_subject and not is_inset else _FIRM_WORDS
     return [
         Mark(_ZONE_OF_WORD[word], "" if word in firm else "phrase" if is_phrase else doubt)
         for word in words

@@ -83,6 +83,11 @@ LAYOUTS = {
         <script src=//cdn.example.org/a/>track(1)</script><p>{THIRD}</p></article>""",
     "insets in a paragraph": f"""<article><h1>{TITLE}<svg><svg><text>1</text></svg><text>Icon</text></svg></h1>{BODY}
         <p>{THIRD.replace("though", '<span class="ad">Buy <b>boots</b> now!</span> though')}</p></article>""",
+    "named comments": f"""<main><h1>{TITLE}</h1>{BODY}<p>{THIRD}</p>
+        <article class="comment-body"><p>{COMMENT}</p><p>{COMMENT}</p></article>
+        <section id="reader-comments"><h2>Reader comments</h2><p>{COMMENT}</p></section></main>""",
+    "sponsor's message": f"""<main><h1>{TITLE}</h1>{BODY}<div class="sponsor-message"><p>{ABOUT}</p></div>
+        <p>{THIRD}</p></main>""",
     "article alone": f"<h1>{TITLE}</h1>{BODY}<p>{THIRD}",
 }
 
