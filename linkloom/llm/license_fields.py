@@ -49,9 +49,10 @@ class FieldReader:
 
     def _fits(self, operand: list[str]) -> Iterator[tuple[str, float]]:
         """No word of the operand may be left over, so that ``MIT-0`` isn't taken for ``MIT``."""
-        telling = set(operand) - HARMLESS_WORDS
+        present = set(operand)
+        telling = present - HARMLESS_WORDS
         for license_id, name, required in self._names:
-            if required.issubset(operand) and telling.issubset(name):
+            if required <= present and telling.issubset(name):
                 aligned = [operand[here] for here, _ in align(operand, name)]
                 if (telling | required).issubset(aligned):
                     yield license_id, len(aligned) / len(name)

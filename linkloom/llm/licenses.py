@@ -53,7 +53,7 @@ def find_licenses(
     ``start`` and the exclusive ``end`` count code points from 0. The best match is the one whose aligned words most
     outnumber its missing and inserted words; ties go to the earlier place, then to the earlier template. Of
     overlapping matches only the best is given, and a notice that is repeated back to back is given once. Licenses
-    that are only declared after a label come last, one for each operand of an expression.
+    that are declared after a label come before all others, one for each operand of an expression.
 
     Null and empty texts give an empty array. As a column, it treats repeated rows alike, touches no other column,
     and gives an empty table no rows.
@@ -155,7 +155,7 @@ class LicenseScanner:
         report = self._choose(matches, text, folded) if matches else []
         edges = sorted(edge for *_, start, end in report for edge in (start, end))
         declared = self._fields.read(text) if "licen" in folded else ()
-        return report + [own for own in declared if bisect_right(edges, own.start) % 2 == 0]
+        return [own for own in declared if bisect_right(edges, own.start) % 2 == 0] + report
 
     def _is_vetoed(self, template: int, text: str, start: int, end: int) -> bool:
         if not self._allowances[template]:

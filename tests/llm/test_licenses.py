@@ -124,6 +124,7 @@ def test_qualifiers_and_declared_expressions():
         "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Some-note) AND EUPL-1.2 */": ["GPL-2.0", "EUPL-1.2"],
         "SPDX-License-Identifier: MIT-0 for the code and the text": ["MIT-0"],
         "License: MIT": ["MIT"],
+        "All rights reserved.\nLicense: MIT": ["MIT", ALL_RIGHTS_RESERVED],
         '{"license": "ISC", "name": "mit"}': ["ISC"],
         "Licence: Apache License, Version 2.0 or GPLv3+.": ["Apache-2.0", "GPL-3.0"],
         "License: MIT, noncommercial. Driving license: none. License: MIT Press edition": [],
