@@ -98,7 +98,7 @@ def noticing_breaks(spark: SparkSession, dump: Dump) -> Iterator[None]:
     """Raise ``BrokenDumpError`` if the block fails because the dump's compressed stream ends early.
 
     Only the decompressor can tell, since a stream that lacks just its checksum still gives every line. Other
-    failures, such as a store that can't be reached, are no verdict on the file and pass through.
+    failures, such as a store that can't be reached, say nothing about the file and pass through.
     """
     message = f"The compressed stream of {dump.path} ends early; download it again"
     if any(name.endswith(".gz") and not size for name, size, _ in filesystem.describe_files(spark, dump.path)):
