@@ -35,7 +35,7 @@ def split_arenas(seats: DataFrame, shingles: DataFrame, similarity: Similarity,
         levels.append(_priced(materialize(rooms), similarity, tile_shingles).withColumn("depth", F.lit(depth)))
         costs = levels.whole().groupBy("arena", "depth").agg(F.sum("cost").alias("cost"), F.count("*").alias("n_seats"))
         # A seat costs at least one entry, so a further split can only pay while they are far fewer than those.
-        verdicts, n_open = materialize_with(
+        choices, n_open = materialize_with(
             costs.groupBy("arena").agg(
                 F.expr("min_by(depth, struct(cost, depth)) AS depth"),
                 F.expr(f"2 * max(if(depth = {depth}, n_seats, NULL)) < min(cost) AS is_open"),
@@ -44,11 +44,11 @@ def split_arenas(seats: DataFrame, shingles: DataFrame, similarity: Similarity,
         )
         if not n_open or depth == DEEPEST_SPLIT:
             break
-        still_open = lookup_join(levels.newest().where("cost > 0"), verdicts.where("is_open"), "arena", "left_semi")
+        still_open = lookup_join(levels.newest().where("cost > 0"), choices.where("is_open"), "arena", "left_semi")
         crowded = still_open.where("cost > 1").join(traits, ["arena", "set_id"])
         rooms = _split(crowded, similarity).union(still_open.where("cost = 1").select(rooms.columns))
     release(traits)
-    chosen = lookup_join(levels.whole().where("cost > 0"), verdicts, ["arena", "depth"], "left_semi")
+    chosen = lookup_join(levels.whole().where("cost > 0"), choices, ["arena", "depth"], "left_semi")
     return materialize(chosen.selectExpr("room AS arena", *_SET[1:]))
 
 

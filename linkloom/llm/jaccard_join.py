@@ -43,6 +43,9 @@ SCOUT_SHARE = 1 / 8
 FEW_OUTSIDE_TILES = 8
 N_HUBS = 4
 
+# Splitting an arena makes a row of every shingle, which costs about as much as shipping each set to this many tiles.
+TILES_WORTH_A_SPLIT = 32
+
 _SEAT = ["arena", "set_id", "label"]
 _SKETCH = pa.struct({"must_share": pa.int32(), "cells": pa.list_(pa.int64())})
 _SKETCHED = {"size": pa.int32(), "sketches": pa.list_(_SKETCH)}
@@ -258,8 +261,8 @@ class _Arenas:
         if most_outside > FEW_OUTSIDE_TILES:
             links = self._add_links(links, _outside_against_hubs(tiled, links))
             tiled, most_outside = self._tile_by_side(_with_sides(large, links))
-        if most_outside > FEW_OUTSIDE_TILES:
-            is_crowded = F.col("n_outside") > FEW_OUTSIDE_TILES
+        if most_outside > TILES_WORTH_A_SPLIT:
+            is_crowded = F.col("n_outside") > TILES_WORTH_A_SPLIT
             rooms = split_arenas(tiled.where(is_crowded), self._shingles, self._similarity, self._tile_shingles)
             tiled, most_outside = self._tile_by_side(rooms.union(tiled.where(~is_crowded).select(rooms.columns)))
         return self._add_links(links, _outside_against_all(tiled)) if most_outside else links

@@ -83,7 +83,9 @@ def n_entries(monkeypatch):
     return counts
 
 
-def test_texts_of_one_template_are_split_by_what_fills_it(spark, n_entries):
+def test_texts_of_one_template_are_split_by_what_fills_it(spark, n_entries, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILES_WORTH_A_SPLIT", 8)
+
     def filled(template, fills):
         return " ".join(f"{prose(f'{template} {slot}', 14)} {fill}" for slot, fill in enumerate(fills)) + " a b c d"
 
