@@ -105,6 +105,17 @@ def test_suggestions_are_the_best_of_all_pairs(spark, tmp_path, monkeypatch):
         assert found[page] == pytest.approx(sorted(scores, reverse=True)[:10])
 
 
+def test_pairs_of_neighbours_are_rated_without_becoming_rows(spark, tmp_path):
+    arcs = [(-1 - page // 40, page) for page in range(1600)]
+    graph = LoadedWiki(spark, made_up.write_tables(tmp_path, made_up.wiki_of_arcs(arcs))).graph
+    candidates = link_prediction._candidates(graph, link_prediction.popular_targets(graph, 3), 3)
+    wanted = {(page, parent, 0.0): 1 for parent, page in arcs}
+    for page in range(1600):
+        siblings = [other for other in range(page - page % 40, 1600) if other != page][:2]
+        wanted |= {(page, other, round(math.log1p(25 / 50), 10)): 1 for other in siblings}
+    assert bag(candidates.where("source_id >= 0").select("source_id", "target_id", "closeness")) == wanted
+
+
 def test_no_evidence_lowers_a_score(spark):
     features = "id % 5 AS closeness", "id % 7 AS trails", "0 AS links_back", "0 AS popularity"
     examples = spark.range(385).selectExpr(*features, "closeness + id % 11 > trails + 5 AS label")
