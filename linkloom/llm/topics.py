@@ -1,14 +1,15 @@
 """Topics learnt from the texts, for a corpus that comes without any.
 
 A text becomes the counts of its hashed terms, and then how far those depart from what its length leads one to
-expect. The departures of a sample are reduced to their main directions, as in correspondence analysis, and clustered
+expect. The departures of all texts are reduced to their main directions, as in correspondence analysis, and clustered
 there by spherical k-means. Each language is clustered on its own, or the topics would be nothing but the languages.
+Every step is a sum over all documents, so the driver holds only a few small matrices per language.
 
 A language's model is a matrix with a row per hash cell and a column per topic, by which counts are multiplied.
 """
 
-from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,42 +20,54 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.batches import map_texts, run_starts
 from linkloom.llm.text import Pieces
+from linkloom.operators.sizing import estimated_bytes, use_all_cores
+from linkloom.workspace import materialized_briefly
 
 N_CELLS = 2048
-MAX_TRAINING_ROWS = 4000
-MAX_LANGUAGES = 100
+MAX_SUMMARY_ROWS = 4096
 ROWS_PER_TOPIC = 5
 N_RESTARTS = 10
+N_POWER_STEPS = 12
 
-_VECTOR = pa.map_(pa.int16(), pa.float32())
+# The passes of k-means end once they raise the mean cosine between documents and their centres by no more than this.
+LEAST_GAIN = 1e-4
+
+_BYTES_PER_TASK = 4 * 2**20
+_DENSE_ROWS = 64
+_ENTRY = np.dtype([("cell", "<i2"), ("count", "<f4")])
+_PACKED = "lang STRING, data BINARY"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
+_ByLanguage = dict[str | None, np.ndarray]
+
 
 def learn_topics(
-    docs: DataFrame,
-    n_topics: int,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    lang_col: str = "lang",
-    max_rows: int = MAX_TRAINING_ROWS,
-) -> dict[str | None, np.ndarray]:
-    """Up to ``n_topics`` for each language, of which null is one, learnt from whole texts.
-
-    At most ``max_rows`` documents are used, picked by a hash of their ids; repeated rows each count, and texts
-    without a term don't. A language gets no more than one topic for every five of them. No rows give no languages.
+    docs: DataFrame, n_topics: int, text_col: str = "text", lang_col: str = "lang", max_rows: int = MAX_SUMMARY_ROWS
+) -> _ByLanguage:
+    """Up to ``n_topics`` for each language, of which null is one, learnt from the whole texts of all documents.
+
+    Repeated rows each count, and texts without a term don't. A language gets no more than one topic for every five
+    documents. No rows give no languages. To choose where k-means starts, all documents of a language are added up by
+    direction into at most ``max_rows`` rows; it then goes on over the documents themselves.
     """
-    drawn = docs.select(
-        (F.shiftrightunsigned(F.xxhash64(F.lit("topics"), id_col), 11) / 2.0**53).alias("lot"),
-        F.col(lang_col).alias("lang"),
-        F.col(text_col).alias("text"),
-    ).where(F.col("lot") * docs.count() < max_rows)
-    described = drawn.select("lot", "lang", map_texts("text", term_vectors, _VECTOR).alias("vector"))
-    sample = described.orderBy("lot", "lang").limit(max_rows).toArrow().combine_chunks()
-    vectors, langs = sample["vector"].combine_chunks(), np.array(sample["lang"].to_pylist(), object)
-    has_terms = np.diff(vectors.offsets) > 0 if len(sample) else []
+    texts = use_all_cores(docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
+    described = texts.select("lang", map_texts("text", _packed_vectors, pa.binary()).alias("data"))
+    with materialized_briefly(described.where("length(data) > 0")) as stored:
+        vectors = _in_full_tasks(stored)
+        shares = _sum_by_language(vectors, lambda _, data: np.bincount(*_shares(data)[1:], N_CELLS))
+        if not shares:
+            return {}
+        n_rows = {lang: round(own.sum()) for lang, own in shares.items()}
+        expected = {lang: own / n_rows[lang] for lang, own in shares.items()}
+        sizes = {lang: max(1, min(n_topics, n // ROWS_PER_TOPIC)) for lang, n in n_rows.items()}
+        axes = _main_directions(vectors, expected, sizes)
+        with materialized_briefly(vectors.mapInArrow(partial(_project, expected, axes), _PACKED)) as projected:
+            points = _in_full_tasks(projected)
+            centres = _settle_centres(points, _starting_centres(points, max_rows), n_rows)
     model = {}
-    for lang, n_rows in Counter(langs[has_terms]).most_common(MAX_LANGUAGES):
-        own = _cluster(vectors.filter(has_terms & (langs == lang)), max(1, min(n_topics, n_rows // ROWS_PER_TOPIC)))
+    for lang in sorted(n_rows, key=lambda lang: (-n_rows[lang], repr(lang))):
+        weights = axes[lang] @ centres[lang].T / _spread(expected[lang])[:, None]
+        own = (weights - expected[lang] @ weights).astype(np.float32)
         model[lang] = _numbered_like(own, next(iter(model.values()), own))
     return model
 
@@ -91,22 +104,130 @@ def term_vectors(texts: pa.Array) -> pa.MapArray:
     return pa.MapArray.from_arrays(offsets, (entries[starts] % N_CELLS).astype(np.int16), counts)
 
 
-def _cluster(vectors: pa.MapArray, n_topics: int) -> np.ndarray:
-    rows, random = _dense(vectors), np.random.default_rng(0)
-    rows /= rows.sum(axis=1, keepdims=True)
-    expected = rows.mean(axis=0)
+def _packed_vectors(texts: pa.Array) -> pa.Array:
+    """Term vectors as bytes, which are far cheaper than maps to read again and again."""
+    vectors = term_vectors(texts)
+    entries = np.rec.fromarrays([vectors.keys.to_numpy(), vectors.items.to_numpy()], dtype=_ENTRY)
+    return _pack(entries, vectors.offsets.to_numpy())
+
+
+def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _in_full_tasks(stored: DataFrame) -> DataFrame:
+    return stored.coalesce(estimated_bytes(stored) // _BYTES_PER_TASK + 1)
+
+
+def _by_language(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[tuple[str | None, list[bytes]]]:
+    for batch in batches:
+        langs = batch["lang"].dictionary_encode(null_encoding="encode")
+        for code, lang in enumerate(langs.dictionary.to_pylist()):
+            own = batch["data"].filter(pc.equal(langs.indices, code)).to_numpy(zero_copy_only=False).tolist()
+            yield from ((lang, own[start : start + n_rows]) for start in range(0, len(own), n_rows))
+
+
+def _sum_by_language(
+    rows: DataFrame, measure: Callable[[str | None, list[bytes]], np.ndarray], n_rows: int = _DENSE_ROWS
+) -> _ByLanguage:
+    """Per language, the flat sum of what ``measure`` gives for all of its rows, of which it sees ``n_rows`` at once."""
+
+    def add_up(term: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for lang, data in _by_language(batches, n_rows):
+            sums[lang] = sums.get(lang, 0.0) + term(lang, data)
+        for lang, own in sums.items():
+            yield pa.record_batch({"lang": pa.array([lang], pa.string()), "data": [own.tobytes()]})
+
+    of_tasks = rows.mapInArrow(partial(add_up, measure), _PACKED).repartition("lang")
+    totals = of_tasks.mapInArrow(partial(add_up, lambda _, data: _matrix(data).sum(axis=0)), _PACKED)
+    return {lang: np.frombuffer(data).copy() for lang, data in totals.collect()}
+
+
+def _matrix(data: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(data)).reshape(len(data), -1)
+
+
+def _shares(data: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each entry of packed vectors, its row, its cell, and its share of the row's terms."""
+    entries = np.frombuffer(b"".join(data), _ENTRY)
+    owners = np.repeat(np.arange(len(data)), [len(row) // _ENTRY.itemsize for row in data])
+    return owners, entries["cell"].astype(int), entries["count"] / np.bincount(owners, entries["count"])[owners]
+
+
+def _spread(expected: np.ndarray) -> np.ndarray:
     # The floor keeps a term of one text alone from outweighing all others.
-    spread = np.sqrt(expected + 0.1 / N_CELLS)
-    rows -= expected
-    rows /= spread
-    rows, axes = _unit_rows(rows), random.standard_normal((N_CELLS, n_topics), np.float32)
-    for _ in range(12):
-        axes = np.linalg.qr(rows.T @ (rows @ axes)).Q
-    points = _unit_rows(rows @ axes)
-    tries = (_spherical_k_means(points, n_topics, random) for _ in range(N_RESTARTS))
-    centres = max(tries, key=lambda tried: (points @ tried.T).max(axis=1).sum())
-    weights = axes @ centres.T / spread[:, None]
-    return weights - expected @ weights
+    return np.sqrt(expected + 0.1 / N_CELLS)
+
+
+def _departures(data: list[bytes], expected: np.ndarray) -> np.ndarray:
+    owners, cells, shares = _shares(data)
+    spread = _spread(expected)
+    rows = np.tile(-expected / spread, len(data))
+    rows[owners * N_CELLS + cells] = (shares - expected[cells]) / spread[cells]
+    return rows.reshape(-1, N_CELLS)
+
+
+def _main_directions(vectors: DataFrame, expected: _ByLanguage, sizes: Mapping[str | None, int]) -> _ByLanguage:
+    """As many axes as each language's size, by power iteration over the departures scaled to unit length."""
+
+    def stretch(axes: _ByLanguage, lang: str | None, data: list[bytes]) -> np.ndarray:
+        rows = _departures(data, expected[lang])
+        return (rows @ axes[lang] / np.maximum(np.vecdot(rows, rows), 1e-18)[:, None]).T @ rows
+
+    axes = {lang: np.random.default_rng(0).standard_normal((N_CELLS, size)) for lang, size in sizes.items()}
+    for _ in range(N_POWER_STEPS):
+        stretched = _sum_by_language(vectors, partial(stretch, axes))
+        axes = {lang: np.linalg.qr(own.reshape(-1, N_CELLS).T).Q for lang, own in stretched.items()}
+    return axes
+
+
+def _project(expected: _ByLanguage, axes: _ByLanguage, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, data in _by_language(batches, _DENSE_ROWS):
+        points = _unit_rows(_departures(data, expected[lang]) @ axes[lang])
+        packed = _pack(points, np.arange(len(points) + 1) * points.shape[1])
+        yield pa.record_batch({"lang": pa.array([lang] * len(data), pa.string()), "data": packed})
+
+
+def _starting_centres(points: DataFrame, max_rows: int) -> _ByLanguage:
+    """The best of several clusterings in which points on the same sides of some random planes stay together."""
+    n_planes = max_rows.bit_length() - 1
+
+    def by_direction(_: str | None, data: list[bytes]) -> np.ndarray:
+        own = _matrix(data)
+        sides = own @ np.random.default_rng(0).standard_normal((own.shape[1], n_planes)) > 0
+        return _sum_rows(own, sides @ 2 ** np.arange(n_planes), 2**n_planes)
+
+    def best_start(sums: np.ndarray) -> np.ndarray:
+        random = np.random.default_rng(0)
+        tries = (_spherical_k_means(sums, sums.shape[1], random) for _ in range(N_RESTARTS))
+        return max(tries, key=lambda tried: (sums @ tried.T).max(axis=1).sum())
+
+    summaries = _sum_by_language(points, by_direction, MAX_SUMMARY_ROWS)
+    return {lang: best_start(sums.reshape(2**n_planes, -1)) for lang, sums in summaries.items()}
+
+
+def _settle_centres(points: DataFrame, start: _ByLanguage, n_rows: Mapping[str | None, int]) -> _ByLanguage:
+    """Move each centre to the mean direction of its points, until that no longer pays in any language."""
+
+    def by_centre(centres: _ByLanguage, lang: str | None, data: list[bytes]) -> np.ndarray:
+        own = _matrix(data)
+        return _sum_rows(own, (own @ centres[lang].T).argmax(axis=1), len(centres[lang]))
+
+    centres, fits, is_rising = dict(start), dict.fromkeys(start, -np.inf), True
+    while is_rising:
+        is_rising = False
+        for lang, flat in _sum_by_language(points, partial(by_centre, centres), MAX_SUMMARY_ROWS).items():
+            sums = flat.reshape(centres[lang].shape)
+            fit = np.linalg.norm(sums, axis=1).sum() / n_rows[lang]
+            is_rising |= fit > fits[lang] + LEAST_GAIN
+            centres[lang], fits[lang] = _unit_rows(sums), fit
+    return centres
+
+
+def _sum_rows(rows: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, n_groups) for column in rows.T])
 
 
 def _numbered_like(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -121,15 +242,19 @@ def _numbered_like(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _spherical_k_means(points: np.ndarray, n_centres: int, random: np.random.Generator) -> np.ndarray:
-    """Centres of unit length. Each start is drawn with a chance that grows with its distance from the others."""
-    centres = points[[random.integers(len(points))]]
+    """Centres of unit length for points that weigh as much as they are long.
+
+    Each start is drawn with a chance that grows with its weight and its distance from the others.
+    """
+    weights = np.linalg.norm(points, axis=1) + 1e-18
+    centres = _unit_rows(random.choice(points, 1, p=weights / weights.sum()))
     while len(centres) < n_centres:
-        distances = np.maximum(1 - (points @ centres.T).max(axis=1), 1e-9, dtype=float)
-        centres = np.vstack([centres, random.choice(points, p=distances / distances.sum())])
+        distances = np.maximum(weights - (points @ centres.T).max(axis=1), 1e-9 * weights)
+        centres = _unit_rows(np.vstack([centres, random.choice(points, p=distances / distances.sum())]))
     fit = -np.inf
-    while (likeness := points @ centres.T).max(axis=1).mean() > fit + 1e-5:
-        fit = likeness.max(axis=1).mean()
-        centres = _unit_rows((likeness.argmax(axis=1) == np.arange(n_centres)[:, None]) @ points)
+    while (likeness := points @ centres.T).max(axis=1).sum() > fit + 1e-5 * weights.sum():
+        fit = likeness.max(axis=1).sum()
+        centres = _unit_rows(_sum_rows(points, likeness.argmax(axis=1), n_centres))
     return centres
 
 

@@ -115,6 +115,15 @@ def test_planted_topics_are_recovered_in_every_language(spark):
         assert sorted(topic for _, topic in pairs) == [0, 1, 2, 3]
 
 
+def test_topics_are_learnt_from_every_document(spark):
+    common = spark.range(20_000).selectExpr("id AS doc_id", "'plain words' AS text", "'en' AS lang")
+    rare = spark.range(-40, 0).selectExpr("id", "if(id % 2 = 0, 'oak elm', 'cod eel')", "concat('rare', ~id DIV 10)")
+    model = learn_topics(common.union(rare), 2)
+    assert {lang: own.shape[1] for lang, own in model.items()} == {"en": 2} | {f"rare{n}": 2 for n in range(4)}
+    found = rare.toDF(*common.columns).select("lang", "text", topic_of("text", "lang", model)).distinct().collect()
+    assert len(found) == len({(lang, topic) for lang, _, topic in found}) == 8
+
+
 def test_job(spark, sample_dir):
     found, docs = by_id(jobs.source_mixture(spark, sample_dir)), stored(sample_dir, "documents")
     assert {doc_id: row["n_tokens"] for doc_id, row in found.items()} == {
