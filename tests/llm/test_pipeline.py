@@ -103,3 +103,11 @@ def test_stages_take_null_and_empty_texts(spark, tmp_path):
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_mixing_knows_the_topics_of_the_rarest_languages(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "draw_mixture", lambda rows: rows.selectExpr("*", "topic >= 0 AS selected"))
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id", "'plain words' AS text", "concat('lang', least(id, 12)) AS lang", "'web' AS source"
+    )
+    assert corpus_pipeline.mix_to_targets(spark, docs, "").count() == 20_000
