@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import lookup_join
+from linkloom.operators.joins import SALT, lookup_join, salts_per_key
+from linkloom.operators.sizing import partitions_for
 from linkloom.operators.sketches import distinct_counts, frequent_items
 from linkloom.workspace import materialize
 
@@ -57,20 +58,48 @@ def wanted_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def snapshot_problems(page: DataFrame, redirect: DataFrame, pagelinks: DataFrame) -> DataFrame:
-    """``(problem, page_id, n_rows)`` wherever a snapshot's three tables contradict each other."""
-    return _shared_titles(page).union(_redirect_problems(page, redirect)).union(_link_problems(page, pagelinks))
+    """``(problem, page_id, n_rows)`` wherever a snapshot's three tables contradict each other.
+
+    Nearly all titles and links are distinct, so grouping them where they are read would hold whole files in memory.
+    They are first dealt into partitions whose number follows from the row counts.
+    """
+    for_pages = partitions_for(page.sparkSession, page.count() + redirect.count())
+    for_links = partitions_for(page.sparkSession, pagelinks.count())
+    return (
+        _shared_titles(page, for_pages)
+        .union(_redirect_problems(page, redirect, for_pages))
+        .union(_source_problems(page, pagelinks, max(for_pages, for_links)))
+        .union(_repeated_links(pagelinks, for_links))
+    )
+
+
+def _count_rows(rows: DataFrame, keys: list[str], n_partitions: int) -> DataFrame:
+    """The keys with their ``count``, in several rows for a hot key, which also has ``is_hot``."""
+    n_salts = salts_per_key(rows, keys, n_partitions)
+    n_salts = F.lit(1) if n_salts is None else n_salts
+    salted = rows.select(*keys, (F.spark_partition_id() % n_salts).alias(SALT))
+    counted = salted.repartition(n_partitions, *keys, SALT).groupBy(*keys, SALT).count()
+    return counted.select(*keys, "count", (n_salts > 1).alias("is_hot"))
 
 
-def _shared_titles(page: DataFrame) -> DataFrame:
+def _repeats(rows: DataFrame, keys: list[str], n_partitions: int) -> DataFrame:
+    """The keys that occur more than once, with their ``count``."""
+    likely = _count_rows(rows, keys, n_partitions).where("count > 1 OR is_hot").repartition(n_partitions, *keys)
+    return likely.groupBy(keys).agg(F.sum("count").alias("count")).where("count > 1")
+
+
+def _shared_titles(page: DataFrame, n_partitions: int) -> DataFrame:
     name = ["page_namespace", "page_title"]
-    shared = page.groupBy(name).count().where("count > 1")
+    shared = materialize(_repeats(page, name, n_partitions))
     return lookup_join(page.select(*name, "page_id"), shared, name, "left_semi").selectExpr(
         "'shared_title' AS problem", "page_id", "1L AS n_rows"
     )
 
 
-def _redirect_problems(page: DataFrame, redirect: DataFrame) -> DataFrame:
-    paired = page.join(redirect, F.expr("page_id = rd_from"), "full").selectExpr(
+def _redirect_problems(page: DataFrame, redirect: DataFrame, n_partitions: int) -> DataFrame:
+    flagged = page.where("page_is_redirect IS NULL OR page_is_redirect = 1").repartition(n_partitions, "page_id")
+    joined = flagged.join(redirect.repartition(n_partitions, "rd_from"), F.expr("page_id = rd_from"), "full")
+    paired = joined.selectExpr(
         "coalesce(page_id, rd_from) AS page_id",
         "bigint(page_id IS NOT NULL AND page_is_redirect IS NULL) AS null_flag",
         "bigint(page_is_redirect <=> 1 AND rd_from IS NULL) AS no_redirect_row",
@@ -79,17 +108,24 @@ def _redirect_problems(page: DataFrame, redirect: DataFrame) -> DataFrame:
     return _one_row_per_problem(paired)
 
 
-def _link_problems(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
-    sources = page.selectExpr("page_id AS pl_from", "page_namespace")
+def _source_problems(page: DataFrame, pagelinks: DataFrame, n_partitions: int) -> DataFrame:
+    sources = page.selectExpr("page_id AS pl_from", "page_namespace").repartition(n_partitions, "pl_from")
     counted = (
-        lookup_join(pagelinks, sources, "pl_from", "left")
-        .groupBy(F.col("pl_from").alias("page_id"))
+        _count_rows(pagelinks, ["pl_from", "pl_from_namespace"], n_partitions)
+        .repartition(n_partitions, "pl_from")
+        .join(sources.hint("merge"), "pl_from", "left")
+        .groupBy("pl_from")
         .agg(
-            F.expr("count_if(page_namespace IS NULL) AS unknown_source"),
-            F.expr("count_if(page_namespace != pl_from_namespace) AS stale_namespace"),
-            F.expr("count(*) - count(DISTINCT pl_namespace, pl_title) AS repeated_link"),
+            F.expr("sum(count) FILTER (WHERE page_namespace IS NULL) AS unknown_source"),
+            F.expr("sum(count) FILTER (WHERE page_namespace != pl_from_namespace) AS stale_namespace"),
         )
     )
+    return _one_row_per_problem(counted.withColumnRenamed("pl_from", "page_id"))
+
+
+def _repeated_links(pagelinks: DataFrame, n_partitions: int) -> DataFrame:
+    repeats = _repeats(pagelinks, ["pl_from", "pl_namespace", "pl_title"], n_partitions)
+    counted = repeats.groupBy(F.col("pl_from").alias("page_id")).agg(F.expr("sum(count - 1) AS repeated_link"))
     return _one_row_per_problem(counted)
 
 

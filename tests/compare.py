@@ -76,3 +76,9 @@ def rows_joined(result):
     """How many rows the joins give while a DataFrame runs."""
     joins = [node for node, _ in executed_nodes(result) if "Join" in node.nodeName()]
     return sum(join.metrics().apply("numOutputRows").value() for join in joins)
+
+
+def most_partitions(result, key):
+    """The greatest number of partitions into which running a DataFrame shuffles rows by a key."""
+    layouts = [node.outputPartitioning() for node, _ in executed_nodes(result) if node.nodeName() == "Exchange"]
+    return max(layout.numPartitions() for layout in layouts if key in layout.toString())
