@@ -3,14 +3,14 @@
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.model import ARC, ArticleGraph, with_both_ends
 from linkloom.graph.signatures import Scoring, best_of_long, with_subsets
 from linkloom.operators.joins import lookup_join, tiled_join
 from linkloom.operators.ordering import top_per_group
-from linkloom.operators.sizing import use_all_cores
+from linkloom.operators.sizing import partitions_for, use_all_cores
 from linkloom.workspace import materialize
 
 N_LARGEST_SOURCES = 32
@@ -25,8 +25,12 @@ def related_pages(graph: ArticleGraph, k: int, min_shared: int) -> DataFrame:
     Pairing up the targets of an index page would be quadratic in the size of the wiki. So only small
     sources propose pairs. The large ones are noted on each page as its signature, and add to a pair's
     count by intersection. Pairs that share nothing else are found by comparing signatures, not pages.
+
+    A pair is made with all that is known of its pages, and is counted in a partition of bounded size. Only those
+    that share enough go any further.
     """
-    large = _large_sources(graph)
+    is_large = _is_large_source(graph)
+    large = graph.degrees.where(is_large).selectExpr("page_id AS source_id")
     eligible = graph.degrees.where(f"in_degree >= {min_shared:d}")
     signatures = (
         lookup_join(graph.arcs, large, "source_id", "left_semi")
@@ -40,20 +44,33 @@ def related_pages(graph: ArticleGraph, k: int, min_shared: int) -> DataFrame:
     )
 
     small = lookup_join(graph.arcs, large, "source_id", "left_anti").selectExpr("source_id", "target_id AS page_id")
-    by_small_sources = tiled_join(small, small.toDF("source_id", "related_id"), "source_id")
-    by_signature = _partners_by_signature(pages, k, min_shared)
-    pairs = (
-        by_small_sources.selectExpr("page_id AS source_id", "related_id AS target_id", "1 AS n_small")
-        .union(by_signature.selectExpr("least(page_id, related_id)", "greatest(page_id, related_id)", "0"))
-        .where("source_id < target_id")
-        .groupBy(ARC)
-        .agg(F.sum("n_small").alias("n_small"))
+    small = materialize(lookup_join(small, pages, "page_id").withColumnRenamed("source_id", "citing_id"))
+    ends = (
+        small.select("citing_id", "page_id", "in_degree", "signature").toDF(
+            "citing_id", f"{end}_id", f"{end}_in_degree", f"{end}_signature"
+        )
+        for end in ("source", "target")
     )
-    popular = graph.arcs.selectExpr("target_id AS source_id", "target_id")
-    counted = with_both_ends(pairs, pages, skewed_like=popular).selectExpr(
+    n_proposed = f"zeroifnull(sum(out_degree * (out_degree - 1) DIV 2 + {k + 1}))"
+    n_partitions = partitions_for(graph.spark, graph.degrees.where(~is_large).selectExpr(n_proposed).first()[0])
+    by_signature = _partners_by_signature(pages, k, min_shared).selectExpr(
+        "least(page_id, related_id) AS source_id", "greatest(page_id, related_id) AS target_id"
+    )
+    known = [
         *ARC,
-        "n_small + size(array_intersect(source_signature, target_signature)) AS n_shared",
-        "n_shared / (source_in_degree + target_in_degree - n_shared) AS jaccard",
+        """if(size(source_signature) = 0 OR size(target_signature) = 0, 0,
+            size(array_intersect(source_signature, target_signature))) AS n_large""",
+        "source_in_degree + target_in_degree AS n_arcs",
+    ]
+    counted = (
+        tiled_join(*ends, "citing_id", n_partitions)
+        .selectExpr(*known, "1 AS n_small")
+        .union(with_both_ends(materialize(by_signature), pages).selectExpr(*known, "0"))
+        .where("source_id < target_id")
+        .repartition(n_partitions, *ARC)
+        .groupBy(*ARC, "n_large", "n_arcs")
+        .agg(F.sum("n_small").alias("n_small"))
+        .selectExpr(*ARC, "n_small + n_large AS n_shared", "n_shared / (n_arcs - n_shared) AS jaccard")
     )
     both_ways = counted.where(f"n_shared >= {min_shared:d}").selectExpr(
         "stack(2, source_id, target_id, target_id, source_id) AS (page_id, related_id)", "n_shared", "jaccard"
@@ -62,11 +79,11 @@ def related_pages(graph: ArticleGraph, k: int, min_shared: int) -> DataFrame:
     return best.select("page_id", "rank", "related_id", "n_shared", "jaccard")
 
 
-def _large_sources(graph: ArticleGraph) -> DataFrame:
+def _is_large_source(graph: ArticleGraph) -> Column:
     """The few largest sources and all with over sqrt(arcs) targets, of which there are under sqrt(arcs)."""
     largest = graph.degrees.orderBy(F.desc("out_degree")).take(N_LARGEST_SOURCES + 1)
     limit = min([math.isqrt(graph.n_arcs), *(source.out_degree for source in largest)])
-    return graph.degrees.where(f"out_degree > {limit}").selectExpr("page_id AS source_id")
+    return F.col("out_degree") > limit
 
 
 def _partners_by_signature(pages: DataFrame, k: int, min_shared: int) -> DataFrame:

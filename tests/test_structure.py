@@ -8,10 +8,11 @@ from itertools import combinations, pairwise
 import pytest
 
 from linkloom.graph import components, signatures
+from linkloom.operators import sizing
 from linkloom.plans import structure
 from tests import made_up
 from tests.brute_force import Graph, search
-from tests.compare import bag
+from tests.compare import bag, most_partitions
 
 
 def rows_of_groups(groups):
@@ -131,6 +132,14 @@ def test_related_pages_of_many_overlapping_index_pages(spark, tmp_path, monkeypa
     assert bag(structure.related_pages(spark, wiki).drop("jaccard")) == wanted
 
 
+def test_more_pairs_of_related_pages_get_more_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2000)
+    wiki, _ = small_wiki(tmp_path, [(-1 - n, page) for n in range(40) for page in range(28 * n, 28 * n + 30)])
+    related = structure.related_pages(spark, wiki)
+    assert most_partitions(related, "target_id") >= 40 * 435 / 2000
+    assert bag(related) == {(page, 1, page ^ 1, 2, 1.0): 1 for n in range(1, 40) for page in (28 * n, 28 * n + 1)}
+
+
 @pytest.mark.job("page_rank")
 def test_page_rank(result, expected):
     scores = dict(result.collect())
