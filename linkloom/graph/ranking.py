@@ -1,23 +1,46 @@
 """Scores from repeatedly passing weight along the links: PageRank and hubs and authorities."""
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.adjacency import Adjacency
+from linkloom.graph.bands import Bands
 from linkloom.graph.model import ArticleGraph
-from linkloom.operators.joins import lookup_join
-from linkloom.workspace import checkpoint_with, materialize
+from linkloom.graph.parcels import Band, Mail, receive_values, send_values
+from linkloom.workspace import checkpoint_with, materialize_with
 
 STEPS_PER_CYCLE = 4
 CYCLES_REMEMBERED = 8
 MAX_CYCLES = 500
 
+_VISITS = "page_id BIGINT, visits DOUBLE"
+
+
+class _History(NamedTuple):
+    """A band's ``results`` and ``moves`` of the last cycles, newest first."""
+
+    results: list[np.ndarray]
+    moves: list[np.ndarray]
+
+
+class _Progress(NamedTuple):
+    """Figures of the newest cycle: of one band, or arrays with those of all bands."""
+
+    largest_relative_move: np.ndarray
+    moved: np.ndarray
+    visits: np.ndarray
+    positive_visits: np.ndarray
+    products_of_moves: np.ndarray
+
 
 def page_rank(graph: ArticleGraph, damping: float, tolerance: float) -> DataFrame:
     """Each node's share of a random reader's time, until no score moves by ``tolerance`` of itself."""
-    converged = f"max(abs(moves[0]) / greatest(results[0], 1)) <= {tolerance}D"
-    return _reading_shares(graph, graph.nodes, damping, converged)
+    return _reading_shares(graph, graph.nodes, damping, lambda cycle: cycle.largest_relative_move.max() <= tolerance)
 
 
 def personalized_rank(graph: ArticleGraph, home_title: str, damping: float, tolerance: float) -> DataFrame:
@@ -28,66 +51,73 @@ def personalized_rank(graph: ArticleGraph, home_title: str, damping: float, tole
     """
     shrinkage = damping**STEPS_PER_CYCLE
     limit = tolerance * (1 - shrinkage) / (2 * shrinkage)
-    converged = f"sum(abs(moves[0])) <= {limit}D * sum(results[0])"
-    return _reading_shares(graph, graph.resolve(home_title), damping, converged)
+    home = graph.resolve(home_title)
+    return _reading_shares(graph, home, damping, lambda cycle: cycle.moved.sum() <= limit * cycle.visits.sum())
 
 
-def _reading_shares(graph: ArticleGraph, restart_pages: DataFrame, damping: float, converged: str) -> DataFrame:
+def _reading_shares(
+    graph: ArticleGraph, restart_pages: DataFrame, damping: float, has_converged: Callable[[_Progress], bool]
+) -> DataFrame:
     """Solve ``visits = restarts + damping * what arrives over arcs`` and scale the visits to sum to 1.
 
     Scaling once at the end hands the weight lost at dead ends to the restart pages, so no step needs
     a global sum. Each cycle starts from the mix of earlier results whose moves cancel best (Anderson
     acceleration), which halves the number of passes over the arcs.
-
-    The state holds each page's ``results`` and ``moves`` of the last cycles, newest first, and
-    ``converged`` is a SQL aggregate over it.
     """
-    restarts = materialize(restart_pages.selectExpr("page_id", "1D AS visits"))
-    shares = graph.degrees.where("out_degree > 0").selectExpr("page_id", f"{damping}D / out_degree AS share")
-    state = restarts.selectExpr("page_id", "array(visits) AS results", "array(0D) AS moves")
+    restarts, n_restarts = materialize_with(restart_pages.selectExpr("page_id", "1D AS restarts"), "count(*)")
+    if not n_restarts:
+        return restarts.withColumnRenamed("restarts", "score")
+    shares = graph.forward().groupBy("page_id").agg(F.expr("0D AS restarts"), F.expr(f"{damping}D / count(*) AS share"))
     weights, overlaps = np.ones(1), np.zeros((0, 0))
-    with Adjacency(lookup_join(graph.forward(), shares, "page_id"), graph.n_arcs) as links:
+    with Bands.of(graph) as links:
+        given = links.load(shares.union(restarts.withColumn("share", F.lit(0.0))))
+        history = links.derive(lambda _, own: _History([own["restarts"]], []), given)
         for cycle in range(MAX_CYCLES):
             n_kept = min(cycle, CYCLES_REMEMBERED - 1)
-            products = (f"sum(moves[0] * moves[{age}])" for age in range(n_kept + 1))
-            state, done, total, *newest = checkpoint_with(
-                _cycle(links, state, restarts, weights, n_kept), converged, "sum(greatest(results[0], 0))", *products
-            )
-            if total is None:
-                return restarts.withColumnRenamed("visits", "score")
-            if done:
-                return graph.nodes.join(state, "page_id", "left").selectExpr(
-                    "page_id", f"greatest(results[0], 0) / {total}D AS score"
+            visits = start = links.derive(partial(_mix, weights), history)
+            for _ in range(STEPS_PER_CYCLE):
+                visits = links.exchange(_send_visits, _receive_visits, given, visits)
+            history = links.derive(partial(_remember, n_kept), history, start, visits)
+            progress = _Progress(*map(np.array, zip(*links.measure(_progress, history, keeping=[given]), strict=True)))
+            if has_converged(progress):
+                last = links.store(lambda band, own: [[band.ids, own.results[0]]], history, _VISITS)
+                return graph.nodes.join(last, "page_id", "left").selectExpr(
+                    "page_id", f"greatest(visits, 0) / {progress.positive_visits.sum()}D AS score"
                 )
             overlaps = np.pad(overlaps[:n_kept, :n_kept], ((1, 0), (1, 0)))
-            overlaps[0, :] = overlaps[:, 0] = newest
+            overlaps[0, :] = overlaps[:, 0] = progress.products_of_moves.sum(axis=0)
             weights = _cancelling_weights(overlaps)
     raise RuntimeError(f"The scores did not settle within {MAX_CYCLES * STEPS_PER_CYCLE} steps")
 
 
-def _cycle(links: Adjacency, state: DataFrame, restarts: DataFrame, weights: np.ndarray, n_kept: int) -> DataFrame:
-    """Take a few steps from the weighted mix of ``results``, and put result and move before the older ones."""
-    mix = " + ".join(f"{weight:.17e}D * results[{age}]" for age, weight in enumerate(weights))
-    visits = state.selectExpr("page_id", f"{mix} AS visits")
-    for step in range(STEPS_PER_CYCLE):
-        if step:
-            visits = visits.groupBy("page_id").agg(F.expr("sum(visits) AS visits"))
-        visits = links.follow(visits).selectExpr("next_id AS page_id", "visits * share AS visits").union(restarts)
+def _mix(weights: np.ndarray, _: Band, history: _History) -> np.ndarray:
+    return sum(weight * result for weight, result in zip(weights, history.results, strict=True))
 
-    history = [f"{name}[{age}] AS {name}_{age}" for name in ("results", "moves") for age in range(n_kept)]
-    before = state.selectExpr("page_id", "0D AS visits", f"{mix} AS start", *history)
 
-    def newest_first(name: str, newest: str) -> str:
-        older = (f"zeroifnull(sum({name}_{age}))" for age in range(n_kept))
-        return f"array({', '.join([newest, *older])}) AS {name}"
+def _send_visits(band: Band, given: dict[str, np.ndarray], visits: np.ndarray) -> Mail:
+    places = np.flatnonzero(visits)
+    return send_values(band, places, [(visits * given["share"])[places]], np.add)
 
-    return (
-        visits.unionByName(before, allowMissingColumns=True)
-        .groupBy("page_id")
-        .agg(
-            F.expr(newest_first("results", "sum(visits)")),
-            F.expr(newest_first("moves", "sum(visits) - zeroifnull(sum(start))")),
-        )
+
+def _receive_visits(band: Band, given: dict[str, np.ndarray], _: np.ndarray, mail: Mail) -> np.ndarray:
+    places, [received] = receive_values(band, mail, np.add)
+    visits = given["restarts"].copy()
+    visits[places] += received
+    return visits
+
+
+def _remember(n_kept: int, _: Band, history: _History, start: np.ndarray, result: np.ndarray) -> _History:
+    return _History([result, *history.results[:n_kept]], [result - start, *history.moves[:n_kept]])
+
+
+def _progress(history: _History) -> _Progress:
+    result, move = history.results[0], history.moves[0]
+    return _Progress(
+        (abs(move) / np.maximum(result, 1)).max(initial=0),
+        abs(move).sum(),
+        result.sum(),
+        np.maximum(result, 0).sum(),
+        np.array([(move * other).sum() for other in history.moves]),
     )
 
 
