@@ -1,29 +1,31 @@
 """How tightly the neighbourhood of each page is knit, ignoring the direction of links."""
 
-from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.adjacency import Adjacency
+from linkloom.graph.bands import Bands
 from linkloom.graph.model import ARC, ArticleGraph, with_both_ends
-from linkloom.graph.waves import final_state, run_waves
+from linkloom.graph.parcels import Band, Mail, first_of_runs, receive_labels, send_labels, tally
 from linkloom.workspace import materialize
 
-_UPDATED_HISTOGRAM = """map_filter(
-    map_zip_with(old_histogram, map_from_entries(news), (bin, had, got) -> coalesce(had, 0) + coalesce(got, 0)),
-    (bin, n) -> n > 0
-)"""
-
-# Going down the bins, a level is supported up to the number of neighbours passed so far.
-_SUPPORTED_LEVEL = """aggregate(
-    sort_array(map_entries(histogram), false),
-    named_struct('n', 0L, 'level', 0L),
-    (above, bin) -> named_struct(
-        'n', above.n + bin.value,
-        'level', greatest(above.level, least(bin.key, above.n + bin.value))
-    )
-).level"""
+
+class _Levels(NamedTuple):
+    """A band's state in the search for core numbers.
+
+    Attributes:
+        levels: The level of each page.
+        histograms: Three rows: a page's place, a level, and how many of its neighbours have that.
+        fallen: The places of the pages that have news for their neighbours.
+        votes: Their new levels, which count once more there, and their old ones, which count once less.
+    """
+
+    levels: np.ndarray
+    histograms: np.ndarray
+    fallen: np.ndarray
+    votes: list[tuple[np.ndarray, int]]
 
 
 def local_clustering(graph: ArticleGraph) -> DataFrame:
@@ -67,32 +69,38 @@ def core_numbers(graph: ArticleGraph) -> DataFrame:
     """
     steps = materialize(graph.undirected())
     degrees = steps.groupBy("page_id").agg(F.count("*").alias("level"))
-    start = degrees.selectExpr("*", "bigint(NULL) AS old_level", "CAST(map() AS MAP<BIGINT, BIGINT>) AS histogram")
-    with Adjacency(steps, 2 * graph.n_arcs) as neighbours:
-        send = partial(_announce_levels, neighbours)
-        state = final_state(run_waves(start, ["page_id"], send, _lower_levels, "level < old_level", row_bytes=160))
-    return graph.nodes.join(state, "page_id", "left").selectExpr("page_id", "zeroifnull(level) AS core_number")
+    with Bands(graph.nodes, graph.n_nodes, steps, 2 * graph.n_arcs) as neighbours:
+        state = neighbours.derive(_first_levels, neighbours.load(degrees))
+        while any(neighbours.measure(lambda own: len(own.fallen), state)):
+            state = neighbours.exchange(_announce_levels, _lower_levels, state)
+        levels = neighbours.store(lambda band, own: [[band.ids, own.levels]], state, "page_id BIGINT, level BIGINT")
+    return graph.nodes.join(levels, "page_id", "left").selectExpr("page_id", "zeroifnull(level) AS core_number")
 
 
-def _announce_levels(neighbours: Adjacency, fallen: DataFrame) -> DataFrame:
-    """Per page and ``bin`` of its histogram, the number ``n`` of neighbours that entered less those that left."""
-    moves = neighbours.follow(fallen).selectExpr("next_id", "stack(2, level, 1L, old_level, -1L) AS (bin, n)")
-    return moves.groupBy(F.expr("next_id AS page_id"), "bin").agg(F.expr("sum(n) AS n"))
+def _first_levels(band: Band, given: dict[str, np.ndarray]) -> _Levels:
+    return _Levels(given["level"], np.zeros((3, 0), np.uint32), band.places, [(given["level"], 1)])
 
 
-def _lower_levels(state: DataFrame, news: DataFrame) -> DataFrame:
-    told = (
-        state.unionByName(news, allowMissingColumns=True)
-        .groupBy("page_id")
-        .agg(
-            F.expr("max(level) AS old_level"),
-            F.expr("any_value(histogram, true) AS old_histogram"),
-            F.expr("collect_list(struct(bin, n)) FILTER (WHERE bin IS NOT NULL) AS news"),
-        )
-    )
-    return told.selectExpr(
-        "page_id",
-        "old_level",
-        f"if(size(news) = 0, old_histogram, {_UPDATED_HISTOGRAM}) AS histogram",
-        "size(news) > 0 AS is_told",
-    ).selectExpr("page_id", f"if(is_told, {_SUPPORTED_LEVEL}, old_level) AS level", "old_level", "histogram")
+def _announce_levels(band: Band, own: _Levels) -> Mail:
+    return send_labels(band, own.fallen, *own.votes)
+
+
+def _lower_levels(band: Band, own: _Levels, mail: Mail) -> _Levels:
+    news = receive_labels(band, mail)
+    is_told = np.bincount(news[0], minlength=len(band.ids)).astype(bool)[own.histograms[0]]
+    places, bins, counts = np.hstack([own.histograms.compress(is_told, axis=1), news])
+    # To a page, all levels above its own are alike. Negated, its bins come from the highest down.
+    places, negated, counts = tally(places, -np.minimum(bins, own.levels[places]), counts)
+    updated = np.stack([places, -negated, counts]).compress(counts > 0, axis=1)
+    told, supported = _supported_levels(*updated)
+    fallen, levels = told[supported < own.levels[told]], own.levels.copy()
+    levels[told] = supported
+    histograms = np.hstack([own.histograms.compress(~is_told, axis=1), updated.astype(np.uint32)])
+    return _Levels(levels, histograms, fallen, [(levels[fallen], 1), (own.levels[fallen], -1)])
+
+
+def _supported_levels(places: np.ndarray, bins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Going down a page's bins, a level is supported up to the number of neighbours passed so far."""
+    starts, passed = first_of_runs(places), counts.cumsum()
+    passed -= np.repeat((passed - counts)[starts], np.diff(starts, append=len(places)))
+    return places[starts], np.maximum.reduceat(np.minimum(bins, passed), starts)
