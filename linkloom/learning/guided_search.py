@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.adjacency import Adjacency
+from linkloom.graph.bands import Bands
 from linkloom.graph.distances import choose_landmarks, hops_around
 from linkloom.graph.model import ArticleGraph
 from linkloom.graph.step_index import Follow
@@ -45,7 +45,7 @@ class Guide:
 
 
 def learn_guide(
-    graph: ArticleGraph, both_ways: Adjacency, n_landmarks: int, n_examples: int, seed: int
+    graph: ArticleGraph, links: Bands, n_landmarks: int, n_examples: int, seed: int
 ) -> tuple[Guide, DataFrame]:
     """Fit the estimate to the true distances of all pages to ``n_examples`` random goals.
 
@@ -57,7 +57,7 @@ def learn_guide(
     goals = [row.page_id for row in linked_to.take(n_examples)]
     n = len(landmarks)
     measured = materialize(
-        hops_around(both_ways, graph, landmarks + goals).selectExpr(
+        hops_around(links, graph, landmarks + goals).selectExpr(
             "page_id",
             f"struct(slice(hops_from, 1, {n}) AS hops_from, slice(hops_to, 1, {n}) AS hops_to) AS bearings",
             f"slice(hops_to, {n + 1}, {len(goals)}) AS label",
