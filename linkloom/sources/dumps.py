@@ -1,13 +1,13 @@
 """Dump files below a data root, named ``<root>/<table>/<wiki>-<date>-<table>.sql[.gz]``.
 
-A dump is one file or, for those too large to unzip on one core, a folder of that name whose pieces
-follow each other in name order.
+A dump is one file, or a folder of that name whose pieces follow each other in name order.
 """
 
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -15,15 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.dump_syntax import is_statement
-from linkloom.operators.sizing import estimated_bytes
-from linkloom.sources import filesystem
+from linkloom.sources import filesystem, gzip_lines
 from linkloom.sources.lines import read_lines
 
 TRAILER_PREFIX = "-- Dump completed"
 
 _DUMP_PATH = r"/([^/]+)/([^/]+)-([^/-]+)-\1\.sql(?:\.gz)?(?:/[^/]+)?$"
 _TABLE, _WIKI, _DATE = 1, 2, 3
-_ZIPPED_BYTES_PER_TASK = 16 * 2**20
 _DECOMPRESSORS = ("org.apache.hadoop.io.compress.", "java.util.zip.")
 
 
@@ -69,24 +67,34 @@ def find_dump(spark: SparkSession, root: str, wiki: str, table: str, date: str)
 def read_dump(spark: SparkSession, dump: Dump, with_place: bool = False) -> DataFrame:
     """A dump's lines as ``read_lines`` gives them, spread widely enough to be parsed in parallel.
 
-    Gzip cannot be split. If there are too few pieces, their lines are dealt out to more tasks, so
-    that only the unzipping is serial.
+    If too few tasks unzip it, its lines are dealt out to more.
     """
-    lines = read_lines(spark, [dump.path], with_place)
+    lines = _lines_of(spark, [dump], with_place)
     if not dump.path.endswith(".gz"):
         return lines
-    n_tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(lines) // _ZIPPED_BYTES_PER_TASK)
-    if 2 * len(lines.inputFiles()) >= n_tasks:
+    n_bytes = sum(size for _, size, _ in filesystem.describe_files(spark, dump.path))
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // gzip_lines.ZIPPED_BYTES_PER_TASK)
+    if 2 * (len(lines.inputFiles()) or lines.rdd.getNumPartitions()) >= n_tasks:
         return lines
     return lines.repartition(n_tasks, F.monotonically_increasing_id())
 
 
 def read_dated_lines(spark: SparkSession, dumps: list[Dump]) -> DataFrame:
     """The lines of several dumps as ``line_text``, ``place`` and ``dump_date``."""
-    lines = read_lines(spark, [dump.path for dump in dumps], with_place=True)
+    lines = _lines_of(spark, dumps, with_place=True)
     return lines.withColumn("dump_date", F.regexp_extract("place.file_path", _DUMP_PATH, _DATE))
 
 
+def _lines_of(spark: SparkSession, dumps: list[Dump], with_place: bool, up_to_break: bool = False) -> DataFrame:
+    """Spark gives a whole gzip file to one task, so large ones are read in ranges instead."""
+    large = [dump.path for dump in dumps if gzip_lines.is_read_in_ranges(spark, dump.path)]
+    others = [dump.path for dump in dumps if dump.path not in large]
+    tables = [gzip_lines.read_in_ranges(spark, path, with_place, up_to_break) for path in large]
+    if others or not large:
+        tables.append(read_lines(spark, others, with_place, up_to_break))
+    return reduce(DataFrame.union, tables)
+
+
 def closing_mark() -> Column:
     """Null for an empty line. The greatest mark of a dump's lines tells whether the last one ``is_trailer``."""
     line = F.col("line_text")
@@ -105,6 +113,8 @@ def noticing_breaks(spark: SparkSession, dump: Dump) -> Iterator[None]:
         raise BrokenDumpError(message)
     try:
         yield
+    except gzip_lines.CutStreamError as error:
+        raise BrokenDumpError(message) from error
     except Py4JJavaError as error:
         cause = error.java_exception
         while cause.getCause() is not None:
@@ -119,7 +129,7 @@ def describe_dump(spark: SparkSession, dump: Dump) -> dict[str, Any]:
     """A dump's sizes and whether its download is ``complete``. Of a broken one, the lines before the break count."""
 
     def measure(up_to_break: bool) -> dict[str, Any]:
-        sizes = read_lines(spark, [dump.path], with_place=True, up_to_break=up_to_break).agg(
+        sizes = _lines_of(spark, [dump], with_place=True, up_to_break=up_to_break).agg(
             F.count("*").alias("n_lines"),
             F.count_if(is_statement(F.col("line_text"))).alias("n_statements"),
             F.zeroifnull(F.sum(F.octet_length("line_text"))).alias("n_bytes"),

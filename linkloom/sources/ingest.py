@@ -30,7 +30,7 @@ def ingest_dump(
 ) -> DataFrame:
     """Store what ``convert`` makes of a dump's tuples as the newest version of ``stage``.
 
-    The dump is read once, as unzipping it may be the one step that can't be spread. That pass leaves the
+    The lines are read once, as unzipping them may be the one step that can't be spread. That pass leaves the
     tuples and the malformed statements in separate columns of a table, from which the stage and the
     quarantine each read their own. A strict job fails instead of quarantining, and publishes nothing.
     So does any job on a broken dump and, with ``complete_only``, on one that the same pass finds unfinished.
@@ -39,7 +39,8 @@ def ingest_dump(
     if complete_only:
         metrics.append(F.max(closing_mark())["is_trailer"].alias("is_finished"))
     check = statements.check_lines if complete_only else statements.check_statements
-    checked = check(read_dump(stage.spark, dump, complete_only), schema)
+    with noticing_breaks(stage.spark, dump):
+        checked = check(read_dump(stage.spark, dump, complete_only), schema)
     outcomes = statements.tuples_or_rejects(checked.observe(seen, *metrics))
     with noticing_breaks(stage.spark, dump), materialized_briefly(outcomes) as stored:
         if complete_only and not seen.get["is_finished"]:
