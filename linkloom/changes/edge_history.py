edge_history: join the snapshot once and keep lasting periods apart

Symptom: Building the history read 28.2 million rows for an input of 2.4 million, and ran its two dearest joins twice.
Evidence: At ten times sf0.1 the link table was scanned four times, to part changed from unchanged links; steps that need only the few changing periods scanned all of them; and sampling for range slices repeated the join before it.
Fix: A snapshot row now lasts until its key's first change, which takes one join. Stored periods are filed by whether they last always, and only titles that really change hands go through the sliced windows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1743 -> 1318 s, shuffle 4.46 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.38 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 247 -> 344 MB; at 6 GB of input CPU 5504 -> 4418 s, shuffle 30.97 -> 22.60 GB, spill 0.00 -> 0.00 GB, read 29.99 -> 20.71 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 1591 -> 1081 s, shuffle 4.12 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.01 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 243 -> 411 MB.

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from linkloom.changes import feeds
 from linkloom.changes.periods import (
-    ALWAYS,
     EARLIEST,
     LATEST,
+    WHEN,
     join_over_time,
     least_over_time,
     merge_periods,
+    store_many_periods,
+    store_periods,
     until_next,
 )
 from linkloom.operators.joins import lookup_join
@@ -36,7 +38,7 @@ def edge_history(
         lambda: _links_over_time(pagelinks, link_changes),
     )
     edges = join_over_time(links, dictionary, "title").selectExpr("page_id AS target_id", "source_id", "since", "until")
-    return merge_periods(materialize(edges), ["target_id", "source_id"]).selectExpr(
+    return merge_periods(edges, ["target_id", "source_id"]).selectExpr(
         "target_id",
         "source_id",
         "version",
@@ -52,30 +54,36 @@ def edges_at(history: DataFrame, instant: datetime) -> DataFrame:
     return history.where(has_begun & still_lasts).select("target_id", "source_id")
 
 
-def _states_over_time(snapshot: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The periods in which each key is present, with its state. Only the keys that changed are sorted."""
-    decided = materialize(last_per_key(changes, [*keys, "changed_at"], ["change_id"]))
-    changed_keys = materialize(decided.select(keys).distinct())
-    untouched = lookup_join(snapshot, changed_keys, keys, "left_anti").selectExpr(*snapshot.columns, *ALWAYS)
-    turns = lookup_join(snapshot, changed_keys, keys, "left_semi").distinct().unionByName(decided)
-    timed = turns.withColumn("since", F.expr(f"coalesce(unix_micros(changed_at), {EARLIEST})"))
-    return untouched.unionByName(until_next(timed, keys)).where("present")
+def _states_over_time(snapshot: DataFrame, changes: DataFrame, keys: list[str], skewed_like: DataFrame) -> DataFrame:
+    """The periods in which each key is present, with its state.
+
+    A row of the snapshot lasts until its key's first change, so it is joined once and only the changes are sorted.
+    """
+    decided = last_per_key(changes, [*keys, "changed_at"], ["change_id"])
+    turns = materialize(decided.withColumn("since", F.expr(f"coalesce(unix_micros(changed_at), {EARLIEST})")))
+    first_changes = materialize(turns.groupBy(keys).agg(F.min("since").alias("until")))
+    initial = lookup_join(snapshot, first_changes, keys, "left", skewed_like=skewed_like).selectExpr(
+        *snapshot.columns, f"{EARLIEST} AS since", f"coalesce(until, {LATEST}) AS until"
+    )
+    return initial.unionByName(until_next(turns, keys)).where("present AND since < until")
 
 
 def _links_over_time(pagelinks: DataFrame, link_changes: DataFrame) -> DataFrame:
     snapshot = pagelinks.where("pl_namespace = 0 AND pl_from_namespace = 0").selectExpr("*", *feeds.FROM_SNAPSHOT)
-    states = _states_over_time(snapshot, feeds.changed_links(link_changes.where("pl_namespace = 0")), feeds.LINK_KEY)
-    content = states.where("pl_from_namespace = 0")
-    return materialize(content.selectExpr("pl_title AS title", "pl_from AS source_id", "since", "until"))
+    changes = feeds.changed_links(link_changes.where("pl_namespace = 0"))
+    content = _states_over_time(snapshot, changes, feeds.LINK_KEY, skewed_like=snapshot).where("pl_from_namespace = 0")
+    return store_many_periods(content.selectExpr("pl_title AS title", "pl_from AS source_id", "since", "until"))
 
 
 def _dictionary_over_time(page: DataFrame, redirect: DataFrame, page_changes: DataFrame) -> DataFrame:
-    states = _states_over_time(feeds.snapshot_pages(page, redirect), feeds.changed_pages(page_changes), ["page_id"])
-    pages = materialize(states.where("page_namespace = 0 AND page_title IS NOT NULL"))
-    articles = pages.where("NOT page_is_redirect <=> 1").selectExpr("page_title AS title", "page_id", "since", "until")
+    snapshot, changes = feeds.snapshot_pages(page, redirect), feeds.changed_pages(page_changes)
+    states = _states_over_time(snapshot, changes, ["page_id"], skewed_like=page)
+    content = states.where("page_namespace = 0 AND page_title IS NOT NULL")
+    pages = store_periods(content.withColumn("is_redirect", F.expr("page_is_redirect <=> 1")), "is_redirect")
+    articles = pages.where("NOT is_redirect").selectExpr("page_title AS title", "page_id", *WHEN)
     article_ids = least_over_time(articles, "title", "page_id")
-    redirects = pages.where("page_is_redirect = 1 AND rd_namespace = 0 AND rd_title IS NOT NULL").selectExpr(
-        "rd_title AS title", "page_title", "since", "until"
+    redirects = pages.where("is_redirect AND rd_namespace = 0 AND rd_title IS NOT NULL").selectExpr(
+        "rd_title AS title", "page_title", *WHEN
     )
     resolved = join_over_time(redirects, article_ids, "title").select("page_title", "page_id", "since", "until")
-    return least_over_time(materialize(article_ids.union(resolved)), "title", "page_id")
+    return least_over_time(article_ids.union(store_periods(resolved)), "title", "page_id")

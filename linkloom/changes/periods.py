@@ -1,6 +1,7 @@
 """Relations that hold for periods of time, with keys that may have any number of them.
 
-A period runs from ``since`` up to the exclusive ``until``, both in microseconds.
+A period runs from ``since`` up to the exclusive ``until``, both in microseconds. Most last for all time. Stored
+periods are marked ``is_always`` and filed by that mark, so the steps that only the others need don't read them.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,27 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.ordering import SlicedWindow
-from linkloom.workspace import checkpoint, materialize
+from linkloom.workspace import checkpoint, materialize, materialize_apart
 
 EARLIEST, LATEST = f"{-(2**63)}L", f"{2**63 - 1}L"
 ALWAYS = [f"{EARLIEST} AS since", f"{LATEST} AS until"]
 IS_ALWAYS = f"(since = {EARLIEST} AND until = {LATEST})"
+WHEN = ["since", "until", "is_always"]
+
+
+def store_periods(periods: DataFrame, *flags: str) -> DataFrame:
+    """Compute periods once, and file them by ``is_always`` and any further ``flags``."""
+    return materialize_apart(periods.withColumn("is_always", F.expr(IS_ALWAYS)), *flags, "is_always")
+
+
+def store_many_periods(periods: DataFrame) -> DataFrame:
+    """``store_periods`` for the output of a large join, whose tasks have no room for the sort that filing takes.
+
+    The periods that don't last always are copied out instead, which costs one more scan.
+    """
+    stored = materialize(periods)
+    passing = materialize(stored.where(f"NOT {IS_ALWAYS}")).withColumn("is_always", F.lit(False))
+    return stored.where(IS_ALWAYS).withColumn("is_always", F.lit(True)).union(passing)
 
 
 def covering_blocks(spans: DataFrame) -> DataFrame:
@@ -48,10 +65,23 @@ def until_next(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def least_over_time(periods: DataFrame, key: str, value: str) -> DataFrame:
-    """Periods that don't overlap within a key, each with the least value among the stored ``periods`` at the time."""
-    restless = materialize(periods.where(f"NOT {IS_ALWAYS}").select(key).distinct())
-    steady = lookup_join(periods, restless, key, "left_anti").groupBy(key).agg(F.min(value).alias(value))
-    changing = materialize(lookup_join(periods, restless, key, "left_semi"))
+    """Periods that don't overlap within a key, each with the least value among the stored ``periods`` at the time.
+
+    One grouping settles the keys that have a single period or only lasting ones. The others are contested.
+    """
+    summary = periods.groupBy(key).agg(
+        # A key's lasting periods count as one, with their least value.
+        F.expr(f"if(bool_or(is_always), min({value}) FILTER (WHERE is_always), min({value})) AS {value}"),
+        F.min("since").alias("since"),
+        F.max("until").alias("until"),
+        F.expr("bool_or(is_always) AS has_lasting"),
+        F.expr("count(*) > 1 AND NOT bool_and(is_always) AS is_contested"),
+    )
+    summary = store_periods(summary, "is_contested")
+    contested = materialize(summary.where("is_contested"))
+    passing = lookup_join(periods.where("NOT is_always"), contested.select(key), key, "left_semi")
+    columns = [key, value, *WHEN]
+    changing = materialize(passing.select(columns).union(contested.where("has_lasting").select(columns)))
     moments = changing.selectExpr(key, "explode(array(since, until)) AS since").distinct()
     numbered = SlicedWindow([key], ["since"]).number(moments, "n_earlier", "n_ticks")
     ticks = materialize(numbered.selectExpr(key, "since", "n_earlier + 1 AS tick"))
@@ -63,23 +93,31 @@ def least_over_time(periods: DataFrame, key: str, value: str) -> DataFrame:
     covered = lookup_join(blocks_around(ticks), least, block)
     starts = covered.groupBy(key, "tick", "since").agg(F.min(value).alias(value))
     timeline = starts.join(ticks.selectExpr(key, "tick - 1 AS tick", "since AS until"), [key, "tick"])
-    return materialize(steady.selectExpr(key, value, *ALWAYS).union(timeline.select(key, value, "since", "until")))
+    timeline = materialize(timeline.selectExpr(key, value, "since", "until")).withColumn("is_always", F.lit(False))
+    return summary.where("NOT is_contested").select(columns).union(timeline)
 
 
 def join_over_time(periods: DataFrame, timeline: DataFrame, key: str) -> DataFrame:
-    """Join stored periods to the periods of a ``timeline`` that they overlap, for the time that both last.
+    """Join stored periods to the periods of a stored ``timeline`` that they overlap, for the time that both last.
 
-    The timeline's periods don't overlap within a key. Instead of trying all pairs, its boundaries are counted off,
-    so that each period knows the numbers of the first and the last that it meets.
+    The timeline's periods don't overlap within a key. Where either side lasts always, a join by key is enough.
     """
-    values = [name for name in periods.columns if name not in (key, "since", "until")]
-    others = [name for name in timeline.columns if name not in (key, "since", "until")]
-    lasting = lookup_join(periods.where(IS_ALWAYS).select(key, *values), timeline, key)
-    passing = periods.where(f"NOT {IS_ALWAYS}")
-    asked = lookup_join(timeline, materialize(passing.select(key).distinct()), key, "left_semi")
+    values = [name for name in periods.columns if name not in (key, *WHEN)]
+    others = [name for name in timeline.columns if name not in (key, *WHEN)]
+    lasting = lookup_join(periods.where("is_always").drop(*WHEN), timeline.drop("is_always"), key)
+    steady = timeline.where("is_always").selectExpr(key, *others, "true AS is_steady")
+    passing = lookup_join(periods.where("NOT is_always").drop("is_always"), steady, key, "left")
+    passing = materialize_apart(passing.fillna(False, ["is_steady"]), "is_steady")
+    unsteady = passing.where("NOT is_steady").select(key, *values, "since", "until").distinct()
+    overlaps = _overlaps(unsteady, timeline.where("NOT is_always").drop("is_always"), key, values, others)
+    return overlaps.union(passing.where("is_steady").select(overlaps.columns)).union(lasting.select(overlaps.columns))
+
+
+def _overlaps(periods: DataFrame, timeline: DataFrame, key: str, values: list[str], others: list[str]) -> DataFrame:
+    """Instead of trying all pairs, count off the timeline's boundaries, so each period knows which ones it meets."""
     both_ends = "stack(2, since, true, until, false) AS (at, is_start)"
-    events = passing.selectExpr("*", both_ends, "false AS is_boundary").unionByName(
-        asked.selectExpr("*", both_ends, "true AS is_boundary"), allowMissingColumns=True
+    events = periods.selectExpr("*", both_ends, "false AS is_boundary").unionByName(
+        timeline.selectExpr("*", both_ends, "true AS is_boundary"), allowMissingColumns=True
     )
     # Within one instant, ends come before starts: a period doesn't meet one that merely touches it.
     window = SlicedWindow([key], ["at", "is_start", "is_boundary", "since", "until", *values])
@@ -95,19 +133,20 @@ def join_over_time(periods: DataFrame, timeline: DataFrame, key: str) -> DataFra
     met = counted.where("is_boundary AND is_start").selectExpr(
         key, "period_no", *others, "since AS met_since", "until AS met_until"
     )
-    overlaps = lookup_join(materialize(meetings), materialize(met), [key, "period_no"]).selectExpr(
+    return lookup_join(materialize(meetings), materialize(met), [key, "period_no"]).selectExpr(
         key, *values, *others, "greatest(since, met_since) AS since", "least(until, met_until) AS until"
     )
-    return overlaps.union(lasting.select(overlaps.columns))
 
 
 def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's longest periods that the stored ones cover without a gap, with their ``version`` from 1."""
-    lasting = materialize(periods.where(IS_ALWAYS).select(*keys).distinct())
-    passing = lookup_join(periods.where(f"NOT {IS_ALWAYS}"), lasting, keys, "left_anti")
+    """Each key's longest periods that the given ones cover without a gap, with their ``version`` from 1."""
+    stored = store_periods(periods.distinct())
+    lasting = stored.where("is_always").select(*keys)
+    passing = lookup_join(stored.where("NOT is_always"), lasting, keys, "left_anti")
     moves = passing.selectExpr(*keys, "stack(2, since, 1, until, -1) AS (at, change)")
     window = SlicedWindow(keys, ["at"])
-    netted = window.slice(moves.groupBy(*keys, "at").agg(F.sum("change").alias("change")))
+    # Slicing reads its rows twice, first for a sample, which would repeat the join.
+    netted = window.slice(checkpoint(moves.groupBy(*keys, "at").agg(F.sum("change").alias("change"))))
     turns = window.with_sums(netted, F.col("change"), "n_open").where("n_open = 0 OR n_open + change = 0")
     merged = (
         window.with_sums(checkpoint(turns.drop("total")), F.lit(1), "n_turns")

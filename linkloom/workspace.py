@@ -110,6 +110,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_apart(rows: DataFrame, *flags: str) -> DataFrame:
+    """``materialize`` with a folder per value of some boolean columns, so that a filter on them reads nothing else."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.partitionBy(*flags).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that nothing will read again. Any DataFrame that ``materialize`` didn't return is left alone."""
     for table in tables:
