@@ -23,7 +23,7 @@ from linkloom.operators.ordering import sort_rows
 from linkloom.sources.downloads import LOADED, DownloadLog, status_of
 from linkloom.sources.dumps import Dump, find_dump, list_dumps
 from linkloom.sources.ingest import QUARANTINE_SCHEMA, ingest_dump
-from linkloom.sources.stages import Stage, publish
+from linkloom.sources.stages import CountedStage, Stage, publish
 from linkloom.sources.tables import DUMP_SCHEMAS, Tables, dump_schema
 from linkloom.wiki import open_graph
 from linkloom.workspace import literal_rows, run_together
@@ -127,12 +127,12 @@ class SnapshotJob:
         self._recipes = {**self._dump_stages(), **self._loaded_tables(), **_DERIVED_STAGES}
         self._locks = {name: threading.Lock() for name in self._recipes}
 
-    def stage(self, name: str) -> Stage:
+    def stage(self, name: str) -> CountedStage:
         """Where a stage is stored, whether it is finished or not."""
         if name not in self._recipes:
             raise ValueError(f"Unknown stage {name!r}; choose from {sorted(self._recipes)}")
         path = self.config.stage_paths.get(name, f"{self.config.snapshot_dir}/{name}")
-        return Stage(self.spark, path, self._recipes[name].schema)
+        return CountedStage(self.spark, path, self._recipes[name].schema)
 
     def quarantine(self, name: str) -> Stage:
         """The statements that were set aside when a stage was read from its dump."""
@@ -256,12 +256,9 @@ def resume(spark: SparkSession, config: SnapshotConfig, stages: Sequence[str] =
     """Finish the named stages, and report each one's ``n_rows`` and whether it was ``reused`` untouched."""
     job = SnapshotJob(spark, config)
     versions_before = {name: job.stage(name).versions() for name in stages}
-
-    def report(name: str, rows: DataFrame) -> DataFrame:
-        reused = job.stage(name).versions() == versions_before[name]
-        return rows.selectExpr(f"'{name}' AS stage", "count(*) AS n_rows", f"{reused} AS reused")
-
-    return reduce(DataFrame.union, map(report, stages, job.build_all(stages)))
+    job.build_all(stages)
+    report = [(name, job.stage(name).count(), job.stage(name).versions() == versions_before[name]) for name in stages]
+    return literal_rows(spark, report, "stage STRING, n_rows BIGINT, reused BOOLEAN")
 
 
 def resolve_redirects(spark: SparkSession, config: SnapshotConfig) -> DataFrame:

@@ -15,8 +15,9 @@ from linkloom.plans import dumps, links, paths, snapshot, titles
 from linkloom.plans.snapshot import SnapshotConfig, SnapshotJob
 from linkloom.sources import ingest
 from linkloom.sources.dumps import MissingDumpError, read_dump
-from linkloom.sources.stages import UnfinishedStageError
-from tests.compare import bag
+from linkloom.sources.stages import Stage, UnfinishedStageError
+from linkloom.workspace import literal_rows
+from tests.compare import bag, rows_scanned
 from tests.made_up import DATE, page_row, statement, write_dump, write_tables
 
 ARTICLES = {1: "Alpha", 2: "Beta", 3: "Washington,_D.C.", 4: "O'Brien", 5: "Café", 6: "F_(a),(b)"}
@@ -199,6 +200,27 @@ def test_a_restart_reuses_finished_stages_and_ignores_half_written_ones(spark, c
     assert bag(job.stage("edges").read()) == EDGES
 
 
+def test_a_restart_reports_the_stored_rows_without_reading_them(spark, config):
+    config = replace(config, stage_format="parquet")
+    job = SnapshotJob(spark, config)
+    stored = job.build_all(snapshot.LINK_GRAPH_STAGES)
+    report = snapshot.resume(spark, config)
+    wanted = [(name, rows.count(), True) for name, rows in zip(snapshot.LINK_GRAPH_STAGES, stored, strict=True)]
+    assert bag(report) == Counter(wanted)
+    assert rows_scanned(report) == 0
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_restart_counts_odd_empty_and_uncounted_stages(spark, config, file_format):
+    # Made-up links with nulls, copies and a line break.
+    odd = [(None, 1), ("", None), (None, None), ("two\nlines", 2), ("two\nlines", 2)]
+    counted = SnapshotJob(spark, config).stage("content_links")
+    uncounted = Stage(spark, counted.path, counted.schema)
+    for stage, rows in ((counted, odd), (counted, []), (uncounted, odd[1:])):
+        stage.write(literal_rows(spark, rows, stage.schema), file_format, overwrite=True)
+        assert bag(snapshot.resume(spark, config, ["content_links"])) == Counter([("content_links", len(rows), True)])
+
+
 def test_a_new_link_extract_replaces_the_old(spark, config):
     snapshot.extract_content_links(spark, config)
     write_dump(config.data_root, "pagelinks", [statement("pagelinks", [(1, 0, "New", 0)])])
