edge_history: drop copies of a changing link before joining it

Symptom: With one link repeated in a fifth of the rows, the largest task needed more memory than it used to.
Evidence: Every copy of a link that is later changed was stored as a period of its own, then joined and sorted.
Fix: The periods that don't last always are made distinct as they are copied out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1743 -> 1318 s, shuffle 4.46 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.38 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 247 -> 344 MB; at 6 GB of input CPU 5504 -> 4418 s, shuffle 30.97 -> 22.60 GB, spill 0.00 -> 0.00 GB, read 29.99 -> 20.71 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 1591 -> 1081 s, shuffle 4.12 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.01 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 243 -> 411 MB.

@@ -27,10 +27,10 @@ def store_periods(periods: DataFrame, *flags: str) -> DataFrame:
 def store_many_periods(periods: DataFrame) -> DataFrame:
     """``store_periods`` for the output of a large join, whose tasks have no room for the sort that filing takes.
 
-    The periods that don't last always are copied out instead, which costs one more scan.
+    The periods that don't last always are copied out instead, each once however often it is repeated.
     """
     stored = materialize(periods)
-    passing = materialize(stored.where(f"NOT {IS_ALWAYS}")).withColumn("is_always", F.lit(False))
+    passing = materialize(stored.where(f"NOT {IS_ALWAYS}").distinct()).withColumn("is_always", F.lit(False))
     return stored.where(IS_ALWAYS).withColumn("is_always", F.lit(True)).union(passing)
 
 
